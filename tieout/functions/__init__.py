@@ -1 +1,4 @@
-"""Column expressions for text, money, dates and tax ids. All of them run inside the JVM."""
+"""Column expressions for text, money, dates and tax ids. All of them run inside the JVM.
+
+An argument typed ``str`` alone is a column name or an SQL expression.
+"""

@@ -24,27 +24,24 @@ _FIELD_SHAPES = {
     "mm": "[0-9]{2}",
     "ss": "[0-9]{2}",
 }
+_SEPARATORS = " ,-./:"
+_ISO_PATTERNS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
+_UTC_CLOCK = "timestampadd(MICROSECOND, unix_micros({}), timestamp_ntz'1970-01-01')"
 
 
-def parse_sales_date(text: Column | str, formats: Sequence[str] = SALES_DATE_FORMATS) -> Column:
+def parse_sales_date(text: str, formats: Sequence[str] = SALES_DATE_FORMATS) -> Column:
     """Read a date, with its time of day if any, by the first pattern that gives a real one.
 
     Outer spaces are ignored. Text that fits no pattern gives null.
     """
-    trimmed = F.trim(text)
-    # Read as UTC, so that no daylight-saving change can move or refuse the time.
-    in_utc = F.concat(trimmed, F.lit("Z"))
-    attempts = [
-        F.when(
-            F.rlike(trimmed, F.lit(_shape(pattern))),
-            F.try_to_timestamp(in_utc, F.lit(pattern + "X")),
-        )
+    attempts = (
+        f"if(trim({text}) rlike r'{_shape(pattern)}', {_reading(f'trim({text})', pattern)}, null)"
         for pattern in formats
-    ]
-    return utc_clock_time(F.coalesce(*attempts))
+    )
+    return F.expr(f"coalesce({', '.join(attempts)})")
 
 
-def parse_purchase_date(text: Column | str) -> Column:
+def parse_purchase_date(text: str) -> Column:
     """Read a day-first or ISO date, dropping any time of day. Other text gives null."""
     return parse_sales_date(text, PURCHASE_DATE_FORMATS).cast("date")
 
@@ -56,12 +53,12 @@ def format_purchase_date(day: Column | str) -> Column:
 
 def format_sales_date(moment: str) -> Column:
     """A ``timestamp_ntz`` as yyyy-MM-dd, with the time of day unless it is midnight."""
-    return F.replace(F.col(moment).cast("string"), F.lit(" 00:00:00"))
+    return F.expr(f"replace(string({moment}), ' 00:00:00')")
 
 
-def utc_clock_time(instant: Column | str) -> Column:
+def utc_clock_time(instant: str) -> Column:
     """What a UTC clock shows at an instant, as a ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("timestamp_ntz'1970-01-01'"))
+    return F.expr(_UTC_CLOCK.format(instant))
 
 
 def month_number(day: Column | str) -> Column:
@@ -74,6 +71,16 @@ def financial_year(day: Column | str) -> Column:
     return F.year(F.add_months(day, -3))
 
 
+def _reading(text: str, pattern: str) -> str:
+    """SQL that reads text of the pattern's shape, by the cheapest means that will do."""
+    if pattern in _ISO_PATTERNS:
+        return f"try_cast({text} as timestamp_ntz)"
+    if "H" not in pattern:
+        return f"cast(try_to_date({text}, '{pattern}') as timestamp_ntz)"
+    # Read as UTC, so that no daylight-saving change can move the time.
+    return _UTC_CLOCK.format(f"try_to_timestamp({text} || 'Z', '{pattern}X')")
+
+
 def _shape(pattern: str) -> str:
     """A regular expression for the text that a datetime pattern may be tried on.
 
@@ -81,7 +88,8 @@ def _shape(pattern: str) -> str:
     """
     parts = []
     for field in (match.group() for match in re.finditer(r"(.)\1*", pattern)):
-        if field.isalpha() and field not in _FIELD_SHAPES:
-            raise ValueError(f"date pattern {pattern!r} may only use {', '.join(_FIELD_SHAPES)}")
+        if field not in _FIELD_SHAPES and field[0] not in _SEPARATORS:
+            allowed = f"{', '.join(_FIELD_SHAPES)} and the separators {_SEPARATORS!r}"
+            raise ValueError(f"date pattern {pattern!r} may only use {allowed}")
         parts.append(_FIELD_SHAPES.get(field, re.escape(field)))
     return "^" + "".join(parts) + r"\z"

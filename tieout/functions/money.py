@@ -17,41 +17,40 @@ _NUMBER = rf"^ *[+-]?{_DIGITS}([eE][+-]?0*[0-9]{{1,4}})? *\z"
 _ROUNDS_TO_ZERO = rf"^ *[+-]?(0+(\.0+)?[eE][+-]?[0-9]+|{_DIGITS}[eE]-0*[1-9][0-9]{{4,}}) *\z"
 
 
-def read_number(text: Column | str, data_type: str = MONEY) -> Column:
+def read_number(text: str, data_type: str = MONEY) -> Column:
     """Read plain or scientific notation, rounding half away from zero to the type's scale.
 
     Anything else, such as '1,250.00' or '18%', is null, as is a number too large for the type.
     """
-    return F.coalesce(
-        F.when(F.rlike(text, F.lit(_NUMBER)), F.trim(text)).try_cast(data_type),
-        F.when(F.rlike(text, F.lit(_ROUNDS_TO_ZERO)), 0).cast(data_type),
-    )
+    number = f"try_cast(if({text} rlike r'{_NUMBER}', trim({text}), null) as {data_type})"
+    zero = f"cast(if({text} rlike r'{_ROUNDS_TO_ZERO}', 0, null) as {data_type})"
+    return F.expr(f"coalesce({number}, {zero})")
 
 
 def round_to_bucket(amount: str, step: int) -> Column:
     """The nearest multiple of ``step``, ties to the even one: with 10, 25 gives 20 and 35 gives 40."""
     zeros = len(str(step)) - 1
     if step == 10**zeros:
-        return F.bround(amount, -zeros).cast("long")
-    return F.bround(F.col(amount) / step).cast("long") * step
+        return F.expr(f"bigint(bround({amount}, {-zeros}))")
+    return F.expr(f"bigint(bround(({amount}) / {step})) * {step}")
 
 
 def truncate_rupees(amount: str) -> Column:
     """Cut the paise off toward zero: -100.99 gives -100."""
-    return F.col(amount).cast("long")
+    return F.expr(f"bigint({amount})")
 
 
 def to_paise(amount: str) -> Column:
     """An amount as a whole number of paise."""
-    return (F.col(amount) * 100).cast("long")
+    return F.expr(f"bigint(({amount}) * 100)")
 
 
-def from_paise(paise: Column, data_type: str = MONEY) -> Column:
+def from_paise(paise: str, data_type: str = MONEY) -> Column:
     """Paise as rupees, rounding any fraction of a paisa half away from zero.
 
     Rupees times a rate in per cent are paise, so this also finishes a tax calculation.
     """
-    return (F.round(paise) * Decimal("0.01")).cast(data_type)
+    return F.expr(f"cast(round({paise}) * 0.01 as {data_type})")
 
 
 def pooled_tax() -> Column:
@@ -66,7 +65,7 @@ def total(amount: Column | str) -> Column:
 
 def total_where(condition: str, amount: str) -> Column:
     """Aggregate: :func:`total` of one column over the rows that meet an SQL condition."""
-    return total(F.expr(f"case when {condition} then {amount} end"))
+    return F.expr(f"cast(coalesce(sum(if({condition}, {amount}, null)), 0) as {TOTAL})")
 
 
 def within_tolerance(tolerance: Decimal | int, *gaps: Column | str) -> Column:

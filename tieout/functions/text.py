@@ -1,11 +1,12 @@
 """Text expressions. Unless a function says otherwise, text is taken exactly as written."""
 
+from itertools import filterfalse
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ASCII_EXCEPT_LETTERS_AND_DIGITS = r"[\p{ASCII}&&[^0-9A-Za-z]]"
+_ASCII_EXCEPT_LETTERS_AND_DIGITS = "".join(filterfalse(str.isalnum, map(chr, range(128))))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -13,9 +14,9 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(text: str) -> Column:
     """True for null, '' and text of spaces only."""
-    return or_empty(F.trim(text)) == ""
+    return F.expr(f"coalesce(trim({text}), '') = ''")
 
 
 def fold(text: Column | str) -> Column:
@@ -24,8 +25,8 @@ def fold(text: Column | str) -> Column:
     ASCII letters are upper-cased and other ASCII characters except digits removed. Other scripts
     stay as they are. Null if nothing is left.
     """
-    kept = F.regexp_replace(text, _ASCII_EXCEPT_LETTERS_AND_DIGITS, "")
-    return F.nullif(F.translate(kept, ascii_lowercase, ascii_uppercase), F.lit(""))
+    folded = F.translate(text, ascii_lowercase + _ASCII_EXCEPT_LETTERS_AND_DIGITS, ascii_uppercase)
+    return F.nullif(folded, F.lit(""))
 
 
 def lower_ascii(text: Column | str) -> Column:
@@ -33,20 +34,18 @@ def lower_ascii(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def compose_invoice_no(voucher_code: Column | str, bill_no: Column | str) -> Column:
+def compose_invoice_no(voucher_code: str, bill_no: str) -> Column:
     """The books' own number for a voucher, such as 'PV/0012'. A missing part is left empty."""
-    return F.concat(or_empty(voucher_code), F.lit("/"), or_empty(bill_no))
+    return F.expr(f"coalesce({voucher_code}, '') || '/' || coalesce({bill_no}, '')")
 
 
-def align_left(text: Column | str, width: Column | int) -> Column:
-    """Pad with spaces to at least ``width`` characters. Nothing is cut; null prints as spaces."""
-    return F.concat(or_empty(text), _padding(text, width))
+def align_left(value: str, width: str | int) -> Column:
+    """Print a value, padded to at least ``width`` characters. Nothing is cut; null gives spaces."""
+    text = f"coalesce(string({value}), '')"
+    return F.expr(f"{text} || space({width} - length({text}))")
 
 
-def align_right(text: Column | str, width: Column | int) -> Column:
+def align_right(value: str, width: str | int) -> Column:
     """Like :func:`align_left`, with the spaces in front."""
-    return F.concat(_padding(text, width), or_empty(text))
-
-
-def _padding(text: Column | str, width: Column | int) -> Column:
-    return F.repeat(F.lit(" "), width - F.length(or_empty(text)))
+    text = f"coalesce(string({value}), '')"
+    return F.expr(f"space({width} - length({text})) || {text}")

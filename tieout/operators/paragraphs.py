@@ -27,8 +27,7 @@ def number_lines(
         placed = placed.rows()
     else:
         placed = number_in_slices(paragraphs, [], order, "ends_at", length)
-    return placed.select(
-        *document,
-        F.expr("ends_at - size(lines) + 1 as starts_at"),
-        F.posexplode("lines").alias("offset", "line"),
-    ).select(*document, F.expr("starts_at + `offset` as line_no"), "line")
+    lines = placed.selectExpr(
+        *document, "ends_at - size(lines) + 1 as starts_at", "posexplode(lines) as (below, line)"
+    )
+    return materialize(lines.selectExpr(*document, "starts_at + below as line_no", "line"))

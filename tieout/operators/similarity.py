@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup, union_all
+from tieout.operators.joins import lookup, spread, union_all
 from tieout.scratch import materialize
 
 # How many of a text's rarest trigrams are tried first, to learn how good a match must be to count.
@@ -133,8 +133,10 @@ def _ranked_trigrams(wanted: DataFrame, known: DataFrame) -> DataFrame:
     texts = union_all(sides).where("length(text) >= 3").select("is_known", "text").distinct()
     # A digest stands in for the text, so that a long text is not copied to each of its trigrams.
     texts = materialize(texts.withColumn("id", F.unhex(F.md5("text"))))
-    trigrams = "array_distinct(transform(sequence(1, length(text) - 2), at -> substr(text, at, 3)))"
-    grams = texts.selectExpr("is_known", "id", f"explode({trigrams}) as gram")
+    trigram = "letters[at] || letters[at + 1] || letters[at + 2]"
+    trigrams = f"array_distinct(transform(sequence(0, size(letters) - 3), at -> {trigram}))"
+    spelled = spread(texts, "id").withColumn("letters", F.split("text", ""))
+    grams = spelled.selectExpr("is_known", "id", f"explode({trigrams}) as gram")
     frequency = grams.where("is_known").groupBy("gram").agg(F.count("*").alias("uses"))
     return (
         lookup(grams, frequency, ["gram"], "left")

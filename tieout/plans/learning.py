@@ -32,8 +32,8 @@ def learned_invoice_matcher(
 ) -> DataFrame:
     """Learn from verdicts before ``cutoff`` which pairs are the same invoice; score the later pairs.
 
-    The model is saved for :func:`score_invoice_pairs`. ``matcher_quality`` tells how well it does on
-    the later verdicts, which it never saw.
+    The scores are kept in ``scored_pairs`` and the model is saved for :func:`score_invoice_pairs`.
+    ``matcher_quality`` tells how well it does on the later verdicts, which it never saw.
     """
     output = Output(spark, out_dir)
     reviews = read_table(spark, data_dir, "match_reviews").withColumnRenamed("same_invoice", "outcome")
@@ -44,11 +44,11 @@ def learned_invoice_matcher(
     model_path = output.new_edition("invoice_matcher")
     model.save(model_path)
 
-    scored = logistic.with_chance(examples.where(~is_past), model, "score")
+    later = logistic.with_chance(examples.where(~is_past), model, "score")
+    scored = output.table("scored_pairs").overwrite(later)
     output.table("matcher_quality").overwrite(logistic.quality(scored, "score"), model=model_path)
-    return scored.selectExpr(
-        "review_id", "register_line_id", "portal_line_id", "score", "score >= 0.5 as predicted"
-    )
+    ids = ("review_id", "register_line_id", "portal_line_id")
+    return scored.select(*ids, "score", F.expr("score >= 0.5 as predicted"))
 
 
 def supplier_failure_forecast(
@@ -59,7 +59,8 @@ def supplier_failure_forecast(
 ) -> DataFrame:
     """Estimate the ``risk`` that each supplier booked in the latest month fails the totals check.
 
-    ``forecast_quality`` holds the forecast against what the portal shows for that month so far.
+    The risks are kept in ``failure_forecast``. ``forecast_quality`` holds them against what the
+    portal shows for that month so far.
     """
     register = read_table(spark, data_dir, "purchase_register")
     gaps = materialize(supplier_gaps(read_purchases(spark, data_dir, rules), rules))
@@ -67,8 +68,11 @@ def supplier_failure_forecast(
     target = F.lit(register.agg(F.max("tax_period")).first()[0])
     past = examples.where(F.col("tax_period") < target)
     model = logistic.fit(past, len(failure_forecast.FEATURES))
-    scored = logistic.with_chance(examples.where(F.col("tax_period") == target), model, "risk")
-    Output(spark, out_dir).table("forecast_quality").overwrite(logistic.quality(scored, "risk"))
+    latest = logistic.with_chance(examples.where(F.col("tax_period") == target), model, "risk")
+
+    output = Output(spark, out_dir)
+    scored = output.table("failure_forecast", ["tax_period"]).replace(latest)
+    output.table("forecast_quality").overwrite(logistic.quality(scored, "risk"))
     return scored.drop("outcome")
 
 
@@ -78,10 +82,14 @@ def supplier_behaviour_segments(
     out_dir: str | None = None,
     rules: PurchaseRules = PurchaseRules(),
 ) -> DataFrame:
-    """Sort suppliers into four groups by how they fail; ``segments`` gets their centres and sizes."""
+    """Sort suppliers into four groups by how they fail to reconcile, in ``supplier_segments``.
+
+    ``segments`` gets each group's centre and size.
+    """
     shares = materialize(failure_shares(read_purchases(spark, data_dir, rules), rules))
-    segmented = segments.assign_segments(shares)
-    Output(spark, out_dir).table("segments").overwrite(segments.describe_segments(segmented))
+    output = Output(spark, out_dir)
+    segmented = output.table("supplier_segments").overwrite(segments.assign_segments(shares))
+    output.table("segments").overwrite(segments.describe_segments(segmented))
     return segmented
 
 

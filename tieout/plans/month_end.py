@@ -4,6 +4,7 @@ A scope is checked on the newest upload of each side. If one of them is missing,
 fails validation, the scope is refused; an older file never stands in, and no other scope is affected.
 """
 
+from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from tieout.sinks.report_files import write_reports
 from tieout.sources.decoding import decode_uploads, raw_rows, undecodable_files
 from tieout.sources.layouts import PURCHASE_LAYOUTS, SALES_LAYOUTS
 from tieout.sources.sheets import scan_by_label, scan_by_position
-from tieout.sources.uploads import list_uploads, uploads_folder
+from tieout.sources.uploads import add_upload, list_uploads, uploads_folder
 from tieout.sources.validation import validate_files
 
 __all__ = ["month_end_run", "purchase_workbooks_to_report", "sales_workbooks_to_report"]
@@ -114,6 +115,33 @@ def month_end_run(
     return status.read().drop("rules")
 
 
+class RefusedFiles(ValueError):
+    """Files that cannot be checked; the message says why."""
+
+
+def compare_files(
+    spark: SparkSession, portal_file: str, local_file: str, rules: PurchaseRules | SalesRules
+) -> DataFrame:
+    """The report on a single pair of files, as ``line_no`` and ``line`` in order.
+
+    The kind of ``rules`` selects the check.
+
+    Raises:
+        RefusedFiles: if a file cannot be decoded or fails validation.
+    """
+    job, run = "purchase", purchase_workbooks_to_report
+    if isinstance(rules, SalesRules):
+        job, run = "sales", sales_workbooks_to_report
+    output = Output(spark)
+    for side, file in (("portal", portal_file), ("local", local_file)):
+        add_upload(spark, output.path("uploads"), file, 0, date.today(), f"{job}_{side}")
+    lines = run(spark, output.path("uploads"), output.root, rules)
+    reason = "kind || ': ' || problem || nvl(' in row ' || src_row || ' of sheet ' || sheet_name, '')"
+    if refusals := output.table("refused_files").read().selectExpr(reason).take(2):
+        raise RefusedFiles("\n".join(text for (text,) in refusals))
+    return lines.select("line_no", "line").orderBy("line_no")
+
+
 class _Intake:
     """The files of some tasks, decoded and validated once, and the checks that run on them.
 

@@ -109,11 +109,13 @@ def rerun_corrected_scopes(
     """Check again only the scopes that corrections touch; tell what is resolved, open or new.
 
     The result is compared with, and replaces those scopes in, the stored ``purchase_exceptions``.
-    If there are none yet, the uncorrected books are checked first.
+    If there are none yet, the uncorrected books are checked first. The comparison is kept as
+    ``exception_changes``.
     """
     register, invoices, notes = read_tables(spark, data_dir, *PURCHASE_TABLES)
     corrections = read_table(spark, data_dir, "register_edits")
-    stored = Output(spark, out_dir).table("purchase_exceptions", rules.scope)
+    output = Output(spark, out_dir)
+    stored = output.table("purchase_exceptions", rules.scope)
     if not stored.exists():
         uncorrected = ledgers.purchase_ledger(register, invoices, notes, rules)
         stored.replace(check.purchase_exceptions(uncorrected, rules))
@@ -123,7 +125,8 @@ def rerun_corrected_scopes(
     corrected = edits.corrected_register(register, corrections)
     ledger = restrict_to(ledgers.purchase_ledger(corrected, invoices, notes, rules), touched)
     stored.replace(check.purchase_exceptions(ledger, rules), keys=touched)
-    return edits.exception_changes(before, stored.read())
+    changes = edits.exception_changes(before, stored.read())
+    return output.table("exception_changes").overwrite(changes)
 
 
 def carry_forward_open_items(

@@ -127,8 +127,8 @@ def approx_sales_screen(
 ) -> DataFrame:
     """Find sales that are certainly unmatched, from a small stored summary of the other side.
 
-    Each side's Bloom filter is kept as ``<side>_sales_filter``. About one exception in a thousand is
-    missed; no matched row is ever reported.
+    Each side's Bloom filter is kept as ``<side>_sales_filter`` and the rows as ``screened_sales``.
+    About one exception in a thousand is missed; no matched row is ever reported.
     """
     ledger, output = read_sales(spark, data_dir, rules), Output(spark, out_dir)
     key, found = check.identity_key(rules), []
@@ -138,7 +138,8 @@ def approx_sales_screen(
         stored = output.table(f"{side}_sales_filter")
         summary = stored.overwrite(bloom.build_filter(own, key, blocks), blocks=blocks)
         found.append(bloom.certainly_absent(other, key, summary, blocks))
-    return union_all(found).select(exception_side().alias("side"), "line_id", *rules.scope)
+    unmatched = union_all(found).select(exception_side().alias("side"), "line_id", *rules.scope)
+    return output.table("screened_sales").overwrite(unmatched)
 
 
 def period_tax_position(spark: SparkSession, data_dir: str) -> DataFrame:

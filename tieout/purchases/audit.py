@@ -1,6 +1,7 @@
 """What the purchase check did with each row, and what its shortcuts let through."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -118,15 +119,13 @@ def tolerance_sweep(
     and rows are matched once per step, not once per combination.
     """
     strictest = PurchaseRules(tolerance=min(tolerances))
-    buckets = F.map_from_arrays(
-        F.lit(list(rounding_steps)),
-        F.array(*(round_to_bucket("taxable_value", step) for step in rounding_steps)),
-    )
+    steps = [(F.lit(step), round_to_bucket("taxable_value", step)) for step in rounding_steps]
+    buckets = F.stack(F.lit(len(steps)), *chain(*steps)).alias("rounding_step", "bucket")
     per_step = (
         with_verdict(ledger.drop("bucket"), strictest)
         .where("fails")
         .with_columns(gap=larger_gap())
-        .transform(lambda rows: rows.select("*", F.explode(buckets).alias("rounding_step", "bucket")))
+        .transform(lambda rows: rows.select("*", buckets))
     )
     rows = with_counterparts(per_step, [*strictest.bucket_key, "rounding_step"]).rows()
     exceptions = distinct_exceptions(

@@ -57,7 +57,7 @@ def closest_first_pairs(ledger: DataFrame, rules: PurchaseRules = PurchaseRules(
         F.col("gov.source").alias("gov_source"),
         F.col("gov.line_id").alias("gov_line_id"),
         *key,
-        from_paise(F.expr("local.paise - gov.paise")).alias("difference"),
+        from_paise("local.paise - gov.paise").alias("difference"),
     )
 
 

@@ -46,7 +46,7 @@ def near_amount_matches(ledger: DataFrame, rules: PurchaseRules = PurchaseRules(
         *key,
         F.col("nearest.first.source").alias("gov_source"),
         F.col("nearest.first.line_id").alias("gov_line_id"),
-        from_paise(F.expr("paise - nearest.gov_paise")).alias("difference"),
+        from_paise("paise - nearest.gov_paise").alias("difference"),
         "candidates",
     )
 

@@ -97,7 +97,7 @@ def with_tax_faults(register: DataFrame, tolerance: Decimal | int = TOLERANCE) -
     return register.withColumns(
         {
             "booked_tax": pooled_tax().cast(TOTAL),
-            "expected_tax": from_paise(F.expr("taxable_value * tax_rate"), TOTAL),
+            "expected_tax": from_paise("taxable_value * tax_rate", TOTAL),
         }
     ).withColumn("faults", F.array_compact(faults))
 

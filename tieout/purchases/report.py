@@ -37,19 +37,18 @@ def purchase_report_lines(
     )
     suppliers = count_by_supplier(exceptions, ledger, rules)
     frames = suppliers.select(*rules.supplier_key, F.inline(frame))
-    rows = exceptions.withColumns(
-        {
-            "part": F.expr(f"if(side = 'local_only', {_LOCAL_ROWS}, {_GOV_ROWS})"),
-            "lines": F.array(_exception_line()),
-        }
-    ).drop("side")
+    rows = exceptions.withColumn("date_text", format_purchase_date("invoice_date")).select(
+        *exceptions.columns,
+        F.expr(f"if(side = 'local_only', {_LOCAL_ROWS}, {_GOV_ROWS}) as part"),
+        F.array(_exception_line()).alias("lines"),
+    )
     return number_lines(union_all([frames, rows]), rules.scope, ["gstin", "part", *listing_order()])
 
 
 def _exception_line() -> Column:
     return F.concat_ws(
         FIELD_SEPARATOR,
-        align_left(format_purchase_date("invoice_date"), FIELD_WIDTH),
+        align_left("date_text", FIELD_WIDTH),
         align_left("invoice_no", FIELD_WIDTH),
-        *(align_right(F.expr(f"string({amount})"), FIELD_WIDTH) for amount in AMOUNTS),
+        *(align_right(amount, FIELD_WIDTH) for amount in AMOUNTS),
     )

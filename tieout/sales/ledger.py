@@ -59,7 +59,7 @@ def sales_ledger(
         for field, data_type in TYPED_FIELDS.items():
             if isinstance(table.schema[field].dataType, StringType):
                 value = readers[field]
-                text = F.when(is_unreadable(field, value), F.col(field))
+                text = F.when(F.isnull(value) & ~is_blank(field), F.col(field))
             else:
                 value, text = F.expr(f"cast({field} as {data_type})"), F.expr("string(null)")
             values.append(value.alias(field))
@@ -82,18 +82,13 @@ def sales_ledger(
     )
 
 
-def read_field(field: str, text: Column | str, rules: SalesRules) -> Column:
+def read_field(field: str, text: str, rules: SalesRules) -> Column:
     """Read the text of one of :data:`TYPED_FIELDS`; null if it is blank or unreadable."""
     if field == "invoice_date":
         return parse_sales_date(text, rules.date_formats)
     return read_number(text, TYPED_FIELDS[field])
 
 
-def is_unreadable(text: Column | str, value: Column) -> Column:
-    """True if ``text`` holds something, yet reading it gave a null ``value``."""
-    return F.isnull(value) & ~is_blank(text)
-
-
 def has_unreadable_value() -> Column:
     """True for a ledger row with a date or number that could not be read."""
     return F.isnotnull(F.coalesce(*(f"unreadable_text.{field}" for field in TYPED_FIELDS)))

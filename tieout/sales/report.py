@@ -34,11 +34,11 @@ def sales_report_lines(
 ) -> DataFrame:
     """One row per line of the report of each of ``scopes``; a clean scope shows two empty tables."""
     section = [*rules.scope, "side"]
-    cells = {field: F.expr(f"string({field})") for field in LABELS}
-    cells["invoice_date"] = format_sales_date("invoice_date")
+    exceptions = exceptions.withColumn("date_text", format_sales_date("invoice_date"))
+    cells = {field: field for field in LABELS} | {"invoice_date": "date_text"}
 
     widths = [
-        F.greatest(F.max(F.length(cells[field])), F.lit(len(label))).alias(f"{field}_width")
+        F.expr(f"greatest(max(length(string({cells[field]}))), {len(label)}) as {field}_width")
         for field, label in LABELS.items()
     ]
     sides = F.explode(F.lit(["local_only", "gov_only"])).alias("side")
@@ -48,7 +48,7 @@ def sales_report_lines(
         .agg(F.count("line_id").alias("row_count"), *widths)
     )
 
-    header = _table_line({field: F.lit(label) for field, label in LABELS.items()})
+    header = _table_line({field: f"'{label}'" for field, label in LABELS.items()})
     opening = F.when(
         F.expr("side = 'local_only'"),
         paragraph(_OPENING, "", "", F.format_string(LOCAL_HEADING, "row_count"), header),
@@ -61,7 +61,5 @@ def sales_report_lines(
     return number_lines(union_all([frames, rows]), rules.scope, order)
 
 
-def _table_line(cells: Mapping[str, Column]) -> Column:
-    return F.concat_ws(
-        " ", *(align_right(cell, F.col(f"{field}_width")) for field, cell in cells.items())
-    )
+def _table_line(cells: Mapping[str, str]) -> Column:
+    return F.concat_ws(" ", *(align_right(cell, f"{field}_width") for field, cell in cells.items()))

@@ -5,10 +5,11 @@ text writer offers neither that nor an empty file for a clean scope.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count, groupby, islice, takewhile
+from itertools import count, groupby, pairwise, takewhile
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,6 @@ from tieout.operators.joins import spread, union_all
 # A longer report goes on in <name>.2.txt and so on, each volume written by a task of its own.
 LINES_PER_VOLUME = 1_000_000
 
-_LINES_PER_WRITE = 10_000
-
 
 def write_reports(
     lines: DataFrame,
@@ -38,30 +37,33 @@ def write_reports(
             and no file is made if there was none.
     """
     scope = [column for column in lines.columns if column not in ("line_no", "line")]
-    stem = _report_stem(scope, name).alias("stem")
     notice = F.col("notice") if "notice" in scopes.columns else F.lit(None).cast("string")
-    # Each volume starts with an entry that is not printed: the scope's own row for the first, and a
-    # copy of the line that filled the one before for the others. So the last always has room left.
-    volumes = F.expr(
-        f"sequence((line_no - 1) div {lines_per_volume} + 1, line_no div {lines_per_volume} + 1)"
-    )
-    entries = union_all(
+    volume = F.expr(f"(line_no - 1) div {lines_per_volume} + 1")
+    # A full volume is always followed by another, so the last one can tell that it is the last.
+    full = lines.where(f"line_no % {lines_per_volume} = 0")
+    openings = union_all(
         [
-            lines.select(stem, F.explode(volumes).alias("volume"), "line_no", "line"),
-            scopes.select(stem, F.lit(1).alias("volume"), notice.alias("notice")),
+            scopes.select(*scope, F.lit(1).alias("volume"), notice.alias("notice")),
+            full.select(*scope, (volume + 1).alias("volume")),
         ]
-    )
+    ).withColumn("stem", _report_stem(scope, name))
     folder = open_folder(lines.sparkSession, out_dir)
 
     def write(batches: Iterable[pa.RecordBatch]) -> None:
-        rows = (row for batch in batches for row in zip(*map(_values, batch.columns)))
-        for (report, number), volume_rows in groupby(rows, itemgetter(0, 1)):
-            written = _write_volume(folder, _volume_path(report, number), volume_rows)
+        for (stem, number, withdrawal), runs in groupby(_runs_of_lines(batches), itemgetter(0)):
+            path = _volume_path(stem, number)
+            if withdrawal is None:
+                written = _write_lines(folder, path, (run for _, run in runs))
+            elif folder.get_file_info(path).is_file:
+                written = _write_lines(folder, path, [[withdrawal]]) - 1
+            else:
+                continue
             if written < lines_per_volume:
-                _empty_volumes_after(folder, report, number)
+                _empty_volumes_after(folder, stem, number)
 
-    ordered = spread(entries, "stem", "volume").sortWithinPartitions("stem", "volume", "line_no")
-    run_in_tasks(ordered.select("stem", "volume", "line", "notice"), write)
+    entries = spread(union_all([openings, lines.withColumn("volume", volume)]), *scope, "volume")
+    ordered = entries.sortWithinPartitions(*scope, "volume", F.asc_nulls_first("line_no"))
+    run_in_tasks(ordered.select("stem", "volume", "notice", "line"), write)
 
 
 def _report_stem(scope: Sequence[str], name: str) -> Column:
@@ -73,26 +75,29 @@ def _report_stem(scope: Sequence[str], name: str) -> Column:
     return F.concat_ws("/", F.lit("reports"), *folders, F.lit(name))
 
 
-def _values(column: pa.Array) -> list:
-    return column.to_numpy(zero_copy_only=False).tolist()
-
-
 def _volume_path(stem: str, number: int) -> str:
     return f"{stem}.txt" if number == 1 else f"{stem}.{number}.txt"
 
 
-def _write_volume(folder: FileSystem, path: str, rows: Iterator[tuple]) -> int:
-    """Write one volume from its opening entry and its lines; returns the number of lines."""
-    *_, notice = next(rows)
-    if notice is not None and not folder.get_file_info(path).is_file:
-        return 0
+def _runs_of_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, list[str]]]:
+    """Cut batches at the rows that open a volume; yields each opening with the lines after it."""
+    opening = None
+    for batch in batches:
+        lines = batch["line"].to_numpy(zero_copy_only=False).tolist()
+        starts = pc.indices_nonzero(batch["stem"].is_valid()).to_pylist()
+        for start, end in pairwise([-1, *starts, len(lines)]):
+            if start >= 0:
+                opening = tuple(batch[name][start].as_py() for name in ("stem", "volume", "notice"))
+            if opening:
+                yield opening, lines[start + 1 : end]
+
+
+def _write_lines(folder: FileSystem, path: str, runs: Iterable[list[str]]) -> int:
     written = 0
     with replacing_file(folder, path) as report:
-        if notice is not None:
-            report.write(f"{notice}\n".encode())
-        while lines := [line for _, _, line, _ in islice(rows, _LINES_PER_WRITE)]:
-            report.write("".join(f"{line}\n" for line in lines).encode())
-            written += len(lines)
+        for run in runs:
+            report.write("\n".join([*run, ""]).encode())
+            written += len(run)
     return written
 
 
@@ -100,5 +105,4 @@ def _empty_volumes_after(folder: FileSystem, stem: str, last: int) -> None:
     """Blank what is left of an earlier, longer report."""
     later = (_volume_path(stem, number) for number in count(last + 1))
     for path in takewhile(lambda path: folder.get_file_info(path).is_file, later):
-        with replacing_file(folder, path):
-            pass
+        _write_lines(folder, path, [])

@@ -76,7 +76,7 @@ class StoredTable:
         ``keys`` may name further keys, which are left without rows. ``progress`` is committed
         together with the change; a ``batch`` that the table already has is skipped.
         """
-        return self._change(rows, progress, keep_earlier=bool(self.key), replacing=True, keys=keys)
+        return self._change(rows, progress, keep_earlier=True, replacing=True, keys=keys)
 
     def remove(self, keys: DataFrame) -> None:
         """Leave the given keys without rows."""
@@ -109,12 +109,13 @@ class StoredTable:
         earlier = self._last_commit() if keep_earlier else None
         if earlier and (earlier["key"], earlier["partition_by"]) != (self.key, self.partition_by):
             raise ValueError(f"{self.path} was stored with another key or partitioning")
+        if replacing and not self.key:
+            earlier = None
 
         # Numbers are never reused, so whatever a stopped run left behind stays unreferenced.
         started = [entry.base_name for entry in list_folder(self._folder, "rows")]
         write = 1 + max((int(name.removeprefix("write=")) for name in started), default=0)
-        laid_out = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        laid_out.write.partitionBy(*self.partition_by).parquet(f"{self.path}/rows/write={write}")
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/rows/write={write}")
         written = self._scan("rows", [write], rows.schema).select(*rows.columns)
 
         key_writes = earlier["keys"] if earlier else []

@@ -3,9 +3,6 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tieout.functions.money import MONEY, RATE
 
 TEXT = "string"
@@ -81,9 +78,10 @@ class SheetLayout:
     first_data_row: int
     columns: Mapping[str, str] = field(default_factory=dict)
 
-    def is_candidate(self) -> Column:
-        """True for the raw rows of sheets that could be this one."""
-        return F.expr(f"kind = '{self.kind}' and {self.candidates}")
+    @property
+    def is_candidate(self) -> str:
+        """The SQL condition for the raw rows of sheets that could be this one."""
+        return f"kind = '{self.kind}' and {self.candidates}"
 
     def position(self, column: str) -> int:
         """Where a column stands, counted from 1."""

@@ -20,6 +20,9 @@ from tieout.sources.uploads import FILE_COLUMNS, SLOT
 
 SHEET_KEY = ("file_id", "sheet_index")
 
+# The SQL condition for a picked sales sheet whose header has all six labels.
+HAS_ALL_LABELS = "array_min(label_positions) > 0"
+
 
 def picked_sheets(raw: DataFrame, layouts: Sequence[SheetLayout] = LAYOUTS) -> DataFrame:
     """One row per sheet that a check reads, with the name of its ``layout``.
@@ -27,16 +30,15 @@ def picked_sheets(raw: DataFrame, layouts: Sequence[SheetLayout] = LAYOUTS) -> D
     ``label_positions`` says where each of the six sales labels first stands in the sheet's header,
     0 if nowhere. It is null for a sheet without a header of labels.
     """
-    layout_name = F.coalesce(*(F.when(layout.is_candidate(), layout.name) for layout in layouts))
+    cases = " ".join(f"when {layout.is_candidate} then '{layout.name}'" for layout in layouts)
     header_row = per_layout({layout.name: layout.first_data_row - 1 for layout in SALES_LAYOUTS})
-    header = F.transform("cells", lower_ascii)
-    positions = F.array(*(F.array_position(header, label) for label in SALES_LABELS.values()))
-    label_positions = F.when(F.col("src_row") == header_row, positions.cast("array<int>"))
+    header = F.when(F.col("src_row") == header_row, F.transform("cells", lower_ascii))
+    places = ", ".join(f"int(array_position(header, '{label}'))" for label in SALES_LABELS.values())
     # Null sorts lowest, so the greatest struct is the last sheet's, with its header if it has one.
     return (
-        raw.withColumn("layout", layout_name)
+        raw.withColumns({"layout": F.expr(f"case {cases} end"), "header": header})
         .where("layout is not null")
-        .select(*SHEET_KEY, "layout", label_positions.alias("label_positions"))
+        .withColumn("label_positions", F.expr(f"if(header is null, null, array({places}))"))
         .groupBy("file_id", "layout")
         .agg(F.expr("max(struct(sheet_index, label_positions)) as sheet"))
         .select("file_id", "layout", "sheet.*")
@@ -71,10 +73,10 @@ def scan_by_position(raw: DataFrame, layout: SheetLayout) -> DataFrame:
     """
 
     def column(name: str, data_type: str) -> Column:
-        cell = F.expr(f"try_element_at(cells, {layout.position(name)})")
-        return (cell if data_type == TEXT else read_number(cell, data_type)).alias(name)
+        cell = f"try_element_at(cells, {layout.position(name)})"
+        return (F.expr(cell) if data_type == TEXT else read_number(cell, data_type)).alias(name)
 
-    rows = raw.where(layout.is_candidate()).where(f"src_row >= {layout.first_data_row}")
+    rows = raw.where(layout.is_candidate).where(f"src_row >= {layout.first_data_row}")
     return rows.select(
         "file_id", "src_row", *SCOPE, *(column(*named) for named in layout.columns.items())
     )
@@ -82,17 +84,16 @@ def scan_by_position(raw: DataFrame, layout: SheetLayout) -> DataFrame:
 
 def scan_by_label(raw: DataFrame, layout: SheetLayout) -> DataFrame:
     """The data rows of a sales sheet, with its six columns as text, in all files that have them."""
-    candidates = raw.where(layout.is_candidate())
-    complete = picked_sheets(candidates, [layout]).where("array_min(label_positions) > 0")
+    candidates = raw.where(layout.is_candidate)
+    complete = picked_sheets(candidates, [layout]).where(HAS_ALL_LABELS)
     rows = candidates.where(f"src_row >= {layout.first_data_row}")
-    return lookup(rows, complete, SHEET_KEY).select(
-        "file_id", "src_row", *SCOPE, *(labelled_cell(name).alias(name) for name in SALES_LABELS)
-    )
+    cells = (f"try_element_at(cells, {label_position(name)}) as {name}" for name in SALES_LABELS)
+    return lookup(rows, complete, SHEET_KEY).selectExpr("file_id", "src_row", *SCOPE, *cells)
 
 
-def labelled_cell(column: str) -> Column:
-    """The text of one of the six sales columns, in a row that has its sheet's label positions."""
-    return F.expr(f"get(cells, label_positions[{list(SALES_LABELS).index(column)}] - 1)")
+def label_position(column: str) -> str:
+    """SQL for where one of the six sales columns stands in a picked sheet."""
+    return f"label_positions[{list(SALES_LABELS).index(column)}]"
 
 
 def reupload_differences(raw: DataFrame) -> DataFrame:

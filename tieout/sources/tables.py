@@ -72,4 +72,5 @@ def require_columns(table: DataFrame, title: str, needed: Mapping[str, str]) ->
             problems.append(f"column {name} is {data_type.simpleString()}, expected {role}")
     if problems:
         raise ValueError(f"{title}: {'; '.join(problems)}")
-    return table.toDF(*(name.lower() for name in table.columns))
+    lowered = [name.lower() for name in table.columns]
+    return table if lowered == table.columns else table.toDF(*lowered)

@@ -9,8 +9,11 @@ Its name may start with the time of receipt in UTC and an id, as in
 is derived from its place, time and size. Files that stand anywhere else are not uploads.
 """
 
+import posixpath
 from collections.abc import Iterable, Iterator
+from datetime import date
 from itertools import batched
+from shutil import copyfileobj
 from zlib import crc32
 
 import pyarrow as pa
@@ -117,6 +120,19 @@ def newest_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
+def add_upload(
+    spark: SparkSession, uploads_dir: str, file: str, business_id: int, month: date, kind: str
+) -> None:
+    """Copy one file to its place in an uploads folder."""
+    parent, name = posixpath.split(file)
+    place = f"{month:%Y-%m}/{business_id}/{kind}/{name.lstrip('._')}"
+    with (
+        open_folder(spark, parent or ".").open_input_file(name) as source,
+        replacing_file(open_folder(spark, uploads_dir), place) as target,
+    ):
+        copyfileobj(source, target)
+
+
 def unpack_uploads(archive: DataFrame, uploads_dir: str) -> None:
     """Land a table of uploads, one file's ``content`` per row, in an uploads folder."""
     folder = open_folder(archive.sparkSession, uploads_dir)

@@ -4,20 +4,22 @@ Only values that decide a match are checked: the four purchase amounts, and the
 numbers of a sale. Blank cells are fine, and purchase dates are never checked.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.money import read_number
+from tieout.functions.text import is_blank
 from tieout.operators.joins import lookup
 from tieout.purchases.ledger import AMOUNTS
 from tieout.rules import SalesRules
-from tieout.sales.ledger import TYPED_FIELDS, is_unreadable, read_field
+from tieout.sales.ledger import TYPED_FIELDS, read_field
 from tieout.sources.layouts import LAYOUTS, PURCHASE_LAYOUTS, SALES_LABELS, SALES_LAYOUTS
 from tieout.sources.sheets import (
+    HAS_ALL_LABELS,
     SHEET_KEY,
     first_data_row,
-    labelled_cell,
-    per_layout,
+    label_position,
     picked_sheets,
 )
 from tieout.sources.uploads import SLOT
@@ -25,8 +27,8 @@ from tieout.sources.uploads import SLOT
 
 def bad_cells(raw: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
     """One row per unreadable cell: its raw row, with ``column_name`` and ``raw_value`` added."""
-    faults = _with_faults(raw, rules, "inner").select(*raw.columns, F.inline("faults"))
-    return faults.where("raw_value is not null")
+    cells = _checked_cells(raw, rules, "inner").where("is_bad")
+    return cells.select(*raw.columns, "column_name", "raw_value")
 
 
 def validate_files(raw: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
@@ -35,20 +37,25 @@ def validate_files(raw: DataFrame, rules: SalesRules = SalesRules()) -> DataFram
     ``problem`` says in words what is missing, or describes the first bad cell, which ``sheet_name``
     and ``src_row`` locate. ``data_rows`` and ``bad_cells`` are null if a sheet or column is missing.
     """
-    first_bad = "struct(sheet_index, src_row, sheet_name, faults[0] as cell)"
-    files = (
-        _with_faults(raw, rules, "left")
-        .withColumn("faults", F.array_compact("faults"))
-        .groupBy("file_id", *SLOT)
-        .agg(
-            *_structure(),
-            F.count_if("is_data").alias("data_rows"),
-            F.expr("coalesce(sum(array_size(faults)), 0) as bad_cells"),
-            F.expr(f"min(if(array_size(faults) > 0, {first_bad}, null)) as first_bad"),
-        )
+    cells = _checked_cells(raw, rules, "left")
+    place = "struct(sheet_index, src_row, check, sheet_name, column_name, raw_value)"
+    # Sound cells collapse to a count per sheet, by hashing, before anything is sorted or collected.
+    sheets = cells.groupBy(
+        "file_id",
+        *SLOT,
+        "sheet_name",
+        "layout",
+        "label_positions",
+        F.expr(f"if(is_bad, {place}, null)").alias("bad"),
+    ).agg(F.expr("count_if(check = 0) as data_rows"), F.count_if("is_bad").alias("bad_cells"))
+    files = sheets.groupBy("file_id", *SLOT).agg(
+        *_structure(),
+        F.sum("data_rows").alias("data_rows"),
+        F.sum("bad_cells").alias("bad_cells"),
+        F.min("bad").alias("first_bad"),
     )
     unreadable = F.format_string(
-        "%s '%s' cannot be read", "first_bad.cell.column_name", "first_bad.cell.raw_value"
+        "%s '%s' cannot be read", "first_bad.column_name", "first_bad.raw_value"
     )
     return _with_structure_verdict(files).select(
         "file_id",
@@ -73,35 +80,38 @@ def incomplete_files(raw: DataFrame) -> DataFrame:
     )
 
 
-def _with_faults(raw: DataFrame, rules: SalesRules, how: str) -> DataFrame:
-    """Join rows to the picked sheets, adding ``is_data`` and ``faults``.
-
-    In a data row ``faults`` has one entry per checked column, null where the cell is fine.
+def _checked_cells(raw: DataFrame, rules: SalesRules, how: str) -> DataFrame:
+    """One row per checked cell of a data row: ``check`` (from 0), ``column_name``, ``raw_value`` and
+    ``is_bad``. Any other raw row that the join to the picked sheets keeps appears once, without them.
     """
+    purchase_columns = (
+        F.when(F.expr(f"layout = '{layout.name}'"), _columns(AMOUNTS, layout.position))
+        for layout in PURCHASE_LAYOUTS
+    )
+    sales_columns = F.when(F.expr(HAS_ALL_LABELS), _columns(TYPED_FIELDS, label_position))
+    sheets = picked_sheets(raw).withColumns(
+        {"checked": F.coalesce(*purchase_columns, sales_columns), "data_from": first_data_row()}
+    )
+    is_unread = (
+        F.when(F.expr("column_name = 'invoice_date'"), _unread("invoice_date", rules))
+        .when(F.expr("column_name = 'tax_rate'"), _unread("tax_rate", rules))
+        .otherwise(_unread("taxable_value", rules))
+    )
+    return (
+        lookup(raw, sheets, SHEET_KEY, how)
+        .selectExpr("*", "posexplode_outer(if(src_row >= data_from, checked, null)) as (check, cell)")
+        .selectExpr("*", "cell.column_name", "try_element_at(cells, cell.position) as raw_value")
+        .withColumn("is_bad", ~is_blank("raw_value") & is_unread)
+    )
 
-    def fault(column: str, text: Column, value: Column) -> Column:
-        cell = F.struct(F.lit(column).alias("column_name"), text.alias("raw_value"))
-        return F.when(is_unreadable(text, value), cell)
 
-    def purchase_fault(column: str) -> Column:
-        position = per_layout({layout.name: layout.position(column) for layout in PURCHASE_LAYOUTS})
-        text = F.try_element_at("cells", position)
-        return fault(column, text, read_number(text))
+def _columns(names: Iterable[str], position: Callable[[str], int | str]) -> Column:
+    columns = (f"struct('{name}' as column_name, {position(name)} as position)" for name in names)
+    return F.expr(f"array({', '.join(columns)})")
 
-    def sales_fault(column: str) -> Column:
-        text = labelled_cell(column)
-        return fault(column, text, read_field(column, text, rules))
 
-    faults = (
-        F.when(F.expr("is_data is not true"), None)
-        .when(~_is_sales_file(), F.array(*map(purchase_fault, AMOUNTS)))
-        .when(F.expr("array_min(label_positions) > 0"), F.array(*map(sales_fault, TYPED_FIELDS)))
-    )
-    return (
-        lookup(raw, picked_sheets(raw), SHEET_KEY, how)
-        .withColumn("is_data", F.col("src_row") >= first_data_row())
-        .withColumn("faults", faults)
-    )
+def _unread(field: str, rules: SalesRules) -> Column:
+    return F.isnull(read_field(field, "raw_value", rules))
 
 
 def _structure() -> list[Column]:

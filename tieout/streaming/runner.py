@@ -1,11 +1,15 @@
 """Running a stream into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tieout.operators.joins import task_count
 from tieout.sinks.stored_table import StoredTable
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def run_batches(
     stream: DataFrame,
@@ -20,17 +24,18 @@ def run_batches(
     again under the same number, so ``take_batch`` must be safe to repeat.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(take_batch)
         .option("checkpointLocation", f"{result.path}/stream")
         .trigger(**trigger)
-        .start()
     )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with _listing_by_core(stream.sparkSession):
+        query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     return result.read()
 
 
@@ -41,3 +46,14 @@ def keep_aggregate(aggregate: DataFrame, result: StoredTable, interval: str | No
         result.replace(changed)
 
     return run_batches(aggregate, result, upsert, interval, output_mode="update")
+
+
+@contextmanager
+def _listing_by_core(spark: SparkSession) -> Iterator[None]:
+    """Have Spark look up a batch's files with one task per core, and not one task per file."""
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, min(int(before), task_count(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)

@@ -38,11 +38,8 @@ def identity_clusters(register: DataFrame, portal: DataFrame) -> DataFrame:
         ]
     ).distinct()
     kinds = F.array(account_number(fold("gstin")), fold("name"))
-    traits = materialize(
-        sightings.select("gstin", F.posexplode(kinds).alias("kind", "trait"))
-        .where(F.length(fold("gstin")) >= _SHORTEST_ID)
-        .distinct()
-    )
+    traits = sightings.select("gstin", F.posexplode(kinds).alias("kind", "trait")).distinct()
+    traits = materialize(traits).where(F.length(fold("gstin")) >= _SHORTEST_ID)
     shared = traits.where("trait is not null")
     leaders = shared.groupBy("kind", "trait").agg(F.min("gstin").alias("leader"))
     links = lookup(shared, leaders, ["kind", "trait"]).selectExpr("gstin as a", "leader as b")

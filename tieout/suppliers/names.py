@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tieout.functions.text import fold, is_blank, or_empty
 from tieout.operators.similarity import most_similar
 from tieout.purchases.ledger import ROW_ID
+from tieout.scratch import materialize
 
 
 def supplier_directory(portal: DataFrame) -> DataFrame:
@@ -59,8 +60,8 @@ def suggest_portal_names(register: DataFrame, portal: DataFrame, threshold: floa
     def folded(table: DataFrame, column: str) -> DataFrame:
         return table.select(column).distinct().select(fold(column).alias("text"))
 
-    known = folded(portal, "trade_name")
-    unknown = folded(register, "particulars").subtract(known)
+    known = materialize(folded(portal, "trade_name"))
+    unknown = materialize(folded(register, "particulars")).subtract(known)
     return most_similar(unknown, known, threshold).toDF("local_name", "gov_name", "similarity")
 
 

@@ -21,7 +21,7 @@ def tax_position(sales_ledger: DataFrame, purchase_ledger: DataFrame) -> DataFra
         ]
     )
     output_tax = [
-        from_paise(F.expr(f"nvl(sum(if({rows}, paise_due, null)), 0)"), TOTAL).alias(f"output_{side}")
+        from_paise(f"nvl(sum(if({rows}, paise_due, null)), 0)", TOTAL).alias(f"output_{side}")
         for side, rows in SIDES.items()
     ]
     input_tax = [total_where(rows, "tax").alias(f"input_{side}") for side, rows in SIDES.items()]
