@@ -24,7 +24,7 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def report_path(out_dir: str, name: str, business_id: int = 1) -> Path:
     """Where a business's report for April 2022 is written."""
-    return Path(out_dir, f"reports/business_id={business_id}/tax_period=2022-04-01/{name}.txt")
+    return Path(out_dir, name, f"business_id={business_id}/tax_period=2022-04-01.txt")
 
 
 def defined_rows(name: str, data_dir: str) -> list[dict]:

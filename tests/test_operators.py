@@ -1,7 +1,7 @@
 """The general operators, against plain Python."""
 
 from collections import Counter
-from itertools import accumulate, product
+from itertools import product
 from random import Random
 
 import pyarrow as pa
@@ -36,15 +36,18 @@ def test_hot_groups_are_totalled_and_numbered_in_slices(spark, frame, hot_groups
 
     expected = []
     for key in set(keys):
-        members = [row for row in reversed(rows) if row[0] == key]
-        running = list(accumulate(weight for *_, weight in members))
-        expected += [(row[1], running[-1], n + 1, running[n]) for n, row in enumerate(members)]
-    result = (
-        groups.with_totals(["key"], total=F.sum("weight"))
-        .numbered(["key"], [F.desc("id")], "number")
-        .numbered(["key"], [F.desc("id")], "running", F.col("weight"))
-    )
-    assert tuples_of(result.rows(), "id", "total", "number", "running") == sorted(expected)
+        members = sorted((-weight, row_id) for own, row_id, weight in rows if own == key)
+        total = -sum(weight for weight, _ in members)
+        expected += [(row_id, total, place) for place, (_, row_id) in enumerate(members, start=1)]
+    result = groups.with_totals(["key"], total=F.sum("weight"))
+    result = result.numbered(["key"], [F.desc("weight"), "id"], "place")
+    assert tuples_of(result.rows(), "id", "total", "place") == sorted(expected)
+
+
+def test_any_number_of_groups_may_be_hot(spark, hot_groups):
+    groups = split_by_size(spark.range(20_000).selectExpr("id % 1250 as key"), ["key"])
+    assert groups.ordinary.isEmpty()
+    assert groups.with_totals(["key"], size=F.count("*")).rows().where("size = 16").count() == 20_000
 
 
 def test_tiles_give_every_pair_once_and_share_the_work(frame):

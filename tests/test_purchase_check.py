@@ -75,7 +75,7 @@ def test_without_a_scope_all_months_are_compared_at_once(spark, tmp_path, out_di
     later = [row | {"tax_period": MAY} for row in golden.INVOICES]
     data_dir = write_tables(tmp_path, **golden.TABLES | {"portal_invoices": later})
     jobs.purchase_report(spark, data_dir, out_dir, PurchaseRules(scope=()))
-    report = (tmp_path / "out/reports/purchase_report.txt").read_text()
+    report = (tmp_path / "out/purchase_report.txt").read_text()
     assert report.startswith(golden.FIRST_PURCHASE_BLOCK)
 
 

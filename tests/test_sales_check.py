@@ -45,7 +45,7 @@ def test_the_report_is_replaced_by_two_empty_tables_once_clean(spark, golden_dir
 
 def test_a_report_without_a_scope(spark, golden_dir, out_dir):
     jobs.sales_report(spark, golden_dir, out_dir, SalesRules(scope=()))
-    assert Path(out_dir, "reports/sales_report.txt").read_text() == golden.SALES_REPORT
+    assert Path(out_dir, "sales_report.txt").read_text() == golden.SALES_REPORT
 
 
 def test_day_first_books_can_reorder_the_date_formats(spark, tmp_path):

@@ -68,9 +68,9 @@ def test_a_long_report_is_written_in_volumes_and_stale_ones_are_emptied(spark, o
         )
         scopes = spark.sql("select '../a b' as shop")
         write_reports(lines, scopes, out_dir, "long", lines_per_volume=3)
-        [folder] = Path(out_dir, "reports").iterdir()
-        assert folder.name == "shop=..%2Fa+b" and len(list(folder.iterdir())) == 3
-        return [(folder / f"long{part}.txt").read_text() for part in ("", ".2", ".3")]
+        files = sorted(Path(out_dir, "long").iterdir())
+        assert [file.name for file in files] == [f"shop=..%2Fa+b{n}.txt" for n in ("", "~2", "~3")]
+        return [file.read_text() for file in files]
 
     assert write(7) == ["1\n2\n3\n", "4\n5\n6\n", "7\n"]
     assert write(3) == ["1\n2\n3\n", "", ""]
@@ -82,7 +82,7 @@ def test_reports_may_span_arrow_batches(spark, out_dir, configure):
     lines = scopes.selectExpr("shop", "explode(sequence(0, shop)) as line_no").where("line_no > 0")
     write_reports(lines.selectExpr("*", "string(line_no) as line"), scopes, out_dir, "count")
     for shop in range(20):
-        text = Path(out_dir, f"reports/shop={shop}/count.txt").read_text()
+        text = Path(out_dir, f"count/shop={shop}.txt").read_text()
         assert text.split() == [str(number) for number in range(1, shop + 1)]
 
 

@@ -48,7 +48,7 @@ def stored(spark, out_dir: str, name: str, *columns: str) -> list[tuple]:
 
 def reports(out_dir: str) -> dict[str, tuple[str, int]]:
     """Each report's text and the time at which it was written."""
-    paths = Path(out_dir, "reports").rglob("*.txt")
+    paths = Path(out_dir).rglob("*.txt")
     return {str(p.relative_to(out_dir)): (p.read_text(), p.stat().st_mtime_ns) for p in paths}
 
 

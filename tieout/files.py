@@ -41,6 +41,11 @@ def list_folder(
     return [entry for entry in entries if not entry.base_name.startswith((".", "_"))]
 
 
+def make_folder(folder: fs.SubTreeFileSystem, path: str = "") -> None:
+    """Make sure that ``path``, by default the folder itself, exists."""
+    folder.base_fs.create_dir(folder.base_path + path)
+
+
 def read_file(folder: fs.FileSystem, path: str) -> bytes:
     """A small file's bytes."""
     with folder.open_input_file(path) as source:
@@ -48,14 +53,14 @@ def read_file(folder: fs.FileSystem, path: str) -> bytes:
 
 
 @contextmanager
-def replacing_file(folder: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+def replacing_file(folder: fs.SubTreeFileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name and put it in place only once it is complete.
 
     Readers see the old content or the new, never a part, however often a task is tried.
     """
     parent = posixpath.dirname(path)
     draft = posixpath.join(parent, f".draft-{uuid.uuid4().hex}")
-    folder.create_dir(parent)
+    make_folder(folder, parent)
     with folder.open_output_stream(draft, compression=None) as target:
         yield target
     folder.move(draft, path)

@@ -1,9 +1,9 @@
-"""Per-group totals and numbering that hold up when one group has a third of all rows.
+"""Per-group totals, numbering and lookups that hold up when one group has a third of all rows.
 
 A window is the cheapest way to put a group's total beside each of its rows, but it sends the whole
 group to one task. So groups are first sorted into two kinds. Ordinary groups are shuffled once and
 share that shuffle between all their windows. Hot groups are never gathered: their totals are
-pre-aggregated and joined back, and they are numbered in slices. Both routes give the same answer.
+pre-aggregated and sent to their rows, and they are numbered in slices. Both give the same answer.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup
+from tieout.operators.joins import broadcast_if_small, lookup, task_count
 from tieout.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.tieout.hotGroupRows"
@@ -23,6 +23,10 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 # Group sizes are estimated from a sample in which a group at the limit shows about this often.
 # One of twice the limit is then ten standard deviations from passing as ordinary.
 _SIGHTINGS_AT_LIMIT = 200
+# Up to this many hot keys go straight into the plan; more are written to a table.
+_MAX_LISTED_KEYS = 1_000
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -30,6 +34,32 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys of the groups with more than :func:`hot_group_rows` rows; None if there are none.
+
+    This scans the key columns at once, so materialize ``rows`` first if they are costly to compute.
+    The sample only chooses each group's route. Every row goes on, whichever way it is sent.
+    """
+    spark = rows.sparkSession
+    limit = hot_group_rows(spark)
+    share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    sightings = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
+    found = sightings.where(f"count > {limit * share}").drop("count")
+    few = found.limit(_MAX_LISTED_KEYS + 1).toArrow()
+    if len(few) > _MAX_LISTED_KEYS:
+        return broadcast_if_small(found)
+    return F.broadcast(spark.createDataFrame(few, found.schema)) if len(few) else None
+
+
+def split_by_size(rows: DataFrame, keys: Sequence[str]) -> Groups:
+    """Sort the groups of ``rows`` into ordinary and hot ones, by :func:`hot_keys`."""
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return Groups(tuple(keys), rows.repartition(*keys), None)
+    ordinary = lookup(rows, hot, keys, "left_anti").repartition(*keys)
+    return Groups(tuple(keys), ordinary, lookup(rows, hot, keys, "left_semi"))
+
+
 @dataclass(frozen=True)
 class Groups:
     """A table as the rows of its ordinary groups and those of its hot ones, if it has any.
@@ -37,10 +67,11 @@ class Groups:
     The ``keys`` of every method must include those that the table was split by.
     """
 
+    keys: tuple[str, ...]
     ordinary: DataFrame
     hot: DataFrame | None
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
+    def transform(self, step: Step) -> Groups:
         """Apply a step that is safe for groups of any size."""
         return self._route(step, step)
 
@@ -52,101 +83,91 @@ class Groups:
         """Add or replace columns."""
         return self.transform(lambda rows: rows.withColumns(columns))
 
+    def with_summary(self, summarise: Step) -> Groups:
+        """Put beside each row the one row that ``summarise`` aggregates its group to."""
+        return self._route(
+            lambda rows: lookup(rows, summarise(rows), self.keys),
+            lambda rows: lookup(rows, broadcast_if_small(summarise(rows)), self.keys),
+        )
+
     def with_totals(self, keys: Sequence[str], **aggregates: Column) -> Groups:
-        """Put aggregates over all rows with the same ``keys`` beside each row."""
-        group = Window.partitionBy(*keys)
+        """Put aggregates over all rows with the same ``keys`` beside each row.
 
-        def by_window(rows: DataFrame) -> DataFrame:
+        If the keys are finer than the split, hot groups are split again; most parts are ordinary.
+        """
+
+        def ordinary(rows: DataFrame) -> DataFrame:
+            group = Window.partitionBy(*keys)
             return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
-        def by_join(rows: DataFrame) -> DataFrame:
+        def hot(rows: DataFrame) -> DataFrame:
+            if set(keys) != set(self.keys):
+                return split_by_size(rows, keys).with_totals(keys, **aggregates).rows()
             named = [value.alias(name) for name, value in aggregates.items()]
-            return lookup(rows.drop(*aggregates), rows.groupBy(*keys).agg(*named), keys)
+            totals = broadcast_if_small(rows.groupBy(*keys).agg(*named))
+            return lookup(rows.drop(*aggregates), totals, keys)
 
-        return self._route(by_window, by_join)
+        return self._route(ordinary, hot)
 
-    def numbered(
-        self,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        name: str,
-        weight: Column | None = None,
-    ) -> Groups:
-        """Number each group's rows from 1 in an ``order`` without ties.
-
-        A row with a ``weight`` takes up that many numbers and gets the last of them.
-        """
+    def numbered(self, keys: Sequence[str], order: Sequence[Column | str], name: str) -> Groups:
+        """Number each group's rows from 1, in an ``order`` without ties."""
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         return self._route(
-            lambda rows: rows.withColumn(name, _running_count(keys, order, weight)),
-            lambda rows: number_in_slices(rows, keys, order, name, weight),
+            lambda rows: rows.withColumn(name, number.cast("long")),
+            lambda rows: number_in_slices(rows, keys, order, name),
         )
 
     def rows(self) -> DataFrame:
         """The whole table again."""
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot)
 
-    def _route(
-        self,
-        ordinary_step: Callable[[DataFrame], DataFrame],
-        hot_step: Callable[[DataFrame], DataFrame],
-    ) -> Groups:
+    def _route(self, ordinary_step: Step, hot_step: Step) -> Groups:
         hot = None if self.hot is None else hot_step(self.hot)
-        return Groups(ordinary_step(self.ordinary), hot)
+        return Groups(self.keys, ordinary_step(self.ordinary), hot)
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> Groups:
-    """Sort the groups of ``rows`` into ordinary and hot ones.
+def salted_lookup(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup` for ``rows`` of which very many may share a key.
 
-    This scans the key columns at once, so materialize ``rows`` first if they are costly to compute.
-    The sample only chooses each group's route; every row goes on.
+    The rows of a hot key are dealt out over the cluster by a hash of their ``row_id``, and its
+    facts are copied to each share.
     """
-    limit = hot_group_rows(rows.sparkSession)
-    share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sightings = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    hot_keys = sightings.where(f"count > {limit * share}").drop("count")
-    if hot_keys.isEmpty():
-        return Groups(rows.repartition(*keys), None)
-    hot_keys = materialize(hot_keys)
-    return Groups(
-        lookup(rows, hot_keys, keys, "left_anti").repartition(*keys),
-        lookup(rows, hot_keys, keys, "left_semi"),
-    )
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return lookup(rows, facts, keys, how)
+    hot = hot.withColumn("_shares", F.lit(task_count(rows.sparkSession)))
+
+    def salted(table: DataFrame, salt: str) -> DataFrame:
+        return lookup(table, hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_shares")
+
+    rows = salted(rows, f"nvl(pmod(hash({row_id}), _shares), 0)")
+    facts = salted(facts, "explode(sequence(0, nvl(_shares, 1) - 1))")
+    return lookup(rows, facts, [*keys, "_salt"], how).drop("_salt")
 
 
 def number_in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    name: str,
-    weight: Column | None = None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number the rows of groups of any size, or of the whole table if ``keys`` is empty.
+    """Number the rows of a few groups of any size, or of the whole table if ``keys`` is empty.
 
-    Rows are cut into evenly sized ranges of the order. Each slice is numbered on its own and then
-    shifted by the weight of its group's earlier slices.
+    Rows are sorted into evenly sized slices, within which their places are consecutive. Each place
+    is then shifted by the size of its group's earlier slices; that takes a row per slice and group.
     """
-    # Range boundaries are drawn afresh by each execution; writing the slices down fixes them.
+    # Slice boundaries are drawn afresh by each execution; writing the rows down fixes them.
     sliced = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+        rows.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
     part = ["_slice", *keys]
-    sizes = sliced.groupBy(*part).agg(
-        (F.count("*") if weight is None else F.sum(weight)).alias("_size")
+    rows_so_far = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_slice"))
+    shifts = (
+        sliced.groupBy(*part)
+        .agg(F.count("*").alias("_size"), F.max("_place").alias("_last_place"))
+        .select(*part, (rows_so_far - F.col("_last_place")).alias("_shift"))
     )
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = sizes.select(*part, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_shift"))
-    numbered = sliced.withColumn(name, _running_count(part, order, weight))
-    return (
-        lookup(numbered, shifts, part)
-        .withColumn(name, F.col(name) + F.col("_shift"))
-        .drop("_slice", "_shift")
+    return lookup(sliced, broadcast_if_small(shifts), part).select(
+        *rows.columns, F.expr("_place + _shift").alias(name)
     )
-
-
-def _running_count(
-    keys: Sequence[str], order: Sequence[Column | str], weight: Column | None
-) -> Column:
-    group = Window.partitionBy(*keys).orderBy(*order)
-    if weight is None:
-        return F.row_number().over(group).cast("long")
-    return F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))

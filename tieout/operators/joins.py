@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tieout.scratch import materialize
 
+MAX_BROADCAST_ROWS = 200_000
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``facts`` on ``keys``, null equalling null; the keys appear once.
@@ -23,14 +25,19 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     )
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Compute a table of narrow rows now, and mark it for broadcast only if they turn out few."""
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``rows`` that agree with some row of ``keys`` in all its columns, null equalling null.
 
-    Meant for picking a day's changes out of years of history. The keys are written down first, so
-    the planner knows their size and, if they are few, filters ``rows`` without shuffling them.
-    Months outside the keys' range are not read at all.
+    Meant for picking a day's changes out of years of history. If the keys are few, ``rows`` are
+    filtered without a shuffle, and months outside the keys' range are not read at all.
     """
-    keys = materialize(keys.distinct())
+    keys = broadcast_if_small(keys.distinct())
     if "tax_period" in keys.columns:
         first, last = keys.agg(F.min("tax_period"), F.max("tax_period")).first()
         rows = rows.where(F.col("tax_period").between(first, last))

@@ -21,13 +21,10 @@ def number_lines(
     paragraphs: DataFrame, document: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
     """Unfold each paragraph's ``lines`` into ``line_no`` and ``line``, from 1 in each document."""
-    paragraphs, length = materialize(paragraphs), F.size("lines")
+    lines = materialize(paragraphs).selectExpr("* except (lines)", "posexplode(lines) (below, line)")
+    order = [*order, "below"]
     if document:
-        placed = split_by_size(paragraphs, document).numbered(document, order, "ends_at", length)
-        placed = placed.rows()
+        numbered = split_by_size(lines, document).numbered(document, order, "line_no").rows()
     else:
-        placed = number_in_slices(paragraphs, [], order, "ends_at", length)
-    lines = placed.selectExpr(
-        *document, "ends_at - size(lines) + 1 as starts_at", "posexplode(lines) as (below, line)"
-    )
-    return materialize(lines.selectExpr(*document, "starts_at + below as line_no", "line"))
+        numbered = number_in_slices(lines, [], order, "line_no")
+    return materialize(numbered.select(*document, "line_no", "line"))

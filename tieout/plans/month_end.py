@@ -10,7 +10,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup, union_all
+from tieout.operators.joins import broadcast_if_small, lookup, union_all
 from tieout.purchases.check import purchase_exceptions
 from tieout.purchases.ledger import purchase_ledger
 from tieout.purchases.report import purchase_report_lines
@@ -43,7 +43,7 @@ def purchase_workbooks_to_report(
 ) -> DataFrame:
     """Run the purchase check on every scope's two workbooks, and return the reports' lines.
 
-    Writes ``purchase_exceptions``, each scope's ``purchase_report.txt`` and ``refused_files``.
+    Writes ``purchase_exceptions``, ``refused_files`` and the reports under ``purchase_report``.
     """
     uploads_dir = uploads_folder(spark, data_dir)
     tasks = materialize(_tasks(list_uploads(spark, uploads_dir), "purchase"))
@@ -58,7 +58,7 @@ def sales_workbooks_to_report(
 ) -> DataFrame:
     """Run the sales check on every scope's two files, and return the reports' lines.
 
-    Writes ``sales_exceptions``, each scope's ``sales_report.txt`` and ``refused_files``.
+    Writes ``sales_exceptions``, ``refused_files`` and the reports under ``sales_report``.
     """
     uploads_dir = uploads_folder(spark, data_dir)
     tasks = materialize(_tasks(list_uploads(spark, uploads_dir), "sales"))
@@ -197,7 +197,8 @@ class _Intake:
         return self._of(job).where("status = 'done'").select(*SCOPE)
 
     def _accepted(self, job: str, ledger: DataFrame) -> DataFrame:
-        return materialize(lookup(ledger, self._done(job), SCOPE))
+        refused = broadcast_if_small(self._of(job).where("status != 'done'").select(*SCOPE))
+        return materialize(lookup(ledger, refused, SCOPE, "left_anti"))
 
     def _store(self, job: str, exceptions: DataFrame) -> DataFrame:
         return self.output.table(f"{job}_exceptions", SCOPE).replace(exceptions, keys=self._of(job))

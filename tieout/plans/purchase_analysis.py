@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.plans.inputs import read_portal_purchases, read_purchases
-from tieout.purchases import audit, estimates, explain, register_checks, trends
+from tieout.purchases import audit, documents, estimates, explain, register_checks, trends
 from tieout.purchases.carry_forward import one_to_one_matches
 from tieout.purchases.closest_pairs import closest_first_pairs
 from tieout.purchases.split_bookings import split_bookings
@@ -24,11 +24,13 @@ __all__ = [
     "duplicate_purchase_entries",
     "exception_ageing",
     "hidden_offsetting_errors",
+    "ineligible_credit_claims",
     "invoice_number_reconciliation",
     "missing_gstin_purchases",
     "mistyped_gstin_pairs",
     "near_amount_matches",
     "one_to_one_purchase_match",
+    "purchase_exception_causes",
     "purchase_row_outcomes",
     "running_supplier_gap",
     "split_and_merged_bookings",
@@ -134,7 +136,23 @@ def invoice_number_reconciliation(
 ) -> DataFrame:
     """Reconcile purchases by the supplier's invoice number, across all months."""
     ledger = read_purchases(spark, data_dir, rules, keep=["ref_no"])
-    return explain.reconcile_by_invoice_number(ledger, rules)
+    return documents.reconcile_by_invoice_number(ledger, rules)
+
+
+def purchase_exception_causes(
+    spark: SparkSession, data_dir: str, rules: PurchaseRules = PurchaseRules()
+) -> DataFrame:
+    """Tell for each unmatched row whether its invoice differs, is in another month or is absent."""
+    ledger = read_purchases(spark, data_dir, rules, keep=["ref_no"])
+    return documents.exception_causes(ledger, rules)
+
+
+def ineligible_credit_claims(
+    spark: SparkSession, data_dir: str, rules: PurchaseRules = PurchaseRules()
+) -> DataFrame:
+    """Find booked invoices on which the portal allows no tax credit, and the tax to reverse."""
+    ledger = read_purchases(spark, data_dir, rules, keep=["ref_no", "itc_availability", "reason"])
+    return documents.ineligible_credit(ledger)
 
 
 def duplicate_purchase_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def purchase_report(
     out_dir: str | None = None,
     rules: PurchaseRules = PurchaseRules(),
 ) -> DataFrame:
-    """Write each scope's ``purchase_report.txt``, empty if it is clean, and return the lines."""
+    """Write each scope's report under ``purchase_report``, empty if clean; return the lines."""
     ledger = read_purchases(spark, data_dir, rules)
     exceptions = materialize(check.purchase_exceptions(ledger, rules))
     lines = purchase_report_lines(exceptions, ledger, rules)
@@ -121,7 +121,7 @@ def rerun_corrected_scopes(
         stored.replace(check.purchase_exceptions(uncorrected, rules))
     before = stored.read()
 
-    touched = materialize(edits.touched_scopes(register, corrections))
+    touched = materialize(edits.touched_scopes(register, corrections)).select(*rules.scope)
     corrected = edits.corrected_register(register, corrections)
     ledger = restrict_to(ledgers.purchase_ledger(corrected, invoices, notes, rules), touched)
     stored.replace(check.purchase_exceptions(ledger, rules), keys=touched)
@@ -153,11 +153,10 @@ def carry_forward_open_items(
         items = items.where(F.col("tax_period") > after).union(carried.select(*items.columns))
         redone = stored.read().where(F.col("as_of") > after)
 
-    latest = ledger.agg(F.max("tax_period")).first()[0]
-    through = max(latest or date.min, after or date.min)
+    [through] = ledger.agg(F.greatest(F.max("tax_period"), F.lit(after))).first()
     cleared = carry_forward.clear_oldest_first(items)
     statements = carry_forward.monthly_statements(cleared, after, through)
-    stored.replace(statements, keys=redone, through=through.isoformat())
+    stored.replace(statements, keys=redone, through=through and through.isoformat())
     is_final = (F.col("status") != "open") | (F.col("as_of") == through)
     return stored.read().where(is_final).drop("bucket", "as_of")
 

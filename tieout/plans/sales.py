@@ -8,12 +8,14 @@ from tieout.operators.joins import union_all
 from tieout.plans.inputs import read_purchases, read_sales
 from tieout.rules import PurchaseRules, SalesRules
 from tieout.sales import audit, check
+from tieout.sales.date_order import date_order_evidence
 from tieout.sales.ledger import has_unreadable_value, unreadable_values
 from tieout.sales.report import sales_report_lines
 from tieout.scratch import materialize
 from tieout.sides import SIDES, exception_side
 from tieout.sinks.output import Output
 from tieout.sinks.report_files import write_reports
+from tieout.sources.tables import SALES_TABLES, read_tables
 from tieout.tax_position import tax_position
 
 __all__ = [
@@ -21,6 +23,7 @@ __all__ = [
     "period_tax_position",
     "reconcile_sales",
     "sales_copy_count_gaps",
+    "sales_date_order",
     "sales_exception_counts",
     "sales_exception_worklist",
     "sales_ledger",
@@ -60,7 +63,7 @@ def reconcile_sales(
 def sales_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: SalesRules = SalesRules()
 ) -> DataFrame:
-    """Write each scope's ``sales_report.txt``, clean ones included, and return the lines."""
+    """Write each scope's report under ``sales_report``, clean ones too; return the lines."""
     ledger = read_sales(spark, data_dir, rules)
     scopes = materialize(ledger.groupBy(*rules.scope).count())
     lines = sales_report_lines(materialize(check.sales_exceptions(ledger, rules)), scopes, rules)
@@ -122,6 +125,13 @@ def sales_totals_by_rate(
     return audit.totals_by_rate(read_sales(spark, data_dir, rules), rules)
 
 
+def sales_date_order(
+    spark: SparkSession, data_dir: str, rules: SalesRules = SalesRules()
+) -> DataFrame:
+    """Tell which businesses write dates day first, and so need other date formats in the check."""
+    return date_order_evidence(*read_tables(spark, data_dir, *SALES_TABLES), rules)
+
+
 def approx_sales_screen(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: SalesRules = SalesRules()
 ) -> DataFrame:

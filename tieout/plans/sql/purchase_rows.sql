@@ -2,15 +2,17 @@
 WITH as_written AS (
     SELECT 'register' AS source, 1 AS sign, line_id, business_id, tax_period, loaded_at, gstin,
         NULL AS trade_name, concat(v_code, '/', bill_no) AS invoice_no, ref_no AS supplier_no,
-        invoice_date, taxable_value, cgst, sgst, igst
+        invoice_date, taxable_value, cgst, sgst, igst, NULL AS itc_availability, NULL AS reason
     FROM purchase_register
     UNION ALL
     SELECT 'invoice', 1, line_id, business_id, tax_period, loaded_at, gstin,
-        trade_name, invoice_no, invoice_no, invoice_date, taxable_value, cgst, sgst, igst
+        trade_name, invoice_no, invoice_no, invoice_date, taxable_value, cgst, sgst, igst,
+        itc_availability, reason
     FROM portal_invoices
     UNION ALL
     SELECT 'note', if(doc_type = 'Credit Note', -1, 1), line_id, business_id, tax_period, loaded_at,
-        gstin, trade_name, invoice_no, invoice_no, invoice_date, taxable_value, cgst, sgst, igst
+        gstin, trade_name, invoice_no, invoice_no, invoice_date, taxable_value, cgst, sgst, igst,
+        itc_availability, reason
     FROM portal_notes
 ),
 signed AS (

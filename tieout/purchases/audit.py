@@ -158,10 +158,11 @@ def audit_sample(
     The draw orders rows by a seeded hash of their id, so it does not depend on how they are stored.
     Spark applies the limit within each task before shuffling, so a large business is no burden.
     """
-    passing = supplier_gaps(ledger, rules).where("not fails").select(*rules.supplier_key)
     draw = Window.partitionBy("business_id").orderBy(F.xxhash64(F.lit(seed), "line_id"), "line_id")
     return (
-        lookup(with_supplier(ledger).where("is_local"), passing, rules.supplier_key, "left_semi")
+        with_verdict(ledger, rules)
+        .rows()
+        .where("is_local and not fails")
         .withColumn("drawn", F.row_number().over(draw))
         .where(F.col("drawn") <= size)
         .select("line_id", *rules.supplier_key, "taxable_value")

@@ -6,12 +6,11 @@ In the purchase check one portal row clears any number of bookings. Here it clea
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_number
-from tieout.operators.groups import Groups, split_by_size
-from tieout.operators.joins import lookup
+from tieout.operators.groups import split_by_size
 from tieout.purchases.check import with_supplier
 from tieout.purchases.ledger import ROW_ID
 from tieout.rules import SCOPE, PurchaseRules
@@ -42,12 +41,12 @@ def one_to_one_matches(ledger: DataFrame, rules: PurchaseRules = PurchaseRules()
 
     Every row with a gstin is returned, whatever its supplier's totals. Surplus rows have no partner.
     """
-    ranked = split_by_size(with_supplier(ledger), rules.bucket_key).numbered(
+    rows = with_supplier(ledger).select(*ROW_ID, *rules.bucket_key, "is_local", "taxable_value")
+    ranked = split_by_size(rows, rules.bucket_key).numbered(
         [*rules.bucket_key, "is_local"], ["taxable_value", *ROW_ID], "turn"
     )
-    return _with_partner(ranked, [*rules.bucket_key, "turn"]).select(
-        *ROW_ID, *rules.bucket_key, "partner_source", "partner_line_id"
-    )
+    partner = _partner([*rules.bucket_key, "turn"])
+    return ranked.with_columns(**partner).rows().select(*ROW_ID, *rules.bucket_key, *partner)
 
 
 def clear_oldest_first(items: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def clear_oldest_first(items: DataFrame) -> DataFrame:
         ))
     """
     own_turn = F.expr(f"get(filter({turns}, own -> own.turn between 1 and own.pairs), 0)")
-    placed = lookup(queued.rows(), _clearings(items), _QUEUE, "left").withColumn("own", own_turn)
+    placed = queued.with_summary(_clearings).rows().withColumn("own", own_turn)
     # A row that never clears gets a turn of its own, so that such rows do not pile up in one task.
     placed = placed.withColumns(
         {
@@ -80,12 +79,11 @@ def clear_oldest_first(items: DataFrame) -> DataFrame:
             "turn": F.expr("coalesce(own.turn, if(is_local, place, -place))"),
         }
     )
-    return _with_partner(Groups(placed, None), [*_QUEUE, "cleared_period", "turn"]).select(
-        *ITEM_COLUMNS, "cleared_period", "partner_source", "partner_line_id"
-    )
+    partner = _partner([*_QUEUE, "cleared_period", "turn"])
+    return placed.withColumns(partner).select(*ITEM_COLUMNS, "cleared_period", *partner)
 
 
-def monthly_statements(cleared: DataFrame, after: date | None, through: date) -> DataFrame:
+def monthly_statements(cleared: DataFrame, after: date | None, through: date | None) -> DataFrame:
     """What became of the rows of :func:`clear_oldest_first` in each month, as ``as_of``.
 
     A row is 'open' at the end of each month in which it waits, and appears a last time in the month
@@ -154,11 +152,10 @@ def _clearings(items: DataFrame) -> DataFrame:
     )
 
 
-def _with_partner(groups: Groups, pair: Sequence[str]) -> DataFrame:
+def _partner(pair: Sequence[str]) -> dict[str, Column]:
     """Name the other row with the same ``pair`` columns, which at most one row per side has."""
     both = Window.partitionBy(*pair).orderBy("is_local")
-    partner = {
+    return {
         f"partner_{name}": F.coalesce(F.lag(name).over(both), F.lead(name).over(both))
         for name in ROW_ID
     }
-    return groups.with_columns(**partner).rows()

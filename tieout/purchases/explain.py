@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import TOTAL, from_paise, to_paise, total
 from tieout.functions.text import fold
-from tieout.operators.joins import lookup, within_reach
+from tieout.operators.groups import salted_lookup
+from tieout.operators.joins import within_reach
 from tieout.operators.similarity import edit_distance_join
-from tieout.purchases.check import gap_totals, gaps_fail, unmatched_rows, with_supplier
+from tieout.purchases.check import unmatched_rows, with_supplier
 from tieout.purchases.ledger import ROW_ID
 from tieout.rules import PurchaseRules
 from tieout.scratch import materialize
@@ -41,7 +42,7 @@ def near_amount_matches(ledger: DataFrame, rules: PurchaseRules = PurchaseRules(
             F.sum("copies").alias("candidates"),
         )
     )
-    return lookup(local, nearest, [*key, "paise"]).select(
+    return salted_lookup(local, nearest, [*key, "paise"], "line_id").select(
         F.col("line_id").alias("local_line_id"),
         *key,
         F.col("nearest.first.source").alias("gov_source"),
@@ -70,7 +71,7 @@ def cross_period_matches(
         .groupBy(*key)
         .agg(F.expr("min(struct(abs(months_later), -months_later, months_later, first)) as best"))
     )
-    return lookup(unmatched.where("is_local"), offers, key, "left").selectExpr(
+    return salted_lookup(unmatched.where("is_local"), offers, key, "line_id", "left").selectExpr(
         "line_id as local_line_id",
         "business_id",
         "tax_period",
@@ -82,35 +83,6 @@ def cross_period_matches(
     )
 
 
-def reconcile_by_invoice_number(
-    ledger: DataFrame, rules: PurchaseRules = PurchaseRules()
-) -> DataFrame:
-    """Compare document by document, on the supplier's folded invoice number, across all months.
-
-    The ledger must keep the register's ``ref_no``. ``status`` is 'local_only', 'gov_only',
-    'amount_differs', 'period_differs' or 'matched'.
-    """
-    status = (
-        F.when(F.isnull("gov_period"), "local_only")
-        .when(F.isnull("local_period"), "gov_only")
-        .when(gaps_fail(rules), "amount_differs")
-        .when(F.expr("local_period != gov_period"), "period_differs")
-        .otherwise("matched")
-    )
-    return (
-        with_supplier(ledger)
-        .withColumn("doc_no", fold(F.expr("if(is_local, ref_no, invoice_no)")))
-        .where("doc_no is not null")
-        .groupBy("business_id", "gstin", "doc_no")
-        .agg(
-            F.expr("min(if(is_local, tax_period, null)) as local_period"),
-            F.expr("min(if(is_local, null, tax_period)) as gov_period"),
-            *gap_totals(),
-        )
-        .withColumn("status", status)
-    )
-
-
 def mistyped_gstin_pairs(
     ledger: DataFrame, rules: PurchaseRules = PurchaseRules(), max_edits: int = 2
 ) -> DataFrame:

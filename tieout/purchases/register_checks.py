@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import TOTAL, from_paise, pooled_tax, within_tolerance
 from tieout.functions.text import fold, is_blank
-from tieout.operators.groups import split_by_size
-from tieout.operators.joins import lookup
+from tieout.operators.groups import salted_lookup, split_by_size
 from tieout.rules import SCOPE, TOLERANCE
 
 
@@ -69,7 +68,7 @@ def missing_gstin_purchases(register: DataFrame, portal: DataFrame) -> DataFrame
         pooled_tax().cast(TOTAL).alias("tax"),
         fold("particulars").alias("name"),
     )
-    return lookup(unplaced, known, key, "left").selectExpr(
+    return salted_lookup(unplaced, known, key, "line_id", "left").selectExpr(
         "line_id",
         *SCOPE,
         "taxable_value",

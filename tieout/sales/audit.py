@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import TOTAL, label_verdict, total_where, within_tolerance
 from tieout.functions.text import fold
-from tieout.operators.groups import split_by_size
+from tieout.operators.groups import salted_lookup, split_by_size
 from tieout.operators.joins import lookup, union_all
 from tieout.operators.pairs import matched_pairs
 from tieout.rules import TOLERANCE, SalesRules
@@ -84,40 +84,44 @@ def mismatch_reasons(
     looks up, for every subset of the fields, the first candidate that agrees on that subset. The
     winner is always among those, and the work stays linear in the rows.
     """
-    document = [*rules.scope, "doc_no"]
-    rows = materialize(exceptions.withColumn("doc_no", fold("invoice_no")))
-    subsets = F.when(
-        F.col("candidates") > compare_up_to, F.sequence(F.lit(0), F.lit(_FIELD_SUBSETS - 1))
+    key, document = identity_key(rules), [*rules.scope, "doc_no"]
+    exceptions = materialize(exceptions)
+    # Copies have the same answer and the same worth as a candidate, so the first stands for all.
+    variants = (
+        exceptions.groupBy("side", *key)
+        .agg(F.min("line_id").alias("line_id"))
+        .withColumn("doc_no", fold("invoice_no"))
+        .where("doc_no is not null")
     )
+    subsets = f"if(candidates > {compare_up_to}, sequence(0, {_FIELD_SUBSETS - 1}), null)"
     projected = (
-        split_by_size(rows, document)
-        .with_totals(document, candidates=F.expr("count(if(side = 'gov_only', doc_no, null))"))
+        split_by_size(variants, document)
+        .with_totals(document, candidates=F.expr("count(if(side = 'gov_only', 1, null))"))
         .rows()
-        .withColumn("subset", F.explode_outer(subsets))
+        .withColumn("subset", F.explode_outer(F.expr(subsets)))
         .withColumn("agreed", _fields_in_subset())
     )
     probe = [*document, "subset", "agreed"]
     candidates = (
-        projected.where("side = 'gov_only' and doc_no is not null")
+        projected.where("side = 'gov_only'")
         .groupBy(*probe, F.expr("if(subset is null, line_id, null)"))
         .agg(F.min(F.struct("line_id", *MATCH_FIELDS)).alias("gov"))
         .select(*probe, "gov")
     )
-    differing = F.array_compact(
-        F.array(*(F.expr(f"if({name} <=> gov.{name}, null, '{name}')") for name in MATCH_FIELDS))
+    names = ", ".join(f"if({name} <=> gov.{name}, null, '{name}')" for name in MATCH_FIELDS)
+    likeliest = (
+        lookup(projected.where("side = 'local_only'"), candidates, probe)
+        .withColumn("differing", F.expr(f"array_compact(array({names}))"))
+        .groupBy(*key)
+        .agg(F.expr("min(struct(size(differing), gov.line_id, differing)) as best"))
     )
-    return (
-        lookup(projected.where("side = 'local_only'"), candidates, probe, "left")
-        .withColumn("differing", differing)
-        .groupBy("line_id", *rules.scope, "invoice_no")
-        .agg(F.expr("min(if(gov is null, null, struct(size(differing), gov, differing))) as best"))
-        .selectExpr(
-            "line_id as local_line_id",
-            *rules.scope,
-            "invoice_no",
-            "best.gov.line_id as gov_line_id",
-            "coalesce(array_join(best.differing, ','), 'not_found') as reason",
-        )
+    booked = exceptions.where("side = 'local_only'")
+    return salted_lookup(booked, likeliest, key, "line_id", "left").selectExpr(
+        "line_id as local_line_id",
+        *rules.scope,
+        "invoice_no",
+        "best.line_id as gov_line_id",
+        "coalesce(array_join(best.differing, ','), 'not_found') as reason",
     )
 
 

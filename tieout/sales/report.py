@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import format_sales_date
 from tieout.functions.text import align_right
-from tieout.operators.joins import lookup, union_all
+from tieout.operators.groups import salted_lookup
+from tieout.operators.joins import union_all
 from tieout.operators.paragraphs import number_lines, paragraph
 from tieout.rules import SalesRules
 from tieout.sales.check import listing_order
@@ -54,7 +55,7 @@ def sales_report_lines(
         paragraph(_OPENING, "", "", F.format_string(LOCAL_HEADING, "row_count"), header),
     ).otherwise(paragraph(_OPENING, "", F.format_string(GOV_HEADING, "row_count"), header))
     frames = sections.select(*section, F.inline(F.array(opening, paragraph(_CLOSING, RULE))))
-    rows = lookup(exceptions, sections, section).select(
+    rows = salted_lookup(exceptions, sections, section, "line_id").select(
         *exceptions.columns, F.lit(_ROWS).alias("part"), F.array(_table_line(cells)).alias("lines")
     )
     order = [F.desc("side"), "part", *listing_order()]

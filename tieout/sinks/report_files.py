@@ -1,7 +1,7 @@
 """Text reports, one file per scope, written by the executors.
 
-A report has a fixed place, ``reports/<scope values>/<name>.txt``, and is swapped in whole. Spark's
-text writer offers neither that nor an empty file for a clean scope.
+A report has a fixed place, such as ``<name>/business_id=7/tax_period=2022-04-01.txt``, and is
+swapped in whole. Spark's text writer offers neither that nor an empty file for a clean scope.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tieout.files import open_folder, replacing_file, run_in_tasks
 from tieout.operators.joins import spread, union_all
 
-# A longer report goes on in <name>.2.txt and so on, each volume written by a task of its own.
+# A longer report goes on in files ending ~2.txt and so on, each written by a task of its own.
 LINES_PER_VOLUME = 1_000_000
 
 
@@ -68,15 +68,15 @@ def write_reports(
 
 def _report_stem(scope: Sequence[str], name: str) -> Column:
     """The report's path without its ending. Values are escaped so that none can leave the folder."""
-    folders = [
+    steps = [
         F.concat_ws("=", F.lit(column), F.url_encode(F.col(column).cast("string")))
         for column in scope
     ]
-    return F.concat_ws("/", F.lit("reports"), *folders, F.lit(name))
+    return F.concat_ws("/", F.lit(name), *steps)
 
 
 def _volume_path(stem: str, number: int) -> str:
-    return f"{stem}.txt" if number == 1 else f"{stem}.{number}.txt"
+    return f"{stem}.txt" if number == 1 else f"{stem}~{number}.txt"
 
 
 def _runs_of_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, list[str]]]:

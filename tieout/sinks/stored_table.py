@@ -55,7 +55,8 @@ class StoredTable:
 
     def has_batch(self, batch: int) -> bool:
         """Whether the change noted as this ``batch``, or a later one, has been committed."""
-        return self.progress().get("batch", -1) >= batch
+        last = self.progress().get("batch")
+        return last is not None and last >= batch
 
     def read(self) -> DataFrame:
         """The table's rows as they are now. Later changes do not affect the returned DataFrame."""

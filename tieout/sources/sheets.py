@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import read_number
 from tieout.functions.text import lower_ascii
-from tieout.operators.groups import split_by_size
+from tieout.operators.groups import salted_lookup, split_by_size
 from tieout.operators.joins import lookup
 from tieout.rules import SCOPE
 from tieout.scratch import materialize
@@ -88,7 +88,9 @@ def scan_by_label(raw: DataFrame, layout: SheetLayout) -> DataFrame:
     complete = picked_sheets(candidates, [layout]).where(HAS_ALL_LABELS)
     rows = candidates.where(f"src_row >= {layout.first_data_row}")
     cells = (f"try_element_at(cells, {label_position(name)}) as {name}" for name in SALES_LABELS)
-    return lookup(rows, complete, SHEET_KEY).selectExpr("file_id", "src_row", *SCOPE, *cells)
+    return salted_lookup(rows, complete, SHEET_KEY, "src_row").selectExpr(
+        "file_id", "src_row", *SCOPE, *cells
+    )
 
 
 def label_position(column: str) -> str:
@@ -126,7 +128,7 @@ def reupload_differences(raw: DataFrame) -> DataFrame:
         "rows_removed": "greatest(old - new, 0)",
     }
     counts = (
-        lookup(raw.where("src_row >= 1"), sheets, SHEET_KEY)
+        salted_lookup(raw.where("src_row >= 1"), sheets, SHEET_KEY, "src_row")
         .groupBy(*comparison, "sheet_name", "cells")
         .agg(F.expr("count_if(is_new) as new"), F.expr("count_if(not is_new) as old"))
         .groupBy(*comparison)

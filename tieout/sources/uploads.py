@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.files import list_folder, open_folder, replacing_file, run_in_tasks
+from tieout.files import list_folder, make_folder, open_folder, replacing_file, run_in_tasks
 from tieout.operators.joins import task_count
 from tieout.rules import SCOPE
 from tieout.scratch import scratch_folder
@@ -136,7 +136,7 @@ def add_upload(
 def unpack_uploads(archive: DataFrame, uploads_dir: str) -> None:
     """Land a table of uploads, one file's ``content`` per row, in an uploads folder."""
     folder = open_folder(archive.sparkSession, uploads_dir)
-    folder.base_fs.create_dir(folder.base_path)
+    make_folder(folder)
     in_utc = {"timestampFormat": _RECEIPT_TIME + "X", "timeZone": "UTC"}
     path = F.format_string(
         "%s/%d/%s/%s_%d_%s",

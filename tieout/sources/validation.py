@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.text import is_blank
+from tieout.operators.groups import salted_lookup
 from tieout.operators.joins import lookup
 from tieout.purchases.ledger import AMOUNTS
 from tieout.rules import SalesRules
@@ -98,7 +99,7 @@ def _checked_cells(raw: DataFrame, rules: SalesRules, how: str) -> DataFrame:
         .otherwise(_unread("taxable_value", rules))
     )
     return (
-        lookup(raw, sheets, SHEET_KEY, how)
+        salted_lookup(raw, sheets, SHEET_KEY, "src_row", how)
         .selectExpr("*", "posexplode_outer(if(src_row >= data_from, checked, null)) as (check, cell)")
         .selectExpr("*", "cell.column_name", "try_element_at(cells, cell.position) as raw_value")
         .withColumn("is_bad", ~is_blank("raw_value") & is_unread)

@@ -36,6 +36,9 @@ def run_batches(
             query.awaitTermination()
         finally:
             query.stop()
+    if not result.exists():
+        # No file has arrived yet. An empty batch ahead of the first gives the tables their columns.
+        take_batch(stream.sparkSession.createDataFrame([], stream.schema), -1)
     return result.read()
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup, restrict_to
+from tieout.operators.groups import salted_lookup
+from tieout.operators.joins import restrict_to
 from tieout.rules import SalesRules
 from tieout.sales.check import identity_key
 from tieout.sales.ledger import sales_ledger
@@ -62,8 +63,8 @@ def stream_sales_overdue(
             known_filings = restrict_to(known_filings, sales.select(*key))
 
         first_filings = known_filings.groupBy(*key).agg(F.min("loaded_at").alias("filed_at"))
-        unfiled = lookup(sales, first_filings, key, "left").where("(filed_at <= due_at) is not true")
-        unfiled = materialize(unfiled)
+        sales = salted_lookup(sales, first_filings, key, "line_id", "left")
+        unfiled = materialize(sales.where("filed_at is null or filed_at > due_at"))
         overdue = unfiled.where(due_micros < now)
         overdue = overdue.select("line_id", *rules.scope, "invoice_no", "due_at", "filed_at")
         alerts.replace(overdue, revisited, batch=batch)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup, restrict_to
+from tieout.operators.joins import restrict_to, union_all
 from tieout.scratch import materialize
 from tieout.sinks.output import Output
 from tieout.sources.decoding import decode_uploads, raw_rows, undecodable_files
@@ -31,35 +31,26 @@ def stream_workbook_intake(
     file that arrives late is counted in ``files_seen`` but never opened.
     """
     output, uploads_dir = Output(spark, out_dir), uploads_folder(spark, data_dir)
-    seen = output.table("uploads_seen", ["file_id"])
     current = output.table("current_uploads", SLOT)
 
     def take_in(arrivals: DataFrame, batch: int) -> None:
         # The current table is written last, so until then it shows the state before this batch.
         if current.has_batch(batch):
             return
-        # An empty file starts a batch but has no row in it, so those are looked up in the folder.
-        empty = list_uploads(spark, uploads_dir).where("size = 0")
-        if seen.exists():
-            empty = empty.join(seen.read().where(f"batch < {batch}"), "file_id", "left_anti")
-        new = seen.replace(empty.union(describe_uploads(arrivals)).withColumn("batch", F.lit(batch)))
+        newest = unread = materialize(_newest_after(arrivals, batch, uploads_dir, output))
+        counts = []
+        if current.exists():
+            counts.append(current.read().select("file_id", "sheets", "raw_rows"))
+            unread = newest.join(counts[0], "file_id", "left_anti")
 
-        newest = newest_uploads(restrict_to(seen.read(), new.select(*SLOT)) if batch else new)
-        newest = materialize(newest)
-        known = current.read().select("file_id", "sheets", "raw_rows") if batch else None
-        unread = newest.join(known, "file_id", "left_anti") if batch else newest
         decoded = materialize(decode_uploads(unread, uploads_dir))
-        output.table("current_rows", SLOT).replace(raw_rows(decoded), unread)
-        output.table("undecodable_uploads", SLOT).replace(undecodable_files(decoded), unread)
-
-        sizes = decoded.groupBy("file_id").agg(
-            F.count_distinct("sheet_index").alias("sheets"),
-            F.expr("count_if(src_row >= 1) as raw_rows"),
-        )
-        described = lookup(newest, sizes.union(known) if batch else sizes, ["file_id"])
-        current.replace(
-            described.select(*SLOT, "file_id", "files_seen", "sheets", "raw_rows"), batch=batch
-        )
+        output.table("current_rows", SLOT).replace(raw_rows(decoded), keys=unread)
+        output.table("undecodable_uploads", SLOT).replace(undecodable_files(decoded), keys=unread)
+        sizes = F.expr("count(distinct sheet_index) sheets"), F.expr("count_if(src_row > 0) raw_rows")
+        counts.append(decoded.groupBy("file_id").agg(*sizes))
+        described = newest.join(union_all(counts), "file_id")
+        columns = (*SLOT, "file_id", "files_seen", "sheets", "raw_rows")
+        current.replace(described.select(*columns), batch=batch)
 
     files = (
         spark.readStream.format("binaryFile")
@@ -71,3 +62,14 @@ def stream_workbook_intake(
         .selectExpr("path", "length as size", "modificationTime as modified_at")
     )
     return run_batches(files, current, take_in, interval)
+
+
+def _newest_after(arrivals: DataFrame, batch: int, uploads_dir: str, output: Output) -> DataFrame:
+    """Note a batch's files in ``uploads_seen``; gives the newest upload wherever one arrived."""
+    seen = output.table("uploads_seen", ["file_id"])
+    # An empty file starts a batch but has no row in it, so those are looked up in the folder.
+    empty = list_uploads(output.spark, uploads_dir).where("size = 0")
+    if seen.exists():
+        empty = empty.join(seen.read().where(f"batch < {batch}"), "file_id", "left_anti")
+    new = seen.replace(empty.union(describe_uploads(arrivals)).withColumn("batch", F.lit(batch)))
+    return newest_uploads(restrict_to(seen.read(), new.select(*SLOT)))
