@@ -1,4 +1,4 @@
-"""Small tables full of nulls, copies, ties and extremes. Every name and id is made up for the tests.
+"""Small tables full of nulls, copies, ties and extremes. All names and ids are made up for tests.
 
 Values are drawn from short lists, so that rows collide often, and one supplier-month and one sales
 invoice number each hold about a third of their ledger.
@@ -9,7 +9,7 @@ from random import Random
 
 from tests.support.workbooks import SALES_HEADER
 
-_PERIODS = [date(2022, month, 1) for month in (9, 10, 11, 12)] + [date(2023, 3, 1), date(2023, 4, 1)]
+_PERIODS = [*(date(2022, n, 1) for n in (9, 10, 11, 12)), date(2023, 3, 1), date(2023, 4, 1)]
 _HOT = {"business_id": 1, "tax_period": _PERIODS[1], "gstin": "27AGPQI4854H1ZY"}
 _GSTINS = [
     *("27AGPQI4854H1ZY", "27agpqi4854h1zy", "27AGPQI4845H1ZY", "29AGPQI4854H2ZA", "27AGPQI4854H1Z"),
@@ -36,9 +36,13 @@ _PURCHASE_DATES = [
 ]
 _SALES_DATES = [
     *("2022-04-05", "05-Apr-2022", "5-APR-22", "04/05/2022", "13/05/2022", "5-Apr-99"),
-    *("2023-03-12 02:30:00", " 2022-04-05 00:00:00", "31-Feb-2023", "2022-04-05 23:59:61", " ", None),
+    *("2023-03-12 02:30:00", " 2022-04-05 00:00:00"),
+    *("31-Feb-2023", "2022-04-05 23:59:61", " ", None),
+]
+_NUMBER_TEXTS = [
+    *("118", " 118.00 ", "1.18e2", "117.995", "+118"),
+    *("1,250.00", "18%", ".5", "1e30", "", None),
 ]
-_NUMBER_TEXTS = ["118", " 118.00 ", "1.18e2", "117.995", "+118", "1,250.00", "18%", ".5", "1e30", "", None]
 _SHEET_NAMES = {
     "purchase_portal": [["B2B", "B2B-CDNR"], ["About", "B2B-CDNR", "B2B"], ["B2B", "b2b-cdnr"]],
     "purchase_local": [["Sheet1"], ["खरीद", "Sheet2"]],
@@ -88,7 +92,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     def lines(shared: list[dict], own: list[dict]) -> list[dict]:
         rows = [row for row in shared for _ in range(pick([0, 1, 1, 1, 1, 2]))] + own
         ids = random.sample(range(-50, 5_000), len(rows))
-        return [row | {"line_id": line_id, "loaded_at": instant()} for row, line_id in zip(rows, ids)]
+        return [row | {"line_id": own, "loaded_at": instant()} for row, own in zip(rows, ids)]
 
     def moved_tax(row: dict) -> dict:
         return row | {"cgst": row["igst"], "igst": row["cgst"]} if random.random() < 0.3 else row
@@ -114,7 +118,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         | {"same_invoice": pick([True, False, None]), "reviewed_at": instant()}
         for _ in range(60)
     ]
-    own_gstins = {1: "33XQWZD5573H1ZB", 2: "27AGPQI4854H1ZY", -3: "  ", 4: "27AGPQI4854H1ZY", 5: None}
+    own_gstins = {1: "33XQWZD5573H1ZB", 2: _HOT["gstin"], -3: "  ", 4: _HOT["gstin"], 5: None}
     return {
         "businesses": [{"business_id": key, "gstin": gstin} for key, gstin in own_gstins.items()],
         "purchase_register": register,
@@ -124,13 +128,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "portal_sales": lines(sales, [sale() for _ in range(260)]),
         "register_edits": edits + edits[::9],
         "match_reviews": reviews,
-        "sheet_rows": [row for file_id in range(70) for row in _file_rows(random, file_id, instant())],
+        "sheet_rows": [row for file in range(70) for row in _file_rows(random, file, instant())],
     }
 
 
 def _file_rows(random: Random, file_id: int, received_at: datetime) -> list[dict]:
     kind = random.choice(list(_SHEET_NAMES))
-    file = {"file_id": file_id, "business_id": file_id % 2, "kind": kind, "received_at": received_at}
+    file = dict(file_id=file_id, business_id=file_id % 2, kind=kind, received_at=received_at)
     texts = ["118", None] if file_id % 3 else _NUMBER_TEXTS + _SALES_DATES + ["Credit Note"] * 9
     rows = []
     for sheet_index, sheet_name in enumerate(random.choice(_SHEET_NAMES[kind])):

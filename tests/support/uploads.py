@@ -47,8 +47,8 @@ class ExpectedIntake:
         accepted = {task[f"{side}_file_id"] for task in done for side in ("portal", "local")}
 
         def loaded(name: str, *as_text: str) -> list[dict]:
-            rows = [row for row in defined_rows(name, self.sheets_dir) if row["file_id"] in accepted]
-            rows.sort(key=lambda row: row["src_row"])
+            rows = sorted(defined_rows(name, self.sheets_dir), key=lambda row: row["src_row"])
+            rows = [row for row in rows if row["file_id"] in accepted]
             return [row | {n: str(row[n]) for n in as_text if row[n] is not None} for row in rows]
 
         portal = loaded("load_portal_purchases", "invoice_date")

@@ -18,7 +18,7 @@ SALES_HEADER = [
     "Taxable Value",
 ]
 SALES_CELLS = "gstin invoice_no invoice_date invoice_value tax_rate taxable_value".split()
-REGISTER_CELLS = "invoice_date v_code bill_no particulars gstin taxable_value cgst sgst igst".split()
+REGISTER_CELLS = "invoice_date v_code bill_no - gstin taxable_value cgst sgst igst".split()
 INVOICE_CELLS = (
     "gstin trade_name invoice_no doc_type invoice_date - - - tax_rate taxable_value igst cgst sgst"
 ).split()
@@ -30,12 +30,13 @@ _LINK_TYPES = "http://schemas.openxmlformats.org/officeDocument/2006/relationshi
 _STYLES = (
     '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
     '<numFmt numFmtId="165" formatCode="&quot;Rs.&quot; 0.00;[Red]-0.00"/></numFmts>'
-    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/>'
+    '<xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
 )
 
 
 def xlsx(sheets: Mapping[str, Sequence | str], shared: str = "", from_1904: bool = False) -> bytes:
-    """A workbook. A sheet is a list of rows, or its XML; the archive holds them in reverse order."""
+    """A workbook. A sheet is a list of rows or their XML. The archive numbers them in reverse."""
     numbered = list(zip(range(len(sheets), 0, -1), sheets))
     tabs = "".join(f'<sheet name={quoteattr(name)} r:id="r{n}"/>' for n, name in numbered)
     links = {f"r{n}": ("worksheet", f"worksheets/sheet{n}.xml") for n, _ in numbered}

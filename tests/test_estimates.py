@@ -35,7 +35,8 @@ def test_distinct_counts_merge_across_runs(spark, data_dir, tmp_path, out_dir):
     for estimate in estimates:
         rows = [row for row in periods[estimate["tax_period"],] if row["gstin"] is not None]
         local, gov = brute_force.sides(rows)
-        invoices = [row for row in gov if row["source"] == "invoice" and row["invoice_no"] is not None]
+        numbered = [row for row in gov if row["invoice_no"] is not None]
+        invoices = [row for row in numbered if row["source"] == "invoice"]
         for name, distinct in {
             "local_suppliers": grouped(local, "gstin"),
             "gov_suppliers": grouped(gov, "gstin"),
@@ -72,7 +73,8 @@ def test_the_sales_screen_reports_only_and_nearly_all_exceptions(spark, data_dir
 
 def test_similar_names(spark, data_dir):
     def folded(table: str, column: str) -> set[str]:
-        kept = (re.sub(r"[^0-9A-Za-z\x80-\U0010ffff]", "", row[column] or "") for row in read_rows(data_dir, table))
+        names = {row[column] or "" for row in read_rows(data_dir, table)}
+        kept = (re.sub(r"[^0-9A-Za-z\x80-\U0010ffff]", "", name) for name in names)
         return {name.encode().upper().decode() for name in kept if len(name) >= 3}
 
     known = folded("portal_invoices", "trade_name") | folded("portal_notes", "trade_name")

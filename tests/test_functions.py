@@ -32,8 +32,8 @@ def test_numbers_are_rounded_half_away_from_zero(check):
 
 
 def test_other_text_is_no_number(check):
-    texts = ["1,250.00", "18%", ".5", "5.", "1 2", "\t1", "1\n", "१२", "NaN", "1d", "1e16", "", None]
-    check(read_number("text"), dict.fromkeys(texts))
+    texts = ["1,250.00", "18%", ".5", "5.", "1 2", "\t1", "1\n", "१२", "NaN", "1d", "1e16", ""]
+    check(read_number("text"), dict.fromkeys([*texts, None]))
     check(read_number("text", RATE), {"9999.9994": Decimal("9999.999"), "9999.9995": None})
 
 

@@ -21,13 +21,15 @@ SHARES = ("absent_share", "unbooked_share", "differing_share")
 
 
 def roc_area(scored: list[tuple[float, bool]]) -> float:
-    trues, falses = ([score for score, outcome in scored if outcome is side] for side in (True, False))
+    trues = [score for score, outcome in scored if outcome]
+    falses = [score for score, outcome in scored if not outcome]
     return mean((high > low) + (high == low) / 2 for high, low in product(trues, falses))
 
 
 def test_the_matcher_on_later_verdicts(spark, medium_dir, tmp_path, out_dir):
     reviews = read_rows(medium_dir, "match_reviews")
-    later = {row["review_id"]: row["same_invoice"] for row in reviews if row["reviewed_at"] >= CUTOFF}
+    held_out = [row for row in reviews if row["reviewed_at"] >= CUTOFF]
+    later = {row["review_id"]: row["same_invoice"] for row in held_out}
     result = learning.learned_invoice_matcher(spark, medium_dir, out_dir)
     scores = dict(tuples_of(result, "review_id", "score"))
     assert scores.keys() == later.keys()
@@ -42,9 +44,11 @@ def test_the_matcher_on_later_verdicts(spark, medium_dir, tmp_path, out_dir):
     rescored = learning.score_invoice_pairs(result.drop("score"), medium_dir, out_dir)
     assert dict(tuples_of(rescored, "review_id", "score")) == scores
 
-    flipped = [r | {"same_invoice": not r["same_invoice"]} if r["review_id"] in later else r for r in reviews]
+    for review in held_out:
+        review["same_invoice"] = not review["same_invoice"]
     lines = {name: read_rows(medium_dir, name) for name in PURCHASE_TABLES}
-    again = learning.learned_invoice_matcher(spark, write_tables(tmp_path, match_reviews=flipped, **lines))
+    flipped_dir = write_tables(tmp_path, match_reviews=reviews, **lines)
+    again = learning.learned_invoice_matcher(spark, flipped_dir)
     assert dict(tuples_of(again, "review_id", "score")) == pytest.approx(scores, abs=1e-5)
 
 
@@ -71,19 +75,21 @@ def test_the_forecast_on_the_latest_month(spark, medium_dir, tmp_path, out_dir):
 
 def test_awkward_rows_are_scored_too(spark, awkward_dir):
     scores = tuples_of(learning.learned_invoice_matcher(spark, awkward_dir), "score")
-    assert len(scores) == sum(r["reviewed_at"] >= CUTOFF for r in read_rows(awkward_dir, "match_reviews"))
+    reviews = read_rows(awkward_dir, "match_reviews")
+    assert len(scores) == sum(row["reviewed_at"] >= CUTOFF for row in reviews)
     risks = tuples_of(learning.supplier_failure_forecast(spark, awkward_dir), "risk")
     assert risks and all(0 <= chance <= 1 for (chance,) in scores + risks)
 
 
 def test_segments_are_tight_and_every_supplier_is_in_the_nearest(spark, medium_dir, out_dir):
+    by_supplier = grouped(defined_rows("supplier_months", medium_dir), "gstin")
     expected = {
         gstin: (
             mean(row["gov_rows"] == 0 for row in months),
             mean(row["local_rows"] == 0 for row in months),
             mean(row["fails"] and min(row["local_rows"], row["gov_rows"]) > 0 for row in months),
         )
-        for (gstin,), months in grouped(defined_rows("supplier_months", medium_dir), "gstin").items()
+        for (gstin,), months in by_supplier.items()
         if len(months) >= 3
     }
     suppliers = rows_of(learning.supplier_behaviour_segments(spark, medium_dir, out_dir))

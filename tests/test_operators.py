@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tests.support import brute_force
 from tests.support.compare import rows_of, tuples_of
 from tieout.operators import bloom
+from tieout.operators.edit_distance import edit_distance_join
 from tieout.operators.graphs import connected_components, nearest_sources
 from tieout.operators.groups import split_by_size
 from tieout.operators.joins import within_reach
 from tieout.operators.pairs import matched_pairs
-from tieout.operators.similarity import edit_distance_join, most_similar
+from tieout.operators.similarity import most_similar
 
 
 @pytest.fixture
@@ -47,14 +48,16 @@ def test_hot_groups_are_totalled_and_numbered_in_slices(spark, frame, hot_groups
 def test_any_number_of_groups_may_be_hot(spark, hot_groups):
     groups = split_by_size(spark.range(20_000).selectExpr("id % 1250 as key"), ["key"])
     assert groups.ordinary.isEmpty()
-    assert groups.with_totals(["key"], size=F.count("*")).rows().where("size = 16").count() == 20_000
+    sized = groups.with_totals(["key"], size=F.count("*")).rows()
+    assert sized.where("size = 16").count() == 20_000
 
 
 def test_tiles_give_every_pair_once_and_share_the_work(frame):
     rows = [("k", side, n, 40, 25) for side, size in ((True, 40), (False, 25)) for n in range(size)]
-    rows = frame([*rows, ("j", True, 0, 1, 0)], "key", "is_local", "line_id", "local_rows", "gov_rows")
+    rows.append(("one-sided", True, 0, 1, 0))
+    rows = frame(rows, "key", "is_local", "line_id", "local_rows", "gov_rows")
     pairs = matched_pairs(rows, ["key"], ["line_id"], tile_side=4)
-    found = tuples_of(pairs.selectExpr("local.line_id a", "gov.line_id b", "spark_partition_id() c"))
+    found = tuples_of(pairs.selectExpr("local.line_id a", "gov.line_id b", "spark_partition_id()"))
     assert [pair[:2] for pair in found] == list(product(range(40), range(25)))
     assert max(Counter(task for *_, task in found).values()) < len(found) / 3
 
@@ -83,32 +86,34 @@ def test_nearest_sources(frame):
     random = Random(6)
     links = [(random.randrange(40), random.randrange(40)) for _ in range(70)]
     links += [(3, 3), (90, 91), (91, 90)]
-    reached = frontier = {source: (0, source) for source in (3, 5, 11, 77)}
+    sources = (3, 5, 11, 77)
+    reached = frontier = {source: (0, source) for source in sources}
     while frontier:
         steps = [(frontier[head], tail) for tail, head in links if head in frontier]
         steps = sorted((step for step in steps if step[1] not in reached), reverse=True)
         frontier = {tail: (hops + 1, origin) for (hops, origin), tail in steps}
         reached = reached | frontier
-    found = nearest_sources(frame([(3,), (5,), (11,), (77,)], "node"), frame(links, "tail", "head"))
+    starts = frame(zip(sources, sources), "node", "origin")
+    found = nearest_sources(starts, frame(links, "tail", "head"))
     assert tuples_of(found) == sorted((node, *way) for node, way in reached.items())
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_edit_distance_join(frame, max_edits):
+@pytest.mark.parametrize(("max_edits", "crowd"), [(1, 1_000), (2, 1_000), (2, 2)])
+def test_edit_distance_join(frame, max_edits, crowd):
     random = Random(8)
     left, right = (
         {"".join(random.choices("AB𝒜", k=random.randint(1, 9))) for _ in range(130)} for _ in "lr"
     )
     distances = ((a, b, brute_force.edit_distance(a, b)) for a, b in product(left, right))
     sides = frame([*zip(left), (None,)], "a"), frame([*zip(right), (None,)], "b")
-    joined = edit_distance_join(*sides, [], "a", "b", max_edits)
+    joined = edit_distance_join(*sides, [], "a", "b", max_edits, crowd)
     assert tuples_of(joined) == sorted(pair for pair in distances if pair[2] <= max_edits)
 
 
 def test_most_similar_finds_every_best_match(frame):
     """Most names end alike, so that the best match often shares only common trigrams."""
     random = Random(9)
-    endings = ["", "MILLS", "ENTERPRISESPRIVATELIMITED", "ENTERPRISESPRIVATELIMITED", "PRIVATELIMITED"]
+    endings = ["", "MILLS", *["ENTERPRISESPRIVATELIMITED"] * 2, "PRIVATELIMITED"]
     remarks = "".join(random.choices("ABCDEFGHIJ", k=3_000))
     wanted, known = (
         {"".join(random.choices("ABCDख𝒜", k=random.randint(3, 9))) + end for end in endings * 40}
@@ -118,7 +123,8 @@ def test_most_similar_finds_every_best_match(frame):
     known |= {remarks, "ABCDEFG"}
     best = {text: max(brute_force.trigram_similarity(text, k) for k in known) for text in wanted}
 
-    found = rows_of(most_similar(frame([*zip(wanted), ("AB",)], "text"), frame(zip(known), "text"), 0.6))
+    sides = frame(zip([*wanted, "AB"]), "text"), frame(zip(known), "text")
+    found = rows_of(most_similar(*sides, 0.6))
     assert {row["text"]: row["similarity"] for row in found} == {
         text: similarity for text, similarity in best.items() if similarity >= 0.6
     }

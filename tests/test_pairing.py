@@ -12,11 +12,12 @@ from tests.support import brute_force
 from tests.support.compare import assert_same_rows, defined_rows, rows_of, tuples_of
 from tests.support.tables import read_rows, write_tables
 from tieout import PurchaseRules
+from tieout.operators.closest import NO_PARTNER, UNSEEN_PARTNER, choose_closest
+from tieout.operators.subset_sums import find_combinations
 from tieout.plans.inputs import read_purchases
 from tieout.plans.purchase_analysis import closest_first_pairing, split_and_merged_bookings
 from tieout.plans.purchases import carry_forward_open_items
-from tieout.purchases.closest_pairs import NO_PARTNER, UNSEEN_PARTNER, choose_closest
-from tieout.purchases.split_bookings import find_combinations, split_bookings
+from tieout.purchases.split_bookings import split_bookings
 from tieout.sinks.stored_table import StoredTable
 from tieout.sources.tables import PURCHASE_TABLES
 
@@ -52,7 +53,7 @@ def test_choose_closest_equals_sorting_all_pairs(choosers, offers, reach, endles
         if distance <= reach and expected[chooser] == NO_PARTNER and order not in taken:
             expected[chooser] = shown_as
             taken.add(order)
-    assert choose_closest(choosers, offers, reach, unseen) == expected
+    assert choose_closest(choosers, offers, unseen, reach) == expected
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -85,11 +86,12 @@ def test_carry_forward(spark, request, tables, hot_groups):
 def test_carry_forward_continues_from_the_stored_open_rows(spark, awkward_dir, tmp_path, out_dir):
     """Each run sees only its own months, so whatever it knows of earlier ones was stored."""
     expected = brute_force.carry_forward(defined_rows("purchase_rows", awkward_dir))
+    whole = {name: read_rows(awkward_dir, name) for name in PURCHASE_TABLES}
     october, december = date(2022, 10, 1), date(2022, 12, 1)
     for after, through in [(date.min, october), (october, december), (december, date.max)]:
         tables = {
-            name: [row for row in read_rows(awkward_dir, name) if after < row["tax_period"] <= through]
-            for name in PURCHASE_TABLES
+            name: [row for row in rows if after < row["tax_period"] <= through]
+            for name, rows in whole.items()
         }
         data_dir = write_tables(tmp_path / str(through), **tables)
         result = carry_forward_open_items(spark, data_dir, out_dir)
@@ -131,7 +133,8 @@ def test_split_bookings(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     pieces = rows_of(split_and_merged_bookings(spark, data_dir))
     assert pieces
-    brute_force.assert_valid_and_maximal_splits(pieces, defined_rows("unmatched_purchases", data_dir))
+    unmatched = defined_rows("unmatched_purchases", data_dir)
+    brute_force.assert_valid_and_maximal_splits(pieces, unmatched)
 
 
 def test_split_bookings_of_a_crowded_supplier(spark, tmp_path):
@@ -144,4 +147,5 @@ def test_split_bookings_of_a_crowded_supplier(spark, tmp_path):
     ledger = read_purchases(spark, data_dir, PurchaseRules())
     pieces = rows_of(split_bookings(ledger, search_size=12))
     assert len(pieces) > 40
-    brute_force.assert_valid_and_maximal_splits(pieces, defined_rows("unmatched_purchases", data_dir))
+    unmatched = defined_rows("unmatched_purchases", data_dir)
+    brute_force.assert_valid_and_maximal_splits(pieces, unmatched)

@@ -85,20 +85,21 @@ def test_a_run_replaces_its_own_scopes_and_no_others(spark, tmp_path, out_dir):
     clean = write_tables(tmp_path / "clean", purchase_register=[CLEAN], portal_invoices=[CLEAN])
     for job in (jobs.reconcile_purchases, jobs.purchase_report):
         job(spark, first, out_dir)
-    assert report_path(out_dir, "purchase_report").read_text().startswith(golden.FIRST_PURCHASE_BLOCK)
+    report = report_path(out_dir, "purchase_report")
+    assert report.read_text().startswith(golden.FIRST_PURCHASE_BLOCK)
 
     for job in (jobs.reconcile_purchases, jobs.purchase_report):
         assert job(spark, clean, out_dir).isEmpty()
     stored = StoredTable(spark, f"{out_dir}/purchase_exceptions").read()
     assert tuples_of(stored, "business_id", "invoice_no") == [(2, "/")]
-    assert report_path(out_dir, "purchase_report").read_text() == ""
+    assert report.read_text() == ""
     assert "50.00" in report_path(out_dir, "purchase_report", business_id=2).read_text()
 
 
 def test_inputs_must_have_the_needed_columns_and_types(spark, golden_dir):
     register, invoices, notes = read_tables(spark, golden_dir, *PURCHASE_TABLES)
     broken = notes.drop("doc_type").withColumn("igst", F.lit("9"))
-    with pytest.raises(ValueError, match="portal notes: column igst is string.*doc_type is missing"):
+    with pytest.raises(ValueError, match="notes: column igst is string.*doc_type is missing"):
         purchase_ledger(register, invoices, broken)
 
 

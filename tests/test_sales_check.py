@@ -31,7 +31,7 @@ def test_exceptions_are_stored_by_date_and_number(spark, golden_dir, out_dir):
         assert [row["invoice_no"] for row in stored if row["side"] == side] == numbers.split()
 
 
-def test_the_report_is_replaced_by_two_empty_tables_once_clean(spark, golden_dir, tmp_path, out_dir):
+def test_a_clean_scopes_report_becomes_two_empty_tables(spark, golden_dir, tmp_path, out_dir):
     jobs.sales_report(spark, golden_dir, out_dir)
     assert report_path(out_dir, "sales_report").read_text() == golden.SALES_REPORT
 

@@ -87,7 +87,8 @@ def test_reports_may_span_arrow_batches(spark, out_dir, configure):
 
 
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path, configure):
-    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, CHECKPOINT_SETTING: tmp_path})
+    configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
+    configure({CHECKPOINT_SETTING: tmp_path})
     assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
 
 

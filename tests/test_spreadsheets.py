@@ -47,7 +47,8 @@ def test_cells_survive_a_csv_file(grid, byte_order_mark):
 def test_shared_inline_and_rich_text():
     shared = (
         '<si><t xml:space="preserve"> plain </t></si>'
-        "<si><r><rPr><b/></rPr><t>ri</t></r><r><t>ch</t></r><rPh><t>guide</t></rPh></si><si><t/></si>"
+        "<si><r><rPr><b/></rPr><t>ri</t></r><r><t>ch</t></r><rPh><t>guide</t></rPh></si>"
+        "<si><t/></si>"
     )
     row = '<c t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c>'
     row += '<c r="E1" t="inlineStr"><is><r><t>in</t></r><r><t>line</t></r></is></c><c s="1"/>'

@@ -71,7 +71,8 @@ def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path, out_dir):
     def file_on_portal(invoice_no: str, day: int) -> list[tuple]:
         filing = {"line_id": day, "invoice_no": invoice_no, "loaded_at": LOADED + timedelta(day)}
         write_tables(feed, portal_sales=[filing])
-        return tuples_of(JOBS["stream_sales_overdue"](spark, feed, out_dir), "invoice_no", "filed_at")
+        alerts = JOBS["stream_sales_overdue"](spark, feed, out_dir)
+        return tuples_of(alerts, "invoice_no", "filed_at")
 
     feed = write_tables(tmp_path / "feed", sales_register=[{"invoice_no": "S1"}])
     assert file_on_portal("other", day=30) == []

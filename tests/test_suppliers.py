@@ -16,7 +16,8 @@ def test_further_months_are_merged_into_the_stored_history(spark, tmp_path_facto
         ("A", 1, "Alpha", APRIL, None),
         unchanged,
     ]
-    assert merge(("A", MAY, "ALPHA"), ("B", MAY, "Beta"), ("A", JUNE, "Alpha"), ("C", JUNE, " ")) == [
+    may = [("A", MAY, "ALPHA"), ("B", MAY, "Beta")]
+    assert merge(*may, ("A", JUNE, "Alpha"), ("C", JUNE, " ")) == [
         ("A", 1, "Alpha", APRIL, MAY),
         ("A", 2, "ALPHA", MAY, JUNE),
         ("A", 3, "Alpha", JUNE, None),

@@ -13,7 +13,8 @@ from tests.support.compare import assert_same_rows, defined_rows, report_path, t
 from tests.support.uploads import ROW_COLUMNS, SCOPE, ExpectedIntake
 from tests.support.workbooks import upload
 from tieout import PurchaseRules
-from tieout.plans import ingest, month_end
+from tieout.plans import ingest, month_end, upload_checks
+from tieout.sides import DIRECTIONS
 from tieout.sinks.stored_table import StoredTable
 from tieout.sources.decoding import decode_uploads
 from tieout.sources.uploads import list_uploads, newest_uploads
@@ -83,7 +84,7 @@ def test_month_end_statuses_and_counts(spark, medium_dir, expected):
         listed = counts[task["job"], task["business_id"], task["tax_period"], side]
         return listed if task["status"] == "done" else None
 
-    rows = [t | {side: count(t, side) for side in ("local_only", "gov_only")} for t in expected.tasks]
+    rows = [task | {side: count(task, side) for side in DIRECTIONS} for task in expected.tasks]
     assert_same_rows(month_end.month_end_run(spark, medium_dir), rows)
 
 
@@ -122,7 +123,8 @@ def test_csv_files_that_cannot_be_loaded_are_reported(spark, inbox, out_dir):
     upload(inbox, "sales_local", files.csv_file([files.SALES_HEADER[:4], ["A"]]), 1, name="a.csv")
     upload(inbox, "sales_local", b"", 2, name="b.csv")
     assert ingest.load_sales_csv(spark, str(inbox), out_dir).isEmpty()
-    assert stored(spark, out_dir, "undecodable_files", "file_id", "problem") == [(2, "the file is empty")]
+    undecodable = stored(spark, out_dir, "undecodable_files", "file_id", "problem")
+    assert undecodable == [(2, "the file is empty")]
     assert stored(spark, out_dir, "incomplete_files", "file_id", "problem", "src_row") == [
         (1, "no column 'rate'; no column 'taxable value'", 1)
     ]
@@ -137,7 +139,8 @@ def test_month_end_redoes_only_what_changed_and_withdraws_outdated_reports(spark
     upload_golden_files(inbox, 1)
     upload_golden_files(inbox, 2)
     assert run()[:2] == done
-    assert report_path(out_dir, "purchase_report").read_text().startswith(golden.FIRST_PURCHASE_BLOCK)
+    purchase_report = report_path(out_dir, "purchase_report")
+    assert purchase_report.read_text().startswith(golden.FIRST_PURCHASE_BLOCK)
     assert report_path(out_dir, "sales_report").read_text() == golden.SALES_REPORT
     first_reports = reports(out_dir)
     assert run()[:2] == done and reports(out_dir) == first_reports
@@ -153,7 +156,8 @@ def test_month_end_redoes_only_what_changed_and_withdraws_outdated_reports(spark
         (3, "purchase", "missing_file", None, None),
         (3, "sales", "missing_file", None, None),
     ]
-    assert stored(spark, out_dir, "refused_files", "file_id", "problem", "sheet_name", "src_row") == [
+    refused = stored(spark, out_dir, "refused_files", "file_id", "problem", "sheet_name", "src_row")
+    assert refused == [
         (5, "cgst '1,250.00' cannot be read", "Purchases", 2),
         (6, "legacy .xls cannot be read; convert the file to .xlsx or .csv", None, None),
         (7, "no sheet 'B2B-CDNR'", None, None),
@@ -165,13 +169,13 @@ def test_month_end_redoes_only_what_changed_and_withdraws_outdated_reports(spark
         assert set(stored(spark, out_dir, table, "business_id")) == {(1,)}
 
     assert run(purchase_rules=PurchaseRules(tolerance=1_000))[0] == (1, "purchase", "done", 0, 0)
-    assert report_path(out_dir, "purchase_report").read_text() == ""
+    assert purchase_report.read_text() == ""
 
 
 def test_month_end_goes_on_after_a_stop(spark, inbox, out_dir, monkeypatch):
     for business_id in range(1, 5):
         upload_golden_files(inbox, business_id)
-    write_reports, calls = month_end.write_reports, []
+    write_reports, calls = upload_checks.write_reports, []
 
     def stop_in_second_wave(*arguments):
         calls.append(arguments)
@@ -179,7 +183,7 @@ def test_month_end_goes_on_after_a_stop(spark, inbox, out_dir, monkeypatch):
             raise InterruptedError
         write_reports(*arguments)
 
-    monkeypatch.setattr(month_end, "write_reports", stop_in_second_wave)
+    monkeypatch.setattr(upload_checks, "write_reports", stop_in_second_wave)
     with pytest.raises(InterruptedError):
         month_end.month_end_run(spark, str(inbox), out_dir, checks_per_wave=4)
     finished = reports(out_dir)

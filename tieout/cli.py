@@ -40,9 +40,9 @@ def _parser() -> ArgumentParser:
     parser.set_defaults(**vars(PurchaseRules()), date_formats=None)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable, described_by: Callable, *arguments: str) -> ArgumentParser:
-        description = inspect.getdoc(described_by).replace("``", "")
-        options = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    def add(name: str, command: Callable, model: Callable, *arguments: str) -> ArgumentParser:
+        text = inspect.getdoc(model).replace("``", "")
+        options = commands.add_parser(name, help=text.splitlines()[0], description=text)
         options.set_defaults(command=command, name=name)
         for argument in arguments:
             options.add_argument(argument)

@@ -28,7 +28,7 @@ def read_number(text: str, data_type: str = MONEY) -> Column:
 
 
 def round_to_bucket(amount: str, step: int) -> Column:
-    """The nearest multiple of ``step``, ties to the even one: with 10, 25 gives 20 and 35 gives 40."""
+    """The nearest multiple of ``step``, ties to the even one: in tens, 25 is 20 and 35 is 40."""
     zeros = len(str(step)) - 1
     if step == 10**zeros:
         return F.expr(f"bigint(bround({amount}, {-zeros}))")

@@ -68,7 +68,8 @@ def _track_record(booked: DataFrame, name: str, owner: list[str]) -> DataFrame:
     then tends to turn up now.
     """
     in_time = Window.partitionBy(*owner).orderBy(month_number("tax_period"))
-    earlier, last = in_time.rangeBetween(Window.unboundedPreceding, -1), in_time.rangeBetween(-1, -1)
+    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
+    last = in_time.rangeBetween(-1, -1)
     counts = {
         "months": ("true", earlier),
         "failed": ("fails", earlier),

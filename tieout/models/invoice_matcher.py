@@ -37,29 +37,33 @@ def pair_features(pairs: DataFrame, register: DataFrame, invoices: DataFrame) ->
 
     A line that does not exist is treated as one whose fields are all missing.
     """
-
-    def described(table: DataFrame, side: str, line: str, name: str, number: str, dated: str):
-        serial = F.regexp_extract(number, r"(?<![0-9])0*([0-9]+)[^0-9]*\z", 1)
-        fields = F.struct(
-            "business_id",
-            "tax_period",
-            "taxable_value",
-            "tax_rate",
-            pooled_tax().alias("tax"),
-            fold("gstin").alias("gstin"),
-            fold(name).alias("name"),
-            fold(number).alias("number"),
-            F.nullif(serial, F.lit("")).alias("serial"),
-            parse_purchase_date(dated).alias("dated"),
-            parse_purchase_date("invoice_date").alias("booked"),
-        )
-        named = table.withColumnRenamed("line_id", line).join(pairs.select(line).distinct(), line)
-        return named.select(line, fields.alias(side))
-
-    book = described(register, "book", "register_line_id", "particulars", "ref_no", "ref_date")
-    filed = described(invoices, "filed", "portal_line_id", "trade_name", "invoice_no", "invoice_date")
+    book = _described(register, pairs, "register_line_id", "particulars", "ref_no", "ref_date")
+    gov = _described(invoices, pairs, "portal_line_id", "trade_name", "invoice_no", "invoice_date")
     return (
-        pairs.join(book, "register_line_id", "left")
-        .join(filed, "portal_line_id", "left")
+        pairs.join(book.withColumnRenamed("fields", "book"), "register_line_id", "left")
+        .join(gov.withColumnRenamed("fields", "filed"), "portal_line_id", "left")
         .select(*pairs.columns, feature_array(FEATURES))
     )
+
+
+def _described(
+    table: DataFrame, pairs: DataFrame, line_id: str, name: str, number: str, dated: str
+) -> DataFrame:
+    """The comparable ``fields`` of the lines that pairs name, from the given columns."""
+    last_digits = F.regexp_extract(number, r"(?<![0-9])([0-9]++)[^0-9]*+\z", 1)
+    fields = F.struct(
+        "business_id",
+        "tax_period",
+        "taxable_value",
+        "tax_rate",
+        pooled_tax().alias("tax"),
+        fold("gstin").alias("gstin"),
+        fold(name).alias("name"),
+        fold(number).alias("number"),
+        F.nullif(F.ltrim(last_digits, F.lit("0")), F.lit("")).alias("serial"),
+        parse_purchase_date(dated).alias("dated"),
+        parse_purchase_date("invoice_date").alias("booked"),
+    )
+    named = pairs.select(line_id).distinct()
+    lines = table.withColumnRenamed("line_id", line_id).join(named, line_id)
+    return lines.select(line_id, fields.alias("fields"))

@@ -20,7 +20,7 @@ def feature_array(features: dict[str, str]) -> Column:
 
 def fit(examples: DataFrame, feature_count: int) -> LogisticRegressionModel:
     """Fit a regularised logistic regression to the examples whose outcome is known."""
-    # One blank example of each outcome acts as a prior, so that even an empty history gives a model.
+    # One blank example of each outcome is a prior, so that even an empty history gives a model.
     prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
         f"array_repeat(0D, {feature_count}) as features", "id = 1 as outcome"
     )
@@ -43,7 +43,7 @@ def quality(scored: DataFrame, chance: str) -> DataFrame:
 
     The area under the ROC curve comes from a histogram of the chances with 10,000 steps.
     """
-    # Walking up the steps, each true example outranks the false ones below and half of those beside.
+    # Going up the steps, each true example outranks the false ones below and half of those beside.
     ranked_right = """
         aggregate(
             sort_array(collect_list(struct(step, trues, falses))),

@@ -10,7 +10,7 @@ from tieout.suppliers.conduct import FAILURE_SHARES
 
 
 def assign_segments(shares: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
-    """Add a ``segment`` from 0 to each supplier's failure shares, by k-means on the unscaled shares.
+    """Add a ``segment``, from 0, by k-means on the suppliers' unscaled failure shares.
 
     Suppliers with equal shares are fitted as one weighted point. K-means can settle in a poor
     arrangement, so the best of several starts is kept.

@@ -1,8 +1,8 @@
 """Bookings that do not look like a business's other purchases from the same supplier.
 
-No comparison with the portal finds an error that both sides share, such as an invoice raised for ten
-times the usual amount. Each booking is therefore held against the rest of its account, one business
-and gstin. Scores are surprises, negative log-likelihoods, so that they can be added.
+No comparison with the portal finds an error that both sides share, such as an invoice raised for
+ten times the usual amount. Each booking is therefore held against the rest of its account, one
+business and gstin. Scores are surprises, negative log-likelihoods, so that they can be added.
 """
 
 from pyspark.sql import Column, DataFrame

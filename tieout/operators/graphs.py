@@ -28,26 +28,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _small_star(_large_star(links))
 
 
-def nearest_sources(sources: DataFrame, *links: DataFrame) -> DataFrame:
-    """Each ``node`` that leads to one of ``sources``, with ``hops`` and the least such ``origin``.
+def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` from which links lead to one of ``sources`` (``node``, ``origin``).
 
-    A link leads from its ``tail`` to its ``head``, and one hop goes through each table of ``links``
-    in turn. Giving a many-to-many relation as two tables avoids multiplying it out.
+    A link leads from its ``tail`` to its ``head``. The result has the fewest ``hops`` and the least
+    ``origin`` at that distance. It takes one pass per hop of the longest such chain.
     """
-    links = [materialize(table.select("tail", "head").distinct()) for table in links]
-    reached = materialize(sources.selectExpr("node", "0 as hops", "node as origin").distinct())
-    for hops in count(1):
-        frontier = reached.where(f"hops = {hops - 1}")
+    links = materialize(links.select("tail", "head").distinct())
+    reached = materialize(shortest_ways(sources.selectExpr("node", "0 as hops", "origin")))
+    for hops in count():
+        frontier = reached.where(f"hops = {hops}")
         if frontier.isEmpty():
             return reached
-        for table in reversed(links):
-            frontier = (
-                lookup(table, frontier.selectExpr("node as head", "origin"), ["head"])
-                .groupBy(F.col("tail").alias("node"))
-                .agg(F.min("origin").alias("origin"))
-            )
-        frontier = frontier.join(reached.select("node"), "node", "left_anti")
-        reached = materialize(reached.unionByName(frontier.withColumn("hops", F.lit(hops))))
+        reached = materialize(shortest_ways(reached.union(one_hop_before(frontier, links))))
+
+
+def one_hop_before(reached: DataFrame, links: DataFrame) -> DataFrame:
+    """The ways (``node``, ``hops``, ``origin``) that begin with a link to a reached node."""
+    ways = lookup(links, reached.withColumnRenamed("node", "head"), ["head"])
+    return ways.selectExpr("tail as node", "hops + 1 as hops", "origin")
+
+
+def shortest_ways(ways: DataFrame) -> DataFrame:
+    """Each node's way with the fewest ``hops``, then the least ``origin``."""
+    best = F.min(F.struct("hops", "origin")).alias("best")
+    return ways.groupBy("node").agg(best).select("node", "best.*")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -69,7 +74,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _unsettled_nodes(links: DataFrame) -> DataFrame:
-    """The nodes that point at two roots, or that point at one while serving as a root themselves."""
+    """The nodes that point at two roots, or point at one while serving as a root themselves."""
     ends = links.selectExpr("stack(2, node, true, root, false) as (node, points)")
     roles = ends.groupBy("node").agg(F.expr("bool_or(points) and count(*) > 1 as unsettled"))
     return roles.where("unsettled")

@@ -51,9 +51,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return F.broadcast(spark.createDataFrame(few, found.schema)) if len(few) else None
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> Groups:
-    """Sort the groups of ``rows`` into ordinary and hot ones, by :func:`hot_keys`."""
-    hot = hot_keys(rows, keys)
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], sized_like: DataFrame | None = None
+) -> Groups:
+    """Sort the groups of ``rows`` into ordinary and hot ones, by :func:`hot_keys`.
+
+    ``sized_like`` is a table with groups of about the same sizes that is cheaper to scan. Without
+    ``keys`` the whole table is one hot group.
+    """
+    if not keys:
+        return Groups((), rows.where("false"), rows)
+    hot = hot_keys(rows if sized_like is None else sized_like, keys)
     if hot is None:
         return Groups(tuple(keys), rows.repartition(*keys), None)
     ordinary = lookup(rows, hot, keys, "left_anti").repartition(*keys)

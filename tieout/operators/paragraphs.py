@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.groups import number_in_slices, split_by_size
-from tieout.scratch import materialize
+from tieout.operators.groups import Groups
 
 
 def paragraph(part: int, *lines: Column | str) -> Column:
@@ -17,14 +16,15 @@ def paragraph(part: int, *lines: Column | str) -> Column:
     return F.struct(F.lit(part).alias("part"), F.array(*map(F.lit, lines)).alias("lines"))
 
 
-def number_lines(
-    paragraphs: DataFrame, document: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Unfold each paragraph's ``lines`` into ``line_no`` and ``line``, from 1 in each document."""
-    lines = materialize(paragraphs).selectExpr("* except (lines)", "posexplode(lines) (below, line)")
-    order = [*order, "below"]
-    if document:
-        numbered = split_by_size(lines, document).numbered(document, order, "line_no").rows()
-    else:
-        numbered = number_in_slices(lines, [], order, "line_no")
-    return materialize(numbered.select(*document, "line_no", "line"))
+def number_lines(documents: Groups, paragraphs: Column, order: Sequence[Column | str]) -> DataFrame:
+    """The ``line_no`` and ``line`` of documents, each of which is one group of rows.
+
+    ``paragraphs`` is the array that a row prints. ``order`` may use a paragraph's ``part``.
+    """
+
+    def unfold(rows: DataFrame) -> DataFrame:
+        rows = rows.select("*", F.inline(paragraphs))
+        return rows.select("*", F.posexplode("lines").alias("below", "line")).drop("lines")
+
+    lines = documents.transform(unfold).numbered(documents.keys, [*order, "below"], "line_no")
+    return lines.rows().select(*documents.keys, "line_no", "line")

@@ -1,6 +1,4 @@
-"""Exact joins on nearly equal text. Both reduce to equi-joins on short pieces of the text."""
-
-from collections.abc import Sequence
+"""Finding each text's most similar other by shared trigrams, exactly and with equi-joins only."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,55 +10,6 @@ from tieout.scratch import materialize
 _FIRST_PROBES = 2
 
 
-def edit_distance_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    left_text: str,
-    right_text: str,
-    max_edits: int,
-) -> DataFrame:
-    """The distinct pairs with the same ``keys`` whose texts are at most ``max_edits`` apart.
-
-    Adds their Levenshtein ``distance``. Right texts are cut into one segment more than there are
-    edits, so one segment must come through unchanged, close to its old place. Only pairs that share
-    such a segment are compared (Li et al., "Pass-Join", 2011).
-    """
-    segments = max_edits + 1
-    # Some intact segment has at most its own number of edits before it, and the rest after it.
-    placements = ", ".join(
-        f"struct({segment} as _segment, {growth} as _growth, {shift} as _shift)"
-        for segment in range(segments)
-        for growth in range(-max_edits, max_edits + 1)
-        for shift in range(-segment, segment + 1)
-        if abs(growth - shift) <= max_edits - segment
-    )
-
-    def pieces(rows: DataFrame, text: str, condition: str) -> DataFrame:
-        start, end = (f"(_length * ({at}) div {segments})" for at in ("_segment", "_segment + 1"))
-        return (
-            rows.where(f"{text} is not null")
-            .selectExpr("*", f"inline(array({placements}))")
-            .withColumn("_length", F.expr(f"length({text}) - _growth"))
-            .where(f"{condition} and {start} + _shift >= 0")
-            .withColumn("_piece", F.expr(f"substr({text}, {start} + _shift + 1, {end} - {start})"))
-            .drop("_growth", "_shift")
-        )
-
-    piece = ["_length", "_segment", "_piece"]
-    candidates = lookup(
-        pieces(left, left_text, "true"),
-        pieces(right, right_text, "_growth = 0 and _shift = 0"),
-        [*keys, *piece],
-    )
-    return (
-        candidates.drop(*piece)
-        .withColumn("distance", F.levenshtein(left_text, right_text, max_edits))
-        .where("distance >= 0")
-        .distinct()
-    )
-
-
 def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
     """For each distinct ``text`` in ``wanted``, the most similar one in ``known``, as ``match``.
 
@@ -143,7 +92,7 @@ def _ranked_trigrams(wanted: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("is_known", "id")
         .agg(
             F.count("*").alias("size"),
-            F.expr("sort_array(collect_list(if(uses > 0, struct(uses, gram), null))).gram as grams"),
+            F.expr("sort_array(collect_list(if(uses > 0, struct(uses, gram), null))).gram grams"),
             F.expr("bit_xor(shiftleft(1L, pmod(hash(gram), 64))) as signature"),
         )
         .join(texts, ["is_known", "id"])

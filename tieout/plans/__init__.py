@@ -1,4 +1,4 @@
-"""The batch jobs: each reads a data folder, composes the library's functions and returns a DataFrame.
+"""The batch jobs. Each reads a data folder, composes library functions and returns a DataFrame.
 
 Every job can be called as ``job(spark, data_dir)``. Those that keep tables, reports or models also
 take an ``out_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.

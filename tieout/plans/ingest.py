@@ -136,11 +136,14 @@ def _decode(uploads: DataFrame, uploads_dir: str, output: Output) -> DataFrame:
     return raw_rows(decoded)
 
 
-def _load_sales(raw: DataFrame, layout: SheetLayout, rules: SalesRules, output: Output) -> DataFrame:
+def _load_sales(
+    raw: DataFrame, layout: SheetLayout, rules: SalesRules, output: Output
+) -> DataFrame:
     _report_incomplete(raw, output)
     rows = loaders.load_sales(raw, layout, rules)
     return output.table(layout.name, ["file_id"]).replace(rows, keys=raw)
 
 
 def _report_incomplete(raw: DataFrame, output: Output) -> None:
-    output.table("incomplete_files", ["file_id"]).replace(validation.incomplete_files(raw), keys=raw)
+    incomplete = validation.incomplete_files(raw)
+    output.table("incomplete_files", ["file_id"]).replace(incomplete, keys=raw)

@@ -30,13 +30,14 @@ def learned_invoice_matcher(
     out_dir: str | None = None,
     cutoff: datetime = datetime(2023, 3, 1, tzinfo=UTC),
 ) -> DataFrame:
-    """Learn from verdicts before ``cutoff`` which pairs are the same invoice; score the later pairs.
+    """Learn from verdicts before ``cutoff`` which pairs are one invoice; score the later pairs.
 
     The scores are kept in ``scored_pairs`` and the model is saved for :func:`score_invoice_pairs`.
     ``matcher_quality`` tells how well it does on the later verdicts, which it never saw.
     """
     output = Output(spark, out_dir)
-    reviews = read_table(spark, data_dir, "match_reviews").withColumnRenamed("same_invoice", "outcome")
+    reviews = read_table(spark, data_dir, "match_reviews")
+    reviews = reviews.withColumnRenamed("same_invoice", "outcome")
     lines = read_tables(spark, data_dir, "purchase_register", "portal_invoices")
     examples = materialize(invoice_matcher.pair_features(reviews, *lines))
     is_past = F.col("reviewed_at") < cutoff

@@ -1,38 +1,35 @@
-"""Both checks from end to end: from a folder of uploads to exception tables and text reports.
-
-A scope is checked on the newest upload of each side. If one of them is missing, cannot be decoded or
-fails validation, the scope is refused; an older file never stands in, and no other scope is affected.
-"""
+"""Both checks from end to end: from a folder of uploads to exception tables and text reports."""
 
+from collections.abc import Mapping
 from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import broadcast_if_small, lookup, union_all
-from tieout.purchases.check import purchase_exceptions
-from tieout.purchases.ledger import purchase_ledger
-from tieout.purchases.report import purchase_report_lines
+from tieout.operators.joins import lookup, union_all
+from tieout.plans.upload_checks import (
+    TASK,
+    Findings,
+    check_purchases,
+    check_sales,
+    plan_tasks,
+    take_in,
+)
 from tieout.rules import SCOPE, PurchaseRules, SalesRules
-from tieout.sales.check import sales_exceptions
-from tieout.sales.ledger import sales_ledger
-from tieout.sales.report import sales_report_lines
 from tieout.scratch import materialize
+from tieout.sides import DIRECTIONS
 from tieout.sinks.output import Output
-from tieout.sinks.report_files import write_reports
-from tieout.sources.decoding import decode_uploads, raw_rows, undecodable_files
-from tieout.sources.layouts import PURCHASE_LAYOUTS, SALES_LAYOUTS
-from tieout.sources.sheets import scan_by_label, scan_by_position
 from tieout.sources.uploads import add_upload, list_uploads, uploads_folder
-from tieout.sources.validation import validate_files
 
 __all__ = ["month_end_run", "purchase_workbooks_to_report", "sales_workbooks_to_report"]
 
-# One check of one scope; ``job`` is 'purchase' or 'sales'.
-_TASK = [*SCOPE, "job"]
-_FILE_IDS = ["portal_file_id", "local_file_id"]
-_DIRECTIONS = ("local_only", "gov_only")
+# A task whose stored status agrees with it in all of these need not be done again.
+_SAME_WORK = (*TASK, "portal_file_id", "local_file_id", "rules")
+
+
+class RefusedFiles(ValueError):
+    """Files that cannot be checked; the message says why."""
 
 
 def purchase_workbooks_to_report(
@@ -46,8 +43,9 @@ def purchase_workbooks_to_report(
     Writes ``purchase_exceptions``, ``refused_files`` and the reports under ``purchase_report``.
     """
     uploads_dir = uploads_folder(spark, data_dir)
-    tasks = materialize(_tasks(list_uploads(spark, uploads_dir), "purchase"))
-    return _Intake(tasks, uploads_dir, Output(spark, out_dir)).check_purchases(rules)[1]
+    tasks = materialize(plan_tasks(list_uploads(spark, uploads_dir), "purchase"))
+    intake = take_in(tasks, uploads_dir, Output(spark, out_dir))
+    return check_purchases(intake, rules).report_lines
 
 
 def sales_workbooks_to_report(
@@ -61,8 +59,9 @@ def sales_workbooks_to_report(
     Writes ``sales_exceptions``, ``refused_files`` and the reports under ``sales_report``.
     """
     uploads_dir = uploads_folder(spark, data_dir)
-    tasks = materialize(_tasks(list_uploads(spark, uploads_dir), "sales"))
-    return _Intake(tasks, uploads_dir, Output(spark, out_dir), rules).check_sales()[1]
+    tasks = materialize(plan_tasks(list_uploads(spark, uploads_dir), "sales"))
+    intake = take_in(tasks, uploads_dir, Output(spark, out_dir), rules)
+    return check_sales(intake, rules).report_lines
 
 
 def month_end_run(
@@ -76,49 +75,35 @@ def month_end_run(
     """Run both checks on all uploads, and return ``month_end_status``: how each scope fared.
 
     ``status`` is 'done', 'missing_file', 'undecodable' or 'invalid'. It is stored only after the
-    scope's exceptions and report are in place, one wave of scopes at a time. So a run that is started
-    again does only what is unfinished, has newer files or was done under other rules.
+    scope's exceptions and report are in place, one wave of scopes at a time. So a run that is
+    started again does only what is unfinished, has newer files or was done under other rules.
     """
     output, uploads_dir = Output(spark, out_dir), uploads_folder(spark, data_dir)
-    status = output.table("month_end_status", _TASK)
-    tasks = _tasks(list_uploads(spark, uploads_dir), "purchase", "sales").withColumn(
-        "rules", F.when(F.expr("job = 'sales'"), repr(sales_rules)).otherwise(repr(purchase_rules))
-    )
-    settled = [*_TASK, *_FILE_IDS, "rules"]
+    status = output.table("month_end_status", TASK)
+    rules = F.when(F.expr("job = 'sales'"), repr(sales_rules)).otherwise(repr(purchase_rules))
+    tasks = plan_tasks(list_uploads(spark, uploads_dir), "purchase", "sales")
+    tasks = tasks.withColumn("rules", rules)
     if status.exists():
-        tasks = lookup(tasks, status.read(), settled, "left_anti")
+        tasks = lookup(tasks, status.read(), _SAME_WORK, "left_anti")
     tasks = materialize(tasks)
-    pending = tasks.count()
-    if pending and status.exists():
+
+    waves = ceil(tasks.count() / checks_per_wave)
+    if not status.exists():
+        waves = max(waves, 1)
+    elif waves:
         # What is about to be redone must not pass for finished if this run stops.
         status.remove(tasks)
-
-    waves = max(ceil(pending / checks_per_wave), 0 if status.exists() else 1)
+    tasks = tasks.withColumn("wave", F.pmod(F.xxhash64(*SCOPE), F.lit(waves)))
     for wave in range(waves):
-        in_wave = tasks.where(F.pmod(F.xxhash64(*SCOPE), F.lit(waves)) == wave)
-        intake = _Intake(in_wave, uploads_dir, output, sales_rules)
-        exceptions = {
-            "purchase": intake.check_purchases(purchase_rules)[0],
-            "sales": intake.check_sales()[0],
+        intake = take_in(tasks.where(F.col("wave") == wave), uploads_dir, output, sales_rules)
+        findings = {
+            "purchase": check_purchases(intake, purchase_rules),
+            "sales": check_sales(intake, sales_rules),
         }
-        counts = (
-            union_all(rows.withColumn("job", F.lit(job)).select(*_TASK, "side") for job, rows in exceptions.items())
-            .groupBy(*_TASK)
-            .agg(*(F.expr(f"count_if(side = '{side}') as {side}") for side in _DIRECTIONS))
-        )
-        outcomes = lookup(intake.tasks, counts, _TASK, "left").selectExpr(
-            *settled,
-            "status",
-            *(f"if(status = 'done', nvl({side}, 0), null) as {side}" for side in _DIRECTIONS),
-        )
-        status.replace(outcomes)
+        status.replace(_outcomes(intake.tasks, findings))
     return status.read().drop("rules")
 
 
-class RefusedFiles(ValueError):
-    """Files that cannot be checked; the message says why."""
-
-
 def compare_files(
     spark: SparkSession, portal_file: str, local_file: str, rules: PurchaseRules | SalesRules
 ) -> DataFrame:
@@ -129,105 +114,32 @@ def compare_files(
     Raises:
         RefusedFiles: if a file cannot be decoded or fails validation.
     """
-    job, run = "purchase", purchase_workbooks_to_report
     if isinstance(rules, SalesRules):
         job, run = "sales", sales_workbooks_to_report
+    else:
+        job, run = "purchase", purchase_workbooks_to_report
     output = Output(spark)
-    for side, file in (("portal", portal_file), ("local", local_file)):
-        add_upload(spark, output.path("uploads"), file, 0, date.today(), f"{job}_{side}")
+    files = {f"{job}_portal": portal_file, f"{job}_local": local_file}
+    for kind, file in files.items():
+        add_upload(spark, output.path("uploads"), file, 0, date.today(), kind)
     lines = run(spark, output.path("uploads"), output.root, rules)
-    reason = "kind || ': ' || problem || nvl(' in row ' || src_row || ' of sheet ' || sheet_name, '')"
-    if refusals := output.table("refused_files").read().selectExpr(reason).take(2):
-        raise RefusedFiles("\n".join(text for (text,) in refusals))
-    return lines.select("line_no", "line").orderBy("line_no")
-
 
-class _Intake:
-    """The files of some tasks, decoded and validated once, and the checks that run on them.
+    place = "nvl(' in row ' || src_row || ' of sheet ' || sheet_name, '')"
+    reasons = output.table("refused_files").read().selectExpr(f"kind || ': ' || problem || {place}")
+    if refusals := reasons.take(len(files)):
+        raise RefusedFiles("\n".join(reason for (reason,) in refusals))
+    return lines.select("line_no", "line").orderBy("line_no")
 
-    ``tasks`` gains a ``status``. Each check stores its results and returns its exceptions and lines.
-    """
 
-    def __init__(
-        self,
-        tasks: DataFrame,
-        uploads_dir: str,
-        output: Output,
-        sales_rules: SalesRules = SalesRules(),
-    ) -> None:
-        self.output = output
-        self.sales_rules = sales_rules
-        files = tasks.selectExpr(*SCOPE, "inline(array_compact(array(portal, local)))")
-        decoded = materialize(decode_uploads(files, uploads_dir))
-        self.raw = raw_rows(decoded)
-
-        invalid = validate_files(self.raw, sales_rules).where("status != 'ok'")
-        undecodable = undecodable_files(decoded).withColumn("status", F.lit("undecodable"))
-        refused = union_all([invalid, undecodable.drop("received_at")])
-        refused = refused.withColumn("job", F.substring_index("kind", "_", 1))
-        refused = output.table("refused_files", _TASK).replace(refused, keys=tasks)
-        refusals = refused.groupBy(*_TASK).agg(F.expr("bool_or(status = 'undecodable') undecodable"))
-        status = (
-            F.when(F.expr("portal is null or local is null"), "missing_file")
-            .when(F.expr("undecodable"), "undecodable")
-            .when(F.expr("not undecodable"), "invalid")
-            .otherwise("done")
-        )
-        judged = lookup(tasks, refusals, _TASK, "left").withColumn("status", status)
-        self.tasks = materialize(judged.drop("portal", "local", "undecodable"))
-
-    def check_purchases(self, rules: PurchaseRules) -> tuple[DataFrame, DataFrame]:
-        sheets = (scan_by_position(self.raw, layout) for layout in PURCHASE_LAYOUTS)
-        ledger = self._accepted("purchase", purchase_ledger(*map(_as_lines, sheets), rules))
-        exceptions = self._store("purchase", purchase_exceptions(ledger, rules))
-        return exceptions, self._publish("purchase", purchase_report_lines(exceptions, ledger, rules))
-
-    def check_sales(self) -> tuple[DataFrame, DataFrame]:
-        rules = self.sales_rules
-        sheets = (scan_by_label(self.raw, layout) for layout in SALES_LAYOUTS)
-        ledger = sales_ledger(*map(_as_lines, sheets), rules).drop("unreadable_text")
-        exceptions = self._store("sales", sales_exceptions(self._accepted("sales", ledger), rules))
-        lines = sales_report_lines(exceptions, self._done("sales"), rules)
-        return exceptions, self._publish("sales", lines)
-
-    def _of(self, job: str) -> DataFrame:
-        return self.tasks.where(F.col("job") == job)
-
-    def _done(self, job: str) -> DataFrame:
-        return self._of(job).where("status = 'done'").select(*SCOPE)
-
-    def _accepted(self, job: str, ledger: DataFrame) -> DataFrame:
-        refused = broadcast_if_small(self._of(job).where("status != 'done'").select(*SCOPE))
-        return materialize(lookup(ledger, refused, SCOPE, "left_anti"))
-
-    def _store(self, job: str, exceptions: DataFrame) -> DataFrame:
-        return self.output.table(f"{job}_exceptions", SCOPE).replace(exceptions, keys=self._of(job))
-
-    def _publish(self, job: str, lines: DataFrame) -> DataFrame:
-        notice = F.expr("if(status = 'done', null, 'Report withdrawn: ' || status)")
-        scopes = self._of(job).select(*SCOPE, notice.alias("notice"))
-        write_reports(lines, scopes, self.output.root, f"{job}_report")
-        return lines
-
-
-def _tasks(uploads: DataFrame, *jobs: str) -> DataFrame:
-    """Per scope and job: the newest ``portal`` and ``local`` upload, as structs, and their ids."""
-
-    def newest(kind: str) -> str:
-        return f"max(if(kind = '{kind}', struct(received_at, file_id, kind, path), null))"
-
-    per_job = ", ".join(
-        f"struct('{job}' job, {newest(job + '_portal')} portal, {newest(job + '_local')} local)"
-        for job in jobs
+def _outcomes(tasks: DataFrame, findings: Mapping[str, Findings]) -> DataFrame:
+    """The status rows of finished tasks, with their exceptions counted per direction."""
+    exceptions = union_all(
+        found.exceptions.select(*SCOPE, F.lit(job).alias("job"), "side")
+        for job, found in findings.items()
     )
-    return (
-        uploads.groupBy(*SCOPE)
-        .agg(F.expr(f"array({per_job}) as jobs"))
-        .select(*SCOPE, F.inline("jobs"))
-        .selectExpr("*", "portal.file_id as portal_file_id", "local.file_id as local_file_id")
+    counts = [F.expr(f"count_if(side = '{side}') as {side}") for side in DIRECTIONS]
+    return lookup(tasks, exceptions.groupBy(*TASK).agg(*counts), TASK, "left").selectExpr(
+        *_SAME_WORK,
+        "status",
+        *(f"if(status = 'done', nvl({side}, 0), null) as {side}" for side in DIRECTIONS),
     )
-
-
-def _as_lines(sheet_rows: DataFrame) -> DataFrame:
-    """A scope has one sheet per source, so there a row's number identifies and orders it."""
-    return sheet_rows.withColumnRenamed("src_row", "line_id")

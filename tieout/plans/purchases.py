@@ -12,7 +12,7 @@ from tieout.purchases import carry_forward, check, edits, trends
 from tieout.purchases import ledger as ledgers
 from tieout.purchases.ledger import AMOUNTS, ROW_ID
 from tieout.purchases.report import purchase_report_lines
-from tieout.rules import SCOPE, PurchaseRules
+from tieout.rules import PurchaseRules
 from tieout.scratch import materialize
 from tieout.sinks.output import Output
 from tieout.sinks.report_files import write_reports
@@ -36,7 +36,7 @@ def purchase_ledger(
     out_dir: str | None = None,
     rules: PurchaseRules = PurchaseRules(),
 ) -> DataFrame:
-    """Store the three purchase tables as one signed, typed ``purchase_ledger``, laid out by month."""
+    """Store the purchase tables as one signed, typed ``purchase_ledger``, laid out by month."""
     rows = read_purchases(spark, data_dir, rules).select(
         *ROW_ID,
         *rules.supplier_key,
@@ -46,7 +46,8 @@ def purchase_ledger(
         *AMOUNTS,
         "bucket",
     )
-    return Output(spark, out_dir).table("purchase_ledger", rules.scope, ["tax_period"]).replace(rows)
+    stored = Output(spark, out_dir).table("purchase_ledger", rules.scope, ["tax_period"])
+    return stored.replace(rows)
 
 
 def reconcile_supplier_totals(
@@ -86,7 +87,7 @@ def purchase_report(
     """Write each scope's report under ``purchase_report``, empty if clean; return the lines."""
     ledger = read_purchases(spark, data_dir, rules)
     exceptions = materialize(check.purchase_exceptions(ledger, rules))
-    lines = purchase_report_lines(exceptions, ledger, rules)
+    lines = materialize(purchase_report_lines(exceptions, ledger, rules))
     scopes = ledger.select(*rules.scope).distinct()
     write_reports(lines, scopes, Output(spark, out_dir).root, "purchase_report")
     return lines

@@ -65,8 +65,9 @@ def sales_report(
 ) -> DataFrame:
     """Write each scope's report under ``sales_report``, clean ones too; return the lines."""
     ledger = read_sales(spark, data_dir, rules)
-    scopes = materialize(ledger.groupBy(*rules.scope).count())
-    lines = sales_report_lines(materialize(check.sales_exceptions(ledger, rules)), scopes, rules)
+    scopes = ledger.select(*rules.scope).distinct()
+    exceptions = materialize(check.sales_exceptions(ledger, rules))
+    lines = materialize(sales_report_lines(exceptions, scopes, rules))
     write_reports(lines, scopes, Output(spark, out_dir).root, "sales_report")
     return lines
 
@@ -153,6 +154,6 @@ def approx_sales_screen(
 
 
 def period_tax_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net each scope's tax on sales against its tax on purchases, by the books and by the portal."""
+    """Net each scope's tax on sales against that on purchases, by the books and by the portal."""
     sales = read_sales(spark, data_dir, SalesRules())
     return tax_position(sales, read_purchases(spark, data_dir, PurchaseRules()))

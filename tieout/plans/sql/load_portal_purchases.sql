@@ -2,7 +2,8 @@ WITH aligned AS (
     SELECT *, sheet_name = 'B2B-CDNR' AS is_note,
         if(is_note, cells[:4] || cells[6:], cells) AS cell,
         if(is_note AND cells[4] = 'Credit Note', -1, 1) AS sign
-    FROM sheet_rows WHERE kind = 'purchase_portal' AND sheet_name IN ('B2B', 'B2B-CDNR') AND src_row >= 7
+    FROM sheet_rows
+    WHERE kind = 'purchase_portal' AND sheet_name IN ('B2B', 'B2B-CDNR') AND src_row >= 7
 )
 SELECT file_id, if(is_note, 'note', 'invoice') AS source, src_row, business_id, tax_period,
     cell[1] AS gstin, cell[2] AS trade_name, cell[3] AS invoice_no, cell[4] AS doc_type,

@@ -11,7 +11,8 @@ WITH printed AS (
             ],
             ' | '
         ) AS line,
-        row_number() OVER (ORDER BY taxable_value, invoice_no, invoice_date, cgst, sgst, igst) AS place
+        row_number() OVER (ORDER BY taxable_value, invoice_no, invoice_date, cgst, sgst, igst)
+            AS place
     FROM reconcile_purchases
 ),
 blocks AS (

@@ -18,7 +18,7 @@ WITH entries AS (
 aligned AS (
     SELECT *, lpad(
         coalesce(cells[field], ''),
-        (max(length(cells[field])) OVER (PARTITION BY business_id, tax_period, side, field))::INTEGER,
+        (max(length(cells[field])) OVER (PARTITION BY business_id, tax_period, side, field))::INT,
         ' '
     ) AS cell
     FROM entries, range(1, 7) fields(field)

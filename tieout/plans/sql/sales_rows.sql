@@ -2,11 +2,13 @@
 WITH as_written AS (
     SELECT 'local' AS source, * FROM sales_register
     UNION ALL BY NAME
-    SELECT 'gov' AS source, * REPLACE (invoice_value::TEXT AS invoice_value, tax_rate::TEXT AS tax_rate)
+    SELECT 'gov' AS source,
+        * REPLACE (invoice_value::TEXT AS invoice_value, tax_rate::TEXT AS tax_rate)
     FROM portal_sales
 ),
 parsed AS (
-    SELECT *, @sales_date(invoice_date) AS dated, @money(invoice_value) AS worth, @rate(tax_rate) AS rate
+    SELECT *, @sales_date(invoice_date) AS dated, @money(invoice_value) AS worth,
+        @rate(tax_rate) AS rate
     FROM as_written
 )
 SELECT source, line_id, business_id, tax_period, gstin, invoice_no,
@@ -17,6 +19,7 @@ SELECT source, line_id, business_id, tax_period, gstin, invoice_no,
     taxable_value AS exact_taxable,
     loaded_at,
     dense_rank() OVER (
-        ORDER BY business_id, tax_period, gstin, invoice_no, dated, worth, rate, trunc(taxable_value)
+        ORDER BY business_id, tax_period, gstin, invoice_no, dated, worth, rate,
+            trunc(taxable_value)
     ) AS identity
 FROM parsed

@@ -5,7 +5,8 @@ WITH monthly AS (
     GROUP BY ALL
 ),
 changes AS (
-    FROM monthly QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY gstin ORDER BY tax_period)
+    FROM monthly
+    QUALIFY name IS DISTINCT FROM lag(name) OVER (PARTITION BY gstin ORDER BY tax_period)
 )
 SELECT gstin, (row_number() OVER in_time)::INTEGER AS version, name, tax_period AS valid_from,
     lead(tax_period) OVER in_time AS valid_to

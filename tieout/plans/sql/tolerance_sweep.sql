@@ -1,7 +1,8 @@
 -- uses: purchase_rows, supplier_months
 WITH settings AS (
     SELECT * FROM (SELECT DISTINCT tax_period FROM purchase_rows),
-        unnest([0, 1, 10, 100]) tolerances(tolerance_rupees), unnest([1, 10, 100]) steps(rounding_step)
+        unnest([0, 1, 10, 100]) tolerances(tolerance_rupees),
+        unnest([1, 10, 100]) steps(rounding_step)
 ),
 failing AS (
     SELECT * FROM settings JOIN supplier_months USING (tax_period)
@@ -25,8 +26,10 @@ listed AS (
 ),
 counted AS (
     FROM settings
-    UNION ALL BY NAME SELECT tax_period, tolerance_rupees, rounding_step, true AS failed FROM failing
-    UNION ALL BY NAME SELECT tax_period, tolerance_rupees, rounding_step, is_local FROM listed
+    UNION ALL BY NAME
+    SELECT tax_period, tolerance_rupees, rounding_step, true AS failed FROM failing
+    UNION ALL BY NAME
+    SELECT tax_period, tolerance_rupees, rounding_step, is_local FROM listed
 )
 SELECT tax_period, tolerance_rupees, rounding_step, count(failed) AS failed_suppliers,
     count(*) FILTER (is_local) AS local_only, count(*) FILTER (NOT is_local) AS gov_only

@@ -16,4 +16,6 @@ SELECT file_id, business_id, tax_period, kind,
 FROM (SELECT DISTINCT file_id, business_id, tax_period, kind FROM sheet_rows)
 LEFT JOIN contents USING (file_id)
 LEFT JOIN sales_headers USING (file_id)
-LEFT JOIN (SELECT file_id, count(*) AS found_bad FROM quarantine_bad_cells GROUP BY ALL) USING (file_id)
+LEFT JOIN (
+    SELECT file_id, count(*) AS found_bad FROM quarantine_bad_cells GROUP BY ALL
+) USING (file_id)

@@ -56,7 +56,7 @@ def supplier_name_history(
 
 
 def similar_supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the portal's name for each name in the books that it does not know in that spelling."""
+    """Suggest the portal's name for each name that only the books spell that way."""
     register = read_table(spark, data_dir, "purchase_register")
     return names.suggest_portal_names(register, read_portal_purchases(spark, data_dir))
 
@@ -76,7 +76,7 @@ def supplier_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_scorecard(
     spark: SparkSession, data_dir: str, rules: PurchaseRules = PurchaseRules()
 ) -> DataFrame:
-    """Rate every supplier: how often it fails or is missing from the portal, and how late it files."""
+    """Rate every supplier: how often it fails or is not on the portal, and how late it files."""
     invoices = read_table(spark, data_dir, "portal_invoices")
     return conduct.scorecard(read_purchases(spark, data_dir, rules), invoices, rules)
 

@@ -39,7 +39,7 @@ _NEXT_MONTH = """
 def one_to_one_matches(ledger: DataFrame, rules: PurchaseRules = PurchaseRules()) -> DataFrame:
     """Pair the k-th smallest local row of each bucket with its k-th smallest gov row.
 
-    Every row with a gstin is returned, whatever its supplier's totals. Surplus rows have no partner.
+    Every row with a gstin is returned, whatever its supplier's totals. Surplus rows get no partner.
     """
     rows = with_supplier(ledger).select(*ROW_ID, *rules.bucket_key, "is_local", "taxable_value")
     ranked = split_by_size(rows, rules.bucket_key).numbered(

@@ -134,7 +134,7 @@ def sort_exceptions(exceptions: DataFrame, rules: PurchaseRules = PurchaseRules(
 def count_by_supplier(
     exceptions: DataFrame, ledger: DataFrame, rules: PurchaseRules = PurchaseRules()
 ) -> DataFrame:
-    """Per supplier-month with exceptions: its name, and their number and value in each direction."""
+    """Per supplier-month with exceptions: its name, and their number and value per direction."""
     key = rules.supplier_key
     counts = exceptions.groupBy(*key).agg(
         F.expr("count_if(side = 'local_only') as local_only"),

@@ -6,49 +6,47 @@ listed: an ordinary supplier-month is swept once along its sorted amounts, insid
 
 A hot supplier-month is cut into ranges of amounts and worn down in passes. Each row learns its best
 case, the partner that it gets when it competes only with the rows of its own range. Two rows that
-are each other's best case are a final pair, and a row without a best case can never be paired.
+are each other's best case are a final pair, and a row without a best case can never be paired. A
+pile, the rows of one side and amount, shows a range only its first rows; two deep piles are paired
+off by a join instead.
 """
 
-from collections import defaultdict, deque
-from collections.abc import Sequence
-from heapq import heappop, heappush
+from dataclasses import dataclass
 from itertools import count
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.money import from_paise, to_paise
-from tieout.operators.groups import Groups, hot_group_rows, split_by_size
-from tieout.operators.joins import lookup, spread, union_all, within_reach
+from tieout.operators.closest import NO_PARTNER, closest_partners
+from tieout.operators.groups import hot_group_rows, salted_lookup, split_by_size
+from tieout.operators.joins import spread, union_all, within_reach
 from tieout.purchases.check import with_verdict
 from tieout.purchases.ledger import ROW_ID
 from tieout.rules import PurchaseRules
 from tieout.scratch import materialize
 
-# What :func:`choose_closest` gives a row in place of its partner's index.
-NO_PARTNER = -1
-UNSEEN_PARTNER = -2
-
 # A hot supplier-month's ranges are this many times as wide as the distance allowed within a pair.
 _REACHES_PER_RANGE = 20
-# However crowded a range is, this many rows of each of its amounts take part in a pass.
+# However crowded a range is, this many rows of each of its piles take part in a pass.
 _ALWAYS_SHOWN = 8
 
 
 def closest_first_pairs(ledger: DataFrame, rules: PurchaseRules = PurchaseRules()) -> DataFrame:
-    """The accepted pairs, at most the tolerance apart, with their ``difference``, local minus gov."""
+    """The accepted pairs, at most the tolerance apart. ``difference`` is local minus gov."""
     key, reach = rules.supplier_key, rules.tolerance_paise
     columns = [*key, *ROW_ID, "is_local", to_paise("taxable_value").alias("paise")]
     groups = with_verdict(ledger, rules).where("fails and taxable_value is not null")
     groups = groups.transform(lambda rows: rows.select(*columns))
 
     found = []
-    for pass_number in count():
-        found.append(_pair_whole_groups(groups.ordinary, key, reach))
+    for number in count():
+        members = groups.ordinary.selectExpr("*", "is_local as chooses", "false as has_more")
+        choices = _choose(members, key, reach).where("partner is not null")
+        found.append(choices.selectExpr(*key, "chooser as local", "partner as gov"))
         if groups.hot is None:
             break
-        pairs, undecided = _wear_down(groups, key, reach, pass_number)
+        pairs, undecided = _Pass(key, reach, number).run(groups.hot)
         found.append(pairs)
         groups = split_by_size(undecided, key)
 
@@ -61,184 +59,138 @@ def closest_first_pairs(ledger: DataFrame, rules: PurchaseRules = PurchaseRules(
     )
 
 
-def choose_closest(
-    choosers: Sequence[int], offers: Sequence[int], reach: int, unseen: Sequence[int] = ()
-) -> list[int]:
-    """Pair two lists of amounts, each in order of precedence; gives each chooser's offer.
-
-    At the amounts in ``unseen`` more offers follow the listed ones, and are assumed never to run out.
-
-    Rows of one side and amount form a pile. The closest pair always joins two neighbouring piles, so
-    only neighbours are queued, and a pile that runs out makes neighbours of those around it.
-    """
-    rows = defaultdict(deque)
-    for is_offer, amounts in enumerate((choosers, offers)):
-        for index, amount in enumerate(amounts):
-            rows[amount, is_offer].append(index)
-    piles = sorted(rows)
-    below, above = dict(zip(piles[1:], piles)), dict(zip(piles, piles[1:]))
-    for amount in set(unseen):
-        rows[amount, 1].append(rows[amount, 1][-1] + 0.5)
-
-    def candidate(low: tuple | None, high: tuple | None) -> tuple | None:
-        if low and high and low[1] != high[1] and high[0] - low[0] <= reach:
-            chooser, offer = (high, low) if low[1] else (low, high)
-            if rows[chooser] and rows[offer]:
-                return high[0] - low[0], rows[chooser][0], rows[offer][0], low, high
-        return None
-
-    partners = [NO_PARTNER] * len(choosers)
-    queue = sorted(filter(None, map(candidate, piles, piles[1:])))
-    while queue:
-        _, chooser, offer, low, high = first = heappop(queue)
-        if not (rows[low] and rows[high]):
-            continue
-        if first == candidate(low, high):
-            is_unseen = offer % 1 != 0
-            partners[chooser] = UNSEEN_PARTNER if is_unseen else offer
-            for pile in (low, high):
-                if not (is_unseen and pile[1]):
-                    rows[pile].popleft()
-            low, high = (low if rows[low] else below.get(low)), (high if rows[high] else above.get(high))
-            above[low], below[high] = high, low
-        if following := candidate(low, high):
-            heappush(queue, following)
-    return partners
-
-
-def _pair_whole_groups(rows: DataFrame, key: list[str], reach: int) -> DataFrame:
-    members = rows.withColumns({"chooses": F.col("is_local"), "has_more": F.lit(False)})
-    outcomes = _choose(members, key, reach).where("partner is not null")
-    return outcomes.selectExpr(*key, "chooser as local", "partner as gov")
-
+@dataclass(frozen=True)
+class _Pass:
+    """One pass over the rows of hot supplier-months."""
+
+    key: list[str]
+    reach: int
+    number: int
+
+    @property
+    def pile(self) -> list[str]:
+        return [*self.key, "is_local", "paise"]
+
+    def run(self, hot_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The pairs that are now certain, and the rows that are still undecided."""
+        by_pile = split_by_size(materialize(hot_rows), self.pile)
+        rows = materialize(by_pile.numbered(self.pile, ROW_ID, "depth").rows())
+        piles = materialize(self._piles(rows))
+        best_cases = materialize(self._best_cases(rows, piles))
+        pairs = self._mutual(best_cases).union(self._deep_pairs(rows, piles))
+        pairs = materialize(pairs.distinct())
+
+        # If a row has no best case, neither have those behind it in its pile.
+        hopeless = (
+            best_cases.where(f"index = {NO_PARTNER}")
+            .select(*self.key, "is_local", "chooser.*")
+            .groupBy(*self.pile)
+            .agg(F.min(F.struct(*ROW_ID)).alias("cutoff"))
+        )
+        judged = salted_lookup(rows, hopeless, self.pile, "line_id", "left")
+        paired = pairs.selectExpr("inline(array(local, gov))")
+        undecided = judged.where(_before_cutoff()).join(paired, list(ROW_ID), "left_anti")
+        return pairs, materialize(undecided.select(*hot_rows.columns))
+
+    def _range_of(self, paise: str) -> Column:
+        width = _REACHES_PER_RANGE * (self.reach + 1)
+        # Every other pass moves the borders, so that rows which met across one now share a range.
+        shift = self.number % 2 * (width // 2)
+        return F.expr(f"{paise} - pmod({paise} + {shift}, {width})")
 
-def _choose(members: DataFrame, market: list[str], reach: int) -> DataFrame:
-    """Run :func:`choose_closest` on each market; one row per chooser, with ``index`` and ``partner``."""
+    def _piles(self, rows: DataFrame) -> DataFrame:
+        """Each pile's ``size``, its first row as ``head``, and how many rows are ``shown``.
+
+        A range's deep piles share one task's worth. The window holds a row per amount and side.
+        """
+        in_range = Window.partitionBy(*self.key, self._range_of("paise"))
+        deep_piles = F.count_if(F.col("size") > _ALWAYS_SHOWN).over(in_range)
+        share = F.floor(F.try_divide(F.lit(hot_group_rows(rows.sparkSession)), deep_piles))
+        return (
+            rows.groupBy(*self.pile)
+            .agg(F.count("*").alias("size"), F.min(F.struct(*ROW_ID)).alias("head"))
+            .withColumn("shown", F.greatest(share, F.lit(_ALWAYS_SHOWN)))
+        )
 
-    @F.pandas_udf("array<int>")
-    def partners(choosers: pd.Series, offers: pd.Series, unseen: pd.Series) -> pd.Series:
-        markets = zip(choosers, offers, unseen)
-        return pd.Series([choose_closest(c.tolist(), o.tolist(), reach, u) for c, o, u in markets])
+    def _best_cases(self, rows: DataFrame, piles: DataFrame) -> DataFrame:
+        """Let each range's rows of one side choose among all of the other side within reach."""
+        shown = salted_lookup(rows, piles, self.pile, "line_id").where("depth <= shown")
+        shown = shown.withColumn("has_more", F.expr("size > shown"))
+        reached = F.array(*(self._range_of(f"paise {sign} {self.reach}") for sign in "-+"))
+        choosers = {"chooses": F.lit(True), "range": self._range_of("paise")}
+        offers = {
+            "chooses": F.lit(False),
+            "range": F.explode(F.array_distinct(reached)),
+            "is_local": ~F.col("is_local"),
+        }
+        members = shown.withColumns(choosers).union(shown.withColumns(offers))
+        market = [*self.key, "is_local", "range"]
+        return _choose(spread(members, *market), market, self.reach)
+
+    def _mutual(self, best_cases: DataFrame) -> DataFrame:
+        local = F.expr("if(is_local, chooser, partner) as local")
+        gov = F.expr("if(is_local, partner, chooser) as gov")
+        votes = best_cases.where("partner is not null").groupBy(*self.key, local, gov).count()
+        return votes.where("count = 2").drop("count")
+
+    def _deep_pairs(self, rows: DataFrame, piles: DataFrame) -> DataFrame:
+        """Pair off, depth by depth, two partly hidden piles that are each other's favourite.
+
+        A pile invites its favourite's rows only ahead of the first row of an equally near rival.
+        """
+        side = [*self.key, "is_local"]
+        deep = piles.where("size > shown").select(*self.pile)
+        others = piles.selectExpr(*self.key, "not is_local as is_local", "paise as other", "head")
+        by_preference = Window.partitionBy(*self.pile).orderBy("distance", "head")
+        invitations = (
+            within_reach(deep, others, side, "paise", "other", self.reach)
+            .withColumn("distance", F.expr("abs(paise - other)"))
+            .withColumn("choice", F.row_number().over(by_preference))
+            .withColumn("rival", F.lead(F.struct("distance", "head")).over(by_preference))
+            .where("choice = 1")
+            .selectExpr(
+                *self.key,
+                "not is_local as is_local",
+                "other as paise",
+                "if(is_local, array(paise, other), array(other, paise)) as amounts",
+                "if(rival.distance = distance, rival.head, null) as cutoff",
+            )
+        )
+        return (
+            salted_lookup(rows, materialize(invitations), self.pile, "line_id")
+            .where(_before_cutoff())
+            .groupBy(*self.key, "amounts", "depth")
+            .agg(
+                F.max(_row_if("is_local")).alias("local"),
+                F.max(_row_if("not is_local")).alias("gov"),
+            )
+            .where("local is not null and gov is not null")
+            .select(*self.key, "local", "gov")
+        )
 
-    def listed(condition: str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.expr(condition), _row())))
 
+def _choose(members: DataFrame, market: list[str], reach: int) -> DataFrame:
+    """Pair within each market: one row per ``chooser``, with its ``partner`` and ``index``."""
     return (
         members.groupBy(*market)
         .agg(
-            listed("chooses").alias("choosers"),
-            listed("not chooses").alias("offers"),
+            F.sort_array(F.collect_list(_row_if("chooses"))).alias("choosers"),
+            F.sort_array(F.collect_list(_row_if("not chooses"))).alias("offers"),
             F.expr("collect_set(if(has_more and not chooses, paise, null)) as unseen"),
         )
         .where("size(choosers) > 0")
-        .withColumn("index", partners("choosers.paise", "offers.paise", "unseen"))
+        .withColumn("indexes", closest_partners("choosers.paise", "offers.paise", "unseen", reach))
         .selectExpr(
             *market,
-            "inline(zip_with(choosers, index, (chooser, at) ->"
-            " struct(chooser, at as index, get(offers, at) as partner)))",
-        )
-    )
-
-
-def _wear_down(
-    groups: Groups, key: list[str], reach: int, pass_number: int
-) -> tuple[DataFrame, DataFrame]:
-    """One pass over the hot groups: the pairs that are now certain, and the rows still undecided."""
-    pile = [*key, "is_local", "paise"]
-    width = _REACHES_PER_RANGE * (reach + 1)
-    # Every other pass moves the borders, so that rows which met across one now share a range.
-    shift = pass_number % 2 * (width // 2)
-
-    def range_of(paise: str) -> Column:
-        return F.expr(f"{paise} - pmod({paise} + {shift}, {width})")
-
-    rows = materialize(groups.hot)
-    rows = materialize(split_by_size(rows, pile).numbered(pile, ROW_ID, "depth").rows())
-    # The deep piles of a range share a budget of rows; the window holds one row per amount and side.
-    deep_piles = F.count_if(F.col("size") > _ALWAYS_SHOWN).over(
-        Window.partitionBy(*key, range_of("paise"))
-    )
-    budget = F.floor(F.try_divide(F.lit(hot_group_rows(rows.sparkSession)), deep_piles))
-    piles = materialize(
-        rows.groupBy(*pile)
-        .agg(F.count("*").alias("size"), F.min(F.struct(*ROW_ID)).alias("head"))
-        .withColumn("shown", F.greatest(budget, F.lit(_ALWAYS_SHOWN)))
-    )
-
-    shown = lookup(rows, piles, pile).where("depth <= shown")
-    shown = shown.withColumn("has_more", F.expr("size > shown"))
-    within = F.array_distinct(F.array(range_of(f"paise - {reach}"), range_of(f"paise + {reach}")))
-    members = union_all(
-        [
-            shown.withColumns({"chooses": F.lit(True), "range": range_of("paise")}),
-            shown.withColumns({"chooses": F.lit(False), "range": F.explode(within)}),
-        ]
-    ).withColumn("is_local", F.expr("is_local = chooses"))
-    market = [*key, "is_local", "range"]
-    best_cases = materialize(_choose(spread(members, *market), market, reach))
-
-    mutual = (
-        best_cases.where("partner is not null")
-        .groupBy(
-            *key,
-            F.expr("if(is_local, chooser, partner)").alias("local"),
-            F.expr("if(is_local, partner, chooser)").alias("gov"),
+            "inline(zip_with(choosers, indexes, (chooser, index) ->"
+            " struct(chooser, index, get(offers, index) as partner)))",
         )
-        .count()
-        .where("count = 2")
-        .drop("count")
     )
-    pairs = materialize(mutual.union(_pair_deep_piles(rows, piles, key, reach)).distinct())
-
-    paired = pairs.selectExpr("inline(array(local, gov))").select(*ROW_ID)
-    hopeless = (
-        best_cases.where(f"index = {NO_PARTNER}")
-        .select(*key, "is_local", "chooser.*")
-        .groupBy(*pile)
-        .agg(F.min(F.struct(*ROW_ID)).alias("hopeless_from"))
-    )
-    undecided = lookup(rows.join(paired, list(ROW_ID), "left_anti"), hopeless, pile, "left").where(
-        F.isnull("hopeless_from") | (F.struct(*ROW_ID) < F.col("hopeless_from"))
-    )
-    return pairs, materialize(undecided.select(*groups.hot.columns))
 
 
-def _pair_deep_piles(rows: DataFrame, piles: DataFrame, key: list[str], reach: int) -> DataFrame:
-    """Pair off, depth by depth, two piles too deep for a range that are each other's favourite.
-
-    A pile accepts its favourite's rows only ahead of the first row of an equally near rival.
-    """
-    pile = [*key, "is_local", "paise"]
-    others = piles.selectExpr(*key, "not is_local as is_local", "paise as other", "head")
-    by_preference = Window.partitionBy(*pile).orderBy("distance", "head")
-    rival = F.lead(F.struct("distance", "head")).over(by_preference)
-    invitations = (
-        within_reach(
-            piles.where("size > shown").select(*pile), others, pile[:-1], "paise", "other", reach
-        )
-        .withColumn("distance", F.expr("abs(paise - other)"))
-        .withColumns({"choice": F.row_number().over(by_preference), "rival": rival})
-        .where("choice = 1")
-        .selectExpr(
-            *key,
-            "not is_local as is_local",
-            "other as paise",
-            "if(is_local, array(paise, other), array(other, paise)) as amounts",
-            "if(rival.distance = distance, rival.head, null) as ahead_of",
-        )
-    )
-    return (
-        lookup(rows, invitations, pile)
-        .where(F.isnull("ahead_of") | (F.struct(*ROW_ID) < F.col("ahead_of")))
-        .groupBy(*key, "amounts", "depth")
-        .agg(
-            F.max(F.when(F.col("is_local"), _row())).alias("local"),
-            F.max(F.when(~F.col("is_local"), _row())).alias("gov"),
-        )
-        .where("local is not null and gov is not null")
-        .select(*key, "local", "gov")
-    )
+def _row_if(condition: str) -> Column:
+    return F.when(F.expr(condition), F.struct(*ROW_ID, "paise"))
 
 
-def _row() -> Column:
-    return F.struct(*ROW_ID, "paise")
+def _before_cutoff() -> Column:
+    return F.isnull("cutoff") | (F.struct(*ROW_ID) < F.col("cutoff"))

@@ -114,7 +114,8 @@ def ineligible_credit(ledger: DataFrame) -> DataFrame:
     to_reverse = F.expr(f"cast(least(tax_booked - tax_allowed, tax_refused) as {TOTAL})")
     return (
         refused.join(others.where("booked_period is not null"), _DOCUMENT)
-        .select(*_DOCUMENT, "booked_period", "tax_booked", to_reverse.alias("tax_to_reverse"), "reason")
+        .withColumn("tax_to_reverse", to_reverse)
+        .select(*_DOCUMENT, "booked_period", "tax_booked", "tax_to_reverse", "reason")
         .where("tax_to_reverse > 0")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.groups import split_by_size
-from tieout.operators.joins import lookup, union_all
+from tieout.operators.joins import union_all
 from tieout.rules import SCOPE
 from tieout.sinks.stored_table import StoredTable
 from tieout.sources.layouts import PURCHASE_REGISTER
@@ -75,9 +75,9 @@ def touched_scopes(register: DataFrame, edits: DataFrame) -> DataFrame:
 
 def exception_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Every exception of two runs, with ``status`` 'open' (in both), 'resolved' or 'new'."""
-    status = "case when not max(is_after) then 'resolved' when min(is_after) then 'new' else 'open' end"
+    status = F.when(~F.max("is_after"), "resolved").when(F.min("is_after"), "new").otherwise("open")
     runs = [before.withColumn("is_after", F.lit(False)), after.withColumn("is_after", F.lit(True))]
-    return union_all(runs).groupBy(*before.columns).agg(F.expr(status).alias("status"))
+    return union_all(runs).groupBy(*before.columns).agg(status.alias("status"))
 
 
 def audit_entries(edits: DataFrame) -> DataFrame:

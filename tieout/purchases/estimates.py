@@ -41,10 +41,11 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
     """The estimates of each month, and under a null ``tax_period`` those of all months together."""
     overall = sketches.agg(*(F.hll_union_agg(name, True).alias(name) for name in _SKETCHES))
     counts = ("local_suppliers", "gov_suppliers", "all_suppliers", "gov_invoices")
+    estimates = (f"coalesce(hll_sketch_estimate({name}), 0) as {name}" for name in counts)
     return (
         union_all([sketches, overall])
         .withColumn("all_suppliers", F.hll_union("local_suppliers", "gov_suppliers", True))
-        .selectExpr("tax_period", *(f"nvl(hll_sketch_estimate({name}), 0) {name}" for name in counts))
+        .selectExpr("tax_period", *estimates)
     )
 
 
@@ -78,6 +79,7 @@ def heavy_suppliers(
 
     Every task sends on one counter per supplier, which is summary enough, so the counts are exact.
     """
-    counts = unmatched_rows(ledger, rules).groupBy("gstin").agg(F.count("*").alias("unmatched_rows"))
+    unmatched = unmatched_rows(ledger, rules)
+    counts = unmatched.groupBy("gstin").agg(F.count("*").alias("unmatched_rows"))
     overall = counts.agg(F.sum("unmatched_rows")).scalar()
     return counts.where(F.col("unmatched_rows") >= overall * share)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import TOTAL, from_paise, to_paise, total
 from tieout.functions.text import fold
+from tieout.operators.edit_distance import edit_distance_join
 from tieout.operators.groups import salted_lookup
 from tieout.operators.joins import within_reach
-from tieout.operators.similarity import edit_distance_join
 from tieout.purchases.check import unmatched_rows, with_supplier
 from tieout.purchases.ledger import ROW_ID
 from tieout.rules import PurchaseRules

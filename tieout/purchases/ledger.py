@@ -74,7 +74,7 @@ def purchase_ledger(
     )
 
 
-def sign_credit_notes(notes: DataFrame, credit_label: str = PurchaseRules.credit_label) -> DataFrame:
+def sign_credit_notes(notes: DataFrame, credit_label: str) -> DataFrame:
     """Negate the amounts of credit notes, which the portal shows unsigned.
 
     Only the exact label counts, and an amount that is already negative turns positive.

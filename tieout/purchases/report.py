@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import format_purchase_date
 from tieout.functions.text import align_left, align_right
+from tieout.operators.groups import split_by_size
 from tieout.operators.joins import union_all
 from tieout.operators.paragraphs import number_lines, paragraph
 from tieout.purchases.check import count_by_supplier, listing_order
@@ -27,7 +28,7 @@ def purchase_report_lines(
 ) -> DataFrame:
     """One row per line of each scope's report. A scope without exceptions has none.
 
-    The ledger supplies the suppliers' names.
+    The ledger supplies the suppliers' names. ``exceptions`` is read more than once.
     """
     title = F.concat("gstin", F.lit(" - "), "name")
     frame = F.array(
@@ -35,14 +36,16 @@ def purchase_report_lines(
         paragraph(_MIDDLE, "", "", F.format_string(GOV_HEADING, "gov_only")),
         paragraph(_CLOSING, "", "", ""),
     )
-    suppliers = count_by_supplier(exceptions, ledger, rules)
-    frames = suppliers.select(*rules.supplier_key, F.inline(frame))
-    rows = exceptions.withColumn("date_text", format_purchase_date("invoice_date")).select(
-        *exceptions.columns,
-        F.expr(f"if(side = 'local_only', {_LOCAL_ROWS}, {_GOV_ROWS}) as part"),
-        F.array(_exception_line()).alias("lines"),
+    paragraphs = (
+        F.when(F.expr("side = 'local_only'"), F.array(paragraph(_LOCAL_ROWS, F.col("printed"))))
+        .when(F.expr("side = 'gov_only'"), F.array(paragraph(_GOV_ROWS, F.col("printed"))))
+        .otherwise(frame)
     )
-    return number_lines(union_all([frames, rows]), rules.scope, ["gstin", "part", *listing_order()])
+    dated = exceptions.withColumn("date_text", format_purchase_date("invoice_date"))
+    rows = dated.select(*exceptions.columns, _exception_line().alias("printed"))
+    entries = union_all([rows, count_by_supplier(exceptions, ledger, rules)])
+    reports = split_by_size(entries, rules.scope, sized_like=exceptions)
+    return number_lines(reports, paragraphs, ["gstin", "part", *listing_order()])
 
 
 def _exception_line() -> Column:

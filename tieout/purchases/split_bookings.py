@@ -5,23 +5,21 @@ small subset-sum problem per supplier-month and sign, and one task solves it whe
 most ``SEARCH_SIZE`` rows.
 
 A crowded supplier-month is first reduced to piles, its distinct amounts with their counts. Cheap
-passes deal the piles into shards at random and take what each shard holds. Once those stop paying, a
-thorough pass searches every combination of blocks of amounts whose sums could still meet a whole.
+passes deal the piles into shards at random and take what each shard holds. Once those stop paying,
+a thorough pass searches every combination of blocks of amounts whose sums could still meet a whole.
 The supplier-month is finished when such a pass finds nothing.
 """
 
-from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import count, product
+from collections.abc import Sequence
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.money import to_paise
 from tieout.operators.groups import split_by_size
 from tieout.operators.joins import lookup, spread, union_all
+from tieout.operators.subset_sums import combinations_in
 from tieout.purchases.check import unmatched_groups
 from tieout.purchases.ledger import ROW_ID
 from tieout.rules import PurchaseRules
@@ -29,7 +27,6 @@ from tieout.scratch import materialize
 from tieout.sides import side_counts
 
 SEARCH_SIZE = 1_500
-PIECE_COUNTS = (2, 3)
 
 # Cheap passes go on while each one uses up at least this share of the piles.
 _WORTHWHILE_PROGRESS = 0.05
@@ -64,56 +61,15 @@ def split_bookings(
     )
 
 
-def find_combinations(
-    amounts: Sequence[int], is_local: Sequence[bool], stock: Sequence[int], slacks: Sequence[int]
-) -> Iterator[list[int]]:
-    """Use up ascending ``amounts`` greedily; yields ``[times, whole, *pieces]``, by index.
-
-    Each slack is exhausted before the next and two pieces before three, so that the most convincing
-    explanations are taken first.
-    """
-    stock = list(stock)
-    for slack, size, side in product(slacks, PIECE_COUNTS, (True, False)):
-        shelf = [at for at, own in enumerate(is_local) if own != side for _ in range(min(stock[at], size))]
-        sizes = [amounts[at] for at in shelf]
-        for whole in (at for at, own in enumerate(is_local) if own == side):
-            low, high = amounts[whole] - slack, amounts[whole] + slack
-            while stock[whole] and (places := _places_summing(sizes, len(sizes), size, low, high)):
-                members = Counter([whole, *(shelf[place] for place in places)])
-                times = min(stock[at] // uses for at, uses in members.items())
-                yield [times, *members.elements()]
-                for at, uses in members.items():
-                    stock[at] -= times * uses
-                    spare = slice(bisect_left(shelf, at) + stock[at], bisect_right(shelf, at))
-                    del shelf[spare], sizes[spare]
-
-
-def _places_summing(sizes: list[int], end: int, pieces: int, low: int, high: int) -> list[int]:
-    """The places of that many of the ascending ``sizes[:end]`` that sum to ``low..high``, or none."""
-    first = max(bisect_left(sizes, -(-low // pieces), 0, end), pieces - 1)
-    for largest in reversed(range(first, bisect_right(sizes, high, 0, end))):
-        if pieces == 1:
-            return [largest]
-        size = sizes[largest]
-        if rest := _places_summing(sizes, largest, pieces - 1, low - size, high - size):
-            return [*rest, largest]
-    return []
-
-
 def _search(
     items: DataFrame, cell: list[str], identity: Sequence[str], slacks: Sequence[int]
 ) -> DataFrame:
-    """Run :func:`find_combinations` on each cell: ``times``, ``whole`` and ``pieces`` per find.
+    """Search each cell in a task. A find is a ``whole``, its ``pieces`` and how many ``times``.
 
     The whole and the pieces are structs of the items' ``identity`` columns.
     """
-
-    @F.pandas_udf("array<array<long>>")
-    def combinations(amounts: pd.Series, is_local: pd.Series, stock: pd.Series) -> pd.Series:
-        cells = ([values.tolist() for values in cell] for cell in zip(amounts, is_local, stock))
-        return pd.Series([list(find_combinations(*cell, slacks)) for cell in cells])
-
     item = F.struct("paise", "is_local", F.struct(*identity).alias("identity"), "stock")
+    found = combinations_in("items.paise", "items.is_local", "items.stock", slacks)
     unfolded = """
         inline(transform(found, find -> struct(
             find[0] as times,
@@ -125,7 +81,7 @@ def _search(
         spread(items, *cell)
         .groupBy(*cell)
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
-        .withColumn("found", combinations("items.paise", "items.is_local", "items.stock"))
+        .withColumn("found", found)
         .selectExpr(*cell, unfolded)
     )
 
@@ -138,7 +94,7 @@ def _search_crowded(rows: DataFrame, key: list[str], slack: int, search_size: in
     chosen, left, thorough = [], piles.count(), False
     for seed in count():
         if thorough:
-            cells = _every_promising_cell(piles, key, slack, max(search_size // 4, 1))
+            cells = _promising_cells(piles, key, slack, max(search_size // 4, 1))
         else:
             shards = piles.groupBy(*key).agg(F.ceil(F.count("*") / search_size).alias("shards"))
             shard = F.pmod(F.xxhash64(F.lit(seed), *amount), "shards")
@@ -162,7 +118,7 @@ def _search_crowded(rows: DataFrame, key: list[str], slack: int, search_size: in
     return _assign_rows(union_all(chosen), rows, key, pile)
 
 
-def _every_promising_cell(piles: DataFrame, key: list[str], slack: int, block_size: int) -> DataFrame:
+def _promising_cells(piles: DataFrame, key: list[str], slack: int, block_size: int) -> DataFrame:
     """Copy the piles into one ``cell`` per combination of blocks that could hold a group.
 
     Each side's amounts are cut into ascending blocks. A cell has one block of wholes and three of
@@ -172,7 +128,9 @@ def _every_promising_cell(piles: DataFrame, key: list[str], slack: int, block_si
     ranked = split_by_size(piles, side).numbered(side, ["paise"], "rank").rows()
     ranked = materialize(ranked.withColumn("block", F.expr(f"(rank - 1) div {block_size}")))
     blocks = ranked.groupBy(*side, "block").agg(
-        F.min("paise").alias("low"), F.max("paise").alias("high"), F.collect_list("paise").alias("all")
+        F.min("paise").alias("low"),
+        F.max("paise").alias("high"),
+        F.collect_list("paise").alias("all"),
     )
 
     def pieces(name: str) -> DataFrame:
@@ -195,8 +153,8 @@ def _every_promising_cell(piles: DataFrame, key: list[str], slack: int, block_si
     members = cells.selectExpr(
         *key,
         "array(bigint(is_local), whole.block, a.block, b.block, c.block) as cell",
-        "stack(4, not is_local, whole.block, is_local, a.block, is_local, b.block, is_local, c.block)"
-        " as (is_local, block)",
+        "stack(4, not is_local, whole.block, is_local, a.block, is_local, b.block,"
+        " is_local, c.block) as (is_local, block)",
     )
     return lookup(members.distinct(), ranked, [*side, "block"])
 

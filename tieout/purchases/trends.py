@@ -80,7 +80,7 @@ def credit_at_risk(ledger: DataFrame, rules: PurchaseRules = PurchaseRules()) ->
     ]
     levels = {"scope": scopes}
     levels |= {level: scopes.groupBy(*keys).agg(*sums) for level, keys in _ROLLUP_LEVELS.items()}
-    return union_all(rows.select(F.lit(level).alias("level"), "*") for level, rows in levels.items())
+    return union_all(rows.select(F.lit(name).alias("level"), "*") for name, rows in levels.items())
 
 
 def top_suppliers_at_risk(
@@ -112,7 +112,7 @@ def top_suppliers_at_risk(
 
 
 def exception_ageing(ledger: DataFrame, rules: PurchaseRules = PurchaseRules()) -> DataFrame:
-    """Each business's exceptions by direction and by age at the end of the ledger's latest month."""
+    """Each business's exceptions by direction and by age at the end of the latest month."""
     reporting_day = ledger.agg(F.last_day(F.max("tax_period"))).scalar()
     age_band = F.when(F.isnull("invoice_date"), "undated")
     for name, oldest in AGE_BANDS.items():
@@ -135,8 +135,8 @@ def followup_lists(ledger: DataFrame, rules: PurchaseRules = PurchaseRules()) ->
 
     Bookings that the supplier has not filed come first, each direction ascending by value.
     """
-    fields = ["taxable_value", "tax_period", "business_id", "invoice_no", "invoice_date", *TAX_HEADS]
-    order = [F.desc("side"), *map(F.asc_nulls_last, fields)]
+    ties = ["tax_period", "business_id", "invoice_no", "invoice_date", *TAX_HEADS]
+    order = [F.desc("side"), *map(F.asc_nulls_last, ["taxable_value", *ties])]
     return (
         split_by_size(materialize(purchase_exceptions(ledger, rules)), ["gstin"])
         .numbered(["gstin"], order, "position")

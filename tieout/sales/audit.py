@@ -34,7 +34,10 @@ def match_indicator(ledger: DataFrame, rules: SalesRules = SalesRules()) -> Data
         from_each_side, *rules.scope, F.lit("both").alias("indicator")
     )
     alone = rows.where("local_rows = 0 or gov_rows = 0").selectExpr(
-        "if(is_local, 'local', 'gov') as source", "line_id", *rules.scope, "'left_only' as indicator"
+        "if(is_local, 'local', 'gov') as source",
+        "line_id",
+        *rules.scope,
+        "'left_only' as indicator",
     )
     return union_all([matched, alone])
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import format_sales_date
 from tieout.functions.text import align_right
-from tieout.operators.groups import salted_lookup
+from tieout.operators.groups import split_by_size
 from tieout.operators.joins import union_all
 from tieout.operators.paragraphs import number_lines, paragraph
 from tieout.rules import SalesRules
 from tieout.sales.check import listing_order
+from tieout.sides import DIRECTIONS
 
 # The fixed text of the report.
 LABELS = {
@@ -33,33 +34,32 @@ _OPENING, _ROWS, _CLOSING = range(3)
 def sales_report_lines(
     exceptions: DataFrame, scopes: DataFrame, rules: SalesRules = SalesRules()
 ) -> DataFrame:
-    """One row per line of the report of each of ``scopes``; a clean scope shows two empty tables."""
-    section = [*rules.scope, "side"]
-    exceptions = exceptions.withColumn("date_text", format_sales_date("invoice_date"))
-    cells = {field: field for field in LABELS} | {"invoice_date": "date_text"}
+    """One row per line of the report of each of ``scopes``. A clean scope shows two empty tables.
 
-    widths = [
-        F.expr(f"greatest(max(length(string({cells[field]}))), {len(label)}) as {field}_width")
+    ``exceptions`` is read more than once.
+    """
+    cells = {field: field for field in LABELS} | {"invoice_date": "date_text"}
+    widths = {
+        f"{field}_width": F.expr(f"max(greatest(length(string({cells[field]})), {len(label)}))")
         for field, label in LABELS.items()
-    ]
-    sides = F.explode(F.lit(["local_only", "gov_only"])).alias("side")
-    sections = (
-        union_all([exceptions, scopes.select(*rules.scope, sides)])
-        .groupBy(*section)
-        .agg(F.count("line_id").alias("row_count"), *widths)
-    )
-
+    }
     header = _table_line({field: f"'{label}'" for field, label in LABELS.items()})
     opening = F.when(
         F.expr("side = 'local_only'"),
         paragraph(_OPENING, "", "", F.format_string(LOCAL_HEADING, "row_count"), header),
     ).otherwise(paragraph(_OPENING, "", F.format_string(GOV_HEADING, "row_count"), header))
-    frames = sections.select(*section, F.inline(F.array(opening, paragraph(_CLOSING, RULE))))
-    rows = salted_lookup(exceptions, sections, section, "line_id").select(
-        *exceptions.columns, F.lit(_ROWS).alias("part"), F.array(_table_line(cells)).alias("lines")
+    frame = F.array(opening, paragraph(_CLOSING, RULE))
+    row = F.array(paragraph(_ROWS, _table_line(cells)))
+
+    # Each section has one entry without a line_id, which prints its frame.
+    sections = scopes.select(*rules.scope, F.explode(F.lit(list(DIRECTIONS))).alias("side"))
+    rows = exceptions.withColumn("date_text", format_sales_date("invoice_date"))
+    reports = split_by_size(union_all([rows, sections]), rules.scope, sized_like=exceptions)
+    return number_lines(
+        reports.with_totals([*rules.scope, "side"], row_count=F.count("line_id"), **widths),
+        F.when(F.isnull("line_id"), frame).otherwise(row),
+        [F.desc("side"), "part", *listing_order()],
     )
-    order = [F.desc("side"), "part", *listing_order()]
-    return number_lines(union_all([frames, rows]), rules.scope, order)
 
 
 def _table_line(cells: Mapping[str, str]) -> Column:

@@ -1,4 +1,4 @@
-"""A Spark session for the jobs. They also run on any other; these settings only make them faster."""
+"""A Spark session for the jobs. They run on any other too; these settings only help them."""
 
 from collections.abc import Mapping
 

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Each side's name, and the SQL condition that picks its rows.
 SIDES = {"local": "is_local", "gov": "not is_local"}
 
+# The values of an exception's ``side``, in the order in which they are reported.
+DIRECTIONS = ("local_only", "gov_only")
+
 
 def side_counts() -> dict[str, Column]:
     """Aggregates by name: ``local_rows`` and ``gov_rows``."""

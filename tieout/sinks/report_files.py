@@ -67,7 +67,7 @@ def write_reports(
 
 
 def _report_stem(scope: Sequence[str], name: str) -> Column:
-    """The report's path without its ending. Values are escaped so that none can leave the folder."""
+    """The report's path without its ending. Values are escaped, so none can leave the folder."""
     steps = [
         F.concat_ws("=", F.lit(column), F.url_encode(F.col(column).cast("string")))
         for column in scope

@@ -1,7 +1,7 @@
 """Uploaded files as one table of raw sheet rows.
 
-Only file names are shuffled. Each task opens its share of the files, so superseded uploads are never
-read, and the largest unit of work is one file, which its format does not allow to be split.
+Only file names are shuffled. Each task opens its share of the files, so superseded uploads need not
+be read. The largest unit of work is one file, which its format does not allow to be split.
 """
 
 from collections import deque

@@ -101,7 +101,7 @@ def label_position(column: str) -> str:
 def reupload_differences(raw: DataFrame) -> DataFrame:
     """For each file that follows another of its business, month and kind: what changed.
 
-    Only the sheets that a check reads are compared. Copies of a row count, and their order does not.
+    Only the sheets that a check reads are compared. Copies of a row count; their order does not.
     """
     files = materialize(raw.select(*FILE_COLUMNS).distinct())
     resent = materialize(
@@ -111,9 +111,9 @@ def reupload_differences(raw: DataFrame) -> DataFrame:
         .numbered(SLOT, ["received_at", "file_id"], "edition")
         .rows()
     )
-    # Each file takes part in two comparisons: as the newer one in its own, as the older in the next.
+    # A file takes part in two comparisons: as the newer one in its own, as the older in the next.
     roles = resent.selectExpr(
-        *SLOT, "file_id", "editions", "stack(2, edition, true, edition + 1, false) as (step, is_new)"
+        *SLOT, "file_id", "editions", "stack(2, edition, true, edition + 1, false) (step, is_new)"
     ).where("step between 2 and editions")
     comparison = [*SLOT, "step"]
     pairs = roles.groupBy(*comparison).agg(

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from typing import BinaryIO
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
 
 Cells = list[str | None]
@@ -49,7 +50,7 @@ def sheet_rows(file: BinaryIO, file_name: str) -> Iterator[tuple[int, str, int,
     marker row, numbered 0. A damaged file raises, possibly after some of its rows.
     """
     if file_name.endswith(".xlsx"):
-        sheets = _workbook_sheets(ZipFile(io.BytesIO(file.read())))
+        sheets = _Workbook(ZipFile(io.BytesIO(file.read()))).sheets()
     elif file_name.endswith(".csv"):
         sheets = [(CSV_SHEET_NAME, _csv_rows(file))]
     elif file_name.endswith(".xls"):
@@ -75,62 +76,67 @@ def _csv_rows(file: BinaryIO) -> Iterator[tuple[int, Cells]]:
     return enumerate(csv.reader(text, strict=True), start=1)
 
 
-def _workbook_sheets(archive: ZipFile) -> Iterator[Sheet]:
-    """The sheets in tab order, which need not be the order of the archive's members."""
-    links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-    members = {}
-    for link in links:
-        member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
-        members[link.attrib["Id"]] = members[posixpath.basename(link.attrib["Type"])] = member
-
-    def optional_part(role: str) -> ElementTree.Element:
-        member = members.get(role, f"xl/{role}.xml")
-        return ElementTree.fromstring(archive.read(member) if member in archive.namelist() else "<x/>")
-
-    strings = [_joined_runs(item) for item in optional_part("sharedStrings").findall("{*}si")]
-    date_styles = _date_styles(optional_part("styles"))
-    workbook = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-    from_1904 = any(item.get("date1904") in ("1", "true") for item in workbook.findall("{*}workbookPr"))
-
-    def cell_text(cell: ElementTree.Element) -> str | None:
-        kind, namespace = cell.get("t", "n"), cell.tag.removesuffix("c")
+class _Workbook:
+    """An .xlsx archive, with the shared parts that its cells refer to."""
+
+    def __init__(self, archive: ZipFile) -> None:
+        self.archive = archive
+        # The archive's members, both by link id and by role, such as 'styles'.
+        self.members = {}
+        for link in self._part("xl/_rels/workbook.xml.rels"):
+            member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
+            self.members[link.attrib["Id"]] = member
+            self.members[posixpath.basename(link.attrib["Type"])] = member
+
+        self.strings = list(map(_joined_runs, self._optional("sharedStrings").findall("{*}si")))
+        self.date_styles = _date_styles(self._optional("styles"))
+        outline = self._part("xl/workbook.xml")
+        self.tabs = outline.findall("{*}sheets/{*}sheet")
+        settings = outline.find("{*}workbookPr")
+        self.from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+
+    def sheets(self) -> Iterator[Sheet]:
+        """The sheets in tab order, which need not be the order of the archive's members."""
+        if not self.tabs:
+            raise ValueError("the workbook has no sheets")
+        for tab in self.tabs:
+            [link_id] = [value for key, value in tab.attrib.items() if key.endswith("}id")]
+            yield tab.attrib["name"], self._rows(self.members[link_id])
+
+    def _rows(self, member: str) -> Iterator[tuple[int, Cells]]:
+        """Each row's number and cells. A row or cell without an address follows the one before."""
+        number = 0
+        for _, row in ElementTree.iterparse(self.archive.open(member)):
+            if not row.tag.endswith("row"):
+                continue
+            number, namespace = int(row.get("r", number + 1)), row.tag.removesuffix("row")
+            column, texts = 0, {}
+            for cell in row.findall(namespace + "c"):
+                column = _column_number(cell.get("r", "")) or column + 1
+                texts[column] = self._text(cell, namespace)
+            width = max(texts, default=0)
+            if not 0 < number < 2**31 or width > _MAX_COLUMNS:
+                raise ValueError(f"row {number} has a cell outside the sheet")
+            yield number, [texts.get(column) for column in range(1, width + 1)]
+            row.clear()
+
+    def _text(self, cell: Element, namespace: str) -> str | None:
+        kind = cell.get("t", "n")
         if kind == "inlineStr":
             return "".join(map(_joined_runs, cell.findall(namespace + "is")))
         stored = cell.findtext(namespace + "v")
         if stored and kind == "s":
-            return strings[int(stored)]
-        if stored and kind == "n" and cell.get("s", "0") in date_styles:
-            return _date_text(stored, from_1904)
+            return self.strings[int(stored)]
+        if stored and kind == "n" and cell.get("s", "0") in self.date_styles:
+            return _date_text(stored, self.from_1904)
         return stored
 
-    tabs = workbook.findall("{*}sheets/{*}sheet")
-    if not tabs:
-        raise ValueError("the workbook has no sheets")
-    for tab in tabs:
-        [link_id] = [value for key, value in tab.attrib.items() if key.endswith("}id")]
-        rows = _worksheet_rows(archive.open(members[link_id]))
-        yield tab.attrib["name"], (
-            (number, [None if cell is None else cell_text(cell) for cell in cells])
-            for number, cells in rows
-        )
+    def _part(self, member: str) -> Element:
+        return ElementTree.fromstring(self.archive.read(member))
 
-
-def _worksheet_rows(part: BinaryIO) -> Iterator[tuple[int, list[ElementTree.Element | None]]]:
-    """Each row's number and its cells by column. One without an address follows the one before."""
-    number = 0
-    for _, row in ElementTree.iterparse(part):
-        if not row.tag.endswith("row"):
-            continue
-        number = int(row.get("r", number + 1))
-        column, cells = 0, {}
-        for cell in row.findall(row.tag.removesuffix("row") + "c"):
-            column = _column_number(cell.get("r", "")) or column + 1
-            cells[column] = cell
-        width = max(cells, default=0)
-        if not 0 < number < 2**31 or width > _MAX_COLUMNS:
-            raise ValueError(f"row {number} has a cell outside the sheet")
-        yield number, [cells.get(column) for column in range(1, width + 1)]
-        row.clear()
+    def _optional(self, role: str) -> Element:
+        member = self.members.get(role, f"xl/{role}.xml")
+        return self._part(member) if member in self.archive.namelist() else Element(role)
 
 
 def _column_number(address: str) -> int:
@@ -140,20 +146,21 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _joined_runs(item: ElementTree.Element) -> str:
+def _joined_runs(item: Element) -> str:
     """A string's own text and that of its formatted runs, without phonetic guides."""
     namespace = item.tag[: item.tag.find("}") + 1]
-    return "".join(part.findtext(namespace + "t", "") for part in [item, *item.findall(namespace + "r")])
+    parts = [item, *item.findall(namespace + "r")]
+    return "".join(part.findtext(namespace + "t", "") for part in parts)
 
 
-def _date_styles(styles: ElementTree.Element) -> set[str]:
+def _date_styles(styles: Element) -> set[str]:
     """The numbers of the cell styles that show a number as a date or time."""
     is_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
     for custom in styles.findall("{*}numFmts/{*}numFmt"):
         fields = _FORMAT_LITERALS.sub("", custom.attrib["formatCode"])
         is_date[int(custom.attrib["numFmtId"])] = bool(re.search("[dmyhs]", fields, re.IGNORECASE))
-    cell_styles = enumerate(styles.findall("{*}cellXfs/{*}xf"))
-    return {str(index) for index, style in cell_styles if is_date.get(int(style.get("numFmtId", 0)))}
+    formats = (int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/{*}xf"))
+    return {str(style) for style, number_format in enumerate(formats) if is_date.get(number_format)}
 
 
 def _date_text(stored: str, from_1904: bool) -> str:

@@ -12,7 +12,7 @@ is derived from its place, time and size. Files that stand anywhere else are not
 import posixpath
 from collections.abc import Iterable, Iterator
 from datetime import date
-from itertools import batched
+from itertools import batched, chain
 from shutil import copyfileobj
 from zlib import crc32
 
@@ -38,6 +38,9 @@ _NAME = r"(?:([0-9]{8}T[0-9]{6}\.[0-9]{6}Z)_(-?[0-9]+)_)?([^/]*)"
 _UPLOAD_PATH = rf"(?<=^|/){_PLACE}{_NAME}\z"
 _RECEIPT_TIME = "yyyyMMdd'T'HHmmss.SSSSSS"
 
+# File systems limit names to 255 bytes. Only a name's ending matters here, so that end is kept.
+_LONGEST_NAME = 200
+
 _MOST_TASKS_PER_MONTH = 64
 _FILES_PER_BATCH = 10_000
 
@@ -72,16 +75,17 @@ def list_uploads(spark: SparkSession, uploads_dir: str) -> DataFrame:
                 continue
             for entry in list_folder(folder, business.path, recursive=True):
                 if entry.is_file:
-                    yield {"path": entry.path, "size": entry.size, "millis": entry.mtime_ns // 10**6}
+                    yield {"path": entry.path, "size": entry.size, "nanos": entry.mtime_ns}
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (file for tasks in batches for task in tasks["id"] for file in files_of(task.as_py()))
-        for found in batched(files, _FILES_PER_BATCH):
+        own_tasks = (task for batch in batches for task in batch["id"].to_pylist())
+        for found in batched(chain.from_iterable(map(files_of, own_tasks)), _FILES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(found))
 
     tasks = spark.range(len(months) * shares, numPartitions=task_count(spark))
-    files = tasks.mapInArrow(walk, "path string, size long, millis long")
-    return describe_uploads(files.withColumn("modified_at", F.timestamp_millis("millis")))
+    files = tasks.mapInArrow(walk, "path string, size long, nanos long")
+    modified_at = F.timestamp_millis(F.expr("nanos div 1000000"))
+    return describe_uploads(files.withColumn("modified_at", modified_at))
 
 
 def describe_uploads(files: DataFrame) -> DataFrame:
@@ -145,7 +149,7 @@ def unpack_uploads(archive: DataFrame, uploads_dir: str) -> None:
         F.url_encode("kind"),
         F.to_csv(F.struct("received_at"), in_utc),
         "file_id",
-        F.regexp_replace("file_name", r"[^\w.-]+", "-"),
+        F.right(F.regexp_replace("file_name", r"[^\w.-]+", "-"), F.lit(_LONGEST_NAME)),
     )
 
     def write(batches: Iterable[pa.RecordBatch]) -> None:

@@ -36,7 +36,7 @@ def validate_files(raw: DataFrame, rules: SalesRules = SalesRules()) -> DataFram
     """One row per file, with ``status`` 'missing_sheet', 'missing_column', 'bad_cell' or 'ok'.
 
     ``problem`` says in words what is missing, or describes the first bad cell, which ``sheet_name``
-    and ``src_row`` locate. ``data_rows`` and ``bad_cells`` are null if a sheet or column is missing.
+    and ``src_row`` locate. The two counts are null if a sheet or a column is missing.
     """
     cells = _checked_cells(raw, rules, "left")
     place = "struct(sheet_index, src_row, check, sheet_name, column_name, raw_value)"
@@ -71,7 +71,7 @@ def validate_files(raw: DataFrame, rules: SalesRules = SalesRules()) -> DataFram
 
 
 def incomplete_files(raw: DataFrame) -> DataFrame:
-    """The files that lack a sheet or a column, with ``status`` and ``problem``. No value is read."""
+    """The files that lack a sheet or a column, with ``status`` and ``problem``."""
     sheets = raw.select(*SHEET_KEY, "sheet_name", *SLOT).distinct()
     files = lookup(sheets, picked_sheets(raw), SHEET_KEY, "left").groupBy("file_id", *SLOT)
     return (
@@ -82,8 +82,9 @@ def incomplete_files(raw: DataFrame) -> DataFrame:
 
 
 def _checked_cells(raw: DataFrame, rules: SalesRules, how: str) -> DataFrame:
-    """One row per checked cell of a data row: ``check`` (from 0), ``column_name``, ``raw_value`` and
-    ``is_bad``. Any other raw row that the join to the picked sheets keeps appears once, without them.
+    """One row per checked cell: ``check`` (from 0), ``column_name``, ``raw_value`` and ``is_bad``.
+
+    Any other raw row that the join to the picked sheets keeps appears once, without them.
     """
     purchase_columns = (
         F.when(F.expr(f"layout = '{layout.name}'"), _columns(AMOUNTS, layout.position))
@@ -100,7 +101,7 @@ def _checked_cells(raw: DataFrame, rules: SalesRules, how: str) -> DataFrame:
     )
     return (
         salted_lookup(raw, sheets, SHEET_KEY, "src_row", how)
-        .selectExpr("*", "posexplode_outer(if(src_row >= data_from, checked, null)) as (check, cell)")
+        .selectExpr("*", "posexplode_outer(if(src_row >= data_from, checked, null)) (check, cell)")
         .selectExpr("*", "cell.column_name", "try_element_at(cells, cell.position) as raw_value")
         .withColumn("is_bad", ~is_blank("raw_value") & is_unread)
     )

@@ -80,9 +80,9 @@ def stream_purchase_exceptions(
 ) -> DataFrame:
     """Keep in ``live_purchase_exceptions`` what the purchase check gives for the rows seen so far.
 
-    One new row can raise or withdraw exceptions for all earlier rows of its supplier-month, so those
-    are checked again, and no others. The rows seen are kept in a table and not in streaming state,
-    where one large supplier would have to fit into a single task.
+    One new row can raise or withdraw exceptions for all earlier rows of its supplier-month, so
+    those are checked again, and no others. The rows seen are kept in a table and not in streaming
+    state, where one large supplier would have to fit into a single task.
     """
     output = Output(spark, out_dir)
     seen = output.table("live_purchase_rows", partition_by=["tax_period"])

@@ -68,7 +68,8 @@ def stream_sales_overdue(
         overdue = unfiled.where(due_micros < now)
         overdue = overdue.select("line_id", *rules.scope, "invoice_no", "due_at", "filed_at")
         alerts.replace(overdue, revisited, batch=batch)
-        awaited.replace(unfiled.drop("filed_at"), revisited, batch=batch, portal_micros=portal_micros)
+        still_awaited = unfiled.drop("filed_at")
+        awaited.replace(still_awaited, revisited, batch=batch, portal_micros=portal_micros)
 
     ledger = sales_ledger(*stream_tables(spark, data_dir, *SALES_TABLES), rules, keep=["loaded_at"])
     stream = ledger.select("is_local", "line_id", *key, "loaded_at")

@@ -27,8 +27,8 @@ def stream_workbook_intake(
     """Watch an uploads folder and keep the newest file of each business, month and kind decoded.
 
     ``current_rows`` holds those files' raw rows and ``undecodable_uploads`` those that have none.
-    The returned table, ``current_uploads``, names each file and counts its sheets and rows. An older
-    file that arrives late is counted in ``files_seen`` but never opened.
+    The returned table, ``current_uploads``, names each file and counts its sheets and rows. An
+    older file that arrives late is counted in ``files_seen`` but never opened.
     """
     output, uploads_dir = Output(spark, out_dir), uploads_folder(spark, data_dir)
     current = output.table("current_uploads", SLOT)
@@ -46,8 +46,12 @@ def stream_workbook_intake(
         decoded = materialize(decode_uploads(unread, uploads_dir))
         output.table("current_rows", SLOT).replace(raw_rows(decoded), keys=unread)
         output.table("undecodable_uploads", SLOT).replace(undecodable_files(decoded), keys=unread)
-        sizes = F.expr("count(distinct sheet_index) sheets"), F.expr("count_if(src_row > 0) raw_rows")
-        counts.append(decoded.groupBy("file_id").agg(*sizes))
+        counts.append(
+            decoded.groupBy("file_id").agg(
+                F.count_distinct("sheet_index").alias("sheets"),
+                F.expr("count_if(src_row >= 1) as raw_rows"),
+            )
+        )
         described = newest.join(union_all(counts), "file_id")
         columns = (*SLOT, "file_id", "files_seen", "sheets", "raw_rows")
         current.replace(described.select(*columns), batch=batch)

@@ -18,7 +18,7 @@ FAILURE_SHARES = {
 def scorecard(
     ledger: DataFrame, invoices: DataFrame, rules: PurchaseRules = PurchaseRules()
 ) -> DataFrame:
-    """Per gstin: its customers, how often it fails or is not on the portal, and how late it files."""
+    """Per gstin: its customers, how often it fails or is not on the portal, how late it files."""
     months = (
         supplier_gaps(ledger, rules)
         .groupBy("gstin")
@@ -40,10 +40,11 @@ def filing_lags(invoices: DataFrame) -> DataFrame:
     lag = F.datediff(parse_purchase_date("filing_date"), parse_purchase_date("invoice_date"))
     supplier = Window.partitionBy("gstin")
     counted = F.sum(F.expr("if(lag is null, 0, count)"))
+    past_half = 2 * counted.over(supplier.orderBy("lag")) >= counted.over(supplier)
     return (
         invoices.groupBy("gstin", lag.alias("lag"))
         .count()
-        .withColumn("past_half", 2 * counted.over(supplier.orderBy("lag")) >= counted.over(supplier))
+        .withColumn("past_half", past_half)
         .groupBy("gstin")
         .agg(
             F.expr("min(if(past_half, lag, null)) as median_lag_days"),
@@ -55,8 +56,8 @@ def filing_lags(invoices: DataFrame) -> DataFrame:
 def failure_shares(
     ledger: DataFrame, rules: PurchaseRules = PurchaseRules(), least_months: int = 3
 ) -> DataFrame:
-    """The :data:`FAILURE_SHARES` of each gstin that has at least ``least_months`` supplier-months."""
-    shares = [F.expr(f"count_if({case}) / count(*) as {name}") for name, case in FAILURE_SHARES.items()]
+    """The :data:`FAILURE_SHARES` of each gstin with at least ``least_months`` supplier-months."""
+    shares = [F.expr(f"avg(double({case})) as {name}") for name, case in FAILURE_SHARES.items()]
     return (
         supplier_gaps(ledger, rules)
         .groupBy("gstin")

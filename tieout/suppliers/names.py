@@ -13,7 +13,7 @@ from tieout.scratch import materialize
 
 
 def supplier_directory(portal: DataFrame) -> DataFrame:
-    """Per gstin: the name on its last portal row, even a blank one, and how many spellings it has."""
+    """Per gstin: the name on its last portal row, even if blank, and its number of spellings."""
     return (
         _last_uses(portal.where("gstin is not null"))
         .groupBy("gstin")
@@ -54,8 +54,10 @@ def name_history(names: DataFrame) -> DataFrame:
     )
 
 
-def suggest_portal_names(register: DataFrame, portal: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """For each folded name in the books that the portal does not know, its most similar portal name."""
+def suggest_portal_names(
+    register: DataFrame, portal: DataFrame, threshold: float = 0.6
+) -> DataFrame:
+    """For each folded name that only the books have, the most similar one on the portal."""
 
     def folded(table: DataFrame, column: str) -> DataFrame:
         return table.select(column).distinct().select(fold(column).alias("text"))

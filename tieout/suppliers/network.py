@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import label_verdict, total, within_tolerance
 from tieout.functions.text import is_blank
-from tieout.operators.graphs import nearest_sources
+from tieout.operators.graphs import nearest_sources, one_hop_before, shortest_ways
 from tieout.operators.joins import lookup, union_all
 from tieout.rules import SCOPE, TOLERANCE
+from tieout.scratch import materialize
 
 # The voucher code of a plain purchase, as opposed to a return or a debit note.
 PURCHASE_VOUCHER = "PV"
@@ -34,10 +35,11 @@ def counterparty_totals(
             {"business_id": own_role, "partner_id": partner_role}
         )
 
-    bought = purchases.where(F.col("v_code") == PURCHASE_VOUCHER)
-    both = [trade(sales, "seller_id", "buyer_id", "sold"), trade(bought, "buyer_id", "seller_id", "booked")]
+    plain_purchases = purchases.where(F.col("v_code") == PURCHASE_VOUCHER)
+    sold = trade(sales, "seller_id", "buyer_id", "sold")
+    booked = trade(plain_purchases, "buyer_id", "seller_id", "booked")
     return (
-        union_all(both)
+        union_all([sold, booked])
         .where("seller_id != buyer_id")
         .groupBy("seller_id", "buyer_id", "tax_period")
         .agg(total("sold").alias("sold"), total("booked").alias("booked"))
@@ -54,12 +56,17 @@ def unfiled_return_exposure(
     of the shortest chain of buying to one, and ``origin_id`` the least defaulter at that distance.
     """
     booked, filed = (table.select(*SCOPE).distinct() for table in (sales, portal_sales))
-    defaulters = booked.join(filed, list(SCOPE), "left_anti").selectExpr("business_id as node")
-    belongs_to = businesses.where(~is_blank("gstin")).selectExpr("gstin as tail", "business_id as head")
-    buys_from = lookup(
-        purchases.selectExpr("business_id as tail", "gstin as head").distinct(),
-        belongs_to.selectExpr("tail as head").distinct(),
-        ["head"],
+    unfiled = booked.join(filed, list(SCOPE), "left_anti").select("business_id").distinct()
+    defaulters = materialize(unfiled.selectExpr("business_id", "0 hops", "business_id as origin"))
+    owners = businesses.where(~is_blank("gstin")).selectExpr("business_id", "gstin as own_gstin")
+    buying = purchases.selectExpr("business_id", "gstin as head").distinct()
+    sellers = owners.selectExpr("own_gstin as head").distinct()
+    buying = materialize(lookup(buying, sellers, ["head"]))
+
+    # Chains are traced between gstins, so one that many businesses share is not multiplied out.
+    exposed_gstins = nearest_sources(
+        defaulters.join(owners, "business_id").withColumnRenamed("own_gstin", "node"),
+        buying.join(owners, "business_id").withColumnRenamed("own_gstin", "tail"),
     )
-    reached = nearest_sources(defaulters, buys_from, belongs_to)
-    return reached.selectExpr("node as business_id", "hops", "origin as origin_id")
+    buyers = one_hop_before(exposed_gstins, buying.withColumnRenamed("business_id", "tail"))
+    return shortest_ways(buyers.union(defaulters)).toDF("business_id", "hops", "origin_id")
