@@ -1,11 +1,12 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.support.awkward import awkward_tables
+from tests.support.running import SMALL_HOT_GROUPS, changed_settings
 from tests.support.tables import write_tables
-from tieout.operators.groups import HOT_GROUP_SETTING
 from tieout.session import build_session
 
 
@@ -15,9 +16,7 @@ def spark():
         "tieout-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "3g",
-            # Thousands of tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, far from UTC, shows up any result that depends on it.
@@ -51,22 +50,10 @@ def out_dir(tmp_path) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
-    changed = []
-
-    def change(settings: dict[str, object]) -> None:
-        for key, value in settings.items():
-            changed.append((key, spark.conf.get(key, None)))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, before in reversed(changed):
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+    with ExitStack() as undo:
+        yield lambda settings: undo.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
 def hot_groups(configure):
-    """Treat groups of more than a dozen rows as hot, so that small inputs take both routes."""
-    configure({HOT_GROUP_SETTING: 12})
+    configure(SMALL_HOT_GROUPS)

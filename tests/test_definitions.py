@@ -3,21 +3,31 @@
 import pytest
 
 from tests.support.compare import assert_same_rows, defined_rows
+from tests.support.running import SMALL_HOT_GROUPS, changed_settings, run_selected_jobs
 from tieout.definitions import has_definition
 from tieout.jobs import JOBS
 
-DEFINED_JOBS = [name for name in JOBS if has_definition(name)]
+pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_on_sample_tables(spark, medium_dir, name):
+@pytest.fixture(scope="module")
+def sample_results(request, medium_dir):
+    return run_selected_jobs(request, medium_dir)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    with changed_settings(spark, SMALL_HOT_GROUPS):
+        return run_selected_jobs(request, awkward_dir)
+
+
+def test_job_on_sample_tables(sample_results, medium_dir, name):
     expected = defined_rows(name, medium_dir)
     assert expected
-    assert_same_rows(JOBS[name](spark, medium_dir), expected)
+    assert_same_rows(sample_results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_on_awkward_tables_with_hot_groups(spark, awkward_dir, hot_groups, name):
+def test_job_on_awkward_tables_with_hot_groups(awkward_results, awkward_dir, name):
     expected = defined_rows(name, awkward_dir)
     assert expected
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+    assert_same_rows(awkward_results[name].result(), expected)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.support.running import run_selected_jobs
 from tests.support.tables import write_tables
 from tieout.jobs import JOBS
 
@@ -10,10 +11,10 @@ ALWAYS_ONE_ROW = ("approx_distinct_counts", "credit_at_risk_rollup")
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def empty_results(request, tmp_path_factory):
+    return run_selected_jobs(request, write_tables(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == (name in ALWAYS_ONE_ROW)
+def test_job_on_empty_tables(empty_results, name):
+    assert len(empty_results[name].result()) == (name in ALWAYS_ONE_ROW)

@@ -139,5 +139,5 @@ def test_a_rerun_writes_only_the_touched_scopes(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path, purchase_register=bookings, register_edits=[moved])
     changes = jobs.rerun_corrected_scopes(spark, data_dir, out_dir)
     assert tuples_of(changes, "business_id", "status") == [(1, "resolved"), (2, "open"), (3, "new")]
-    second_write = pq.read_table(f"{out_dir}/purchase_exceptions/rows/write=2")
+    second_write = pq.read_table(f"{out_dir}/purchase_exceptions/rows/write=000000002")
     assert second_write["business_id"].to_pylist() == [3]

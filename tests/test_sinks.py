@@ -24,14 +24,14 @@ def test_replacing_adds_swaps_and_empties_keys(spark, rows, out_dir, partition_b
     snapshot = table.read()
     table.replace(rows("('a', 6), ('d', 7), (null, 8)"), keys=rows("('b', 0)"))
     table.remove(rows("('d', 0)"))
-    table.append(rows("('a', 9), ('b', 10)"))
+    table.append(rows("('a', 9), ('b', 10)"), batch=0)
     expected = [("a", 6), ("a", 9), ("b", 10), ("c", 4), (None, 8)]
     assert tuples_of(StoredTable(spark, out_dir).read()) == expected
     assert snapshot.count() == 5 and tuples_of(snapshot)[0] == ("a", 1)
 
     StoredTable(spark, out_dir).compact()
     assert tuples_of(table.read()) == expected
-    assert all("write=5" in file for file in table.read().inputFiles())
+    assert all("write=000000005" in file for file in table.read().inputFiles())
 
 
 def test_a_failed_change_leaves_the_table_as_it_was(spark, rows, out_dir):

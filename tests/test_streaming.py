@@ -30,15 +30,14 @@ def shuffled_parts(data_dir: str, tables: list[str], parts: int) -> list[dict]:
 
 
 def stop_after_commit(patch: pytest.MonkeyPatch, table_name: str) -> None:
-    change = StoredTable._change
+    commit = StoredTable._commit
 
-    def change_then_stop(table, *arguments, **options):
-        written = change(table, *arguments, **options)
+    def commit_then_stop(table, *arguments):
+        commit(table, *arguments)
         if table.path.endswith(table_name):
             raise InterruptedError("stopped by the test")
-        return written
 
-    patch.setattr(StoredTable, "_change", change_then_stop)
+    patch.setattr(StoredTable, "_commit", commit_then_stop)
 
 
 @pytest.mark.parametrize("name", STREAMS)

@@ -1,13 +1,14 @@
-"""Whole-file access to shared storage that also works inside tasks.
+"""Single files on shared storage.
 
-Spark's own readers and writers cover tables. Uploads, reports and commit records are single files
-with fixed names, which they can neither address one by one nor replace in one step.
+Spark's readers and writers cover tables. Commit records, uploads and reports are single files with
+fixed names, which they can neither address one by one nor replace in one step. Outside tasks these
+go through Spark's own Hadoop client. Python tasks have no such client, and use Arrow's.
 """
 
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,52 +19,83 @@ from pyspark.sql import DataFrame, SparkSession
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def open_folder(spark: SparkSession, path: str) -> fs.SubTreeFileSystem:
-    """The folder that Spark means by ``path``, as a file system that can be sent to tasks."""
-    context = spark.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-    storage = hadoop_path.getFileSystem(context._jsc.hadoopConfiguration())
-    uri = storage.makeQualified(hadoop_path).toUri()
-    scheme, root = uri.getScheme(), uri.getPath()
-    if scheme == "file":
-        return fs.SubTreeFileSystem(root, fs.LocalFileSystem())
-    address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{uri.getAuthority()}{quote(root)}"
-    remote, root = fs.FileSystem.from_uri(address)
-    return fs.SubTreeFileSystem(root, remote)
-
-
-def list_folder(
-    folder: fs.FileSystem, path: str = "", recursive: bool = False, must_exist: bool = False
-) -> list[fs.FileInfo]:
-    """The entries under ``path``, without hidden ones."""
-    selector = fs.FileSelector(path, allow_not_found=not must_exist, recursive=recursive)
-    entries = folder.get_file_info(selector)
-    return [entry for entry in entries if not entry.base_name.startswith((".", "_"))]
-
-
-def make_folder(folder: fs.SubTreeFileSystem, path: str = "") -> None:
-    """Make sure that ``path``, by default the folder itself, exists."""
-    folder.base_fs.create_dir(folder.base_path + path)
-
-
-def read_file(folder: fs.FileSystem, path: str) -> bytes:
-    """A small file's bytes."""
-    with folder.open_input_file(path) as source:
-        return source.read()
-
-
-@contextmanager
-def replacing_file(folder: fs.SubTreeFileSystem, path: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and put it in place only once it is complete.
-
-    Readers see the old content or the new, never a part, however often a task is tried.
-    """
-    parent = posixpath.dirname(path)
-    draft = posixpath.join(parent, f".draft-{uuid.uuid4().hex}")
-    make_folder(folder, parent)
-    with folder.open_output_stream(draft, compression=None) as target:
-        yield target
-    folder.move(draft, path)
+class SharedFolder:
+    """The folder that Spark means by ``path``, on any storage that Spark can reach."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        context = spark.sparkContext
+        self._hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        root = self._hadoop_path(path)
+        self._storage = root.getFileSystem(context._jsc.hadoopConfiguration())
+        self._root = self._storage.makeQualified(root)
+
+    def has(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._storage.exists(self._hadoop_path(self._root, name))
+
+    def last_name(self, pattern: str) -> str | None:
+        """The base name of the last entry, in order of names, that matches a glob pattern."""
+        matches = self._storage.globStatus(self._hadoop_path(self._root, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
+    def read(self, name: str) -> bytes:
+        """A small file's bytes."""
+        with closing(self._storage.open(self._hadoop_path(self._root, name))) as source:
+            return source.readAllBytes()
+
+    def create(self, name: str, content: bytes) -> None:
+        """Make a new small file appear whole or not at all."""
+        target = self._hadoop_path(self._root, name)
+        draft = self._hadoop_path(self._root, _draft_of(name))
+        with closing(self._storage.create(draft, False)) as file:
+            file.write(content)
+        if self._storage.exists(target) or not self._storage.rename(draft, target):
+            raise FileExistsError(target.toString())
+
+    def for_tasks(self) -> "TaskFolder":
+        """The same folder in a form that can be sent to Python tasks."""
+        uri = self._root.toUri()
+        scheme, root = uri.getScheme(), uri.getPath()
+        if scheme == "file":
+            return TaskFolder(fs.LocalFileSystem(), root)
+        address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{uri.getAuthority()}{quote(root)}"
+        return TaskFolder(*fs.FileSystem.from_uri(address))
+
+
+class TaskFolder:
+    """A folder on storage that Arrow can reach. All paths are relative to it."""
+
+    def __init__(self, storage: fs.FileSystem, root: str) -> None:
+        self._tree = fs.SubTreeFileSystem(root, storage)
+
+    def entries(self, path: str = "", recursive: bool = False) -> list[fs.FileInfo]:
+        """The files and folders under ``path``, without hidden ones."""
+        found = self._tree.get_file_info(fs.FileSelector(path, recursive=recursive))
+        return [entry for entry in found if not entry.base_name.startswith((".", "_"))]
+
+    def has_file(self, path: str) -> bool:
+        """Whether there is a file at ``path``."""
+        return self._tree.get_file_info(path).is_file
+
+    def open(self, path: str) -> pa.NativeFile:
+        """Open a file for reading."""
+        return self._tree.open_input_file(path)
+
+    def make(self, path: str = "") -> None:
+        """Make sure that a folder exists, by default this one."""
+        self._tree.base_fs.create_dir(self._tree.base_path + path)
+
+    @contextmanager
+    def replacing(self, path: str) -> Iterator[pa.NativeFile]:
+        """Write a file under a hidden name and put it in place only once it is complete.
+
+        Readers see the old content or the new, never a part, however often a task is tried.
+        """
+        draft = _draft_of(path)
+        self.make(posixpath.dirname(path))
+        with self._tree.open_output_stream(draft, compression=None) as target:
+            yield target
+        self._tree.move(draft, path)
 
 
 def run_in_tasks(rows: DataFrame, action: Callable[[Iterable[pa.RecordBatch]], None]) -> None:
@@ -74,3 +106,7 @@ def run_in_tasks(rows: DataFrame, action: Callable[[Iterable[pa.RecordBatch]], N
         return iter(())
 
     rows.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
+
+
+def _draft_of(path: str) -> str:
+    return posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")

@@ -1,15 +1,17 @@
 """Bookings that do not look like a business's other purchases from the same supplier.
 
 No comparison with the portal finds an error that both sides share, such as an invoice raised for
-ten times the usual amount. Each booking is therefore held against the rest of its account, one
-business and gstin. Scores are surprises, negative log-likelihoods, so that they can be added.
+ten times the usual amount. So each booking is held against the rest of its account, one business
+and gstin, in three aspects. To make these comparable, each deviation is scored by how rare it is in
+the whole register: a score of 3 means that one booking in a thousand deviates as much.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import parse_purchase_date
 from tieout.operators.groups import split_by_size
+from tieout.operators.joins import broadcast_if_small
 from tieout.rules import SCOPE
 from tieout.scratch import materialize
 
@@ -18,58 +20,87 @@ from tieout.scratch import materialize
 _USUAL_SPREADS = {"size": 0.7, "delay": 5.0, "day": 10.0}
 # How many bookings that assumption is worth.
 _PRIOR_ROWS = 4
+# Up to this deviation a booking is plain: within two spreads, or at a rate that one in four has.
+_PLAIN = 4
+# Greater deviations are counted in steps of this ratio, of which there are at most a few thousand.
+_STEP = 1.02
 
 _ACCOUNT = ["business_id", "gstin"]
 _ASPECTS = ("amount", "rate", "timing")
+_LISTED = ("line_id", *SCOPE, "gstin", "taxable_value", "tax_rate")
 
 
 def score_purchases(register: DataFrame) -> DataFrame:
     """Every booking with its ``amount_score``, ``rate_score`` and ``timing_score`` and their sum.
 
     ``reason`` names the greatest of the three and ``position`` ranks a business's bookings, most
-    unusual first. A missing value scores 0, as does the only booking of an account.
+    unusual first. Plain and missing values score 0, as does an account's only booking.
     """
+    scored = steps = materialize(_deviation_steps(register))
+    rarity = broadcast_if_small(_rarity(steps))
+    for aspect in _ASPECTS:
+        scale = rarity.where(F.col("aspect") == aspect)
+        scored = scored.join(scale.selectExpr(f"step {aspect}", f"score {aspect}_score"), aspect)
+
+    scores = [f"{aspect}_score" for aspect in _ASPECTS]
+    named = ", ".join(f"struct({aspect}_score score, '{aspect}' aspect)" for aspect in _ASPECTS)
+    scored = scored.selectExpr(
+        *_LISTED,
+        *scores,
+        f"round({' + '.join(scores)}, 3) as score",
+        f"if(score > 0, greatest({named}).aspect, null) as reason",
+    )
+    by_business = split_by_size(scored, ["business_id"], sized_like=steps)
+    return by_business.numbered(["business_id"], [F.desc("score"), "line_id"], "position").rows()
+
+
+def _deviation_steps(register: DataFrame) -> DataFrame:
+    """Per booking and aspect, how far it is from the rest of its account, in whole steps from 0."""
     booked = parse_purchase_date("invoice_date")
-    listed = ["line_id", *SCOPE, "gstin", "taxable_value", "tax_rate"]
     bookings = register.select(
-        *listed,
+        *_LISTED,
         F.log1p(F.abs("taxable_value")).alias("size"),
         F.datediff(booked, parse_purchase_date("ref_date")).alias("delay"),
         F.datediff(booked, "tax_period").alias("day"),
     )
     moments = {
-        f"{measure}_{moment.__name__}": moment(measure)
+        f"{measure}_{moment}": F.expr(f"{moment}({measure})")
         for measure in _USUAL_SPREADS
-        for moment in (F.count, F.avg, F.var_pop)
+        for moment in ("count", "avg", "var_pop")
     }
-    surprises = {
-        "amount": _surprise("size"),
-        "rate": F.expr("if(same_rate > 0, ln(any_rate / same_rate), 0D)"),
-        "timing": F.greatest(_surprise("delay"), _surprise("day")),
+    deviations = {
+        "amount": _deviation("size"),
+        "rate": F.try_divide("any_rate", "same_rate"),
+        "timing": F.greatest(_deviation("delay"), _deviation("day")),
     }
-    reason = F.greatest(
-        *(F.expr(f"struct({aspect}_score as score, '{aspect}' as aspect)") for aspect in _ASPECTS)
-    )
-    scored = (
+    steps = (f"floor(log({_STEP}, greatest({name} / {_PLAIN}, 1))) as {name}" for name in _ASPECTS)
+    return (
         split_by_size(bookings, _ACCOUNT)
         .with_totals(_ACCOUNT, any_rate=F.count("tax_rate"), **moments)
         .with_totals([*_ACCOUNT, "tax_rate"], same_rate=F.count("tax_rate"))
         .rows()
-        .select(*listed, *(F.round(surprises[name], 3).alias(f"{name}_score") for name in _ASPECTS))
-        .withColumn("score", F.expr("round(amount_score + rate_score + timing_score, 3)"))
-        .withColumn("reason", F.when(F.expr("score > 0"), reason["aspect"]))
+        .withColumns(deviations)
+        .selectExpr(*_LISTED, *steps)
     )
-    by_business = split_by_size(materialize(scored), ["business_id"])
-    return by_business.numbered(["business_id"], [F.desc("score"), "line_id"], "position").rows()
 
 
-def _surprise(measure: str) -> Column:
-    """How unlikely a row's measure is under a Student t fitted to the account's other rows.
+def _deviation(measure: str) -> Column:
+    """The squared z-score of a row's measure, by the mean and spread of the account's other rows.
 
     Leaving the row out keeps an outlier from widening the spread that it is judged by.
     """
     rows = F.nullif(f"{measure}_count", F.lit(1))
     own_squares = F.pow(F.col(measure) - F.col(f"{measure}_avg"), 2) * rows / (rows - 1)
     other_squares = F.greatest(rows * F.col(f"{measure}_var_pop") - own_squares, F.lit(0))
-    squares = other_squares + _PRIOR_ROWS * _USUAL_SPREADS[measure] ** 2
-    return F.coalesce((rows + _PRIOR_ROWS - 1) / 2 * F.log1p(own_squares / squares), F.lit(0.0))
+    prior_squares = _PRIOR_ROWS * _USUAL_SPREADS[measure] ** 2
+    variance = (other_squares + prior_squares) / (rows - 2 + _PRIOR_ROWS)
+    return own_squares / variance
+
+
+def _rarity(steps: DataFrame) -> DataFrame:
+    """Per aspect and step, the ``score``: log10 of one in how many bookings gets that far."""
+    aspect = Window.partitionBy("aspect")
+    one_in = F.sum("count").over(aspect) / F.sum("count").over(aspect.orderBy(F.desc("step")))
+    reached = steps.unpivot([], list(_ASPECTS), "aspect", "step")
+    histogram = reached.groupBy("aspect", "step").count()
+    return histogram.select("aspect", "step", F.round(F.log10(one_in), 3).alias("score"))

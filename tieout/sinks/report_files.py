@@ -10,11 +10,10 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.files import open_folder, replacing_file, run_in_tasks
+from tieout.files import SharedFolder, TaskFolder, run_in_tasks
 from tieout.operators.joins import spread, union_all
 
 # A longer report goes on in files ending ~2.txt and so on, each written by a task of its own.
@@ -47,18 +46,16 @@ def write_reports(
             full.select(*scope, (volume + 1).alias("volume")),
         ]
     ).withColumn("stem", _report_stem(scope, name))
-    folder = open_folder(lines.sparkSession, out_dir)
+    folder = SharedFolder(lines.sparkSession, out_dir).for_tasks()
 
     def write(batches: Iterable[pa.RecordBatch]) -> None:
         for (stem, number, withdrawal), runs in groupby(_runs_of_lines(batches), itemgetter(0)):
             path = _volume_path(stem, number)
             if withdrawal is None:
-                written = _write_lines(folder, path, (run for _, run in runs))
-            elif folder.get_file_info(path).is_file:
-                written = _write_lines(folder, path, [[withdrawal]]) - 1
-            else:
-                continue
-            if written < lines_per_volume:
+                if _write_lines(folder, path, (run for _, run in runs)) < lines_per_volume:
+                    _empty_volumes_after(folder, stem, number)
+            elif folder.has_file(path):
+                _write_lines(folder, path, [[withdrawal]])
                 _empty_volumes_after(folder, stem, number)
 
     entries = spread(union_all([openings, lines.withColumn("volume", volume)]), *scope, "volume")
@@ -92,17 +89,17 @@ def _runs_of_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, l
                 yield opening, lines[start + 1 : end]
 
 
-def _write_lines(folder: FileSystem, path: str, runs: Iterable[list[str]]) -> int:
+def _write_lines(folder: TaskFolder, path: str, runs: Iterable[list[str]]) -> int:
     written = 0
-    with replacing_file(folder, path) as report:
+    with folder.replacing(path) as report:
         for run in runs:
             report.write("\n".join([*run, ""]).encode())
             written += len(run)
     return written
 
 
-def _empty_volumes_after(folder: FileSystem, stem: str, last: int) -> None:
+def _empty_volumes_after(folder: TaskFolder, stem: str, last: int) -> None:
     """Blank what is left of an earlier, longer report."""
     later = (_volume_path(stem, number) for number in count(last + 1))
-    for path in takewhile(lambda path: folder.get_file_info(path).is_file, later):
+    for path in takewhile(folder.has_file, later):
         _write_lines(folder, path, [])

@@ -3,9 +3,9 @@
 Overwriting partitions cannot empty a scope that has become clean, and a stop halfway leaves a mix
 of old and new. Here each change is a new folder that counts only once its commit record exists::
 
-    rows/write=3/    the rows added by change 3
-    keys/write=3/    the keys whose earlier rows it replaces
-    commits/3.json   the changes that now make up the table, and the writer's progress
+    rows/write=000000003/    the rows added by change 3
+    keys/write=000000003/    the keys whose earlier rows it replaces
+    commits/000000003.json   the changes that now make up the table, and the writer's progress
 
 A change costs as much as the rows it touches, and nothing is ever deleted or rewritten. A table
 takes one writer at a time.
@@ -13,18 +13,34 @@ takes one writer at a time.
 
 import json
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tieout.files import list_folder, open_folder, read_file, replacing_file
+from tieout.files import SharedFolder
 from tieout.operators.joins import lookup
 
 
+@dataclass(frozen=True)
+class _Commit:
+    """The state of a table after one change."""
+
+    row_writes: list[str]
+    key_writes: list[str]
+    key: list[str]
+    partition_by: list[str]
+    progress: dict
+    schema: dict
+
+
 class StoredTable:
     """The table at ``path``, which need not exist yet.
 
+    Every change returns the rows that it wrote, as stored. Keywords given with a change are
+    committed together with it, as the table's :meth:`progress`.
+
     Args:
         key: the columns by which rows are replaced. Any number of rows may share a key. Without a
             key, each replacement covers the whole table. Readers need not name it.
@@ -42,7 +58,7 @@ class StoredTable:
         self.path = path
         self.key = list(key)
         self.partition_by = list(partition_by)
-        self._folder = open_folder(spark, path)
+        self._folder = SharedFolder(spark, path)
 
     def exists(self) -> bool:
         """Whether any change has been committed."""
@@ -51,10 +67,10 @@ class StoredTable:
     def progress(self) -> dict:
         """What the writer noted with its changes, such as the last batch or month taken in."""
         commit = self._last_commit()
-        return commit["progress"] if commit else {}
+        return commit.progress if commit else {}
 
     def has_batch(self, batch: int) -> bool:
-        """Whether the change noted as this ``batch``, or a later one, has been committed."""
+        """Whether a change noted as this ``batch``, or as a later one, has been committed."""
         last = self.progress().get("batch")
         return last is not None and last >= batch
 
@@ -63,90 +79,81 @@ class StoredTable:
         commit = self._last_commit()
         if commit is None:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema, key = StructType.fromJson(commit["schema"]), commit["key"]
-        rows = self._scan("rows", commit["rows"], schema)
-        if commit["keys"]:
-            keys = self._scan("keys", commit["keys"], StructType([schema[name] for name in key]))
-            replaced = keys.groupBy(*key).agg(F.max("write").alias("replaced_by"))
-            rows = lookup(rows, replaced, key, "left").where("write >= coalesce(replaced_by, 0)")
+        schema = StructType.fromJson(commit.schema)
+        rows = self._scan("rows", commit.row_writes, schema)
+        if commit.key_writes:
+            keys = self._scan("keys", commit.key_writes, schema)
+            replaced = keys.groupBy(*commit.key).agg(F.max("write").alias("replaced_by"))
+            rows = lookup(rows, replaced, commit.key, "left").where("write >= nvl(replaced_by, 0)")
         return rows.select(*schema.names)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, **progress) -> DataFrame:
-        """Put ``rows`` in place of the stored rows of the same keys, and return them as stored.
+        """Put ``rows`` in place of the stored rows of the same keys. Safe to repeat.
 
-        ``keys`` may name further keys, which are left without rows. ``progress`` is committed
-        together with the change; a ``batch`` that the table already has is skipped.
+        ``keys`` may name further keys, which are left without rows.
         """
-        return self._change(rows, progress, keep_earlier=True, replacing=True, keys=keys)
+        earlier = self._commit_to_build_on()
+        if earlier is None or not self.key:
+            return self.overwrite(rows, **progress)
+        write, written = self._write(rows)
+        replaced = written.select(*self.key)
+        if keys is not None:
+            replaced = replaced.union(keys.select(*self.key))
+        replaced.distinct().write.parquet(f"{self.path}/keys/write={write}")
+        self._commit([*earlier.row_writes, write], [*earlier.key_writes, write], rows, progress)
+        return written
 
     def remove(self, keys: DataFrame) -> None:
         """Leave the given keys without rows."""
-        self.replace(self.read().limit(0), keys)
+        self.replace(self.read().where("false"), keys)
 
-    def append(self, rows: DataFrame, **progress) -> DataFrame:
-        """Add ``rows`` and return them as stored. ``progress`` is as for :meth:`replace`."""
-        return self._change(rows, progress, keep_earlier=True)
+    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add the ``rows`` of a numbered batch, unless the table already has that batch."""
+        if self.has_batch(batch):
+            return rows
+        earlier = self._commit_to_build_on()
+        if earlier is None:
+            return self.overwrite(rows, batch=batch)
+        write, written = self._write(rows)
+        self._commit([*earlier.row_writes, write], earlier.key_writes, rows, {"batch": batch})
+        return written
 
     def overwrite(self, rows: DataFrame, **progress) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._change(rows, progress, keep_earlier=False)
+        """Make ``rows`` the whole table."""
+        write, written = self._write(rows)
+        self._commit([write], [], rows, progress)
+        return written
 
     def compact(self) -> DataFrame:
         """Rewrite the table as a single change, so that reading it needs no join."""
         rows, commit = self.read(), self._last_commit()
-        same = StoredTable(self.spark, self.path, commit["key"], commit["partition_by"])
-        return same.overwrite(rows)
-
-    def _change(
-        self,
-        rows: DataFrame,
-        progress: dict,
-        keep_earlier: bool,
-        replacing: bool = False,
-        keys: DataFrame | None = None,
-    ) -> DataFrame:
-        if "batch" in progress and self.has_batch(progress["batch"]):
-            return rows
-        earlier = self._last_commit() if keep_earlier else None
-        if earlier and (earlier["key"], earlier["partition_by"]) != (self.key, self.partition_by):
-            raise ValueError(f"{self.path} was stored with another key or partitioning")
-        if replacing and not self.key:
-            earlier = None
+        return StoredTable(self.spark, self.path, commit.key, commit.partition_by).overwrite(rows)
 
+    def _write(self, rows: DataFrame) -> tuple[str, DataFrame]:
         # Numbers are never reused, so whatever a stopped run left behind stays unreferenced.
-        started = [entry.base_name for entry in list_folder(self._folder, "rows")]
-        write = 1 + max((int(name.removeprefix("write=")) for name in started), default=0)
+        last = self._folder.last_name("rows/write=*") or "write=0"
+        write = f"{int(last.removeprefix('write=')) + 1:09d}"
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/rows/write={write}")
-        written = self._scan("rows", [write], rows.schema).select(*rows.columns)
-
-        key_writes = earlier["keys"] if earlier else []
-        if earlier and replacing:
-            replaced = written.select(*self.key)
-            if keys is not None:
-                replaced = replaced.union(keys.select(*self.key))
-            replaced.distinct().write.parquet(f"{self.path}/keys/write={write}")
-            key_writes = [*key_writes, write]
-
-        commit = {
-            "rows": [*earlier["rows"], write] if earlier else [write],
-            "keys": key_writes,
-            "key": self.key,
-            "partition_by": self.partition_by,
-            "progress": self.progress() | progress,
-            "schema": rows.schema.jsonValue(),
-        }
-        with replacing_file(self._folder, f"commits/{write}.json") as record:
-            record.write(json.dumps(commit).encode())
-        return written
+        return write, self._scan("rows", [write], rows.schema).select(*rows.columns)
 
-    def _last_commit(self) -> dict | None:
-        names = [entry.base_name for entry in list_folder(self._folder, "commits")]
-        if not names:
-            return None
-        newest = max(int(name.removesuffix(".json")) for name in names)
-        return json.loads(read_file(self._folder, f"commits/{newest}.json"))
+    def _commit(
+        self, row_writes: list[str], key_writes: list[str], rows: DataFrame, progress: dict
+    ) -> None:
+        progress, schema = self.progress() | progress, rows.schema.jsonValue()
+        commit = _Commit(row_writes, key_writes, self.key, self.partition_by, progress, schema)
+        self._folder.create(f"commits/{row_writes[-1]}.json", json.dumps(asdict(commit)).encode())
+
+    def _last_commit(self) -> _Commit | None:
+        name = self._folder.last_name("commits/*.json")
+        return _Commit(**json.loads(self._folder.read(f"commits/{name}"))) if name else None
+
+    def _commit_to_build_on(self) -> _Commit | None:
+        commit = self._last_commit()
+        if commit and (commit.key, commit.partition_by) != (self.key, self.partition_by):
+            raise ValueError(f"{self.path} was stored with another key or partitioning")
+        return commit
 
-    def _scan(self, part: str, writes: list[int], schema: StructType) -> DataFrame:
+    def _scan(self, part: str, writes: list[str], schema: StructType) -> DataFrame:
         return (
             self.spark.read.schema(StructType(list(schema)).add("write", "long"))
             .option("basePath", f"{self.path}/{part}")

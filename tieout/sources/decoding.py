@@ -9,12 +9,11 @@ from collections.abc import Iterable, Iterator
 from itertools import batched, islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tieout.files import open_folder
+from tieout.files import SharedFolder, TaskFolder
 from tieout.operators.joins import spread
 from tieout.sources.spreadsheets import DAMAGE, sheet_rows
 from tieout.sources.uploads import FILE_COLUMNS
@@ -40,7 +39,7 @@ def decode_uploads(
     A readable file gives its rows. Any other gives one row with a ``problem`` and does not stop the
     job. A task keeps no more than ``rows_held`` rows of a file in memory.
     """
-    folder = open_folder(uploads.sparkSession, uploads_dir)
+    folder = SharedFolder(uploads.sparkSession, uploads_dir).for_tasks()
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for files in batches:
@@ -67,7 +66,7 @@ def undecodable_files(decoded: DataFrame) -> DataFrame:
     return decoded.where("problem is not null").select(*FILE_COLUMNS, "problem")
 
 
-def _file_rows(folder: FileSystem, path: str, rows_held: int) -> Iterable[tuple]:
+def _file_rows(folder: TaskFolder, path: str, rows_held: int) -> Iterable[tuple]:
     """All rows of a file, or only its problem: damage near the end voids the rows before it.
 
     A long file is therefore read twice, first only to see that it is whole. Errors of the storage
@@ -75,7 +74,7 @@ def _file_rows(folder: FileSystem, path: str, rows_held: int) -> Iterable[tuple]
     """
 
     def read() -> Iterator[tuple]:
-        with folder.open_input_file(path) as file:
+        with folder.open(path) as file:
             if not file.size():
                 raise ValueError("the file is empty")
             for row in sheet_rows(file, path):

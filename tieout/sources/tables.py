@@ -5,11 +5,10 @@ A table NAME is the file or folder ``NAME.parquet``.
 
 from collections.abc import Mapping
 
-from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tieout.files import open_folder
+from tieout.files import SharedFolder
 
 PURCHASE_TABLES = ("purchase_register", "portal_invoices", "portal_notes")
 SALES_TABLES = ("sales_register", "portal_sales")
@@ -30,7 +29,7 @@ MAX_BYTES_PER_BATCH = 256 * 2**30
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether a data folder holds the table."""
-    return open_folder(spark, data_dir).get_file_info(f"{name}.parquet").type != FileType.NotFound
+    return SharedFolder(spark, data_dir).has(f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

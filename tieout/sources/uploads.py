@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.files import list_folder, make_folder, open_folder, replacing_file, run_in_tasks
+from tieout.files import SharedFolder, run_in_tasks
 from tieout.operators.joins import task_count
 from tieout.rules import SCOPE
 from tieout.scratch import scratch_folder
@@ -64,16 +64,16 @@ def list_uploads(spark: SparkSession, uploads_dir: str) -> DataFrame:
     The executors walk the folder, each taking a share of the businesses. Spark's ``binaryFile``
     source would skip empty files, and an empty upload must still supersede the one before it.
     """
-    folder = open_folder(spark, uploads_dir)
-    months = [entry.path for entry in list_folder(folder, must_exist=True) if not entry.is_file]
+    folder = SharedFolder(spark, uploads_dir).for_tasks()
+    months = [entry.path for entry in folder.entries() if not entry.is_file]
     shares = min(task_count(spark), _MOST_TASKS_PER_MONTH)
 
     def files_of(task: int) -> Iterator[dict]:
         month, share = months[task % len(months)], task // len(months)
-        for business in list_folder(folder, month):
+        for business in folder.entries(month):
             if business.is_file or crc32(business.base_name.encode()) % shares != share:
                 continue
-            for entry in list_folder(folder, business.path, recursive=True):
+            for entry in folder.entries(business.path, recursive=True):
                 if entry.is_file:
                     yield {"path": entry.path, "size": entry.size, "nanos": entry.mtime_ns}
 
@@ -131,16 +131,16 @@ def add_upload(
     parent, name = posixpath.split(file)
     place = f"{month:%Y-%m}/{business_id}/{kind}/{name.lstrip('._')}"
     with (
-        open_folder(spark, parent or ".").open_input_file(name) as source,
-        replacing_file(open_folder(spark, uploads_dir), place) as target,
+        SharedFolder(spark, parent or ".").for_tasks().open(name) as source,
+        SharedFolder(spark, uploads_dir).for_tasks().replacing(place) as target,
     ):
         copyfileobj(source, target)
 
 
 def unpack_uploads(archive: DataFrame, uploads_dir: str) -> None:
     """Land a table of uploads, one file's ``content`` per row, in an uploads folder."""
-    folder = open_folder(archive.sparkSession, uploads_dir)
-    make_folder(folder)
+    folder = SharedFolder(archive.sparkSession, uploads_dir).for_tasks()
+    folder.make()
     in_utc = {"timestampFormat": _RECEIPT_TIME + "X", "timeZone": "UTC"}
     path = F.format_string(
         "%s/%d/%s/%s_%d_%s",
@@ -155,7 +155,7 @@ def unpack_uploads(archive: DataFrame, uploads_dir: str) -> None:
     def write(batches: Iterable[pa.RecordBatch]) -> None:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                with replacing_file(folder, name.as_py()) as file:
+                with folder.replacing(name.as_py()) as file:
                     file.write(content.as_buffer())
 
     run_in_tasks(archive.select(path.alias("path"), "content"), write)

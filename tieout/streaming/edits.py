@@ -40,12 +40,12 @@ def stream_edit_history(
     """
     history = Output(spark, out_dir).table("edit_history", ["line_id"])
 
-    def renumber(arrivals: DataFrame, batch: int) -> None:
+    def renumber(arrivals: DataFrame, _batch: int) -> None:
         entries = edits.audit_entries(arrivals)
         if history.exists():
             earlier = restrict_to(history.read(), entries.select("line_id"))
             entries = earlier.select(*entries.columns).union(entries)
-        history.replace(edits.edit_history(materialize(entries)), batch=batch)
+        history.replace(edits.edit_history(materialize(entries)))
 
     [feed] = stream_tables(spark, data_dir, "register_edits")
     return run_batches(feed, history, renumber, interval)

@@ -89,9 +89,9 @@ def stream_purchase_exceptions(
     result = output.table("live_purchase_exceptions", rules.supplier_key)
 
     def recheck(arrivals: DataFrame, batch: int) -> None:
-        touched = seen.append(arrivals, batch=batch).select(*rules.supplier_key)
+        touched = seen.append(arrivals, batch).select(*rules.supplier_key)
         rows = restrict_to(seen.read(), touched) if result.exists() else seen.read()
-        result.replace(purchase_exceptions(rows, rules), touched, batch=batch)
+        result.replace(purchase_exceptions(rows, rules), keys=touched)
 
     stream = with_supplier(_ledger_stream(spark, data_dir, rules)).drop("trade_name", "loaded_at")
     return run_batches(stream, result, recheck, interval)

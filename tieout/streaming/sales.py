@@ -50,7 +50,7 @@ def stream_sales_overdue(
         now = F.lit(portal_micros).cast("long")
 
         filings = arrivals.where("not is_local").select(*key, "loaded_at")
-        filed.append(filings, batch=batch)
+        filed.append(filings, batch)
         due_at = F.timestamp_micros(F.unix_micros("loaded_at") + grace_hours * 3_600_000_000)
         sales = arrivals.where("is_local").select("line_id", *key, due_at.alias("due_at"))
         revisited, known_filings = None, filed.read()
@@ -67,7 +67,7 @@ def stream_sales_overdue(
         unfiled = materialize(sales.where("filed_at is null or filed_at > due_at"))
         overdue = unfiled.where(due_micros < now)
         overdue = overdue.select("line_id", *rules.scope, "invoice_no", "due_at", "filed_at")
-        alerts.replace(overdue, revisited, batch=batch)
+        alerts.replace(overdue, revisited)
         still_awaited = unfiled.drop("filed_at")
         awaited.replace(still_awaited, revisited, batch=batch, portal_micros=portal_micros)
 
