@@ -82,10 +82,15 @@ def test_connected_components_of_a_long_chain_a_hub_and_a_tangle(frame):
     assert tuples_of(connected_components(frame(edges, "a", "b"))) == expected
 
 
-def test_nearest_sources(frame):
+@pytest.mark.parametrize(("chain_length", "clique_size"), [(0, 0), (600, 2), (14, 30)])
+def test_nearest_sources(frame, chain_length, clique_size):
+    """A tangle; a long chain with shortcuts, taken in strides; a clique that forbids strides."""
     random = Random(6)
-    links = [(random.randrange(40), random.randrange(40)) for _ in range(70)]
-    links += [(3, 3), (90, 91), (91, 90)]
+    links = [(random.randrange(40), random.randrange(40)) for _ in range(70)] + [(3, 3)]
+    chain = range(100, 100 + chain_length)
+    links += [(100, 77), (101, 5), *((node + 1, node) for node in chain)]
+    links += [(node + random.randint(-3, 3), node) for node in chain[::7]]
+    links += product(range(1_000, 1_000 + clique_size), repeat=2)
     sources = (3, 5, 11, 77)
     reached = frontier = {source: (0, source) for source in sources}
     while frontier:

@@ -12,9 +12,9 @@ from tests.support.tables import write_tables
 from tieout import SalesRules
 from tieout.plans import sales as jobs
 from tieout.plans.inputs import read_sales
-from tieout.sales.audit import mismatch_reasons
 from tieout.sales.check import sales_exceptions
 from tieout.sales.ledger import sales_ledger
+from tieout.sales.mismatches import mismatch_reasons
 from tieout.sinks.stored_table import StoredTable
 from tieout.sources.tables import SALES_TABLES, read_tables
 

@@ -1,17 +1,20 @@
 """Connected components and shortest chains, as loops of joins and aggregates.
 
-Neighbours are only ever reduced to their minimum, never listed, so a hub is as cheap as any other
-node. Each pass is written to the checkpoint folder, which cuts its lineage.
+Neighbours are reduced to their minimum and never gathered, so a hub is as cheap as any other node.
+Each pass is written to the checkpoint folder, which cuts its lineage.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import lookup
 from tieout.scratch import materialize
 
+# Chains of up to this many hops are simply walked.
+_SHORT_CHAIN = 10
+# Doubling the stride may leave at most this many times as many links.
+_MOST_GROWTH = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to ``root``, the least node that a chain of edges (``a``, ``b``) leads to.
@@ -32,21 +35,27 @@ def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``node`` from which links lead to one of ``sources`` (``node``, ``origin``).
 
     A link leads from its ``tail`` to its ``head``. The result has the fewest ``hops`` and the least
-    ``origin`` at that distance. It takes one pass per hop of the longest such chain.
+    ``origin`` at that distance.
+
+    The search starts one hop at a time. If chains turn out long, the links still needed are joined
+    end to end, which doubles the stride, whenever a count shows that this will not multiply them.
     """
     links = materialize(links.select("tail", "head").distinct())
     reached = materialize(shortest_ways(sources.selectExpr("node", "0 as hops", "origin")))
-    for hops in count():
-        frontier = reached.where(f"hops = {hops}")
-        if frontier.isEmpty():
-            return reached
-        reached = materialize(shortest_ways(reached.union(one_hop_before(frontier, links))))
+    radius, stride = 0, 1
+    while not reached.where(f"hops = {radius}").isEmpty():
+        if radius >= _SHORT_CHAIN and (longer := _doubled(links, reached)) is not None:
+            links, stride = longer, 2 * stride
+        frontier = reached.where(f"hops > {radius - stride}")
+        reached = materialize(shortest_ways(reached.union(ways_into(frontier, links, stride))))
+        radius += stride
+    return reached
 
 
-def one_hop_before(reached: DataFrame, links: DataFrame) -> DataFrame:
+def ways_into(reached: DataFrame, links: DataFrame, stride: int = 1) -> DataFrame:
     """The ways (``node``, ``hops``, ``origin``) that begin with a link to a reached node."""
     ways = lookup(links, reached.withColumnRenamed("node", "head"), ["head"])
-    return ways.selectExpr("tail as node", "hops + 1 as hops", "origin")
+    return ways.selectExpr("tail as node", f"hops + {stride} as hops", "origin")
 
 
 def shortest_ways(ways: DataFrame) -> DataFrame:
@@ -55,6 +64,16 @@ def shortest_ways(ways: DataFrame) -> DataFrame:
     return ways.groupBy("node").agg(best).select("node", "best.*")
 
 
+def _doubled(links: DataFrame, reached: DataFrame) -> DataFrame | None:
+    """The walks of two links from the nodes not yet reached, unless they would be too many."""
+    first = links.join(reached.selectExpr("node as tail"), "tail", "left_anti")
+    first, second = first.selectExpr("tail", "head as via"), links.selectExpr("tail as via", "head")
+    [walks] = lookup(first, second.groupBy("via").count(), ["via"]).agg(F.sum("count")).first()
+    if (walks or 0) > _MOST_GROWTH * links.count():
+        return None
+    return materialize(lookup(first, second, ["via"]).drop("via").distinct())
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's greater neighbours at the least node that it knows."""
     least = links.groupBy(F.col("node").alias("via")).agg(F.min("root").alias("least"))

@@ -10,6 +10,7 @@ from tieout.rules import PurchaseRules, SalesRules
 from tieout.sales import audit, check
 from tieout.sales.date_order import date_order_evidence
 from tieout.sales.ledger import has_unreadable_value, unreadable_values
+from tieout.sales.mismatches import mismatch_reasons
 from tieout.sales.report import sales_report_lines
 from tieout.scratch import materialize
 from tieout.sides import SIDES, exception_side
@@ -116,7 +117,7 @@ def sales_mismatch_reasons(
 ) -> DataFrame:
     """Tell for each unmatched booked sale whether the portal lacks it or which fields differ."""
     exceptions = check.sales_exceptions(read_sales(spark, data_dir, rules), rules)
-    return audit.mismatch_reasons(exceptions, rules)
+    return mismatch_reasons(exceptions, rules)
 
 
 def sales_totals_by_rate(

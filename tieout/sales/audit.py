@@ -1,24 +1,17 @@
-"""What the sales check matched, what it lets through, and why rows fail it."""
+"""What the sales check matched, and what it lets through."""
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.money import TOTAL, label_verdict, total_where, within_tolerance
-from tieout.functions.text import fold
-from tieout.operators.groups import salted_lookup, split_by_size
-from tieout.operators.joins import lookup, union_all
+from tieout.operators.joins import union_all
 from tieout.operators.pairs import matched_pairs
 from tieout.rules import TOLERANCE, SalesRules
 from tieout.sales.check import copy_counts, identity_key, with_copy_counts
-from tieout.sales.ledger import MATCH_FIELDS
-from tieout.scratch import materialize
 from tieout.sides import SIDES, side_counts
 
-# With more candidates than there are subsets of the match fields, looking up subsets is cheaper.
-_FIELD_SUBSETS = 2 ** len(MATCH_FIELDS)
-
 
 def match_indicator(ledger: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
     """Every row beside each identical row of the other side ('both'), or alone ('left_only').
@@ -72,67 +65,3 @@ def totals_by_rate(
         .withColumn("gap", F.expr("taxable_local - taxable_gov").cast(TOTAL))
         .withColumn("is_same", label_verdict(within_tolerance(tolerance, "gap")))
     )
-
-
-def mismatch_reasons(
-    exceptions: DataFrame, rules: SalesRules = SalesRules(), compare_up_to: int = _FIELD_SUBSETS
-) -> DataFrame:
-    """For each unmatched booked sale, the fields in which its likeliest portal row differs.
-
-    Candidates are the scope's unmatched portal rows with the same folded invoice number. The one
-    with the fewest differing fields wins, then the smallest ``line_id``. Without a candidate the
-    ``reason`` is 'not_found'.
-
-    Up to ``compare_up_to`` candidates are compared one by one. Where a number has more, each sale
-    looks up, for every subset of the fields, the first candidate that agrees on that subset. The
-    winner is always among those, and the work stays linear in the rows.
-    """
-    key, document = identity_key(rules), [*rules.scope, "doc_no"]
-    exceptions = materialize(exceptions)
-    # Copies have the same answer and the same worth as a candidate, so the first stands for all.
-    variants = (
-        exceptions.groupBy("side", *key)
-        .agg(F.min("line_id").alias("line_id"))
-        .withColumn("doc_no", fold("invoice_no"))
-        .where("doc_no is not null")
-    )
-    subsets = f"if(candidates > {compare_up_to}, sequence(0, {_FIELD_SUBSETS - 1}), null)"
-    projected = (
-        split_by_size(variants, document)
-        .with_totals(document, candidates=F.expr("count(if(side = 'gov_only', 1, null))"))
-        .rows()
-        .withColumn("subset", F.explode_outer(F.expr(subsets)))
-        .withColumn("agreed", _fields_in_subset())
-    )
-    probe = [*document, "subset", "agreed"]
-    candidates = (
-        projected.where("side = 'gov_only'")
-        .groupBy(*probe, F.expr("if(subset is null, line_id, null)"))
-        .agg(F.min(F.struct("line_id", *MATCH_FIELDS)).alias("gov"))
-        .select(*probe, "gov")
-    )
-    names = ", ".join(f"if({name} <=> gov.{name}, null, '{name}')" for name in MATCH_FIELDS)
-    likeliest = (
-        lookup(projected.where("side = 'local_only'"), candidates, probe)
-        .withColumn("differing", F.expr(f"array_compact(array({names}))"))
-        .groupBy(*key)
-        .agg(F.expr("min(struct(size(differing), gov.line_id, differing)) as best"))
-    )
-    booked = exceptions.where("side = 'local_only'")
-    return salted_lookup(booked, likeliest, key, "line_id", "left").selectExpr(
-        "line_id as local_line_id",
-        *rules.scope,
-        "invoice_no",
-        "best.line_id as gov_line_id",
-        "coalesce(array_join(best.differing, ','), 'not_found') as reason",
-    )
-
-
-def _fields_in_subset() -> Column:
-    """The match fields as a struct, blanked unless their bit is set in ``subset``."""
-    return F.struct(
-        *(
-            F.expr(f"if(getbit(subset, {bit}) = 1, {name}, null) as {name}")
-            for bit, name in enumerate(MATCH_FIELDS)
-        )
-    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import label_verdict, total, within_tolerance
 from tieout.functions.text import is_blank
-from tieout.operators.graphs import nearest_sources, one_hop_before, shortest_ways
+from tieout.operators.graphs import nearest_sources, shortest_ways, ways_into
 from tieout.operators.joins import lookup, union_all
 from tieout.rules import SCOPE, TOLERANCE
 from tieout.scratch import materialize
@@ -68,5 +68,5 @@ def unfiled_return_exposure(
         defaulters.join(owners, "business_id").withColumnRenamed("own_gstin", "node"),
         buying.join(owners, "business_id").withColumnRenamed("own_gstin", "tail"),
     )
-    buyers = one_hop_before(exposed_gstins, buying.withColumnRenamed("business_id", "tail"))
+    buyers = ways_into(exposed_gstins, buying.withColumnRenamed("business_id", "tail"))
     return shortest_ways(buyers.union(defaulters)).toDF("business_id", "hops", "origin_id")
