@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import broadcast_if_small, lookup, task_count
+from tieout.operators.joins import broadcast_if_small, lookup
 from tieout.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.tieout.hotGroupRows"
@@ -23,6 +23,8 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 # Group sizes are estimated from a sample in which a group at the limit shows about this often.
 # One of twice the limit is then ten standard deviations from passing as ordinary.
 _SIGHTINGS_AT_LIMIT = 200
+# A hot group is dealt out in this many shares for each task's worth of rows, so that they even out.
+_SHARES_PER_TASK = 4
 # Up to this many hot keys go straight into the plan; more are written to a table.
 _MAX_LISTED_KEYS = 1_000
 
@@ -37,14 +39,17 @@ def hot_group_rows(spark: SparkSession) -> int:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys of the groups with more than :func:`hot_group_rows` rows; None if there are none.
 
+    Each comes with ``_shares``, the number of parts that its size calls for.
+
     This scans the key columns at once, so materialize ``rows`` first if they are costly to compute.
     The sample only chooses each group's route. Every row goes on, whichever way it is sent.
     """
     spark = rows.sparkSession
     limit = hot_group_rows(spark)
-    share = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-    sightings = rows.select(*keys).sample(share, seed=0).groupBy(*keys).count()
-    found = sightings.where(f"count > {limit * share}").drop("count")
+    sampled = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
+    sightings = rows.select(*keys).sample(sampled, seed=0).groupBy(*keys).count()
+    shares = f"int(ceil({_SHARES_PER_TASK} * count / {limit * sampled})) as _shares"
+    found = sightings.where(f"count > {limit * sampled}").selectExpr(*keys, shares)
     few = found.limit(_MAX_LISTED_KEYS + 1).toArrow()
     if len(few) > _MAX_LISTED_KEYS:
         return broadcast_if_small(found)
@@ -139,13 +144,12 @@ def salted_lookup(
 ) -> DataFrame:
     """:func:`lookup` for ``rows`` of which very many may share a key.
 
-    The rows of a hot key are dealt out over the cluster by a hash of their ``row_id``, and its
-    facts are copied to each share.
+    The rows of a hot key are dealt into shares by a hash of their ``row_id``, and its facts are
+    copied to each share.
     """
     hot = hot_keys(rows, keys)
     if hot is None:
         return lookup(rows, facts, keys, how)
-    hot = hot.withColumn("_shares", F.lit(task_count(rows.sparkSession)))
 
     def salted(table: DataFrame, salt: str) -> DataFrame:
         return lookup(table, hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_shares")

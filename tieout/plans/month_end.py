@@ -18,7 +18,7 @@ from tieout.plans.upload_checks import (
 )
 from tieout.rules import SCOPE, PurchaseRules, SalesRules
 from tieout.scratch import materialize
-from tieout.sides import DIRECTIONS
+from tieout.sides import DIRECTIONS, direction_counts
 from tieout.sinks.output import Output
 from tieout.sources.uploads import add_upload, list_uploads, uploads_folder
 
@@ -27,6 +27,9 @@ __all__ = ["month_end_run", "purchase_workbooks_to_report", "sales_workbooks_to_
 # A task whose stored status agrees with it in all of these need not be done again.
 _SAME_WORK = (*TASK, "portal_file_id", "local_file_id", "rules")
 
+# Every wave has fixed costs, so a very large backlog makes for larger waves and not for more.
+_MOST_WAVES = 32
+
 
 class RefusedFiles(ValueError):
     """Files that cannot be checked; the message says why."""
@@ -87,7 +90,7 @@ def month_end_run(
         tasks = lookup(tasks, status.read(), _SAME_WORK, "left_anti")
     tasks = materialize(tasks)
 
-    waves = ceil(tasks.count() / checks_per_wave)
+    waves = min(ceil(tasks.count() / checks_per_wave), _MOST_WAVES)
     if not status.exists():
         waves = max(waves, 1)
     elif waves:
@@ -137,8 +140,8 @@ def _outcomes(tasks: DataFrame, findings: Mapping[str, Findings]) -> DataFrame:
         found.exceptions.select(*SCOPE, F.lit(job).alias("job"), "side")
         for job, found in findings.items()
     )
-    counts = [F.expr(f"count_if(side = '{side}') as {side}") for side in DIRECTIONS]
-    return lookup(tasks, exceptions.groupBy(*TASK).agg(*counts), TASK, "left").selectExpr(
+    counts = exceptions.groupBy(*TASK).agg(*direction_counts())
+    return lookup(tasks, counts, TASK, "left").selectExpr(
         *_SAME_WORK,
         "status",
         *(f"if(status = 'done', nvl({side}, 0), null) as {side}" for side in DIRECTIONS),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import format_purchase_date
 from tieout.operators.joins import restrict_to
-from tieout.plans.inputs import read_purchases
+from tieout.plans.inputs import read_purchases, resume_after
 from tieout.purchases import carry_forward, check, edits, trends
 from tieout.purchases import ledger as ledgers
 from tieout.purchases.ledger import AMOUNTS, ROW_ID
@@ -145,8 +145,7 @@ def carry_forward_open_items(
     """
     ledger = read_purchases(spark, data_dir, rules)
     stored = Output(spark, out_dir).table("open_items", ["as_of"], ["as_of"])
-    closed = stored.progress().get("through")
-    after = after or (date.fromisoformat(closed) if closed else None)
+    after = resume_after(stored, after)
     items = check.with_supplier(ledger).select(*carry_forward.ITEM_COLUMNS)
     redone = None
     if after:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import restrict_to
-from tieout.plans.inputs import read_portal_purchases, read_purchases
+from tieout.plans.inputs import read_portal_purchases, read_purchases, resume_after
 from tieout.rules import PurchaseRules
 from tieout.scratch import materialize
 from tieout.sinks.output import Output
@@ -39,8 +39,7 @@ def supplier_name_history(
     rows, name the last month that is still right as ``after``.
     """
     stored = Output(spark, out_dir).table("name_history", ["gstin"])
-    merged = stored.progress().get("through")
-    after = after or (date.fromisoformat(merged) if merged else None)
+    after = resume_after(stored, after)
     portal = read_portal_purchases(spark, data_dir)
     unmerged = portal.where(F.col("tax_period") > after) if after else portal
     monthly = materialize(names.monthly_names(unmerged))

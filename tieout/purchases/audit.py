@@ -19,6 +19,7 @@ from tieout.purchases.check import (
 )
 from tieout.purchases.ledger import ROW_ID, TAX_HEADS, local_minus_gov
 from tieout.rules import PurchaseRules
+from tieout.sides import DIRECTIONS, direction_counts
 
 
 def row_outcomes(ledger: DataFrame, rules: PurchaseRules = PurchaseRules()) -> DataFrame:
@@ -121,26 +122,26 @@ def tolerance_sweep(
     strictest = PurchaseRules(tolerance=min(tolerances))
     steps = [(F.lit(step), round_to_bucket("taxable_value", step)) for step in rounding_steps]
     buckets = F.stack(F.lit(len(steps)), *chain(*steps)).alias("rounding_step", "bucket")
-    per_step = (
-        with_verdict(ledger.drop("bucket"), strictest)
-        .where("fails")
-        .with_columns(gap=larger_gap())
-        .transform(lambda rows: rows.select("*", buckets))
-    )
-    rows = with_counterparts(per_step, [*strictest.bucket_key, "rounding_step"]).rows()
-    exceptions = distinct_exceptions(
-        rows.where("counterparts = 0"), *strictest.scope, "rounding_step", "gap"
-    ).selectExpr("tax_period", "rounding_step", "gap", "side as counts_as")
 
+    def one_sided_buckets(rows: DataFrame) -> DataFrame:
+        return (
+            distinct_exceptions(rows.withColumn("gap", larger_gap()), *strictest.scope, "gap")
+            .select(*strictest.supplier_key, "gap", "side", buckets)
+            .groupBy(*strictest.bucket_key, "rounding_step", "gap")
+            .agg(*direction_counts())
+            .where("local_only = 0 or gov_only = 0")
+        )
+
+    exceptions = with_verdict(ledger, strictest).where("fails").transform(one_sided_buckets).rows()
     suppliers = supplier_gaps(ledger, strictest).select(
-        "tax_period", larger_gap().alias("gap"), F.lit("failed_suppliers").alias("counts_as")
+        "tax_period", larger_gap().alias("gap"), F.lit(1).alias("failed_suppliers")
     )
     at_every_step = union_all([suppliers, ledger.select("tax_period").distinct()]).withColumn(
         "rounding_step", F.explode(F.lit(list(rounding_steps)))
     )
     counts = [
-        F.expr(f"count_if(counts_as = '{name}' and gap > tolerance_rupees) as {name}")
-        for name in ("failed_suppliers", "local_only", "gov_only")
+        F.expr(f"coalesce(sum(if(gap > tolerance_rupees, {name}, 0)), 0) as {name}")
+        for name in ("failed_suppliers", *DIRECTIONS)
     ]
     return (
         union_all([exceptions, at_every_step])

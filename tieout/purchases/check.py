@@ -16,7 +16,7 @@ from tieout.operators.groups import Groups, split_by_size
 from tieout.operators.joins import lookup
 from tieout.purchases.ledger import AMOUNTS, last_portal_name, local_minus_gov
 from tieout.rules import PurchaseRules
-from tieout.sides import SIDES, exception_side, side_counts
+from tieout.sides import DIRECTIONS, SIDES, direction_counts, exception_side, side_counts
 
 EXCEPTION_COLUMNS = ("side", "gstin", "invoice_no", "invoice_date", *AMOUNTS)
 
@@ -58,7 +58,8 @@ def supplier_gaps(
 
 def purchase_exceptions(ledger: DataFrame, rules: PurchaseRules = PurchaseRules()) -> DataFrame:
     """The distinct unmatched rows of failing supplier-months, each with its ``side``."""
-    return distinct_exceptions(unmatched_rows(ledger, rules), *rules.scope)
+    unmatched = unmatched_groups(ledger, rules)
+    return unmatched.transform(lambda rows: distinct_exceptions(rows, *rules.scope)).rows()
 
 
 def unmatched_rows(ledger: DataFrame, rules: PurchaseRules = PurchaseRules()) -> DataFrame:
@@ -137,10 +138,8 @@ def count_by_supplier(
     """Per supplier-month with exceptions: its name, and their number and value per direction."""
     key = rules.supplier_key
     counts = exceptions.groupBy(*key).agg(
-        F.expr("count_if(side = 'local_only') as local_only"),
-        F.expr("count_if(side = 'gov_only') as gov_only"),
-        total_where("side = 'local_only'", "taxable_value").alias("local_only_value"),
-        total_where("side = 'gov_only'", "taxable_value").alias("gov_only_value"),
+        *direction_counts(),
+        *(total_where(f"side = '{to}'", "taxable_value").alias(f"{to}_value") for to in DIRECTIONS),
     )
     portal = with_supplier(ledger).where("not is_local")
     names = portal.groupBy(*key).agg(last_portal_name().alias("name"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.groups import split_by_size
-from tieout.operators.joins import union_all
+from tieout.operators.joins import restrict_to, union_all
 from tieout.rules import SCOPE
 from tieout.sinks.stored_table import StoredTable
 from tieout.sources.layouts import PURCHASE_REGISTER
@@ -58,7 +58,8 @@ def merge_versions(stored: StoredTable, versions: DataFrame) -> None:
     """
     if stored.exists():
         age = F.struct("edited_at", "last_edit_id")
-        current = stored.read().select("line_id", age.alias("stored_age"))
+        current = restrict_to(stored.read(), versions.select("line_id"))
+        current = current.select("line_id", age.alias("stored_age"))
         versions = (
             versions.join(current, "line_id", "left")
             .where(F.isnull("stored_age") | (age > F.col("stored_age")))

@@ -18,3 +18,8 @@ def side_counts() -> dict[str, Column]:
 def exception_side() -> Column:
     """What an unmatched row is called: 'local_only' or 'gov_only'."""
     return F.expr("if(is_local, 'local_only', 'gov_only')")
+
+
+def direction_counts() -> list[Column]:
+    """Aggregates over exceptions: ``local_only`` and ``gov_only``."""
+    return [F.expr(f"count_if(side = '{side}') as {side}") for side in DIRECTIONS]

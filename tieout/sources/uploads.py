@@ -4,7 +4,7 @@ An upload's place says whose it is::
 
     <folder>/<yyyy-MM>/<business_id>/<kind>/gov.xlsx
 
-Its name may start with the time of receipt in UTC and an id, as in
+Its name may start with the time of receipt in UTC and a unique id, as in
 ``20220514T093000.000000Z_1207_gov.xlsx``. Otherwise the file's modification time counts, and the id
 is derived from its place, time and size. Files that stand anywhere else are not uploads.
 """
@@ -82,7 +82,8 @@ def list_uploads(spark: SparkSession, uploads_dir: str) -> DataFrame:
         for found in batched(chain.from_iterable(map(files_of, own_tasks)), _FILES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(found))
 
-    tasks = spark.range(len(months) * shares, numPartitions=task_count(spark))
+    walks = len(months) * shares
+    tasks = spark.range(walks, numPartitions=max(min(walks, task_count(spark)), 1))
     files = tasks.mapInArrow(walk, "path string, size long, nanos long")
     modified_at = F.timestamp_millis(F.expr("nanos div 1000000"))
     return describe_uploads(files.withColumn("modified_at", modified_at))
