@@ -1,6 +1,8 @@
 """The cell text of single files."""
 
 import io
+from contextlib import suppress
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -82,6 +84,13 @@ def test_date_cells(serial, from_1904, text):
     assert cells(row, from_1904=from_1904) == [text, text]
 
 
+def test_no_altered_byte_raises_anything_but_damage():
+    whole = xlsx({"b2b": [["text", 1]]})
+    for place, byte in product(range(len(whole)), (b"\x0c", b"\xff")):
+        with suppress(*DAMAGE):
+            read(whole[:place] + byte + whole[place + 1 :])
+
+
 # These files are damaged on purpose.
 @pytest.mark.parametrize(
     ("content", "name"),

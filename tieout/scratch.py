@@ -4,12 +4,13 @@ Work that is read more than once, or that a loop builds on, is written there. Th
 survives the loss of any executor, and shows the planner its true size before a join is chosen.
 """
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +22,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
         root = context.getCheckpointDir()

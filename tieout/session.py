@@ -1,5 +1,6 @@
 """A Spark session for the jobs. They run on any other too; these settings only help them."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -19,8 +20,24 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-def build_session(app_name: str = "tieout", settings: Mapping[str, str] = {}) -> SparkSession:
-    """The running session, or a new one, with the recommended settings and then ``settings``."""
-    config = RECOMMENDED_SETTINGS | dict(settings)
-    return SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
+
+def build_session(
+    app_name: str = "tieout", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """The running session, or a new one, with the recommended settings and then ``settings``.
+
+    On a single machine, shuffles default to one partition per core.
+    """
+    config = RECOMMENDED_SETTINGS | dict(settings or {})
+    spark = SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
+    context = spark.sparkContext
+    if is_single_machine(spark) and not context.getConf().contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, without executors of its own."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

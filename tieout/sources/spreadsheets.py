@@ -15,7 +15,7 @@ from datetime import datetime, timedelta
 from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
-from zipfile import BadZipFile, ZipFile
+from zipfile import ZIP_DEFLATED, ZIP_STORED, BadZipFile, ZipFile
 
 Cells = list[str | None]
 Sheet = tuple[str, Iterator[tuple[int, Cells]]]
@@ -80,6 +80,8 @@ class _Workbook:
     """An .xlsx archive, with the shared parts that its cells refer to."""
 
     def __init__(self, archive: ZipFile) -> None:
+        if {member.compress_type for member in archive.infolist()} - {ZIP_STORED, ZIP_DEFLATED}:
+            raise ValueError("the archive is compressed in a way that workbooks are not")
         self.archive = archive
         # The archive's members, both by link id and by role, such as 'styles'.
         self.members = {}
