@@ -110,7 +110,7 @@ def test_carry_forward_continues_from_the_stored_open_rows(spark, awkward_dir, t
 def test_find_combinations_leaves_no_combination(items):
     items.sort()
     sizes, is_local, stock = ([item[at] for item in items] for at in range(3))
-    for times, whole, *pieces in list(find_combinations(sizes, is_local, stock, [0, 1])):
+    for times, whole, *pieces in list(find_combinations(sizes, is_local, stock, 1)):
         assert times > 0 and len(pieces) in (2, 3)
         assert abs(sizes[whole] - sum(sizes[piece] for piece in pieces)) <= 1
         assert all(is_local[piece] != is_local[whole] for piece in pieces)
@@ -123,8 +123,19 @@ def test_find_combinations_leaves_no_combination(items):
         assert all(abs(sizes[whole] - sum(pieces)) > 1 for pieces in combinations(others, count))
 
 
+def test_a_lone_pair_is_found_among_thousands_of_pieces():
+    pieces = [7, *range(100, 300_000, 100)]
+    for whole in (107, 150_007, 299_907):
+        sizes = sorted([*pieces, whole])
+        found = find_combinations(sizes, [size == whole for size in sizes], [1] * len(sizes), 1)
+        assert [[sizes[at] for at in members] for _, *members in found] == [[whole, 7, whole - 7]]
+    sizes = sorted([*range(100, 300_000, 100), 150_020, 150_030, 300_050])
+    [found] = find_combinations(sizes, [size == 300_050 for size in sizes], [1] * len(sizes), 1)
+    assert [sizes[at] for at in found[1:]] == [300_050, 150_020, 150_030]
+
+
 def test_an_exact_split_is_preferred_to_a_near_one():
-    found = find_combinations([30, 40, 60, 75, 100], [True] * 4 + [False], [1] * 5, [0, 10])
+    found = find_combinations([30, 40, 60, 75, 100], [True] * 4 + [False], [1] * 5, 10)
     assert list(found) == [[1, 4, 1, 2]]
 
 

@@ -9,6 +9,7 @@ import pytest
 from tests.support import golden
 from tests.support.compare import assert_same_rows, defined_rows, report_path, tuples_of
 from tests.support.tables import write_tables
+from tests.support.workbooks import SALES_CELLS, SALES_HEADER
 from tieout import SalesRules
 from tieout.plans import sales as jobs
 from tieout.plans.inputs import read_sales
@@ -77,7 +78,8 @@ def test_unreadable_values_are_listed(spark, tmp_path, out_dir):
 def test_columns_may_come_in_any_case_and_order_but_must_all_be_there(spark, golden_dir):
     register, portal = read_tables(spark, golden_dir, *SALES_TABLES)
     shuffled = register.select(*(name.upper() for name in reversed(register.columns)))
-    assert sales_exceptions(sales_ledger(shuffled, portal)).count() == 9
+    labelled = portal.withColumnsRenamed(dict(zip(SALES_CELLS, SALES_HEADER)))
+    assert sales_exceptions(sales_ledger(shuffled, labelled)).count() == 9
     with pytest.raises(ValueError, match="portal sales: column tax_rate is missing"):
         sales_ledger(register, portal.drop("tax_rate"))
 

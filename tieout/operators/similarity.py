@@ -39,44 +39,50 @@ def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataF
     probes = entries.where("not is_known").select(
         "id", "size", "signature", "rank", "gram", "remaining"
     )
-    own = texts.where("not is_known").select("id", "text", "size", "grams")
-    others = texts.where("is_known").selectExpr("id as other_id", "struct(text, size, grams) other")
-
-    def best_matches(probing: DataFrame) -> DataFrame:
-        shared = "least(remaining, other_remaining)"
-        differing = "bit_count(signature ^ other.signature)"
-        ceiling = F.least(
-            F.expr(f"{shared} / (size + other.size - {shared})"),
-            F.expr(f"(size + other.size - {differing}) / (size + other.size + {differing})"),
-        )
-        pairs = (
-            lookup(probing, index, ["gram"])
-            .where((ceiling >= threshold) & (ceiling > F.col("to_beat")))
-            .selectExpr("id", "other.id as other_id")
-            .distinct()
-        )
-        return _best(
-            lookup(lookup(pairs, others, ["other_id"]), own, ["id"])
-            .withColumn("shared", F.expr("size(array_intersect(grams, other.grams))"))
-            .withColumn("similarity", F.expr("shared / (size + other.size - shared)"))
-            .withColumn("match", F.col("other.text"))
-        )
-
-    first = best_matches(probes.where(f"rank < {_FIRST_PROBES}").withColumn("to_beat", F.lit(0.0)))
-    first = materialize(first)
+    rarest = probes.where(f"rank < {_FIRST_PROBES}").withColumn("to_beat", F.lit(0.0))
+    first = materialize(_best(_scored(_candidates(rarest, index, threshold), texts)))
     rest = (
         probes.where(f"rank >= {_FIRST_PROBES}")
         .join(first.selectExpr("id", "similarity as to_beat"), "id", "left")
         .fillna({"to_beat": 0.0})
         .where("remaining / size > to_beat")
     )
-    best = _best(first.unionByName(best_matches(rest)))
+    best = _best(first.union(_scored(_candidates(rest, index, threshold), texts)))
     return best.where(F.col("similarity") >= threshold).select("text", "match", "similarity")
 
 
+def _candidates(probes: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of ids that share a probed trigram and could still be similar enough."""
+    shared = "least(remaining, other_remaining)"
+    differing = "bit_count(signature ^ other.signature)"
+    ceiling = F.least(
+        F.expr(f"{shared} / (size + other.size - {shared})"),
+        F.expr(f"(size + other.size - {differing}) / (size + other.size + {differing})"),
+    )
+    return (
+        lookup(probes, index, ["gram"])
+        .where((ceiling >= threshold) & (ceiling > F.col("to_beat")))
+        .selectExpr("id", "other.id as other_id")
+        .distinct()
+    )
+
+
+def _scored(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    own = texts.where("not is_known").select("id", "text", "size", "grams")
+    others = texts.where("is_known").selectExpr("id as other_id", "struct(text, size, grams) other")
+    return (
+        lookup(lookup(pairs, others, ["other_id"]), own, ["id"])
+        .withColumn("shared", F.expr("size(array_intersect(grams, other.grams))"))
+        .withColumn("similarity", F.expr("shared / (size + other.size - shared)"))
+        .select("id", "similarity", F.col("other.text").alias("match"), "text")
+    )
+
+
 def _ranked_trigrams(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """Per text: ``size``, its number of trigrams; ``grams``, those that any known text has, rarest
-    first; and ``signature``, in which each trigram flips one bit.
+    """Each text with an ``id`` and its trigrams.
+
+    ``size`` counts them all. ``grams`` lists those that any known text has, rarest first. In
+    ``signature`` each of them flips one bit.
     """
     sides = [wanted.withColumn("is_known", F.lit(False)), known.withColumn("is_known", F.lit(True))]
     texts = union_all(sides).where("length(text) >= 3").select("is_known", "text").distinct()

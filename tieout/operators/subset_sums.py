@@ -1,45 +1,54 @@
 """Finding amounts that are the sum of two or three others, within groups of bounded size."""
 
+from array import array
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import product
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PIECE_COUNTS = (2, 3)
 
+# Among up to this many amounts an exact sum is telling, and cheap enough to look for first.
+_EXACT_FIRST_UP_TO = 100
+_TRIED_AT_ONCE = 512
 
-def combinations_in(amounts: str, sides: str, stock: str, slacks: Sequence[int]) -> Column:
+
+def combinations_in(amounts: str, sides: str, stock: str, slack: int) -> Column:
     """The finds of :func:`find_combinations` on three array columns."""
 
     @F.pandas_udf("array<array<long>>")
     def finds(*columns: pd.Series) -> pd.Series:
         groups = ([values.tolist() for values in group] for group in zip(*columns))
-        return pd.Series([list(find_combinations(*group, slacks)) for group in groups])
+        return pd.Series([list(find_combinations(*group, slack)) for group in groups])
 
     return finds(amounts, sides, stock)
 
 
 def find_combinations(
-    amounts: Sequence[int], sides: Sequence[bool], stock: Sequence[int], slacks: Sequence[int]
+    amounts: Sequence[int], sides: Sequence[bool], stock: Sequence[int], slack: int
 ) -> Iterator[list[int]]:
     """Use up the ``stock`` of positive, ascending ``amounts`` until no combination is left.
 
     Yields ``[times, whole, *pieces]``, by index; the pieces are of the other side than the whole.
-    Each slack is exhausted before the next, and two pieces before three, so that the most
-    convincing explanations are taken first.
+    Their sum is within ``slack`` of it. The most convincing explanations are taken first: exact
+    sums before near ones, and two pieces before three.
+
+    A search ends at its first hit, so the more amounts there are, the sooner it tends to end.
     """
     stock = list(stock)
     by_side = [[at for at, own in enumerate(sides) if own == side] for side in (True, False)]
-    for slack, count, (wholes, pieces) in product(slacks, PIECE_COUNTS, (by_side, by_side[::-1])):
+    gaps = (0, slack) if len(amounts) <= _EXACT_FIRST_UP_TO else (slack,)
+    for gap, count, (wholes, pieces) in product(gaps, PIECE_COUNTS, (by_side, by_side[::-1])):
         # The shelf shows each piece as often as a single combination could use it.
         shelf = [piece for piece in pieces for _ in range(min(stock[piece], count))]
-        sizes = [amounts[piece] for piece in shelf]
+        sizes = array("q", (amounts[piece] for piece in shelf))
         for whole in wholes:
-            low, high = amounts[whole] - slack, amounts[whole] + slack
+            low, high = amounts[whole] - gap, amounts[whole] + gap
             while stock[whole] and (places := _places_summing(sizes, len(sizes), count, low, high)):
                 uses = Counter([whole, *(shelf[place] for place in places)])
                 times = min(stock[member] // uses[member] for member in uses)
@@ -50,14 +59,27 @@ def find_combinations(
                     del shelf[start + stock[member] : end], sizes[start + stock[member] : end]
 
 
-def _places_summing(sizes: list[int], end: int, count: int, low: int, high: int) -> list[int]:
+def _places_summing(sizes: array, end: int, count: int, low: int, high: int) -> list[int]:
     """Where ``count`` of the ascending ``sizes[:end]`` sum to ``low..high``; empty if nowhere."""
-    least_largest = -(-low // count)
-    first = max(bisect_left(sizes, least_largest, 0, end), count - 1)
-    for largest in reversed(range(first, bisect_right(sizes, high, 0, end))):
-        if count == 1:
-            return [largest]
-        size = sizes[largest]
-        if rest := _places_summing(sizes, largest, count - 1, low - size, high - size):
-            return [*rest, largest]
+    first = max(bisect_left(sizes, low // count, 0, end), count - 1)
+    last = bisect_right(sizes, high - sum(sizes[: count - 1]), 0, end) - 1
+    largest = range(last, first - 1, -1)
+    if count == 2:
+        return _pair_summing(sizes, largest, low, high) if largest else []
+    for place in largest:
+        size = sizes[place]
+        if rest := _places_summing(sizes, place, count - 1, low - size, high - size):
+            return [*rest, place]
+    return []
+
+
+def _pair_summing(sizes: array, larger: range, low: int, high: int) -> list[int]:
+    """A place in ``larger`` and one before it whose sizes sum to ``low..high``; empty if none."""
+    values = np.frombuffer(sizes, np.int64)
+    for start in larger[::_TRIED_AT_ONCE]:
+        tried = np.arange(start, max(start - _TRIED_AT_ONCE, larger.stop), -1)
+        partners = np.minimum(values.searchsorted(high - values[tried], "right"), tried) - 1
+        fits = (partners >= 0) & (values[partners] + values[tried] >= low)
+        if fits.any():
+            return [int(places[fits.argmax()]) for places in (partners, tried)]
     return []

@@ -7,8 +7,8 @@ listed: an ordinary supplier-month is swept once along its sorted amounts, insid
 A hot supplier-month is cut into ranges of amounts and worn down in passes. Each row learns its best
 case, the partner that it gets when it competes only with the rows of its own range. Two rows that
 are each other's best case are a final pair, and a row without a best case can never be paired. A
-pile, the rows of one side and amount, shows a range only its first rows; two deep piles are paired
-off by a join instead.
+pile, the rows of one side and amount, shows a range only its first rows; deep piles that prefer
+each other are paired off by a join.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tieout.functions.money import from_paise, to_paise
 from tieout.operators.closest import NO_PARTNER, closest_partners
 from tieout.operators.groups import hot_group_rows, salted_lookup, split_by_size
-from tieout.operators.joins import spread, union_all, within_reach
+from tieout.operators.joins import spread, union_all
 from tieout.purchases.check import with_verdict
 from tieout.purchases.ledger import ROW_ID
 from tieout.rules import PurchaseRules
@@ -71,13 +71,18 @@ class _Pass:
     def pile(self) -> list[str]:
         return [*self.key, "is_local", "paise"]
 
+    @property
+    def market(self) -> list[str]:
+        """Where one side's rows of one range choose among the other side's."""
+        return [*self.key, "is_local", "range"]
+
     def run(self, hot_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The pairs that are now certain, and the rows that are still undecided."""
         by_pile = split_by_size(materialize(hot_rows), self.pile)
         rows = materialize(by_pile.numbered(self.pile, ROW_ID, "depth").rows())
         piles = materialize(self._piles(rows))
         best_cases = materialize(self._best_cases(rows, piles))
-        pairs = self._mutual(best_cases).union(self._deep_pairs(rows, piles))
+        pairs = self._mutual(best_cases).union(self._pile_pairs(rows, piles))
         pairs = materialize(pairs.distinct())
 
         # If a row has no best case, neither have those behind it in its pile.
@@ -112,10 +117,8 @@ class _Pass:
             .withColumn("shown", F.greatest(share, F.lit(_ALWAYS_SHOWN)))
         )
 
-    def _best_cases(self, rows: DataFrame, piles: DataFrame) -> DataFrame:
-        """Let each range's rows of one side choose among all of the other side within reach."""
-        shown = salted_lookup(rows, piles, self.pile, "line_id").where("depth <= shown")
-        shown = shown.withColumn("has_more", F.expr("size > shown"))
+    def _in_markets(self, rows: DataFrame) -> DataFrame:
+        """Each row as a chooser in its own range, and as an offer in those within its reach."""
         reached = F.array(*(self._range_of(f"paise {sign} {self.reach}") for sign in "-+"))
         choosers = {"chooses": F.lit(True), "range": self._range_of("paise")}
         offers = {
@@ -123,9 +126,12 @@ class _Pass:
             "range": F.explode(F.array_distinct(reached)),
             "is_local": ~F.col("is_local"),
         }
-        members = shown.withColumns(choosers).union(shown.withColumns(offers))
-        market = [*self.key, "is_local", "range"]
-        return _choose(spread(members, *market), market, self.reach)
+        return rows.withColumns(choosers).union(rows.withColumns(offers))
+
+    def _best_cases(self, rows: DataFrame, piles: DataFrame) -> DataFrame:
+        shown = salted_lookup(rows, piles, self.pile, "line_id").where("depth <= shown")
+        members = self._in_markets(shown.withColumn("has_more", F.expr("size > shown")))
+        return _choose(spread(members, *self.market), self.market, self.reach)
 
     def _mutual(self, best_cases: DataFrame) -> DataFrame:
         local = F.expr("if(is_local, chooser, partner) as local")
@@ -133,33 +139,35 @@ class _Pass:
         votes = best_cases.where("partner is not null").groupBy(*self.key, local, gov).count()
         return votes.where("count = 2").drop("count")
 
-    def _deep_pairs(self, rows: DataFrame, piles: DataFrame) -> DataFrame:
-        """Pair off, depth by depth, two partly hidden piles that are each other's favourite.
+    def _pile_pairs(self, rows: DataFrame, piles: DataFrame) -> DataFrame:
+        """Pair off, depth by depth, the piles that are each other's favourite, hidden rows and all.
 
         A pile invites its favourite's rows only ahead of the first row of an equally near rival.
         """
-        side = [*self.key, "is_local"]
-        deep = piles.where("size > shown").select(*self.pile)
-        others = piles.selectExpr(*self.key, "not is_local as is_local", "paise as other", "head")
-        by_preference = Window.partitionBy(*self.pile).orderBy("distance", "head")
+        market = Window.partitionBy(*self.market)
+        ways = (market.orderBy(way("paise"), way("chooses")) for way in (F.asc, F.desc))
+        offer = F.expr("if(chooses, null, struct(paise, head))")
+        either_side = (F.last(offer, ignorenulls=True).over(way) for way in ways)
+        ranked = "near -> struct(abs(near.paise - paise) as distance, near.head, near.paise)"
         invitations = (
-            within_reach(deep, others, side, "paise", "other", self.reach)
-            .withColumn("distance", F.expr("abs(paise - other)"))
-            .withColumn("choice", F.row_number().over(by_preference))
-            .withColumn("rival", F.lead(F.struct("distance", "head")).over(by_preference))
-            .where("choice = 1")
+            self._in_markets(piles)
+            .withColumn("nearest", F.array_compact(F.array(*either_side)))
+            .withColumn("nearest", F.expr(f"sort_array(transform(nearest, {ranked}))"))
+            .selectExpr("*", "get(nearest, 0) as favourite", "get(nearest, 1) as rival")
+            .where(f"chooses and favourite.distance <= {self.reach}")
             .selectExpr(
                 *self.key,
                 "not is_local as is_local",
-                "other as paise",
-                "if(is_local, array(paise, other), array(other, paise)) as amounts",
-                "if(rival.distance = distance, rival.head, null) as cutoff",
+                "favourite.paise",
+                "if(is_local, paise, favourite.paise) as local_paise",
+                "if(is_local, favourite.paise, paise) as gov_paise",
+                "if(rival.distance = favourite.distance, rival.head, null) as cutoff",
             )
         )
         return (
             salted_lookup(rows, materialize(invitations), self.pile, "line_id")
             .where(_before_cutoff())
-            .groupBy(*self.key, "amounts", "depth")
+            .groupBy(*self.key, "local_paise", "gov_paise", "depth")
             .agg(
                 F.max(_row_if("is_local")).alias("local"),
                 F.max(_row_if("not is_local")).alias("gov"),

@@ -1,8 +1,8 @@
 """Unmatched rows that one side holds whole and the other as two or three pieces.
 
 The chosen groups share no row, and no further group can be formed from the rest. The search is a
-small subset-sum problem per supplier-month and sign, and one task solves it wherever there are at
-most ``SEARCH_SIZE`` rows.
+subset-sum problem per supplier-month and sign, and one task solves it wherever there are at most
+``SEARCH_SIZE`` rows.
 
 A crowded supplier-month is first reduced to piles, its distinct amounts with their counts. Cheap
 passes deal the piles into shards at random and take what each shard holds. Once those stop paying,
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import to_paise
 from tieout.operators.groups import split_by_size
-from tieout.operators.joins import lookup, spread, union_all
+from tieout.operators.joins import broadcast_if_small, lookup, restrict_to, spread, union_all
 from tieout.operators.subset_sums import combinations_in
 from tieout.purchases.check import unmatched_groups
 from tieout.purchases.ledger import ROW_ID
@@ -26,9 +26,9 @@ from tieout.rules import PurchaseRules
 from tieout.scratch import materialize
 from tieout.sides import side_counts
 
-SEARCH_SIZE = 1_500
+SEARCH_SIZE = 100_000
 
-# Cheap passes go on while each one uses up at least this share of the piles.
+# Cheap passes go on while each one uses up at least this share of the scarcer side's piles.
 _WORTHWHILE_PROGRESS = 0.05
 # A combination that repeats is unfolded in runs of this length, which are dealt out to tasks.
 _RUN_LENGTH = 10_000
@@ -51,7 +51,7 @@ def split_bookings(
         )
     )
     single_rows = rows.where("not crowded").withColumn("stock", F.lit(1))
-    groups = _search(single_rows, key, ROW_ID, slacks=(0, slack))
+    groups = _search(single_rows, key, ROW_ID, slack)
     if not rows.where("crowded").isEmpty():
         crowded = _search_crowded(rows.where("crowded"), key, slack, search_size)
         groups = union_all([groups, crowded])
@@ -61,15 +61,13 @@ def split_bookings(
     )
 
 
-def _search(
-    items: DataFrame, cell: list[str], identity: Sequence[str], slacks: Sequence[int]
-) -> DataFrame:
+def _search(items: DataFrame, cell: list[str], identity: Sequence[str], slack: int) -> DataFrame:
     """Search each cell in a task. A find is a ``whole``, its ``pieces`` and how many ``times``.
 
     The whole and the pieces are structs of the items' ``identity`` columns.
     """
     item = F.struct("paise", "is_local", F.struct(*identity).alias("identity"), "stock")
-    found = combinations_in("items.paise", "items.is_local", "items.stock", slacks)
+    found = combinations_in("items.paise", "items.is_local", "items.stock", slack)
     unfolded = """
         inline(transform(found, find -> struct(
             find[0] as times,
@@ -91,15 +89,15 @@ def _search_crowded(rows: DataFrame, key: list[str], slack: int, search_size: in
     amount = ["is_local", "paise"]
     pile = [*key, *amount]
     piles = materialize(rows.groupBy(*pile).agg(F.count("*").alias("stock")))
-    chosen, left, thorough = [], piles.count(), False
+    chosen, left, thorough = [], _scarcer_piles(piles, key), False
     for seed in count():
         if thorough:
             cells = _promising_cells(piles, key, slack, max(search_size // 4, 1))
         else:
             shards = piles.groupBy(*key).agg(F.ceil(F.count("*") / search_size).alias("shards"))
-            shard = F.pmod(F.xxhash64(F.lit(seed), *amount), "shards")
-            cells = lookup(piles, shards, key).withColumn("cell", F.array(shard))
-        found = materialize(_search(cells, [*key, "cell"], amount, [slack]))
+            shard = F.array(F.pmod(F.xxhash64(F.lit(seed), *amount), "shards"))
+            cells = lookup(piles, broadcast_if_small(shards), key).withColumn("cell", shard)
+        found = materialize(_search(cells, [*key, "cell"], amount, slack))
         if thorough:
             found = materialize(_without_conflicts(found, key, pile))
             unfinished = found
@@ -108,16 +106,22 @@ def _search_crowded(rows: DataFrame, key: list[str], slack: int, search_size: in
         chosen.append(found)
 
         used = _slots(found).groupBy(*pile).agg(F.sum("times").alias("used"))
-        rest = lookup(piles, unfinished.select(*key).distinct(), key, "left_semi")
+        rest = restrict_to(piles, unfinished.select(*key))
         rest = lookup(rest, used, pile, "left").selectExpr(*pile, "stock - nvl(used, 0) as stock")
         piles = materialize(rest.where("stock > 0"))
-        before, left = left, piles.count()
+        before, left = left, _scarcer_piles(piles, key)
         if not left:
             break
         thorough = not thorough and left > before * (1 - _WORTHWHILE_PROGRESS)
     return _assign_rows(union_all(chosen), rows, key, pile)
 
 
+def _scarcer_piles(piles: DataFrame, key: list[str]) -> int:
+    """The number of piles on whichever side has fewer, over all supplier-months."""
+    scarcer = F.least(*side_counts().values()).alias("scarcer")
+    return piles.groupBy(*key).agg(scarcer).agg(F.sum("scarcer")).first()[0] or 0
+
+
 def _promising_cells(piles: DataFrame, key: list[str], slack: int, block_size: int) -> DataFrame:
     """Copy the piles into one ``cell`` per combination of blocks that could hold a group.
 

@@ -10,6 +10,7 @@ from tieout.functions.dates import parse_sales_date
 from tieout.functions.money import MONEY, RATE, read_number, truncate_rupees
 from tieout.functions.text import is_blank
 from tieout.rules import SalesRules
+from tieout.sources.layouts import SALES_LABELS
 from tieout.sources.tables import require_columns
 
 # The six fields in which two sales rows must be equal.
@@ -23,6 +24,7 @@ TYPED_FIELDS = {
     "taxable_value": MONEY,
 }
 
+_FIELDS_BY_LABEL = {label: field for field, label in SALES_LABELS.items()}
 _NEEDED_COLUMNS = {
     "line_id": "integer",
     "gstin": "text",
@@ -42,6 +44,8 @@ def sales_ledger(
 ) -> DataFrame:
     """One row per row of the two inputs, which may be tables or streams.
 
+    The six columns may have their names here or the labels that they have in the sheets.
+
     A row has its ``source`` ('local' or 'gov'), ``is_local``, ``line_id``, the scope and the six
     match fields. ``taxable_value`` is cut to whole rupees; ``exact_taxable`` keeps the paise. Text
     that cannot be read becomes null and is kept in the struct ``unreadable_text``. Columns named in
@@ -54,7 +58,7 @@ def sales_ledger(
     readers = {field: read_field(field, field, rules) for field in TYPED_FIELDS}
 
     def typed(table: DataFrame, title: str, source: str) -> DataFrame:
-        table = require_columns(table, title, needed)
+        table = require_columns(table, title, needed, _FIELDS_BY_LABEL)
         values, unreadable = [], []
         for field, data_type in TYPED_FIELDS.items():
             if isinstance(table.schema[field].dataType, StringType):

@@ -53,15 +53,21 @@ def stream_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataF
     ]
 
 
-def require_columns(table: DataFrame, title: str, needed: Mapping[str, str]) -> DataFrame:
+def require_columns(
+    table: DataFrame,
+    title: str,
+    needed: Mapping[str, str],
+    synonyms: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Check that a table has the ``needed`` columns, in any order and case, with fitting types.
 
-    Returns the table with lower-case column names.
+    Returns the table with lower-case column names, and ``synonyms`` replaced by what they mean.
 
     Raises:
         ValueError: naming every column that is missing or of the wrong type.
     """
-    found = {field.name.lower(): field.dataType for field in table.schema}
+    names = [(synonyms or {}).get(name, name) for name in map(str.lower, table.columns)]
+    found = {name: field.dataType for name, field in zip(names, table.schema)}
     problems = []
     for name, role in needed.items():
         data_type = found.get(name.lower())
@@ -71,5 +77,4 @@ def require_columns(table: DataFrame, title: str, needed: Mapping[str, str]) ->
             problems.append(f"column {name} is {data_type.simpleString()}, expected {role}")
     if problems:
         raise ValueError(f"{title}: {'; '.join(problems)}")
-    lowered = [name.lower() for name in table.columns]
-    return table if lowered == table.columns else table.toDF(*lowered)
+    return table if names == table.columns else table.toDF(*names)

@@ -1,6 +1,6 @@
 """Alerts on booked sales that do not reach the portal in time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.groups import salted_lookup
@@ -29,48 +29,59 @@ def stream_sales_overdue(
     A sale is due ``grace_hours`` after it was loaded. Time is told by the newest portal row, so a
     stalled portal feed raises no alerts. If the portal row turns up after all, the alert gets its
     ``filed_at``, or is withdrawn if that row had been loaded in time.
+    """
+    watch = _FilingWatch(Output(spark, out_dir), rules, grace_hours)
+    ledger = sales_ledger(*stream_tables(spark, data_dir, *SALES_TABLES), rules, keep=["loaded_at"])
+    stream = ledger.select("is_local", "line_id", *identity_key(rules), "loaded_at")
+    return run_batches(stream, watch.alerts, watch.take_batch, interval)
+
 
-    Two tables carry the work between batches: ``filed_sales``, the portal rows seen, and
-    ``awaited_sales``, the booked sales not yet known to have been filed in time.
+class _FilingWatch:
+    """The tables that carry the work from batch to batch.
+
+    ``filed`` has the portal rows seen. ``awaited`` has the booked sales not known to have been
+    filed in time. It is written last, so until then it shows the state before the batch.
     """
-    key, output = identity_key(rules), Output(spark, out_dir)
-    filed = output.table("filed_sales")
-    awaited = output.table("awaited_sales", ["line_id"])
-    alerts = output.table("overdue_sales", ["line_id"])
-    due_micros = F.unix_micros("due_at")
-
-    def review(arrivals: DataFrame, batch: int) -> None:
-        # The awaited table is written last, so until then it shows the state before this batch.
-        if awaited.has_batch(batch):
+
+    def __init__(self, output: Output, rules: SalesRules, grace_hours: int) -> None:
+        self.scope, self.key = rules.scope, identity_key(rules)
+        self.grace_micros = grace_hours * 3_600_000_000
+        self.filed = output.table("filed_sales")
+        self.awaited = output.table("awaited_sales", ["line_id"])
+        self.alerts = output.table("overdue_sales", ["line_id"])
+
+    def take_batch(self, arrivals: DataFrame, batch: int) -> None:
+        if self.awaited.has_batch(batch):
             return
-        before = F.lit(awaited.progress().get("portal_micros")).cast("long")
-        newest = F.expr("max(if(is_local, null, unix_micros(loaded_at)))")
         arrivals = materialize(arrivals)
-        [portal_micros] = arrivals.agg(F.greatest(newest, before)).first()
-        now = F.lit(portal_micros).cast("long")
-
-        filings = arrivals.where("not is_local").select(*key, "loaded_at")
-        filed.append(filings, batch)
-        due_at = F.timestamp_micros(F.unix_micros("loaded_at") + grace_hours * 3_600_000_000)
-        sales = arrivals.where("is_local").select("line_id", *key, due_at.alias("due_at"))
-        revisited, known_filings = None, filed.read()
-        if awaited.exists():
-            waiting = awaited.read()
-            fell_due = waiting.where((due_micros < now) & ~F.nvl(due_micros < before, F.lit(False)))
-            answered = restrict_to(waiting, filings.select(*key))
-            revisited = materialize(fell_due.union(answered).distinct())
+        filings = arrivals.where("not is_local").select(*self.key, "loaded_at")
+        self.filed.append(filings, batch)
+        before = self.awaited.progress().get("portal_micros")
+        [now] = filings.agg(F.greatest(F.max(F.unix_micros("loaded_at")), F.lit(before))).first()
+
+        due_at = F.timestamp_micros(F.unix_micros("loaded_at") + self.grace_micros)
+        sales = arrivals.where("is_local").select("line_id", *self.key, due_at.alias("due_at"))
+        revisited, known_filings = None, self.filed.read()
+        if self.awaited.exists():
+            revisited = self._to_revisit(filings, before, now)
             sales = sales.union(revisited)
-            known_filings = restrict_to(known_filings, sales.select(*key))
+            known_filings = restrict_to(known_filings, sales.select(*self.key))
 
-        first_filings = known_filings.groupBy(*key).agg(F.min("loaded_at").alias("filed_at"))
-        sales = salted_lookup(sales, first_filings, key, "line_id", "left")
+        first_filings = known_filings.groupBy(*self.key).agg(F.min("loaded_at").alias("filed_at"))
+        sales = salted_lookup(sales, first_filings, self.key, "line_id", "left")
         unfiled = materialize(sales.where("filed_at is null or filed_at > due_at"))
-        overdue = unfiled.where(due_micros < now)
-        overdue = overdue.select("line_id", *rules.scope, "invoice_no", "due_at", "filed_at")
-        alerts.replace(overdue, revisited)
-        still_awaited = unfiled.drop("filed_at")
-        awaited.replace(still_awaited, revisited, batch=batch, portal_micros=portal_micros)
+        shown = ("line_id", *self.scope, "invoice_no", "due_at", "filed_at")
+        self.alerts.replace(unfiled.where(_is_overdue(now)).select(*shown), keys=revisited)
+        self.awaited.replace(unfiled.drop("filed_at"), revisited, batch=batch, portal_micros=now)
 
-    ledger = sales_ledger(*stream_tables(spark, data_dir, *SALES_TABLES), rules, keep=["loaded_at"])
-    stream = ledger.select("is_local", "line_id", *key, "loaded_at")
-    return run_batches(stream, alerts, review, interval)
+    def _to_revisit(self, filings: DataFrame, before: int | None, now: int | None) -> DataFrame:
+        """The awaited sales that have just fallen due, or that one of the new filings matches."""
+        awaited = self.awaited.read()
+        fell_due = awaited.where(_is_overdue(now) & ~_is_overdue(before))
+        answered = restrict_to(awaited, filings.select(*self.key))
+        return materialize(fell_due.union(answered).distinct())
+
+
+def _is_overdue(micros: int | None) -> Column:
+    """Whether a sale is past due at that time. Before the first portal row, none is."""
+    return F.lit(False) if micros is None else F.unix_micros("due_at") < micros
