@@ -1,12 +1,15 @@
 """Stored tables, report files and the checkpoint folder."""
 
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.support.compare import tuples_of
+from tieout.files import TaskFolder
 from tieout.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from tieout.sinks.report_files import write_reports
 from tieout.sinks.stored_table import StoredTable
@@ -86,6 +89,25 @@ def test_reports_may_span_arrow_batches(spark, out_dir, configure):
         assert text.split() == [str(number) for number in range(1, shop + 1)]
 
 
+def test_reports_survive_a_task_that_dies_while_writing(spark, out_dir, monkeypatch):
+    replacing = TaskFolder.replacing
+
+    @contextmanager
+    def die_on_first_attempt(folder, path):
+        with replacing(folder, path) as file:
+            if TaskContext.get().attemptNumber() == 0 and path.endswith("=7.txt"):
+                file.write(b"half a li")
+                raise ConnectionError("stopped by the test")
+            yield file
+
+    monkeypatch.setattr(TaskFolder, "replacing", die_on_first_attempt)
+    scopes = spark.range(40).toDF("shop")
+    lines = scopes.selectExpr("shop", "1 as line_no", "'whole' as line")
+    write_reports(lines, scopes, out_dir, "retried")
+    assert [file.read_text() for file in Path(out_dir).glob("retried/*.txt")] == ["whole\n"] * 40
+    assert [file.read_text() for file in Path(out_dir).glob("retried/.*")] == ["half a li"]
+
+
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark, tmp_path, configure):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False})
     configure({CHECKPOINT_SETTING: tmp_path})

@@ -1 +1,2 @@
+-- Neither null, nor empty, nor only spaces.
 coalesce(trim($text, ' '), '') <> ''

@@ -1,3 +1,4 @@
+-- Text read as an amount, or null.
 CASE WHEN regexp_full_match($text, ' *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *')
     THEN try_cast(try_cast(trim($text, ' ') AS DECIMAL(38, 2)) AS DECIMAL(18, 2))
 END

@@ -1,3 +1,4 @@
+-- Text read as a date and time, month first where ambiguous, or null.
 CASE
     WHEN regexp_full_match($text, ' *\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)? *')
         THEN try_strptime(trim($text, ' '), ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S'])
