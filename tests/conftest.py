@@ -2,6 +2,7 @@ import os
 from contextlib import ExitStack
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests.support.awkward import awkward_tables
@@ -9,6 +10,11 @@ from tests.support.running import SMALL_HOT_GROUPS, changed_settings
 from tests.support.tables import write_tables
 from tieout.session import build_session
 
+hypothesis.settings.register_profile(
+    "untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow]
+)
+hypothesis.settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -42,5 +42,7 @@ def run_selected_jobs(request: pytest.FixtureRequest, data_dir: str) -> dict[str
     def run(name: str) -> list[dict]:
         return rows_of(JOBS[name](spark, data_dir))
 
+    # PySpark sets up its batch callbacks on first use, which two threads must not do at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
     with ThreadPoolExecutor(max_workers=5) as pool:
         return {name: pool.submit(run, name) for name in names}

@@ -36,7 +36,7 @@ def one_supplier(folder, local_values, gov_values) -> str:
     )
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(amounts, amounts, st.integers(0, 5), st.sets(st.integers(0, 12), max_size=2))
 def test_choose_closest_equals_sorting_all_pairs(choosers, offers, reach, endless):
     unseen = sorted(endless & set(offers))
@@ -105,7 +105,7 @@ def test_carry_forward_continues_from_the_stored_open_rows(spark, awkward_dir, t
     assert_same_rows(carry_forward_open_items(spark, awkward_dir, out_dir, after=october), expected)
 
 
-@settings(max_examples=500, deadline=None)
+@settings(max_examples=500)
 @given(st.lists(st.tuples(st.integers(1, 30), st.booleans(), st.integers(1, 7)), max_size=7))
 def test_find_combinations_leaves_no_combination(items):
     items.sort()

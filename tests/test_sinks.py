@@ -79,11 +79,12 @@ def test_a_long_report_is_written_in_volumes_and_stale_ones_are_emptied(spark, o
     assert write(3) == ["1\n2\n3\n", "", ""]
 
 
-def test_reports_may_span_arrow_batches(spark, out_dir, configure):
+def test_each_report_gets_its_own_lines_across_arrow_batches(spark, out_dir, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 4})
     scopes = spark.range(20).toDF("shop")
     lines = scopes.selectExpr("shop", "explode(sequence(0, shop)) as line_no").where("line_no > 0")
-    write_reports(lines.selectExpr("*", "string(line_no) as line"), scopes, out_dir, "count")
+    some_scopes = scopes.where("shop < 10")
+    write_reports(lines.selectExpr("*", "string(line_no) as line"), some_scopes, out_dir, "count")
     for shop in range(20):
         text = Path(out_dir, f"count/shop={shop}.txt").read_text()
         assert text.split() == [str(number) for number in range(1, shop + 1)]

@@ -5,7 +5,7 @@ from contextlib import suppress
 from itertools import product
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.support.workbooks import csv_file, xlsx
@@ -33,14 +33,12 @@ def filled_rows(index: int, name: str, grid: list[list]) -> list[tuple]:
     return rows or [(index, name, 0, [])]
 
 
-@settings(deadline=None)
 @given(grids, grids)
 def test_cells_survive_a_workbook(first, second):
     expected = filled_rows(0, "P&L", first) + filled_rows(1, "खरीद", second)
     assert read(xlsx({"P&L": first, "खरीद": second})) == expected
 
 
-@settings(deadline=None)
 @given(grids, st.sampled_from([b"", b"\xef\xbb\xbf"]))
 def test_cells_survive_a_csv_file(grid, byte_order_mark):
     assert read(byte_order_mark + csv_file(grid), "file.csv") == filled_rows(0, "b2b", grid)

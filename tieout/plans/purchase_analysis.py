@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.plans.inputs import read_portal_purchases, read_purchases
 from tieout.purchases import audit, documents, estimates, explain, register_checks, trends
-from tieout.purchases.carry_forward import one_to_one_matches
 from tieout.purchases.closest_pairs import closest_first_pairs
+from tieout.purchases.one_to_one import one_to_one_matches
 from tieout.purchases.split_bookings import split_bookings
 from tieout.rules import PurchaseRules
 from tieout.sinks.output import Output

@@ -1,19 +1,19 @@
-"""One-to-one clearing of purchase rows by rounded amount, within a month or across months.
+"""Open items: purchase rows that wait from month to month for a row of the same rounded amount.
 
-In the purchase check one portal row clears any number of bookings. Here it clears exactly one.
+A supplier may file an invoice months after it was booked. So each row waits for up to three months,
+and clears exactly one row of the other side, the oldest that is waiting.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_number
 from tieout.operators.groups import split_by_size
-from tieout.purchases.check import with_supplier
 from tieout.purchases.ledger import ROW_ID
-from tieout.rules import SCOPE, PurchaseRules
+from tieout.purchases.one_to_one import partner_columns
+from tieout.rules import SCOPE
 from tieout.sides import side_counts
 
 # How many months a row waits for its partner after its own.
@@ -23,8 +23,8 @@ ITEM_COLUMNS = (*ROW_ID, *SCOPE, "gstin", "bucket")
 
 _QUEUE = ["business_id", "gstin", "bucket"]
 
-# One step of a queue's months. ``waiting`` is the number of uncleared rows, positive for local and
-# negative for gov ones; only one side can have any. Rows beyond the recent arrivals have expired.
+# Appends how many rows are waiting as a month begins: positive for local rows and negative for gov
+# ones, as only one side can have any. Whatever exceeds the recent arrivals has expired.
 _NEXT_MONTH = """
     (so_far, this) -> array_append(
         so_far,
@@ -36,19 +36,6 @@ _NEXT_MONTH = """
 """
 
 
-def one_to_one_matches(ledger: DataFrame, rules: PurchaseRules = PurchaseRules()) -> DataFrame:
-    """Pair the k-th smallest local row of each bucket with its k-th smallest gov row.
-
-    Every row with a gstin is returned, whatever its supplier's totals. Surplus rows get no partner.
-    """
-    rows = with_supplier(ledger).select(*ROW_ID, *rules.bucket_key, "is_local", "taxable_value")
-    ranked = split_by_size(rows, rules.bucket_key).numbered(
-        [*rules.bucket_key, "is_local"], ["taxable_value", *ROW_ID], "turn"
-    )
-    partner = _partner([*rules.bucket_key, "turn"])
-    return ranked.with_columns(**partner).rows().select(*ROW_ID, *rules.bucket_key, *partner)
-
-
 def clear_oldest_first(items: DataFrame) -> DataFrame:
     """Let each month's rows, and those still waiting, clear each other in order of arrival.
 
@@ -79,7 +66,7 @@ def clear_oldest_first(items: DataFrame) -> DataFrame:
             "turn": F.expr("coalesce(own.turn, if(is_local, place, -place))"),
         }
     )
-    partner = _partner([*_QUEUE, "cleared_period", "turn"])
+    partner = partner_columns([*_QUEUE, "cleared_period", "turn"])
     return placed.withColumns(partner).select(*ITEM_COLUMNS, "cleared_period", *partner)
 
 
@@ -150,12 +137,3 @@ def _clearings(items: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(month)).alias("months"))
         .selectExpr(*_QUEUE, f"filter({clearings}, clearing -> clearing.pairs > 0) as clearings")
     )
-
-
-def _partner(pair: Sequence[str]) -> dict[str, Column]:
-    """Name the other row with the same ``pair`` columns, which at most one row per side has."""
-    both = Window.partitionBy(*pair).orderBy("is_local")
-    return {
-        f"partner_{name}": F.coalesce(F.lag(name).over(both), F.lead(name).over(both))
-        for name in ROW_ID
-    }

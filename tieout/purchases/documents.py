@@ -96,8 +96,8 @@ def ineligible_credit(ledger: DataFrame) -> DataFrame:
     """Documents whose tax was booked although the portal says that no credit is allowed on them.
 
     Such a document reconciles perfectly, so the check never shows it. The ledger must also keep
-    ``itc_availability`` and ``reason``. ``tax_to_reverse`` is the booked tax beyond
-    what the portal allows on the document, up to what it refuses.
+    ``itc_availability`` and ``reason``. ``tax_to_reverse`` is the booked tax beyond what the
+    portal allows on the document, up to what it refuses.
     """
     rows = _with_doc_no(ledger)
     is_refused = "not is_local and itc_availability <=> 'No'"

@@ -40,12 +40,15 @@ def write_reports(
     volume = F.expr(f"(line_no - 1) div {lines_per_volume} + 1")
     # A full volume is always followed by another, so the last one can tell that it is the last.
     full = lines.where(f"line_no % {lines_per_volume} = 0")
-    openings = union_all(
+    entries = union_all(
         [
+            lines.withColumn("volume", volume),
             scopes.select(*scope, F.lit(1).alias("volume"), notice.alias("notice")),
             full.select(*scope, (volume + 1).alias("volume")),
         ]
-    ).withColumn("stem", _report_stem(scope, name))
+    )
+    opens_volume = F.expr(f"line_no is null or (line_no - 1) % {lines_per_volume} = 0")
+    entries = entries.withColumn("stem", F.when(opens_volume, _report_stem(scope, name)))
     folder = SharedFolder(lines.sparkSession, out_dir).for_tasks()
 
     def write(batches: Iterable[pa.RecordBatch]) -> None:
@@ -58,7 +61,7 @@ def write_reports(
                 _write_lines(folder, path, [[withdrawal]])
                 _empty_volumes_after(folder, stem, number)
 
-    entries = spread(union_all([openings, lines.withColumn("volume", volume)]), *scope, "volume")
+    entries = spread(entries, *scope, "volume")
     ordered = entries.sortWithinPartitions(*scope, "volume", F.asc_nulls_first("line_no"))
     run_in_tasks(ordered.select("stem", "volume", "notice", "line"), write)
 
@@ -82,11 +85,10 @@ def _runs_of_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, l
     for batch in batches:
         lines = batch["line"].to_numpy(zero_copy_only=False).tolist()
         starts = pc.indices_nonzero(batch["stem"].is_valid()).to_pylist()
-        for start, end in pairwise([-1, *starts, len(lines)]):
-            if start >= 0:
+        for start, end in pairwise(sorted({0, *starts, len(lines)})):
+            if batch["stem"][start].is_valid:
                 opening = tuple(batch[name][start].as_py() for name in ("stem", "volume", "notice"))
-            if opening:
-                yield opening, lines[start + 1 : end]
+            yield opening, [line for line in lines[start:end] if line is not None]
 
 
 def _write_lines(folder: TaskFolder, path: str, runs: Iterable[list[str]]) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tieout.functions.gstin import account_number, gstin_verdict
 from tieout.functions.text import fold
 from tieout.operators.graphs import connected_components
+from tieout.operators.groups import salted_lookup
 from tieout.operators.joins import lookup, union_all
 from tieout.scratch import materialize
 
@@ -42,12 +43,12 @@ def identity_clusters(register: DataFrame, portal: DataFrame) -> DataFrame:
     traits = materialize(traits).where(F.length(fold("gstin")) >= _SHORTEST_ID)
     shared = traits.where("trait is not null")
     leaders = shared.groupBy("kind", "trait").agg(F.min("gstin").alias("leader"))
-    links = lookup(shared, leaders, ["kind", "trait"]).selectExpr("gstin as a", "leader as b")
-    roots = connected_components(links).withColumnRenamed("node", "gstin")
+    links = salted_lookup(shared, leaders, ["kind", "trait"], "gstin")
+    roots = connected_components(links.selectExpr("gstin as a", "leader as b"))
     members = (
         traits.select("gstin")
         .distinct()
-        .join(roots, "gstin", "left")
+        .join(roots.withColumnRenamed("node", "gstin"), "gstin", "left")
         .selectExpr("gstin", "coalesce(root, gstin) as cluster_gstin")
     )
     sizes = members.groupBy("cluster_gstin").agg(F.count("*").alias("cluster_size"))
