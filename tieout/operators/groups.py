@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import broadcast_if_small, lookup
+from tieout.operators.joins import broadcast_if_small, lookup, spread
 from tieout.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.tieout.hotGroupRows"
@@ -96,6 +96,10 @@ class Groups:
         """Add or replace columns."""
         return self.transform(lambda rows: rows.withColumns(columns))
 
+    def spread_hot(self, keys: Sequence[str]) -> Groups:
+        """Deal the hot groups' rows over the cluster by ``keys`` that only a few rows share."""
+        return self._route(lambda rows: rows, lambda rows: spread(rows, *keys))
+
     def with_summary(self, summarise: Step) -> Groups:
         """Put beside each row the one row that ``summarise`` aggregates its group to."""
         return self._route(

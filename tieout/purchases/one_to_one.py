@@ -23,8 +23,10 @@ def one_to_one_matches(ledger: DataFrame, rules: PurchaseRules = PurchaseRules()
     ranked = split_by_size(rows, rules.bucket_key).numbered(
         [*rules.bucket_key, "is_local"], ["taxable_value", *ROW_ID], "turn"
     )
-    partner = partner_columns([*rules.bucket_key, "turn"])
-    return ranked.with_columns(**partner).rows().select(*ROW_ID, *rules.bucket_key, *partner)
+    pair = [*rules.bucket_key, "turn"]
+    partner = partner_columns(pair)
+    paired = ranked.spread_hot(pair).with_columns(**partner)
+    return paired.rows().select(*ROW_ID, *rules.bucket_key, *partner)
 
 
 def partner_columns(pair: Sequence[str]) -> dict[str, Column]:
