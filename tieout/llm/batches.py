@@ -66,6 +66,8 @@ class WordwiseEncoder:
         starts = np.zeros(len(data) + 1, bool)
         is_gap = (data[1:-1] == _SPACE) | (data[1:-1] == _NEWLINE)
         starts[1:-2] = is_gap & (data[:-2] != _SPACE) & _STARTS_WORD[data[2:]]
+        # What follows the last byte of a text belongs to the next text.
+        starts[text_offsets - 1] = False
         starts[text_offsets] = True
         word_offsets = np.flatnonzero(starts)
 

@@ -28,7 +28,7 @@ from tieout.llm.batches import WordwiseEncoder, raw_bytes, slices
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 # Stray bytes, as Python escapes them; each decodes to one replacement character.
-_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 _NO_MERGE = -math.inf
 _CACHED_PAIRS = 2**18
 _ROWS_PER_DECODE = 256
