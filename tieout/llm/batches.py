@@ -5,13 +5,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 * 2**20
 
-_SPACE, _NEWLINE = 0x20, 0x0A
-# Whether a byte is sure to start a character that is not white space. The four exceptions are the
-# first UTF-8 bytes of all white space beyond ASCII.
-_STARTS_WORD = (np.arange(256) > _SPACE) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_ENCODED_SLICE_BYTES = 8 * 2**20
+_LEARNED_SLICE_BYTES = 2**14
+_NO_VALUES = pa.array([], pa.large_binary())
+_SPACE = ord(" ")
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -37,52 +38,74 @@ def from_raw_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that gives what ``build`` makes, made once per Python worker and job."""
+    # A worker keeps a broadcast value for as long as the tasks that it is given use it.
+    shelf = spark.sparkContext.broadcast([])
+
+    def get() -> T:
+        if not shelf.value:
+            shelf.value.append(build())
+        return shelf.value[0]
+
+    return get
+
+
 class WordwiseEncoder:
     """Tokenises texts by tokenising each distinct word once.
 
     A word starts at a space or line break that follows no space and stands before something other
-    than white space. The tokenizer must never join or look across such a place.
+    than white space. Another starts after such a line break, and at a full stop or comma that
+    follows an ASCII letter. The tokenizer must never join or look across such a place.
 
     Args:
         encode_words: gives the ids of each of a list of words.
-        max_cache_bytes: about how much memory the known words may take before they are forgotten.
+        max_cache_bytes: how much memory the known words may take before they are forgotten.
     """
 
-    _BYTES_PER_ENTRY = 130
-
     def __init__(
         self,
         encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
-        max_cache_bytes: int = 64 * 2**20,
+        max_cache_bytes: int = 48 * 2**20,
     ) -> None:
-        self._encode_words = encode_words
-        self._max_cache_bytes = max_cache_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._encode_words, self._max_cache_bytes = encode_words, max_cache_bytes
+        self._words = self._ids = _NO_VALUES
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text, in runs of texts. A null text has none."""
+        return map(self._encode_slice, slices(texts, _ENCODED_SLICE_BYTES))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text of one of the :func:`slices`."""
+    def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
+        if self._words.nbytes + self._ids.nbytes > self._max_cache_bytes:
+            self._words = self._ids = _NO_VALUES
         data, text_offsets = raw_bytes(texts)
-        starts = np.zeros(len(data) + 1, bool)
-        is_gap = (data[1:-1] == _SPACE) | (data[1:-1] == _NEWLINE)
-        starts[1:-2] = is_gap & (data[:-2] != _SPACE) & _STARTS_WORD[data[2:]]
-        # What follows the last byte of a text belongs to the next text.
-        starts[text_offsets - 1] = False
-        starts[text_offsets] = True
-        word_offsets = np.flatnonzero(starts)
-
-        words = from_raw_bytes(data, word_offsets).dictionary_encode()
-        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        id_bytes, id_offsets = raw_bytes(packed.take(words.indices))
+        word_offsets, known = _word_offsets(data, text_offsets), len(self._words)
+        # Codes are given in order of first appearance, so the known words keep theirs.
+        words = pa.chunked_array([self._words, from_raw_bytes(data, word_offsets)])
+        words = words.combine_chunks().dictionary_encode()
+        learned = map(self._packed_ids, slices(words.dictionary[known:], _LEARNED_SLICE_BYTES))
+        self._words, self._ids = words.dictionary, pa.concat_arrays([self._ids, *learned])
+
+        id_bytes, id_offsets = raw_bytes(self._ids.take(words.indices[known:]))
         offsets = id_offsets[np.searchsorted(word_offsets, text_offsets)] // 4
         return pa.ListArray.from_arrays(offsets.astype(np.int32), id_bytes.view(np.int32))
 
-    def _packed_ids(self, words: list[bytes]) -> pa.Array:
-        if self._cache_bytes > self._max_cache_bytes:
-            self._known, self._cache_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        for word, ids in zip(new, self._encode_words([word.decode() for word in new]), strict=True):
-            known[word] = np.array(ids, np.int32).tobytes()
-            self._cache_bytes += self._BYTES_PER_ENTRY + len(word) + 4 * len(ids)
-        return pa.array([known[word] for word in words], pa.large_binary())
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(list(self._encode_words(spelled)), pa.large_list(pa.int32()))
+        return from_raw_bytes(ids.values.to_numpy(), 4 * ids.offsets.to_numpy())
+
+
+def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    before, here, after = data[:-2], data[1:-1], data[2:]
+    # The UTF-8 form of all white space beyond ASCII starts with C2, E1, E2 or E3.
+    word_follows = (after > _SPACE) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+    is_gap = ((here == _SPACE) | (here == ord("\n"))) & (before != _SPACE) & word_follows
+    follows_letter = (before | 0x20) - ord("a") < 26
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-2] = is_gap | (follows_letter & ((here == ord(".")) | (here == ord(","))))
+    starts[2:-1] |= is_gap & (here != _SPACE)
+    # What follows the last byte of a text belongs to the next text.
+    starts[text_offsets - 1] = False
+    starts[text_offsets] = True
+    return np.flatnonzero(starts)

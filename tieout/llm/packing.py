@@ -8,8 +8,10 @@ The rule is online, so each partition is tokenised and packed as it is read, wit
 """
 
 import json
+import os
+import re
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tieout.llm.batches import WordwiseEncoder, slices
+from tieout.llm.batches import WordwiseEncoder, per_worker
 
 _NUMBER_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _SEQUENCES_PER_PARTITION = 2**32
 _SEQUENCES_PER_BATCH = 1_000
-_WORDS_PER_CALL = 2_000
+# Byte-level vocabularies write the bytes that Latin-1 does not print as the characters from 256 on.
+_STAND_INS = {byte: 256 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 class Piece(NamedTuple):
@@ -138,15 +141,16 @@ def pack_documents(
             ``sequence_length``, only documents longer than a sequence are ever cut.
     """
     definition = _read_byte_level_tokenizer(tokenizer_path)
+    get_encoder = per_worker(docs.sparkSession, lambda: _wordwise_encoder(definition))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first_id = _wordwise_encoder(definition), 0
+        encoder, first_id = get_encoder(), 0
 
         def documents() -> Iterator[Piece]:
             nonlocal first_id
             for batch in batches:
                 first_id = batch["partition"][0].as_py() * _SEQUENCES_PER_PARTITION
-                encoded = (ids for part in slices(batch["text"]) for ids in encoder.encode(part))
+                encoded = chain.from_iterable(encoder.encode(batch["text"]))
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
                     ended = np.append(ids.values.to_numpy(), end_id).astype("<u4")
                     yield Piece(doc_id, len(ended), 0, ended)
@@ -167,22 +171,29 @@ def _read_byte_level_tokenizer(path: str) -> str:
     parts = json.loads(definition)
     splitter = parts.get("pre_tokenizer") or {}
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    if not splits_words or splitter.get("add_prefix_space") or parts.get("normalizer"):
+    rewrites_text = splitter.get("add_prefix_space") or parts.get("normalizer")
+    markers = (re.fullmatch(r"<[^\s.,]+>", token["content"]) for token in parts["added_tokens"])
+    if rewrites_text or not splits_words or not all(markers):
         raise ValueError(f"{path} is not a plain byte-level tokenizer")
     return definition
 
 
 def _wordwise_encoder(definition: str) -> WordwiseEncoder:
+    # A task has one core; the library would start a thread for every core of the machine.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
 
-    def encode_words(words: list[str]) -> Iterator[list[int]]:
-        for some in batched(words, _WORDS_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+    def encode(word: str) -> list[int]:
+        if not word.removeprefix(" ").isalpha():
+            return tokenizer.encode(word, add_special_tokens=False).ids
+        # A run of letters is not split further, so it can go straight to the merges.
+        spelled = word.encode().decode("latin-1").translate(_STAND_INS)
+        return [token.id for token in merge(spelled)]
 
-    return WordwiseEncoder(encode_words)
+    return WordwiseEncoder(lambda words: map(encode, words))
 
 
 def _piece_rows(numbered: Iterable[tuple[int, Window]], first_id: int) -> pa.RecordBatch:

@@ -10,6 +10,7 @@ The sentencepiece library only opens the model file; it neither encodes nor deco
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -23,12 +24,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import WordwiseEncoder, raw_bytes, slices
+from tieout.llm.batches import WordwiseEncoder, per_worker, raw_bytes
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 # Stray bytes, as Python escapes them; each decodes to one replacement character.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
+_ACROSS_WORDS = re.compile(r"[^ ][ \n]|\n.|[A-Za-z][.,]")
 _NO_MERGE = -math.inf
 _CACHED_PAIRS = 2**18
 _ROWS_PER_DECODE = 256
@@ -84,7 +86,7 @@ def load_piece_model(path: str) -> PieceModel:
         "byte fallback": len(byte_ids) == 256,
         "no normalisation": normalised in (probe, f" {probe}"),
         "a piece for each of its characters": set("".join(ids)) <= ids.keys(),
-        "pieces within words": not any(" " in p.lstrip(" ") or "\n" in p[1:] for p in ids),
+        "pieces within words": not any(map(_ACROSS_WORDS.search, ids)),
     }
     if unmet := [need for need, met in needs.items() if not met]:
         raise ValueError(f"{path} is not supported; a model must have {', '.join(unmet)}")
@@ -167,13 +169,16 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     Rows are encoded independently, repeated ones alike, and nothing is shuffled.
     """
 
+    def build_encoder() -> WordwiseEncoder:
+        table = PrefixTableEncoder(model)
+        return WordwiseEncoder(lambda words: map(table.encode, words))
+
+    get_encoder = per_worker(docs.sparkSession, build_encoder)
+
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = PrefixTableEncoder(model)
-        encoder = WordwiseEncoder(lambda words: map(table.encode, words))
         for texts in batches:
-            parts = [encoder.encode(_normalised(part, model.prefix)) for part in slices(texts)]
-            yield pa.concat_arrays(parts)
+            yield pa.concat_arrays(list(get_encoder().encode(_normalised(texts, model.prefix))))
 
     return docs.withColumn("ids", encode("text"))
 
