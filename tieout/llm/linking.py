@@ -39,8 +39,9 @@ class Likeness:
 def linked_groups(signatures: DataFrame, likeness: Likeness) -> DataFrame:
     """Map each ``node`` to ``root``, the least node that links lead to. Roots have no row.
 
-    ``signatures`` has a ``node``, an array of its ``buckets`` and its ``sketch``, and should be
-    cheap to read again. Components are found by alternating large-star and small-star steps.
+    ``signatures`` has one or more rows per ``node``, each with an array of ``buckets`` and a
+    ``sketch``, and should be cheap to read again. Components are found by alternating large-star
+    and small-star steps.
     """
     members = _members_of_shared_buckets(signatures)
     texts = materialize(likeness.texts_of(members.select("node").distinct()))
@@ -57,7 +58,10 @@ def linked_groups(signatures: DataFrame, likeness: Likeness) -> DataFrame:
     bridges = materialize(_pairs_across_groups(labelled, likeness))
     if bridges.isEmpty():
         return groups
-    return connected_components(_confirm(bridges, texts, likeness).union(groups))
+    between_roots = _confirm(bridges, texts, likeness).selectExpr("root_a as a", "root_b as b")
+    merges = connected_components(between_roots)
+    moved = salted_lookup(groups, merges.toDF("root", "merged"), ["root"], "node", "left")
+    return moved.selectExpr("node", "coalesce(merged, root) as root").union(merges)
 
 
 def _members_of_shared_buckets(signatures: DataFrame) -> DataFrame:
@@ -67,8 +71,9 @@ def _members_of_shared_buckets(signatures: DataFrame) -> DataFrame:
     nodes = (
         join_facts(entries, sizes, ["bucket"], "node")
         .groupBy("node")
-        .agg(F.collect_set("bucket").alias("buckets"), F.sum("count").alias("reach"))
-        .join(signatures.select("node", "sketch"), "node")
+        .agg(F.collect_set("bucket").alias("shared"), F.sum("count").alias("reach"))
+        .join(signatures, "node")
+        .select("node", "reach", "sketch", F.array_intersect("shared", "buckets").alias("buckets"))
     )
     return materialize(nodes).withColumn("bucket", F.explode("buckets")).drop("buckets")
 
@@ -100,7 +105,7 @@ def _pairs_across_groups(members: DataFrame, likeness: Likeness) -> DataFrame:
         looking.join(seen.hint("merge"), ["bucket", "tile"])
         .where("other.root = largest or other.root < root")
         .where(likeness.plausible(F.col("sketch"), F.col("other.sketch")))
-        .selectExpr("node as a", "other.node as b")
+        .selectExpr("node as a", "other.node as b", "root as root_a", "other.root as root_b")
         .distinct()
     )
 
@@ -109,4 +114,4 @@ def _confirm(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     for end in ("a", "b"):
         named = texts.selectExpr(f"node as {end}", f"text as text_{end}")
         pairs = salted_lookup(pairs, named, [end], "a, b")
-    return pairs.where(likeness.confirmed(F.col("text_a"), F.col("text_b"))).select("a", "b")
+    return pairs.where(likeness.confirmed(F.col("text_a"), F.col("text_b")))
