@@ -2,11 +2,15 @@
 
 A report has a fixed place, such as ``<name>/business_id=7/tax_period=2022-04-01.txt``, and is
 swapped in whole. Spark's text writer offers neither that nor an empty file for a clean scope.
+
+A long report is sorted and rendered in parts, by many tasks, under ``spark.checkpoint.dir``. Once
+all are there, one task joins their bytes, and a single rename puts the report in place.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count, groupby, pairwise, takewhile
-from operator import itemgetter
+from itertools import chain, groupby, pairwise
+from shutil import copyfileobj
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,9 +19,18 @@ from pyspark.sql import functions as F
 
 from tieout.files import SharedFolder, TaskFolder, run_in_tasks
 from tieout.operators.joins import spread, union_all
+from tieout.scratch import scratch_folder
+
+LINES_PER_PART = 1_000_000
+
+
+class _Opening(NamedTuple):
+    """What the first row of a part says about it."""
 
-# A longer report goes on in files ending ~2.txt and so on, each written by a task of its own.
-LINES_PER_VOLUME = 1_000_000
+    stem: str
+    part: int
+    notice: str | None
+    goes_on: bool | None
 
 
 def write_reports(
@@ -25,7 +38,7 @@ def write_reports(
     scopes: DataFrame,
     out_dir: str,
     name: str,
-    lines_per_volume: int = LINES_PER_VOLUME,
+    lines_per_part: int = LINES_PER_PART,
 ) -> None:
     """Replace the report of every scope in ``scopes``.
 
@@ -35,35 +48,53 @@ def write_reports(
             ``notice`` column is not null, that text takes the place of the scope's earlier report,
             and no file is made if there was none.
     """
+    spark = lines.sparkSession
+    folder = SharedFolder(spark, out_dir).for_tasks()
+    parts_folder = SharedFolder(spark, scratch_folder(spark, "report-parts")).for_tasks()
+
+    def write_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Writes short reports outright, and names the last part of each long one."""
+        for (stem, part, notice, goes_on), runs in _parts(batches):
+            if notice is not None:
+                if folder.has_file(f"{stem}.txt"):
+                    _write_lines(folder, f"{stem}.txt", [[notice]])
+            elif part == 1 and not goes_on:
+                _write_lines(folder, f"{stem}.txt", runs)
+            else:
+                _write_lines(parts_folder, f"{stem}/{part}", runs)
+                if not goes_on:
+                    yield pa.record_batch({"stem": [stem], "parts": [part]})
+
+    def join_parts(batches: Iterable[pa.RecordBatch]) -> None:
+        for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with folder.replacing(f"{row['stem']}.txt") as report:
+                for part in range(1, row["parts"] + 1):
+                    with parts_folder.open(f"{row['stem']}/{part}") as source:
+                        copyfileobj(source, report)
+
+    entries = _entries(lines, scopes, name, lines_per_part)
+    long_reports = entries.mapInArrow(write_parts, "stem string, parts long")
+    run_in_tasks(long_reports.repartition("stem"), join_parts)
+
+
+def _entries(lines: DataFrame, scopes: DataFrame, name: str, lines_per_part: int) -> DataFrame:
+    """The lines of each part, together and in order, behind the rows that tell about it."""
     scope = [column for column in lines.columns if column not in ("line_no", "line")]
     notice = F.col("notice") if "notice" in scopes.columns else F.lit(None).cast("string")
-    volume = F.expr(f"(line_no - 1) div {lines_per_volume} + 1")
-    # A full volume is always followed by another, so the last one can tell that it is the last.
-    full = lines.where(f"line_no % {lines_per_volume} = 0")
+    part = F.expr(f"(line_no - 1) div {lines_per_part} + 1")
+    opens_part = F.expr(f"line_no is null or (line_no - 1) % {lines_per_part} = 0")
+    sequels = lines.where(opens_part & (F.col("line_no") > lines_per_part))
     entries = union_all(
         [
-            lines.withColumn("volume", volume),
-            scopes.select(*scope, F.lit(1).alias("volume"), notice.alias("notice")),
-            full.select(*scope, (volume + 1).alias("volume")),
+            lines.withColumn("part", part),
+            scopes.select(*scope, F.lit(1).alias("part"), notice.alias("notice")),
+            sequels.select(*scope, (part - 1).alias("part"), F.lit(True).alias("goes_on")),
         ]
     )
-    opens_volume = F.expr(f"line_no is null or (line_no - 1) % {lines_per_volume} = 0")
-    entries = entries.withColumn("stem", F.when(opens_volume, _report_stem(scope, name)))
-    folder = SharedFolder(lines.sparkSession, out_dir).for_tasks()
-
-    def write(batches: Iterable[pa.RecordBatch]) -> None:
-        for (stem, number, withdrawal), runs in groupby(_runs_of_lines(batches), itemgetter(0)):
-            path = _volume_path(stem, number)
-            if withdrawal is None:
-                if _write_lines(folder, path, (run for _, run in runs)) < lines_per_volume:
-                    _empty_volumes_after(folder, stem, number)
-            elif folder.has_file(path):
-                _write_lines(folder, path, [[withdrawal]])
-                _empty_volumes_after(folder, stem, number)
-
-    entries = spread(entries, *scope, "volume")
-    ordered = entries.sortWithinPartitions(*scope, "volume", F.asc_nulls_first("line_no"))
-    run_in_tasks(ordered.select("stem", "volume", "notice", "line"), write)
+    entries = entries.withColumn("stem", F.when(opens_part, _report_stem(scope, name)))
+    order = (*scope, "part", F.desc_nulls_last("goes_on"), F.asc_nulls_first("line_no"))
+    ordered = spread(entries, *scope, "part").sortWithinPartitions(*order)
+    return ordered.select(*_Opening._fields, "line")
 
 
 def _report_stem(scope: Sequence[str], name: str) -> Column:
@@ -75,33 +106,27 @@ def _report_stem(scope: Sequence[str], name: str) -> Column:
     return F.concat_ws("/", F.lit(name), *steps)
 
 
-def _volume_path(stem: str, number: int) -> str:
-    return f"{stem}.txt" if number == 1 else f"{stem}~{number}.txt"
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Opening, Iterator[list[str]]]]:
+    """Each part's first opening, and its lines in runs."""
+    for _, runs in groupby(_runs_of_lines(batches), lambda run: (run[0].stem, run[0].part)):
+        opening, first_run = next(runs)
+        yield opening, chain([first_run], (run for _, run in runs))
 
 
-def _runs_of_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, list[str]]]:
-    """Cut batches at the rows that open a volume; yields each opening with the lines after it."""
+def _runs_of_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Opening, list[str]]]:
+    """Cut batches at the rows that open a part; yields each opening with the lines after it."""
     opening = None
     for batch in batches:
         lines = batch["line"].to_numpy(zero_copy_only=False).tolist()
-        starts = pc.indices_nonzero(batch["stem"].is_valid()).to_pylist()
-        for start, end in pairwise(sorted({0, *starts, len(lines)})):
-            if batch["stem"][start].is_valid:
-                opening = tuple(batch[name][start].as_py() for name in ("stem", "volume", "notice"))
+        starts = pc.indices_nonzero(batch["stem"].is_valid())
+        described = (batch[name].take(starts).to_pylist() for name in _Opening._fields)
+        openings = dict(zip(starts.to_pylist(), map(_Opening, *described)))
+        for start, end in pairwise(sorted({0, *openings, len(lines)})):
+            opening = openings.get(start, opening)
             yield opening, [line for line in lines[start:end] if line is not None]
 
 
-def _write_lines(folder: TaskFolder, path: str, runs: Iterable[list[str]]) -> int:
-    written = 0
+def _write_lines(folder: TaskFolder, path: str, runs: Iterable[list[str]]) -> None:
     with folder.replacing(path) as report:
-        for run in runs:
+        for run in filter(None, runs):
             report.write("\n".join([*run, ""]).encode())
-            written += len(run)
-    return written
-
-
-def _empty_volumes_after(folder: TaskFolder, stem: str, last: int) -> None:
-    """Blank what is left of an earlier, longer report."""
-    later = (_volume_path(stem, number) for number in count(last + 1))
-    for path in takewhile(folder.has_file, later):
-        _write_lines(folder, path, [])
