@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from tests.support.compare import tuples_of
 from tieout.files import TaskFolder
 from tieout.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from tieout.sinks import stored_table
 from tieout.sinks.report_files import write_reports
 from tieout.sinks.stored_table import StoredTable
 
@@ -64,19 +65,47 @@ def test_a_table_keeps_its_key(spark, rows, out_dir):
             StoredTable(spark, out_dir, other_key).replace(rows("('a', 1)"))
 
 
-def test_a_long_report_is_written_in_volumes_and_stale_ones_are_emptied(spark, out_dir):
-    def write(line_count: int) -> list[str]:
+def test_many_changes_leave_few_folders(spark, rows, out_dir, monkeypatch):
+    monkeypatch.setattr(stored_table, "_FOLDERS_PER_MERGE", 2)
+    table, expected = StoredTable(spark, out_dir, ["k"]), {"0": 0, "1": 0, "gone": 0, "stays": 0}
+    table.replace(rows(", ".join(map(str, expected.items()))))
+    table.remove(rows(f"('gone', {expected.pop('gone')})"))
+    for change in range(2, 10):
+        expected[str(change % 3)] = change
+        table.replace(rows(f"({change % 3}, {change})"), batch=change)
+        folders = {Path(file).parent for file in table.read().inputFiles() if "/rows/" in file}
+        assert len(folders) == 1 + change.bit_count()
+    assert tuples_of(table.read()) == sorted(expected.items()) and table.has_batch(9)
+
+
+def test_a_long_report_is_one_file_that_is_swapped_in_whole(spark, out_dir):
+    def write(line_count: int, line: str = "string(id)") -> None:
         lines = spark.range(1, line_count + 1, numPartitions=3).selectExpr(
-            "'../a b' as shop", "id as line_no", "string(id) as line"
+            "'../a b' as shop", "id as line_no", f"{line} as line"
         )
         scopes = spark.sql("select '../a b' as shop")
-        write_reports(lines, scopes, out_dir, "long", lines_per_volume=3)
-        files = sorted(Path(out_dir, "long").iterdir())
-        assert [file.name for file in files] == [f"shop=..%2Fa+b{n}.txt" for n in ("", "~2", "~3")]
-        return [file.read_text() for file in files]
-
-    assert write(7) == ["1\n2\n3\n", "4\n5\n6\n", "7\n"]
-    assert write(3) == ["1\n2\n3\n", "", ""]
+        write_reports(lines, scopes, out_dir, "long", lines_per_part=3)
+
+    def report() -> str:
+        [file] = Path(out_dir, "long").iterdir()
+        assert file.name == "shop=..%2Fa+b.txt"
+        return file.read_text()
+
+    for line_count in (7, 3, 6):
+        write(line_count)
+        assert report() == "".join(f"{number}\n" for number in range(1, line_count + 1))
+
+    def stop_at_third_part(folder, path):
+        if path.endswith("/3"):
+            raise ConnectionError("stopped by the test")
+        return replacing(folder, path)
+
+    replacing, before = TaskFolder.replacing, report()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TaskFolder, "replacing", stop_at_third_part)
+        with pytest.raises(PySparkException, match="stopped by the test"):
+            write(8, "'new'")
+    assert report() == before
 
 
 def test_each_report_gets_its_own_lines_across_arrow_batches(spark, out_dir, configure):

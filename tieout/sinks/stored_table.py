@@ -7,20 +7,35 @@ of old and new. Here each change is a new folder that counts only once its commi
     keys/write=000000003/    the keys whose earlier rows it replaces
     commits/000000003.json   the changes that now make up the table, and the writer's progress
 
-A change costs as much as the rows it touches, and nothing is ever deleted or rewritten. A table
-takes one writer at a time.
+A change costs as much as the rows it touches, and no file is ever deleted or rewritten. Whenever
+eight folders in a row hold equally many changes they are merged into one, so the folders that a
+reader opens grow only with the logarithm of the changes. A table takes one writer at a time.
 """
 
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.files import SharedFolder
-from tieout.operators.joins import lookup
+from tieout.operators.joins import broadcast_if_small, lookup
+
+# Ranges of ids that a table can be partitioned by as if they were columns: the id, and its range.
+SHARDS = {
+    "business_shard": ("business_id", "pmod(business_id div 1000, 256)"),
+    "line_shard": ("line_id", "pmod(line_id div 1000000, 4096)"),
+}
+
+_FOLDERS_PER_MERGE = 8
+
+
+def scope_layout(scope: Sequence[str]) -> list[str]:
+    """The partitioning under which the rows of a few scopes are read cheaply."""
+    layout = {"tax_period": "tax_period", "business_id": "business_shard"}
+    return [partition for column, partition in layout.items() if column in scope]
 
 
 @dataclass(frozen=True)
@@ -33,6 +48,7 @@ class _Commit:
     partition_by: list[str]
     progress: dict
     schema: dict
+    changes: int = 0
 
 
 class StoredTable:
@@ -44,7 +60,7 @@ class StoredTable:
     Args:
         key: the columns by which rows are replaced. Any number of rows may share a key. Without a
             key, each replacement covers the whole table. Readers need not name it.
-        partition_by: columns to lay the files out by, so that filters on them skip folders.
+        partition_by: columns or ``SHARDS`` to lay the files out by, so that readers skip folders.
     """
 
     def __init__(
@@ -76,16 +92,21 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table's rows as they are now. Later changes do not affect the returned DataFrame."""
-        commit = self._last_commit()
-        if commit is None:
-            raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = StructType.fromJson(commit.schema)
-        rows = self._scan("rows", commit.row_writes, schema)
-        if commit.key_writes:
-            keys = self._scan("keys", commit.key_writes, schema)
-            replaced = keys.groupBy(*commit.key).agg(F.max("write").alias("replaced_by"))
-            rows = lookup(rows, replaced, commit.key, "left").where("write >= nvl(replaced_by, 0)")
-        return rows.select(*schema.names)
+        commit = self._existing_commit()
+        return self._live_rows(commit, commit.row_writes, {})
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with some row of ``keys`` in all its columns, null equalling null.
+
+        Partitions in which no such row can lie are not read. Few keys need no shuffle either.
+        """
+        commit, keys = self._existing_commit(), broadcast_if_small(keys.distinct())
+        touched = {}
+        if names := _derivable(commit.partition_by, keys.columns):
+            values = _with_shards(keys, names).agg(*map(F.collect_set, names)).first()
+            touched = {n: F.col(n).isin(own) | F.isnull(n) for n, own in zip(names, values)}
+        rows = self._live_rows(commit, commit.row_writes, touched)
+        return lookup(rows, keys, keys.columns, "left_semi")
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, **progress) -> DataFrame:
         """Put ``rows`` in place of the stored rows of the same keys. Safe to repeat.
@@ -99,8 +120,8 @@ class StoredTable:
         replaced = written.select(*self.key)
         if keys is not None:
             replaced = replaced.union(keys.select(*self.key))
-        replaced.distinct().write.parquet(f"{self.path}/keys/write={write}")
-        self._commit([*earlier.row_writes, write], [*earlier.key_writes, write], rows, progress)
+        self._write_keys(replaced, write)
+        self._add_change(earlier, write, [*earlier.key_writes, write], rows, progress)
         return written
 
     def remove(self, keys: DataFrame) -> None:
@@ -115,7 +136,7 @@ class StoredTable:
         if earlier is None:
             return self.overwrite(rows, batch=batch)
         write, written = self._write(rows)
-        self._commit([*earlier.row_writes, write], earlier.key_writes, rows, {"batch": batch})
+        self._add_change(earlier, write, earlier.key_writes, rows, {"batch": batch})
         return written
 
     def overwrite(self, rows: DataFrame, **progress) -> DataFrame:
@@ -133,29 +154,109 @@ class StoredTable:
         # Numbers are never reused, so whatever a stopped run left behind stays unreferenced.
         last = self._folder.last_name("rows/write=*") or "write=0"
         write = f"{int(last.removeprefix('write=')) + 1:09d}"
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/rows/write={write}")
-        return write, self._scan("rows", [write], rows.schema).select(*rows.columns)
+        writer = _with_shards(rows, self.partition_by).write.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.path}/rows/write={write}")
+        written = self._scan("rows", [write], rows.schema, self.partition_by)
+        return write, written.select(*rows.columns)
+
+    def _write_keys(self, keys: DataFrame, write: str) -> None:
+        layout = _derivable(self.partition_by, self.key)
+        if set(layout) >= set(self.key):
+            # Spark needs a column inside the files, and so few keys need no folders.
+            layout = [name for name in layout if name in SHARDS]
+        writer = _with_shards(keys.distinct(), layout).write.partitionBy(*layout)
+        writer.parquet(f"{self.path}/keys/write={write}")
+
+    def _add_change(
+        self, earlier: _Commit, write: str, key_writes: list[str], rows: DataFrame, progress: dict
+    ) -> None:
+        changes = earlier.changes + 1
+        self._commit([*earlier.row_writes, write], key_writes, rows, progress, changes)
+        # As with the carries of a counter, the 8th change merges 8 folders and the 64th merges 15.
+        folders = 1
+        while changes % _FOLDERS_PER_MERGE == 0:
+            folders, changes = folders + _FOLDERS_PER_MERGE - 1, changes // _FOLDERS_PER_MERGE
+        if folders > 1:
+            self._merge_last(folders)
+
+    def _merge_last(self, count: int) -> None:
+        commit = self._existing_commit()
+        older, recent = commit.row_writes[:-count], commit.row_writes[-count:]
+        write, rows = self._write(self._live_rows(commit, recent, {}))
+        key_writes = [name for name in commit.key_writes if name in older]
+        if key_writes != commit.key_writes:
+            self._write_keys(self._replaced_keys(commit, recent, {}).select(*self.key), write)
+            key_writes.append(write)
+        self._commit([*older, write], key_writes, rows, {}, commit.changes)
+
+    def _live_rows(
+        self, commit: _Commit, writes: list[str], touched: dict[str, Column]
+    ) -> DataFrame:
+        """The rows of the last ``writes`` that are not replaced, in the ``touched`` partitions."""
+        schema = StructType.fromJson(commit.schema)
+        rows = self._scan("rows", writes, schema, commit.partition_by)
+        for condition in touched.values():
+            rows = rows.where(condition)
+        if set(writes) & set(commit.key_writes):
+            replaced = self._replaced_keys(commit, writes, touched)
+            rows = lookup(rows, replaced, commit.key, "left").where("write >= nvl(replaced_by, 0)")
+        return rows.select(*schema.names)
+
+    def _replaced_keys(
+        self, commit: _Commit, writes: list[str], touched: dict[str, Column]
+    ) -> DataFrame:
+        writes = [name for name in commit.key_writes if name in writes]
+        keys = self._scan("keys", writes, StructType.fromJson(commit.schema), commit.partition_by)
+        for name in _derivable(list(touched), commit.key):
+            keys = keys.where(touched[name])
+        return keys.groupBy(*commit.key).agg(F.max("write").alias("replaced_by"))
 
     def _commit(
-        self, row_writes: list[str], key_writes: list[str], rows: DataFrame, progress: dict
+        self,
+        row_writes: list[str],
+        key_writes: list[str],
+        rows: DataFrame,
+        progress: dict,
+        changes: int = 0,
     ) -> None:
-        progress, schema = self.progress() | progress, rows.schema.jsonValue()
-        commit = _Commit(row_writes, key_writes, self.key, self.partition_by, progress, schema)
+        described = self.key, self.partition_by, self.progress() | progress, rows.schema.jsonValue()
+        commit = _Commit(row_writes, key_writes, *described, changes)
         self._folder.create(f"commits/{row_writes[-1]}.json", json.dumps(asdict(commit)).encode())
 
     def _last_commit(self) -> _Commit | None:
         name = self._folder.last_name("commits/*.json")
         return _Commit(**json.loads(self._folder.read(f"commits/{name}"))) if name else None
 
+    def _existing_commit(self) -> _Commit:
+        commit = self._last_commit()
+        if commit is None:
+            raise FileNotFoundError(f"no table has been stored at {self.path}")
+        return commit
+
     def _commit_to_build_on(self) -> _Commit | None:
         commit = self._last_commit()
         if commit and (commit.key, commit.partition_by) != (self.key, self.partition_by):
             raise ValueError(f"{self.path} was stored with another key or partitioning")
         return commit
 
-    def _scan(self, part: str, writes: list[str], schema: StructType) -> DataFrame:
+    def _scan(
+        self, part: str, writes: list[str], schema: StructType, partition_by: list[str]
+    ) -> DataFrame:
+        schema = StructType(list(schema))
+        for name in ["write", *filter(SHARDS.get, partition_by)]:
+            schema.add(name, "long")
         return (
-            self.spark.read.schema(StructType(list(schema)).add("write", "long"))
+            self.spark.read.schema(schema)
             .option("basePath", f"{self.path}/{part}")
             .parquet(*(f"{self.path}/{part}/write={write}" for write in writes))
         )
+
+
+def _derivable(partitions: list[str], columns: Sequence[str]) -> list[str]:
+    """Those of the partition columns whose values follow from ``columns``."""
+    return [name for name in partitions if SHARDS.get(name, [name])[0] in columns]
+
+
+def _with_shards(rows: DataFrame, partitions: list[str]) -> DataFrame:
+    shards = {name: F.expr(SHARDS[name][1]) for name in partitions if name in SHARDS}
+    return rows.withColumns(shards) if shards else rows
