@@ -1,85 +1,138 @@
-"""Finding amounts that are the sum of two or three others, within groups of bounded size."""
+"""Finding amounts that are the sum of two or three others, among a bounded number of amounts.
+
+One rule chooses the groups. Exact sums go before near ones, and two pieces before three. Within
+each such stage there are turns: every whole proposes its favourite group, and a proposal that
+outranks all others on each of its amounts is taken as often as the stock allows. Favourites and
+ranks are drawn by a hash of the amounts, so that wholes seldom want the same piece and few turns
+are needed.
+
+A whole's favourite overall is the best of its favourites in any blocks that cover the amounts, so
+the search may be cut into blocks of any size without changing the outcome.
+"""
 
-from array import array
-from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from itertools import product
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-PIECE_COUNTS = (2, 3)
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_NO_LIMIT = np.iinfo(np.int64).max
+
+# The rows of one side and amount: whether they are local, and the amount.
+Pile = tuple[bool, int]
+
+
+class Block(NamedTuple):
+    """Distinct, positive, ascending ``amounts`` and the ``stock`` of each."""
+
+    amounts: np.ndarray
+    stock: np.ndarray
+
+
+class Proposal(NamedTuple):
+    """A whole and its pieces, largest first. The least ``rank`` is the best."""
+
+    rank: list[int]
+    whole: int
+    pieces: list[int]
 
-# Among up to this many amounts an exact sum is telling, and cheap enough to look for first.
-_EXACT_FIRST_UP_TO = 100
-_TRIED_AT_ONCE = 512
 
+class Find(NamedTuple):
+    """A group that is taken so many ``times``; ``is_local`` is the side of its whole."""
 
-def combinations_in(amounts: str, sides: str, stock: str, slack: int) -> Column:
-    """The finds of :func:`find_combinations` on three array columns."""
+    is_local: bool
+    whole: int
+    pieces: list[int]
+    times: int
 
-    @F.pandas_udf("array<array<long>>")
-    def finds(*columns: pd.Series) -> pd.Series:
-        groups = ([values.tolist() for values in group] for group in zip(*columns))
-        return pd.Series([list(find_combinations(*group, slack)) for group in groups])
 
-    return finds(amounts, sides, stock)
+def stages(slack: int) -> list[tuple[int, int]]:
+    """The allowed gap and the number of pieces of each stage, most convincing first."""
+    return [(gap, count) for gap in sorted({0, slack}) for count in (2, 3)]
 
 
-def find_combinations(
-    amounts: Sequence[int], sides: Sequence[bool], stock: Sequence[int], slack: int
-) -> Iterator[list[int]]:
-    """Use up the ``stock`` of positive, ascending ``amounts`` until no combination is left.
+def find_combinations(piles: Mapping[Pile, int], slack: int) -> Iterator[Find]:
+    """Use up the stock of ``piles`` until no group whose sum is within ``slack`` is left."""
+    stock = Counter(piles)
+    for gap, count in stages(slack):
+        hopeful = set(stock)
+        while offers := sorted(_offers(stock, hopeful, gap, count)):
+            wanted = set()
+            for (_, whole, pieces), is_local in offers:
+                uses = Counter([(is_local, whole), *((not is_local, piece) for piece in pieces)])
+                if wanted.isdisjoint(uses):
+                    times = min(stock[pile] // uses[pile] for pile in uses)
+                    stock.subtract({pile: times * uses[pile] for pile in uses})
+                    yield Find(is_local, whole, pieces, times)
+                wanted.update(uses)
+            hopeful = {(is_local, proposal.whole) for proposal, is_local in offers}
 
-    Yields ``[times, whole, *pieces]``, by index; the pieces are of the other side than the whole.
-    Their sum is within ``slack`` of it. The most convincing explanations are taken first: exact
-    sums before near ones, and two pieces before three.
 
-    A search ends at its first hit, so the more amounts there are, the sooner it tends to end.
+def favourites(wholes: np.ndarray, blocks: list[Block], gap: int) -> list[Proposal]:
+    """Each whole's best group with one piece from each of two or three descending ``blocks``."""
+    least, most = (sum(block.amounts[end] for block in blocks) for end in (0, -1))
+    wholes = wholes[(wholes >= least - gap) & (wholes <= most + gap)]
+    if not len(wholes):
+        return []
+    if len(blocks) == 2:
+        pieces = _best_pairs(wholes, wholes, np.full(len(wholes), _NO_LIMIT), *blocks, gap)
+    else:
+        pieces = _best_triples(wholes, *blocks, gap)
+    wholes, pieces = wholes[pieces[:, -1] > 0], pieces[pieces[:, -1] > 0]
+    ranks = np.column_stack([_draw(wholes, pieces[:, :-1]), -pieces[:, -1]])
+    return list(map(Proposal, ranks.tolist(), wholes.tolist(), pieces.tolist()))
+
+
+def _offers(
+    stock: Mapping[Pile, int], hopeful: set[Pile], gap: int, count: int
+) -> Iterator[tuple[Proposal, bool]]:
+    left = sorted(pile for pile, size in stock.items() if size)
+    for is_local in (False, True):
+        wholes = [pile[1] for pile in left if pile[0] == is_local and pile in hopeful]
+        pieces = [(pile[1], stock[pile]) for pile in left if pile[0] != is_local]
+        if wholes and sum(size for _, size in pieces) >= count:
+            for proposal in favourites(np.array(wholes), [Block(*np.array(pieces).T)] * count, gap):
+                yield proposal, is_local
+
+
+def _draw(wholes: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+    """How little each whole, by row, likes each piece. For one whole no two pieces tie."""
+    mixed = (wholes.astype(np.uint64)[:, None] * _MIXER + pieces.astype(np.uint64)) * _MIXER
+    return ((mixed ^ mixed >> 32) * _MIXER).astype(np.int64)
+
+
+def _best_pairs(
+    wholes: np.ndarray, rests: np.ndarray, taken: np.ndarray, upper: Block, lower: Block, gap: int
+) -> np.ndarray:
+    """Per row, the favourite two pieces that sum to its rest, or zeros.
+
+    One piece of the amount ``taken`` is already used, and none may be larger.
+    """
+    available = upper.stock - (upper.amounts == taken[:, None])
+    missing = rests[:, None] - upper.amounts
+    limit = np.minimum(missing + gap, upper.amounts - (available < 2))
+    partners = np.append(0, lower.amounts)[lower.amounts.searchsorted(limit, "right")]
+    fits = (partners > 0) & (partners >= missing - gap)
+    fits &= (available > 0) & (upper.amounts <= taken[:, None])
+    best = np.arange(len(wholes)), np.where(fits, _draw(wholes, upper.amounts), _NO_LIMIT).argmin(1)
+    return np.column_stack([upper.amounts[best[1]], partners[best]]) * fits[best][:, None]
+
+
+def _best_triples(
+    wholes: np.ndarray, top: Block, upper: Block, lower: Block, gap: int
+) -> np.ndarray:
+    """Per whole, its favourite three pieces; the last is zero if it has none.
+
+    The sums of two pieces are listed once for all wholes, and tell which largest pieces to try.
     """
-    stock = list(stock)
-    by_side = [[at for at, own in enumerate(sides) if own == side] for side in (True, False)]
-    gaps = (0, slack) if len(amounts) <= _EXACT_FIRST_UP_TO else (slack,)
-    for gap, count, (wholes, pieces) in product(gaps, PIECE_COUNTS, (by_side, by_side[::-1])):
-        # The shelf shows each piece as often as a single combination could use it.
-        shelf = [piece for piece in pieces for _ in range(min(stock[piece], count))]
-        sizes = array("q", (amounts[piece] for piece in shelf))
-        for whole in wholes:
-            low, high = amounts[whole] - gap, amounts[whole] + gap
-            while stock[whole] and (places := _places_summing(sizes, len(sizes), count, low, high)):
-                uses = Counter([whole, *(shelf[place] for place in places)])
-                times = min(stock[member] // uses[member] for member in uses)
-                yield [times, *uses.elements()]
-                for member in uses:
-                    stock[member] -= times * uses[member]
-                    start, end = bisect_left(shelf, member), bisect_right(shelf, member)
-                    del shelf[start + stock[member] : end], sizes[start + stock[member] : end]
-
-
-def _places_summing(sizes: array, end: int, count: int, low: int, high: int) -> list[int]:
-    """Where ``count`` of the ascending ``sizes[:end]`` sum to ``low..high``; empty if nowhere."""
-    first = max(bisect_left(sizes, low // count, 0, end), count - 1)
-    last = bisect_right(sizes, high - sum(sizes[: count - 1]), 0, end) - 1
-    largest = range(last, first - 1, -1)
-    if count == 2:
-        return _pair_summing(sizes, largest, low, high) if largest else []
-    for place in largest:
-        size = sizes[place]
-        if rest := _places_summing(sizes, place, count - 1, low - size, high - size):
-            return [*rest, place]
-    return []
-
-
-def _pair_summing(sizes: array, larger: range, low: int, high: int) -> list[int]:
-    """A place in ``larger`` and one before it whose sizes sum to ``low..high``; empty if none."""
-    values = np.frombuffer(sizes, np.int64)
-    for start in larger[::_TRIED_AT_ONCE]:
-        tried = np.arange(start, max(start - _TRIED_AT_ONCE, larger.stop), -1)
-        partners = np.minimum(values.searchsorted(high - values[tried], "right"), tried) - 1
-        fits = (partners >= 0) & (values[partners] + values[tried] >= low)
-        if fits.any():
-            return [int(places[fits.argmax()]) for places in (partners, tried)]
-    return []
+    sums = np.append(np.sort(upper.amounts[:, None] + lower.amounts, axis=None), _NO_LIMIT)
+    rests = wholes[:, None] - top.amounts
+    untried = sums[sums.searchsorted(rests - gap)] <= np.minimum(rests + gap, 2 * top.amounts)
+    draws, pieces = _draw(wholes, top.amounts), np.zeros((len(wholes), 3), np.int64)
+    while len(rows := np.flatnonzero(untried.any(axis=1) & (pieces[:, -1] == 0))):
+        tried = np.where(untried[rows], draws[rows], _NO_LIMIT).argmin(axis=1)
+        untried[rows, tried] = False
+        largest = pieces[rows, 0] = top.amounts[tried]
+        pieces[rows, 1:] = _best_pairs(wholes[rows], rests[rows, tried], largest, upper, lower, gap)
+    return pieces

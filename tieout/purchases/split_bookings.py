@@ -1,37 +1,36 @@
 """Unmatched rows that one side holds whole and the other as two or three pieces.
 
-The chosen groups share no row, and no further group can be formed from the rest. The search is a
-subset-sum problem per supplier-month and sign, and one task solves it wherever there are at most
-``SEARCH_SIZE`` rows.
-
-A crowded supplier-month is first reduced to piles, its distinct amounts with their counts. Cheap
-passes deal the piles into shards at random and take what each shard holds. Once those stop paying,
-a thorough pass searches every combination of blocks of amounts whose sums could still meet a whole.
-The supplier-month is finished when such a pass finds nothing.
-"""
+The chosen groups share no row, and no further group can be formed from the rest. Each
+supplier-month and sign is reduced to piles, its distinct amounts with their counts, and groups of
+piles are chosen by the rule of :mod:`tieout.operators.subset_sums`.
 
-from collections.abc import Sequence
-from itertools import count
+A task searches blocks of at most ``SEARCH_SIZE`` amounts, which takes time and memory in the square
+of that. If each side is one block, one task plays all the turns. Otherwise every turn is a Spark
+job over the combinations of blocks whose sums can meet. The groups are the same either way.
+"""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.money import to_paise
 from tieout.operators.groups import split_by_size
-from tieout.operators.joins import broadcast_if_small, lookup, restrict_to, spread, union_all
-from tieout.operators.subset_sums import combinations_in
+from tieout.operators.joins import lookup, spread, union_all
+from tieout.operators.subset_sums import Block, favourites, find_combinations, stages
 from tieout.purchases.check import unmatched_groups
 from tieout.purchases.ledger import ROW_ID
 from tieout.rules import PurchaseRules
 from tieout.scratch import materialize
 from tieout.sides import side_counts
 
-SEARCH_SIZE = 100_000
+SEARCH_SIZE = 1_000
 
-# Cheap passes go on while each one uses up at least this share of the scarcer side's piles.
-_WORTHWHILE_PROGRESS = 0.05
 # A combination that repeats is unfolded in runs of this length, which are dealt out to tasks.
 _RUN_LENGTH = 10_000
+# What names a group of piles: the side and amount of its whole, and the amounts of its pieces.
+_GROUP = ("whole_is_local", "whole", "pieces")
+_GROUP_TYPES = "whole_is_local boolean, whole long, pieces array<long>"
 
 
 def split_bookings(
@@ -46,156 +45,144 @@ def split_bookings(
         .with_totals(key, **side_counts())
         .rows()
         .where("local_rows > 0 and gov_rows > 0 and local_rows + gov_rows >= 3")
-        .selectExpr(
-            *key, *ROW_ID, "is_local", "paise", f"local_rows + gov_rows > {search_size} as crowded"
-        )
+        .select(*_pile(key), *ROW_ID)
     )
-    single_rows = rows.where("not crowded").withColumn("stock", F.lit(1))
-    groups = _search(single_rows, key, ROW_ID, slack)
-    if not rows.where("crowded").isEmpty():
-        crowded = _search_crowded(rows.where("crowded"), key, slack, search_size)
-        groups = union_all([groups, crowded])
+    piles = rows.groupBy(*_pile(key)).agg(F.count("*").alias("stock"))
+    piles = materialize(split_by_size(piles, key, rows).with_totals(key, **side_counts()).rows())
+    is_crowded = F.greatest("local_rows", "gov_rows") > search_size
+
+    found = [_search_in_one_task(piles.where(~is_crowded), key, slack)]
+    if not piles.where(is_crowded).isEmpty():
+        found += _search_in_turns(piles.where(is_crowded), key, slack, search_size)
+    groups = _assign_rows(materialize(union_all(found)), rows, key)
     return groups.withColumn("piece", F.explode("pieces")).selectExpr(
         *(f"{role}.{name} as {role}_{name}" for role in ("piece", "whole") for name in ROW_ID),
         *rules.supplier_key,
     )
 
 
-def _search(items: DataFrame, cell: list[str], identity: Sequence[str], slack: int) -> DataFrame:
-    """Search each cell in a task. A find is a ``whole``, its ``pieces`` and how many ``times``.
-
-    The whole and the pieces are structs of the items' ``identity`` columns.
-    """
-    item = F.struct("paise", "is_local", F.struct(*identity).alias("identity"), "stock")
-    found = combinations_in("items.paise", "items.is_local", "items.stock", slack)
-    unfolded = """
-        inline(transform(found, find -> struct(
-            find[0] as times,
-            items[find[1]].identity as whole,
-            transform(slice(find, 3, size(find)), at -> items[at].identity) as pieces
-        )))
-    """
+def _pile(key: list[str]) -> list[str]:
+    return [*key, "is_local", "paise"]
+
+
+def _search_in_one_task(piles: DataFrame, key: list[str], slack: int) -> DataFrame:
+    """The groups of piles of each key, and how many ``times`` each is taken."""
+
+    def search(sides: np.ndarray, amounts: np.ndarray, stock: np.ndarray) -> list[tuple]:
+        own = dict(zip(zip(sides.tolist(), amounts.tolist()), stock.tolist()))
+        return list(map(tuple, find_combinations(own, slack)))
+
+    @F.pandas_udf(f"array<struct<{_GROUP_TYPES}, times long>>")
+    def finds(*columns: pd.Series) -> pd.Series:
+        return pd.Series(list(map(search, *columns)))
+
     return (
-        spread(items, *cell)
-        .groupBy(*cell)
-        .agg(F.sort_array(F.collect_list(item)).alias("items"))
-        .withColumn("found", found)
-        .selectExpr(*cell, unfolded)
+        spread(piles, *key)
+        .groupBy(*key)
+        .agg(F.collect_list(F.struct("is_local", "paise", "stock")).alias("piles"))
+        .select(*key, F.inline(finds("piles.is_local", "piles.paise", "piles.stock")))
     )
 
 
-def _search_crowded(rows: DataFrame, key: list[str], slack: int, search_size: int) -> DataFrame:
-    """The groups of crowded supplier-months, found among their piles and then given rows."""
-    amount = ["is_local", "paise"]
-    pile = [*key, *amount]
-    piles = materialize(rows.groupBy(*pile).agg(F.count("*").alias("stock")))
-    chosen, left, thorough = [], _scarcer_piles(piles, key), False
-    for seed in count():
-        if thorough:
-            cells = _promising_cells(piles, key, slack, max(search_size // 4, 1))
-        else:
-            shards = piles.groupBy(*key).agg(F.ceil(F.count("*") / search_size).alias("shards"))
-            shard = F.array(F.pmod(F.xxhash64(F.lit(seed), *amount), "shards"))
-            cells = lookup(piles, broadcast_if_small(shards), key).withColumn("cell", shard)
-        found = materialize(_search(cells, [*key, "cell"], amount, slack))
-        if thorough:
-            found = materialize(_without_conflicts(found, key, pile))
-            unfinished = found
-        else:
-            unfinished = shards.where("shards > 1")
-        chosen.append(found)
-
-        used = _slots(found).groupBy(*pile).agg(F.sum("times").alias("used"))
-        rest = restrict_to(piles, unfinished.select(*key))
-        rest = lookup(rest, used, pile, "left").selectExpr(*pile, "stock - nvl(used, 0) as stock")
-        piles = materialize(rest.where("stock > 0"))
-        before, left = left, _scarcer_piles(piles, key)
-        if not left:
-            break
-        thorough = not thorough and left > before * (1 - _WORTHWHILE_PROGRESS)
-    return _assign_rows(union_all(chosen), rows, key, pile)
-
-
-def _scarcer_piles(piles: DataFrame, key: list[str]) -> int:
-    """The number of piles on whichever side has fewer, over all supplier-months."""
-    scarcer = F.least(*side_counts().values()).alias("scarcer")
-    return piles.groupBy(*key).agg(scarcer).agg(F.sum("scarcer")).first()[0] or 0
-
-
-def _promising_cells(piles: DataFrame, key: list[str], slack: int, block_size: int) -> DataFrame:
-    """Copy the piles into one ``cell`` per combination of blocks that could hold a group.
-
-    Each side's amounts are cut into ascending blocks. A cell has one block of wholes and three of
-    pieces, some of which may be the same, and exists only if a whole lies within the pieces' sums.
-    """
-    side = [*key, "is_local"]
+def _search_in_turns(
+    piles: DataFrame, key: list[str], slack: int, block_size: int
+) -> list[DataFrame]:
+    """The same for keys with several blocks, as one table per turn."""
+    side, pile = [*key, "is_local"], _pile(key)
     ranked = split_by_size(piles, side).numbered(side, ["paise"], "rank").rows()
-    ranked = materialize(ranked.withColumn("block", F.expr(f"(rank - 1) div {block_size}")))
-    blocks = ranked.groupBy(*side, "block").agg(
-        F.min("paise").alias("low"),
-        F.max("paise").alias("high"),
-        F.collect_list("paise").alias("all"),
-    )
-
-    def pieces(name: str) -> DataFrame:
-        return blocks.selectExpr(*side, f"struct(block, low, high) as {name}")
+    piles = materialize(ranked.selectExpr(*pile, "stock", f"(rank - 1) div {block_size} as block"))
+    chosen = []
+    for gap, count in stages(slack):
+        # A whole that finds no group in one turn finds none later in the stage.
+        piles = piles.withColumn("hopeful", F.lit(True))
+        while not (proposals := materialize(_proposals(piles, key, gap, count))).isEmpty():
+            chosen.append(materialize(_granted(proposals, piles, key)))
+            slots = union_all([_slots(chosen[-1]), _slots(proposals).where("slot = 0")])
+            outcome = slots.groupBy(*pile).agg(F.expr("sum(times) used"), F.expr("min(slot) slot"))
+            piles = lookup(piles, outcome, pile, "left").selectExpr(
+                *pile, "stock - nvl(used, 0) as stock", "block", "slot <=> 0 as hopeful"
+            )
+            piles = materialize(piles.where("stock > 0"))
+            if piles.where("hopeful").isEmpty():
+                break
+    return chosen
+
+
+def _proposals(piles: DataFrame, key: list[str], gap: int, count: int) -> DataFrame:
+    """Each hopeful whole's favourite group of ``count`` pieces, with its ``rank``."""
+    side, parts = [*key, "whole_is_local"], [f"piece_{n}" for n in range(count)]
+    wholes = piles.where("hopeful").withColumn("whole_is_local", F.col("is_local"))
+    pieces = piles.withColumn("whole_is_local", ~F.col("is_local"))
+
+    def blocks(members: DataFrame, name: str, **aggregates: str) -> DataFrame:
+        described = (F.expr(value).alias(f"{name}_{what}") for what, value in aggregates.items())
+        return members.groupBy(*side, F.col("block").alias(name)).agg(*described)
+
+    # Blocks are combined by their bounds alone, largest piece first, as long as the sums can meet.
+    bounds = {"low": "min(paise)", "high": "max(paise)"}
+    cells = blocks(wholes, "wholes", **bounds)
+    for done, part in enumerate(parts, start=1):
+        low, high = (" + ".join(f"{name}_{end}" for name in parts[:done]) for end in bounds)
+        cells = lookup(cells, blocks(pieces, part, **bounds), side).where(
+            f"{part} <= {parts[max(done - 2, 0)]} and {low} - {gap} <= wholes_high"
+            f" and {high} + {count - done} * {part}_high + {gap} >= wholes_low"
+        )
+    for name, members in {"wholes": wholes, **dict.fromkeys(parts, pieces)}.items():
+        content = blocks(members, name, piles="sort_array(collect_list(struct(paise, stock)))")
+        cells = lookup(cells, content, [*side, name])
 
-    wholes = blocks.selectExpr(*key, "not is_local as is_local", "struct(block, all) as whole")
+    def search(amounts: np.ndarray, *arrays: np.ndarray) -> list[tuple]:
+        own = list(map(Block, arrays[::2], arrays[1::2]))
+        return list(map(tuple, favourites(amounts, own, gap)))
 
-    def meets_whole(low: str, high: str) -> str:
-        return f"exists(whole.all, paise -> paise between {low} - {slack} and {high} + {slack})"
+    @F.pandas_udf("array<struct<rank array<long>, whole long, pieces array<long>>>")
+    def propose(*columns: pd.Series) -> pd.Series:
+        return pd.Series(list(map(search, *columns)))
 
-    # Blocks are taken from the largest piece down. Two pieces are covered where c repeats b.
-    cells = lookup(wholes, pieces("a"), side).where(meets_whole("a.low", "3 * a.high"))
-    cells = lookup(spread(cells, *side, "whole.block", "a"), pieces("b"), side).where(
-        f"b.block <= a.block and {meets_whole('a.low + b.low', 'a.high + 2 * b.high')}"
-    )
-    least = "a.low + b.low + if(c.block = b.block, 0, c.low)"
-    cells = lookup(cells, pieces("c"), side).where(
-        f"c.block <= b.block and {meets_whole(least, 'a.high + b.high + c.high')}"
-    )
-    members = cells.selectExpr(
-        *key,
-        "array(bigint(is_local), whole.block, a.block, b.block, c.block) as cell",
-        "stack(4, not is_local, whole.block, is_local, a.block, is_local, b.block,"
-        " is_local, c.block) as (is_local, block)",
+    arrays = (f"{part}_piles.{field}" for part in parts for field in ("paise", "stock"))
+    return (
+        spread(cells, *side, "wholes", *parts)
+        .select(*side, F.inline(propose("wholes_piles.paise", *arrays)))
+        .groupBy(*side, "whole")
+        .agg(F.min(F.struct("rank", "pieces")).alias("best"))
+        .select(*side, "whole", "best.*")
     )
-    return lookup(members.distinct(), ranked, [*side, "block"])
 
 
-def _without_conflicts(found: DataFrame, key: list[str], pile: list[str]) -> DataFrame:
-    """Give each pile to the first cell that wants it, and keep the finds that got all of theirs."""
-    slots = _slots(found)
-    owners = slots.groupBy(*pile).agg(F.min("cell").alias("owner"))
+def _granted(proposals: DataFrame, piles: DataFrame, key: list[str]) -> DataFrame:
+    """The proposals that outrank all others on each of their piles, and their ``times``."""
+    pile = _pile(key)
+    claim = F.struct("rank", "whole", "pieces", "whole_is_local").alias("claim")
+    claims = _slots(proposals).groupBy(*pile, claim).agg(F.count("*").alias("uses"))
+    owners = claims.groupBy(*pile).agg(F.min("claim").alias("claim"))
     return (
-        lookup(slots, owners, pile)
-        .groupBy(*key, "cell", "times", "whole", "pieces")
-        .agg(F.expr("bool_and(cell = owner) as granted"))
-        .where("granted")
-        .drop("granted")
+        lookup(lookup(claims, owners, [*pile, "claim"]), piles, pile)
+        .groupBy(*key, *(f"claim.{name}" for name in _GROUP))
+        .agg(F.sum("uses").alias("won"), F.expr("min(stock div uses) as times"))
+        .where("won = size(pieces) + 1")
+        .drop("won")
     )
 
 
 def _slots(found: DataFrame) -> DataFrame:
-    """One row per member of each find, with its pile's columns; ``slot`` 0 is the whole."""
-    members = found.selectExpr("*", "posexplode(array_prepend(pieces, whole)) as (slot, member)")
-    return members.select("*", "member.*").drop("member")
+    """One row per member of each group, with its pile's columns; ``slot`` 0 is the whole."""
+    members = found.selectExpr("*", "posexplode(array_prepend(pieces, whole)) as (slot, paise)")
+    return members.withColumn("is_local", F.expr("whole_is_local = (slot = 0)"))
 
 
-def _assign_rows(found: DataFrame, rows: DataFrame, key: list[str], pile: list[str]) -> DataFrame:
-    """Turn finds among piles into groups of rows: a pile's k-th use takes its k-th row."""
-    group = [*key, "whole", "pieces", "repeat"]
+def _assign_rows(found: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """Turn groups of piles into groups of rows: a pile's k-th use takes its k-th row."""
+    pile = _pile(key)
     runs = _slots(found).selectExpr("*", f"explode(sequence(1, times, {_RUN_LENGTH})) as run")
     uses = spread(runs, *pile, "run").selectExpr(
         "*", f"explode(sequence(run, least(times, run + {_RUN_LENGTH - 1}))) as repeat"
     )
-    uses = split_by_size(materialize(uses), pile)
-    uses = uses.numbered(pile, ["whole", "pieces", "repeat", "slot"], "depth").rows()
-    rows = split_by_size(rows, pile).numbered(pile, ROW_ID, "depth").rows()
+    uses = split_by_size(uses, pile, rows).numbered(pile, [*_GROUP, "repeat", "slot"], "depth")
+    rows = split_by_size(rows, pile).numbered(pile, ROW_ID, "depth")
     row = F.struct(*ROW_ID)
     return (
-        lookup(uses, rows, [*pile, "depth"])
-        .groupBy(*group)
+        lookup(uses.rows(), rows.rows(), [*pile, "depth"])
+        .groupBy(*key, *_GROUP, "repeat")
         .agg(
             F.max(F.when(F.expr("slot = 0"), row)).alias("whole_row"),
             F.collect_list(F.when(F.expr("slot > 0"), row)).alias("piece_rows"),
