@@ -8,7 +8,7 @@ A hot supplier-month is cut into ranges of amounts and worn down in passes. Each
 case, the partner that it gets when it competes only with the rows of its own range. Two rows that
 are each other's best case are a final pair, and a row without a best case can never be paired. A
 pile, the rows of one side and amount, shows a range only its first rows; deep piles that prefer
-each other are paired off by a join.
+each other, and a deep pile with two equally near ones that prefer it, are paired off by joins.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tieout.functions.money import from_paise, to_paise
 from tieout.operators.closest import NO_PARTNER, closest_partners
 from tieout.operators.groups import hot_group_rows, salted_lookup, split_by_size
-from tieout.operators.joins import spread, union_all
+from tieout.operators.joins import lookup, spread, union_all
 from tieout.purchases.check import with_verdict
 from tieout.purchases.ledger import ROW_ID
 from tieout.rules import PurchaseRules
@@ -42,7 +42,7 @@ def closest_first_pairs(ledger: DataFrame, rules: PurchaseRules = PurchaseRules(
     found = []
     for number in count():
         members = groups.ordinary.selectExpr("*", "is_local as chooses", "false as has_more")
-        choices = _choose(members, key, reach).where("partner is not null")
+        choices = _choose(members, key, reach, least_offers=1).where("partner is not null")
         found.append(choices.selectExpr(*key, "chooser as local", "partner as gov"))
         if groups.hot is None:
             break
@@ -82,7 +82,10 @@ class _Pass:
         rows = materialize(by_pile.numbered(self.pile, ROW_ID, "depth").rows())
         piles = materialize(self._piles(rows))
         best_cases = materialize(self._best_cases(rows, piles))
-        pairs = self._mutual(best_cases).union(self._pile_pairs(rows, piles))
+        leanings = materialize(self._leanings(piles))
+        pairs = self._mutual(best_cases).union(self._pile_pairs(rows, leanings))
+        if not (arms := self._arms(leanings)).isEmpty():
+            pairs = pairs.union(self._tied_pairs(rows, materialize(arms)))
         pairs = materialize(pairs.distinct())
 
         # If a row has no best case, neither have those behind it in its pile.
@@ -139,33 +142,68 @@ class _Pass:
         votes = best_cases.where("partner is not null").groupBy(*self.key, local, gov).count()
         return votes.where("count = 2").drop("count")
 
-    def _pile_pairs(self, rows: DataFrame, piles: DataFrame) -> DataFrame:
-        """Pair off, depth by depth, the piles that are each other's favourite, hidden rows and all.
-
-        A pile invites its favourite's rows only ahead of the first row of an equally near rival.
-        """
+    def _leanings(self, piles: DataFrame) -> DataFrame:
+        """Each pile with its ``favourite`` within reach, and an equally near ``rival`` or null."""
         market = Window.partitionBy(*self.market)
         ways = (market.orderBy(way("paise"), way("chooses")) for way in (F.asc, F.desc))
         offer = F.expr("if(chooses, null, struct(paise, head))")
         either_side = (F.last(offer, ignorenulls=True).over(way) for way in ways)
         ranked = "near -> struct(abs(near.paise - paise) as distance, near.head, near.paise)"
-        invitations = (
+        return (
             self._in_markets(piles)
             .withColumn("nearest", F.array_compact(F.array(*either_side)))
             .withColumn("nearest", F.expr(f"sort_array(transform(nearest, {ranked}))"))
             .selectExpr("*", "get(nearest, 0) as favourite", "get(nearest, 1) as rival")
             .where(f"chooses and favourite.distance <= {self.reach}")
-            .selectExpr(
-                *self.key,
-                "not is_local as is_local",
-                "favourite.paise",
-                "if(is_local, paise, favourite.paise) as local_paise",
-                "if(is_local, favourite.paise, paise) as gov_paise",
-                "if(rival.distance = favourite.distance, rival.head, null) as cutoff",
-            )
+            .withColumn("rival", F.expr("if(rival.distance = favourite.distance, rival, null)"))
+            .selectExpr(*self.pile, "size > shown as is_deep", "favourite", "rival")
+        )
+
+    def _arms(self, leanings: DataFrame) -> DataFrame:
+        """The two piles that tie for a deep ``centre``, where each prefers it to all others."""
+        wanted = leanings.where("is_deep and rival is not null").selectExpr(
+            *self.key,
+            "not is_local as is_local",
+            "explode(array(favourite.paise, rival.paise)) as paise",
+            "paise as centre",
+        )
+        devoted = leanings.where("rival is null").selectExpr(*self.pile, "favourite.paise centre")
+        arms = F.count("*").over(Window.partitionBy(*self.key, "is_local", "centre"))
+        return wanted.intersect(devoted).withColumn("arms", arms).where("arms = 2")
+
+    def _tied_pairs(self, rows: DataFrame, arms: DataFrame) -> DataFrame:
+        """The k-th row of a centre gets the k-th row of its two arms taken together."""
+        star = [*self.key, "is_local", "centre"]
+        queued = materialize(salted_lookup(rows.drop("depth"), arms, self.pile, "line_id"))
+        ranked = split_by_size(queued, star).numbered(star, ROW_ID, "depth").rows()
+        suitors = ranked.select(
+            *self.key,
+            F.expr("not is_local as is_local"),
+            F.expr("centre as paise"),
+            "depth",
+            _row_if("true").alias("suitor"),
+        )
+        return lookup(rows, suitors, [*self.pile, "depth"]).select(
+            *self.key,
+            F.coalesce(_row_if("is_local"), "suitor").alias("local"),
+            F.coalesce(_row_if("not is_local"), "suitor").alias("gov"),
+        )
+
+    def _pile_pairs(self, rows: DataFrame, leanings: DataFrame) -> DataFrame:
+        """Pair off, depth by depth, the piles that are each other's favourite, hidden rows and all.
+
+        A pile invites its favourite's rows only ahead of the first row of an equally near rival.
+        """
+        invitations = leanings.selectExpr(
+            *self.key,
+            "not is_local as is_local",
+            "favourite.paise",
+            "if(is_local, paise, favourite.paise) as local_paise",
+            "if(is_local, favourite.paise, paise) as gov_paise",
+            "rival.head as cutoff",
         )
         return (
-            salted_lookup(rows, materialize(invitations), self.pile, "line_id")
+            salted_lookup(rows, invitations, self.pile, "line_id")
             .where(_before_cutoff())
             .groupBy(*self.key, "local_paise", "gov_paise", "depth")
             .agg(
@@ -177,7 +215,7 @@ class _Pass:
         )
 
 
-def _choose(members: DataFrame, market: list[str], reach: int) -> DataFrame:
+def _choose(members: DataFrame, market: list[str], reach: int, least_offers: int = 0) -> DataFrame:
     """Pair within each market: one row per ``chooser``, with its ``partner`` and ``index``."""
     return (
         members.groupBy(*market)
@@ -186,7 +224,7 @@ def _choose(members: DataFrame, market: list[str], reach: int) -> DataFrame:
             F.sort_array(F.collect_list(_row_if("not chooses"))).alias("offers"),
             F.expr("collect_set(if(has_more and not chooses, paise, null)) as unseen"),
         )
-        .where("size(choosers) > 0")
+        .where(f"size(choosers) > 0 and size(offers) >= {least_offers}")
         .withColumn("indexes", closest_partners("choosers.paise", "offers.paise", "unseen", reach))
         .selectExpr(
             *market,
