@@ -1,110 +1,82 @@
-"""Finding each text's most similar other by shared trigrams, exactly and with equi-joins only."""
+"""Finding each text's most similar other by shared trigrams, with work linear in the texts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.operators.groups import salted_lookup
 from tieout.operators.joins import lookup, spread, union_all
 from tieout.scratch import materialize
 
-# How many of a text's rarest trigrams are tried first, to learn how good a match must be to count.
-_FIRST_PROBES = 2
+_BANDS = 24
+# How many of a band's least hashes two texts must share, from the coarsest bucket to the finest.
+_DEPTHS = (2, 3, 5, 8)
+_TEXTS_PER_BUCKET = 8
 
 
 def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
     """For each distinct ``text`` in ``wanted``, the most similar one in ``known``, as ``match``.
 
-    ``similarity`` is the Jaccard index of the two sets of three-character substrings. Texts without
-    a match of at least ``threshold`` are left out.
-
-    This is a prefix-filter join (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", 2008). With each text's trigrams ranked from rare to common, two texts can only be
-    similar if they share an early one. Three further cuts keep common trigrams from pairing
-    everything with everything, and none of them can lose a best match:
-
-    * Known texts that have the same trigrams from some rank on, as all that end in "Private
-      Limited" do, are represented there by the shortest of them.
-    * The rarest trigrams are tried first; later ones only where they could still beat that result.
-    * A 64-bit signature rules out most pairs before their trigrams are fetched.
+    ``similarity`` is the exact Jaccard index of the two sets of three-character substrings. Texts
+    without a match of at least ``threshold`` are left out. The search is by MinHash, so a best
+    match can be missed; at a similarity of 0.6 that takes a crowd of nearly as good ones.
     """
-    texts = materialize(_ranked_trigrams(wanted, known))
-    entries = texts.select("*", F.posexplode("grams").alias("rank", "gram"))
-    entries = entries.withColumn("remaining", F.expr("size(grams) - rank"))
-    entries = entries.where(F.expr("remaining / size") >= threshold)
-    index = (
-        entries.where("is_known")
-        .groupBy("gram", "remaining", F.expr("xxhash64(slice(grams, rank + 1, remaining))"))
-        .agg(F.expr("min(struct(size, id, signature)) as other"))
-        .selectExpr("gram", "remaining as other_remaining", "other")
-    )
-    probes = entries.where("not is_known").select(
-        "id", "size", "signature", "rank", "gram", "remaining"
-    )
-    rarest = probes.where(f"rank < {_FIRST_PROBES}").withColumn("to_beat", F.lit(0.0))
-    first = materialize(_best(_scored(_candidates(rarest, index, threshold), texts)))
-    rest = (
-        probes.where(f"rank >= {_FIRST_PROBES}")
-        .join(first.selectExpr("id", "similarity as to_beat"), "id", "left")
-        .fillna({"to_beat": 0.0})
-        .where("remaining / size > to_beat")
-    )
-    best = _best(first.union(_scored(_candidates(rest, index, threshold), texts)))
-    return best.where(F.col("similarity") >= threshold).select("text", "match", "similarity")
-
-
-def _candidates(probes: DataFrame, index: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of ids that share a probed trigram and could still be similar enough."""
-    shared = "least(remaining, other_remaining)"
-    differing = "bit_count(signature ^ other.signature)"
-    ceiling = F.least(
-        F.expr(f"{shared} / (size + other.size - {shared})"),
-        F.expr(f"(size + other.size - {differing}) / (size + other.size + {differing})"),
-    )
+    texts = trigram_sets(wanted, known)
+    pairs = materialize(candidate_pairs(texts).where(F.col("ceiling") >= threshold).distinct())
+    own = texts.where("not is_known").select("id", "text", "grams")
+    others = texts.where("is_known").selectExpr("id as other_id", "struct(text, grams) as other")
+    best = F.max(F.struct("similarity", F.col("other.text").alias("match"), "text"))
     return (
-        lookup(probes, index, ["gram"])
-        .where((ceiling >= threshold) & (ceiling > F.col("to_beat")))
-        .selectExpr("id", "other.id as other_id")
-        .distinct()
-    )
-
-
-def _scored(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    own = texts.where("not is_known").select("id", "text", "size", "grams")
-    others = texts.where("is_known").selectExpr("id as other_id", "struct(text, size, grams) other")
-    return (
-        lookup(lookup(pairs, others, ["other_id"]), own, ["id"])
+        lookup(salted_lookup(pairs, others, ["other_id"], "id"), own, ["id"])
         .withColumn("shared", F.expr("size(array_intersect(grams, other.grams))"))
-        .withColumn("similarity", F.expr("shared / (size + other.size - shared)"))
-        .select("id", "similarity", F.col("other.text").alias("match"), "text")
+        .withColumn("similarity", F.expr("shared / (size(grams) + size(other.grams) - shared)"))
+        .groupBy("id")
+        .agg(best.alias("best"))
+        .select("best.text", "best.match", "best.similarity")
+        .where(F.col("similarity") >= threshold)
     )
 
 
-def _ranked_trigrams(wanted: DataFrame, known: DataFrame) -> DataFrame:
-    """Each text with an ``id`` and its trigrams.
-
-    ``size`` counts them all. ``grams`` lists those that any known text has, rarest first. In
-    ``signature`` each of them flips one bit.
-    """
+def trigram_sets(wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Each text with an ``id``, its ``grams``, and a ``signature`` in which each flips one bit."""
     sides = [wanted.withColumn("is_known", F.lit(False)), known.withColumn("is_known", F.lit(True))]
     texts = union_all(sides).where("length(text) >= 3").select("is_known", "text").distinct()
-    # A digest stands in for the text, so that a long text is not copied to each of its trigrams.
-    texts = materialize(texts.withColumn("id", F.unhex(F.md5("text"))))
     trigram = "letters[at] || letters[at + 1] || letters[at + 2]"
     trigrams = f"array_distinct(transform(sequence(0, size(letters) - 3), at -> {trigram}))"
-    spelled = spread(texts, "id").withColumn("letters", F.split("text", ""))
-    grams = spelled.selectExpr("is_known", "id", f"explode({trigrams}) as gram")
-    frequency = grams.where("is_known").groupBy("gram").agg(F.count("*").alias("uses"))
-    return (
-        lookup(grams, frequency, ["gram"], "left")
-        .groupBy("is_known", "id")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr("sort_array(collect_list(if(uses > 0, struct(uses, gram), null))).gram grams"),
-            F.expr("bit_xor(shiftleft(1L, pmod(hash(gram), 64))) as signature"),
-        )
-        .join(texts, ["is_known", "id"])
+    flipped = "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, pmod(hash(gram), 64)))"
+    return materialize(
+        spread(texts, "text")
+        .withColumn("letters", F.split("text", ""))
+        .selectExpr("is_known", "unhex(md5(text)) as id", "text", f"{trigrams} as grams")
+        .withColumn("signature", F.expr(flipped))
     )
 
 
-def _best(scored: DataFrame) -> DataFrame:
-    best = F.max(F.struct("similarity", "match", "text")).alias("best")
-    return scored.groupBy("id").agg(best).select("id", "best.*")
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """The ``id`` and ``other_id`` of texts that meet in a bucket, and a ``ceiling`` on similarity.
+
+    Each band orders the trigrams by a hash of its own, and a bucket holds the texts whose first few
+    agree (Bawa et al., "LSH Forest", 2005). A crowded bucket, as of all names that end in "Private
+    Limited", is split by the following hashes into finer ones that hold all its texts. For itself
+    it offers the shortest, which are the best matches of a text that shares only the common part.
+    """
+    least = f"slice(sort_array(transform(grams, gram -> xxhash64(band, gram))), 1, {max(_DEPTHS)})"
+    buckets = ", ".join(f"xxhash64(slice(least, 1, {depth}))" for depth in _DEPTHS)
+    entries = texts.selectExpr(
+        "is_known",
+        "struct(size(grams) as size, id, signature) as own",
+        f"explode(transform(sequence(1, {_BANDS}), band -> {least})) as least",
+    ).selectExpr("is_known", "own", f"explode(array_distinct(array({buckets}))) as bucket")
+    # Spark applies this limit before the shuffle too, so no bucket is ever gathered whole.
+    index = (
+        entries.where("is_known")
+        .withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("own")))
+        .where(f"place <= {_TEXTS_PER_BUCKET}")
+        .selectExpr("bucket", "own as other")
+    )
+    both = "own.size + other.size"
+    differing = "greatest(bit_count(own.signature ^ other.signature), abs(own.size - other.size))"
+    return salted_lookup(entries.where("not is_known"), index, ["bucket"], "own.id").selectExpr(
+        "own.id",
+        "other.id as other_id",
+        f"({both} - {differing}) / ({both} + {differing}) as ceiling",
+    )
