@@ -68,7 +68,20 @@ def test_a_time_that_daylight_saving_skips_is_kept(check):
     check(parsed, dict.fromkeys(texts, datetime(2023, 3, 12, 2, 30)))
 
 
-@pytest.mark.parametrize("pattern", ["YYYY-MM-DD", "d/M/yyyy'", "%d/%m/%Y"])
+def test_times_with_a_t_half_days_or_fractions_are_read_on_request(check):
+    formats = ["yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-ddTHH:mm:ss.SSS", "d/M/yyyy h:mm a"]
+    expected = {
+        "2023-03-12T02:30:00": datetime(2023, 3, 12, 2, 30),
+        "2022-04-05T10:00:00.5": datetime(2022, 4, 5, 10, 0, 0, 500_000),
+        "2022-04-05T10:00:00.1234569": datetime(2022, 4, 5, 10, 0, 0, 123_456),
+        "5/4/2022 12:15 am": datetime(2022, 4, 5, 0, 15),
+        "5/4/2022 1:15 PM": datetime(2022, 4, 5, 13, 15),
+        "5/4/2022 13:15 PM": None,
+    }
+    check(parse_sales_date("text", formats), expected)
+
+
+@pytest.mark.parametrize("pattern", ["YYYY-MM-DD", "d/M/yyyy h:mm", "d/M/yyyy'", "%d/%m/%Y"])
 def test_unknown_date_patterns_are_refused(spark, pattern):
     with pytest.raises(ValueError, match="may only use"):
         parse_sales_date("text", [pattern])

@@ -21,8 +21,13 @@ _FIELD_SHAPES = {
     "d": "[0-9]{1,2}",
     "HH": "[0-9]{2}",
     "H": "[0-9]{1,2}",
+    "hh": "[0-9]{2}",
+    "h": "[0-9]{1,2}",
     "mm": "[0-9]{2}",
     "ss": "[0-9]{2}",
+    "S": "[0-9]{1,9}",
+    "a": "[AaPp][Mm]",
+    "T": "T",
 }
 _SEPARATORS = " ,-./:"
 _ISO_PATTERNS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
@@ -32,8 +37,11 @@ _UTC_CLOCK = "timestampadd(MICROSECOND, unix_micros({}), timestamp_ntz'1970-01-0
 def parse_sales_date(text: str, formats: Sequence[str] = SALES_DATE_FORMATS) -> Column:
     """Read a date, with its time of day if any, by the first pattern that gives a real one.
 
-    Outer spaces are ignored. Text that fits no pattern gives null.
+    Outer spaces are ignored. Text that fits no pattern gives null. A pattern may have a literal T,
+    quoted or not, ``h`` with ``a`` for AM and PM, and ``S`` for up to nine decimals of a second,
+    which are cut to microseconds.
     """
+    formats = [re.sub("S+", "S", pattern.replace("'T'", "T")) for pattern in formats]
     attempts = (
         f"if(trim({text}) rlike r'{_shape(pattern)}', {_reading(f'trim({text})', pattern)}, null)"
         for pattern in formats
@@ -75,7 +83,8 @@ def _reading(text: str, pattern: str) -> str:
     """SQL that reads text of the pattern's shape, by the cheapest means that will do."""
     if pattern in _ISO_PATTERNS:
         return f"try_cast({text} as timestamp_ntz)"
-    if "H" not in pattern:
+    pattern = pattern.replace("T", r"\'T\'").replace("S", "S" * 9)
+    if "H" not in pattern.upper():
         return f"cast(try_to_date({text}, '{pattern}') as timestamp_ntz)"
     # Read as UTC, so that no daylight-saving change can move the time.
     return _UTC_CLOCK.format(f"try_to_timestamp({text} || 'Z', '{pattern}X')")
@@ -86,6 +95,8 @@ def _shape(pattern: str) -> str:
 
     It fixes the number of digits, and spares the JVM an exception for each pattern that fails.
     """
+    if ("h" in pattern) != ("a" in pattern):
+        raise ValueError(f"date pattern {pattern!r} may only use h and a together")
     parts = []
     for field in (match.group() for match in re.finditer(r"(.)\1*", pattern)):
         if field not in _FIELD_SHAPES and field[0] not in _SEPARATORS:
