@@ -1,9 +1,11 @@
 """Closest-first pairing, carrying forward and split bookings, against brute force."""
 
+from collections import Counter
 from datetime import date
-from itertools import combinations, product
+from itertools import combinations, combinations_with_replacement, product
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,10 +15,11 @@ from tests.support.compare import assert_same_rows, defined_rows, rows_of, tuple
 from tests.support.tables import read_rows, write_tables
 from tieout import PurchaseRules
 from tieout.operators.closest import NO_PARTNER, UNSEEN_PARTNER, choose_closest
-from tieout.operators.subset_sums import find_combinations
+from tieout.operators.subset_sums import Block, favourites, find_combinations
 from tieout.plans.inputs import read_purchases
 from tieout.plans.purchase_analysis import closest_first_pairing, split_and_merged_bookings
 from tieout.plans.purchases import carry_forward_open_items
+from tieout.purchases import closest_pairs
 from tieout.purchases.split_bookings import split_bookings
 from tieout.sinks.stored_table import StoredTable
 from tieout.sources.tables import PURCHASE_TABLES
@@ -75,6 +78,24 @@ def test_closest_first_pairing_of_a_hot_supplier(spark, tmp_path, hot_groups):
     assert_same_rows(closest_first_pairing(spark, data_dir), expected)
 
 
+def test_deep_piles_that_tie_are_settled_in_one_pass(spark, tmp_path, hot_groups, monkeypatch):
+    """Each pile is dozens of times as deep as what a pass shows of it."""
+    run, passes = closest_pairs._Pass.run, []
+
+    def counted_run(this, rows):
+        passes.append(this.number)
+        return run(this, rows)
+
+    monkeypatch.setattr(closest_pairs._Pass, "run", counted_run)
+    random = Random(4)
+    local = [500] * 600 + random.choices([898, 902], k=600)
+    gov = random.choices([499, 501], k=603) + [900] * 600
+    data_dir = one_supplier(tmp_path, local, gov)
+    expected = brute_force.closest_first(defined_rows("judged_purchases", data_dir))
+    assert_same_rows(closest_first_pairing(spark, data_dir), expected)
+    assert passes == [0]
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 def test_carry_forward(spark, request, tables, hot_groups):
     data_dir = request.getfixturevalue(tables)
@@ -105,38 +126,69 @@ def test_carry_forward_continues_from_the_stored_open_rows(spark, awkward_dir, t
     assert_same_rows(carry_forward_open_items(spark, awkward_dir, out_dir, after=october), expected)
 
 
+def test_carry_forward_takes_in_late_rows_unasked(spark, awkward_dir, tmp_path, out_dir):
+    def is_late(row: dict) -> bool:
+        is_recent = row["tax_period"] > date(2022, 10, 1)
+        return is_recent and (row["line_id"] % 7 == 0 or row["business_id"] == 2)
+
+    early = {
+        name: [row for row in read_rows(awkward_dir, name) if not is_late(row)]
+        for name in PURCHASE_TABLES
+    }
+    first = carry_forward_open_items(spark, write_tables(tmp_path / "early", **early), out_dir)
+    expected = brute_force.carry_forward(defined_rows("purchase_rows", awkward_dir))
+    assert first.count() < len(expected)
+    for _ in range(2):
+        assert_same_rows(carry_forward_open_items(spark, awkward_dir, out_dir), expected)
+
+
+def single_rows(local, gov) -> Counter:
+    return Counter([*((True, amount) for amount in local), *((False, amount) for amount in gov)])
+
+
 @settings(max_examples=500)
-@given(st.lists(st.tuples(st.integers(1, 30), st.booleans(), st.integers(1, 7)), max_size=7))
-def test_find_combinations_leaves_no_combination(items):
-    items.sort()
-    sizes, is_local, stock = ([item[at] for item in items] for at in range(3))
-    for times, whole, *pieces in list(find_combinations(sizes, is_local, stock, 1)):
-        assert times > 0 and len(pieces) in (2, 3)
-        assert abs(sizes[whole] - sum(sizes[piece] for piece in pieces)) <= 1
-        assert all(is_local[piece] != is_local[whole] for piece in pieces)
-        for member in (whole, *pieces):
-            stock[member] -= times
-    assert min(stock, default=0) >= 0
-    left = [at for at, copies in enumerate(stock) for _ in range(min(copies, 3))]
-    for whole, count in product(left, (2, 3)):
-        others = [sizes[at] for at in left if is_local[at] != is_local[whole]]
-        assert all(abs(sizes[whole] - sum(pieces)) > 1 for pieces in combinations(others, count))
+@given(st.dictionaries(st.tuples(st.booleans(), st.integers(1, 30)), st.integers(1, 7), max_size=7))
+def test_find_combinations_leaves_no_combination(piles):
+    stock = Counter(piles)
+    for is_local, whole, pieces, times in find_combinations(piles, 1):
+        assert times > 0 and len(pieces) in (2, 3) and abs(whole - sum(pieces)) <= 1
+        stock.subtract([(is_local, whole), *((not is_local, piece) for piece in pieces)] * times)
+    assert min(stock.values(), default=0) >= 0
+    left = [pile for pile, copies in stock.items() for _ in range(min(copies, 3))]
+    for (is_local, whole), count in product(left, (2, 3)):
+        others = [amount for side, amount in left if side != is_local]
+        assert all(abs(whole - sum(pieces)) > 1 for pieces in combinations(others, count))
+
+
+@settings(max_examples=300)
+@given(
+    st.dictionaries(st.integers(1, 25), st.integers(1, 3), min_size=1, max_size=9),
+    st.integers(1, 4),
+    st.integers(2, 3),
+    st.integers(0, 2),
+)
+def test_favourites_do_not_depend_on_the_size_of_blocks(pieces, size, count, gap):
+    wholes, piles, best = np.arange(1, 70), np.array(sorted(pieces.items())), {}
+    blocks = [Block(*piles[start : start + size].T) for start in range(0, len(piles), size)]
+    for cell in combinations_with_replacement(blocks[::-1], count):
+        for proposal in favourites(wholes, list(cell), gap):
+            best[proposal.whole] = min(proposal, best.get(proposal.whole, proposal))
+    assert sorted(best.values()) == sorted(favourites(wholes, [Block(*piles.T)] * count, gap))
 
 
 def test_a_lone_pair_is_found_among_thousands_of_pieces():
-    pieces = [7, *range(100, 300_000, 100)]
+    hundreds = range(100, 300_000, 100)
     for whole in (107, 150_007, 299_907):
-        sizes = sorted([*pieces, whole])
-        found = find_combinations(sizes, [size == whole for size in sizes], [1] * len(sizes), 1)
-        assert [[sizes[at] for at in members] for _, *members in found] == [[whole, 7, whole - 7]]
-    sizes = sorted([*range(100, 300_000, 100), 150_020, 150_030, 300_050])
-    [found] = find_combinations(sizes, [size == 300_050 for size in sizes], [1] * len(sizes), 1)
-    assert [sizes[at] for at in found[1:]] == [300_050, 150_020, 150_030]
+        found = find_combinations(single_rows([whole], [7, *hundreds]), 1)
+        assert list(found) == [(True, whole, [whole - 7, 7], 1)]
+    found = find_combinations(single_rows([300_050], [*hundreds, 150_020, 150_030]), 1)
+    assert list(found) == [(True, 300_050, [150_030, 150_020], 1)]
 
 
-def test_an_exact_split_is_preferred_to_a_near_one():
-    found = find_combinations([30, 40, 60, 75, 100], [True] * 4 + [False], [1] * 5, 10)
-    assert list(found) == [[1, 4, 1, 2]]
+@pytest.mark.parametrize("padding", [0, 96, 900])
+def test_an_exact_split_is_preferred_to_a_near_one(padding):
+    piles = single_rows([30, 40, 60, 75, *range(5_000, 5_000 + padding)], [100])
+    assert list(find_combinations(piles, 10)) == [(False, 100, [60, 40], 1)]
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -149,7 +201,7 @@ def test_split_bookings(spark, request, tables):
 
 
 def test_split_bookings_of_a_crowded_supplier(spark, tmp_path):
-    """Copies that combine many times over, and rare combinations that no random shard holds."""
+    """Copies that combine many times over, and rare groups that span several blocks."""
     random = Random(5)
     local = [100] * 41 + [random.randrange(1_000, 90_000) for _ in range(30)]
     gov = [200] * 9 + [300] * 6 + [sum(random.sample(local[41:], 3)) for _ in range(6)]
@@ -157,6 +209,7 @@ def test_split_bookings_of_a_crowded_supplier(spark, tmp_path):
     data_dir = one_supplier(tmp_path, [*local, 16_004], gov)
     ledger = read_purchases(spark, data_dir, PurchaseRules())
     pieces = rows_of(split_bookings(ledger, search_size=12))
+    assert_same_rows(pieces, split_bookings(ledger))
     assert len(pieces) > 40
     unmatched = defined_rows("unmatched_purchases", data_dir)
     brute_force.assert_valid_and_maximal_splits(pieces, unmatched)

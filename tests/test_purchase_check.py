@@ -141,3 +141,21 @@ def test_a_rerun_writes_only_the_touched_scopes(spark, tmp_path, out_dir):
     assert tuples_of(changes, "business_id", "status") == [(1, "resolved"), (2, "open"), (3, "new")]
     second_write = pq.read_table(f"{out_dir}/purchase_exceptions/rows/write=000000002")
     assert second_write["business_id"].to_pylist() == [3]
+
+
+def test_a_rerun_is_the_same_in_a_used_folder_after_a_stop_and_twice(spark, tmp_path, out_dir):
+    def stop(*_):
+        raise InterruptedError
+
+    bookings = [{"business_id": business, "gstin": "A", "taxable_value": 50} for business in (1, 2)]
+    strangers = [bookings[0] | {"business_id": 9}]
+    jobs.reconcile_purchases(spark, write_tables(tmp_path, purchase_register=strangers), out_dir)
+    moved = bookings[0] | {"line_id": 1, "business_id": 3}
+    data_dir = write_tables(tmp_path / "own", purchase_register=bookings, register_edits=[moved])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(jobs.edits, "exception_changes", stop)
+        jobs.rerun_corrected_scopes(spark, data_dir, out_dir)
+    expected = [(1, "resolved"), (2, "open"), (3, "new")]
+    for _ in range(2):
+        changes = jobs.rerun_corrected_scopes(spark, data_dir, out_dir)
+        assert tuples_of(changes, "business_id", "status") == expected

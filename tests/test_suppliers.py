@@ -1,5 +1,7 @@
 """The supplier name history across runs."""
 
+import pytest
+
 from tests.support.compare import tuples_of
 from tests.support.tables import APRIL, JUNE, MAY, write_tables
 from tieout.plans.suppliers import supplier_name_history
@@ -28,3 +30,23 @@ def test_further_months_are_merged_into_the_stored_history(spark, tmp_path_facto
         unchanged,
         ("C", 1, "Gamma", MAY, None),
     ]
+
+
+def test_late_rows_are_merged_unasked(spark, tmp_path_factory, out_dir):
+    def merge(*filings: tuple) -> list[tuple]:
+        names = ("business_id", "gstin", "tax_period", "trade_name")
+        rows = [dict(zip(names, filing)) for filing in filings]
+        data_dir = write_tables(tmp_path_factory.mktemp("month"), portal_invoices=rows)
+        return tuples_of(supplier_name_history(spark, data_dir, out_dir))
+
+    early = [(1, "A", month, "Alpha") for month in (APRIL, MAY, JUNE)]
+    assert merge(*early) == [("A", 1, "Alpha", APRIL, None)]
+    late, new_business = (1, "A", MAY, "ALPHA"), (2, "B", APRIL, "Beta")
+    with pytest.raises(ValueError, match="must also hold .*2022-06-01"):
+        merge(late)
+    assert merge(*early, late, new_business) == [
+        ("A", 1, "Alpha", APRIL, MAY),
+        ("A", 2, "ALPHA", MAY, JUNE),
+        ("A", 3, "Alpha", JUNE, None),
+        ("B", 1, "Beta", APRIL, None),
+    ]

@@ -34,6 +34,13 @@ def lower_ascii(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def fingerprint(*columns: Column | str) -> Column:
+    """Aggregate: a short text that changes if a row is added, removed or altered, in any order."""
+    # The hash skips nulls, so without the flags a value could move to the next column unnoticed.
+    row = F.xxhash64(*columns, *map(F.isnull, columns))
+    return F.concat_ws(":", F.count("*"), F.bit_xor(row)).alias("fingerprint")
+
+
 def compose_invoice_no(voucher_code: str, bill_no: str) -> Column:
     """The books' own number for a voucher, such as 'PV/0012'. A missing part is left empty."""
     return F.expr(f"coalesce({voucher_code}, '') || '/' || coalesce({bill_no}, '')")

@@ -96,6 +96,10 @@ class Groups:
         """Add or replace columns."""
         return self.transform(lambda rows: rows.withColumns(columns))
 
+    def with_hot_written(self) -> Groups:
+        """Write the hot groups' rows down, so that the several passes over them share one scan."""
+        return self._route(lambda rows: rows, materialize)
+
     def spread_hot(self, keys: Sequence[str]) -> Groups:
         """Deal the hot groups' rows over the cluster by ``keys`` that only a few rows share."""
         return self._route(lambda rows: rows, lambda rows: spread(rows, *keys))

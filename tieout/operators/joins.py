@@ -28,7 +28,12 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Compute a table of narrow rows now, and mark it for broadcast only if they turn out few."""
     table = materialize(table)
-    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if has_few_rows(table) else table
+
+
+def has_few_rows(table: DataFrame) -> bool:
+    """Whether a written table of narrow rows, or a part of one, is small enough to broadcast."""
+    return table.count() <= MAX_BROADCAST_ROWS
 
 
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

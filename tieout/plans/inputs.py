@@ -1,14 +1,12 @@
-"""What the jobs start from: the ledgers of a data folder, and where an earlier run stopped."""
+"""What the jobs start from: the ledgers of a data folder."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.purchases.ledger import portal_purchases, purchase_ledger
 from tieout.rules import PurchaseRules, SalesRules
 from tieout.sales.ledger import sales_ledger
-from tieout.sinks.stored_table import StoredTable
 from tieout.sources.tables import PURCHASE_TABLES, SALES_TABLES, read_tables
 
 
@@ -27,12 +25,3 @@ def read_sales(spark: SparkSession, data_dir: str, rules: SalesRules) -> DataFra
 def read_portal_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The portal's invoices and notes as filed, in one table."""
     return portal_purchases(*read_tables(spark, data_dir, "portal_invoices", "portal_notes"))
-
-
-def resume_after(stored: StoredTable, still_right: date | None) -> date | None:
-    """The last month that a month-by-month table need not take in again; None if it has none.
-
-    That is the month noted as ``through``, or the earlier one that is ``still_right``.
-    """
-    through = stored.progress().get("through")
-    return min(date.fromisoformat(through), still_right or date.max) if through else None

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import format_purchase_date
-from tieout.operators.joins import restrict_to
-from tieout.plans.inputs import read_purchases, resume_after
+from tieout.functions.text import fingerprint
+from tieout.operators.joins import lookup, restrict_to
+from tieout.plans.inputs import read_purchases
+from tieout.plans.months import resume
 from tieout.purchases import carry_forward, check, edits, trends
 from tieout.purchases import ledger as ledgers
 from tieout.purchases.ledger import AMOUNTS, ROW_ID
 from tieout.purchases.report import purchase_report_lines
-from tieout.rules import PurchaseRules
+from tieout.rules import PurchaseRules, normal_form
 from tieout.scratch import materialize
 from tieout.sinks.output import Output
 from tieout.sinks.report_files import write_reports
@@ -98,7 +100,8 @@ def supplier_exception_counts(
 ) -> DataFrame:
     """The suppliers of each report, with the number and value of their exceptions per direction."""
     ledger = read_purchases(spark, data_dir, rules)
-    return check.count_by_supplier(check.purchase_exceptions(ledger, rules), ledger, rules)
+    exceptions = materialize(check.purchase_exceptions(ledger, rules))
+    return check.count_by_supplier(exceptions, ledger, rules)
 
 
 def rerun_corrected_scopes(
@@ -109,25 +112,43 @@ def rerun_corrected_scopes(
 ) -> DataFrame:
     """Check again only the scopes that corrections touch; tell what is resolved, open or new.
 
-    The result is compared with, and replaces those scopes in, the stored ``purchase_exceptions``.
-    If there are none yet, the uncorrected books are checked first. The comparison is kept as
-    ``exception_changes``.
+    The result replaces those scopes in ``purchase_exceptions``. It is compared with the exceptions
+    of the uncorrected books, which are kept apart, so a repeated run gives the same comparison
+    whatever else has used the folder. The comparison is kept as ``exception_changes``.
     """
     register, invoices, notes = read_tables(spark, data_dir, *PURCHASE_TABLES)
     corrections = read_table(spark, data_dir, "register_edits")
     output = Output(spark, out_dir)
-    stored = output.table("purchase_exceptions", rules.scope)
-    if not stored.exists():
-        uncorrected = ledgers.purchase_ledger(register, invoices, notes, rules)
-        stored.replace(check.purchase_exceptions(uncorrected, rules))
-    before = stored.read()
+    before = _baseline(ledgers.purchase_ledger(register, invoices, notes, rules), output, rules)
 
     touched = materialize(edits.touched_scopes(register, corrections)).select(*rules.scope)
     corrected = edits.corrected_register(register, corrections)
     ledger = restrict_to(ledgers.purchase_ledger(corrected, invoices, notes, rules), touched)
-    stored.replace(check.purchase_exceptions(ledger, rules), keys=touched)
-    changes = edits.exception_changes(before, stored.read())
-    return output.table("exception_changes").overwrite(changes)
+    stored = output.table("purchase_exceptions", rules.scope)
+    rechecked = stored.replace(check.purchase_exceptions(ledger, rules), keys=touched)
+    after = lookup(before, touched, rules.scope, "left_anti").union(rechecked)
+    return output.table("exception_changes").overwrite(edits.exception_changes(before, after))
+
+
+def _baseline(ledger: DataFrame, output: Output, rules: PurchaseRules) -> DataFrame:
+    """The ledger's exceptions, from ``uncorrected_exceptions``.
+
+    ``uncorrected_scopes`` notes from which rows and rules each scope there was worked out. It is
+    written last, and a scope that it lacks or knows differently is checked first.
+    """
+    baseline = output.table("uncorrected_exceptions", rules.scope)
+    covered = output.table("uncorrected_scopes", rules.scope)
+    checked = fingerprint(*ROW_ID, "gstin", "invoice_no", "invoice_date", *AMOUNTS)
+    scopes = ledger.groupBy(*rules.scope).agg(checked, F.lit(normal_form(rules)).alias("rules"))
+    scopes = lacking = materialize(scopes)
+    if covered.exists():
+        lacking = materialize(scopes.subtract(covered.read()))
+        ledger = restrict_to(ledger, lacking.select(*rules.scope))
+    if not (covered.exists() and lacking.isEmpty()):
+        found = baseline.replace(check.purchase_exceptions(ledger, rules), keys=lacking)
+        output.table("purchase_exceptions", rules.scope).replace(found, keys=lacking)
+        covered.replace(lacking)
+    return lookup(baseline.read(), scopes, rules.scope, "left_semi")
 
 
 def carry_forward_open_items(
@@ -140,23 +161,22 @@ def carry_forward_open_items(
     """Clear rows oldest first, carrying the rest from month to month for up to three months.
 
     ``open_items`` keeps, per month, the rows then open and those cleared or given up in it. A run
-    starts from the open rows of the last month stored and closes all later months of the input.
-    After late rows, name the last month that is still right as ``after``. Returns each row's fate.
+    starts from the open rows of the last stored month before any new, late or changed rows, or of
+    the earlier month ``after``, and closes all later months of the input. Returns each row's fate.
     """
     ledger = read_purchases(spark, data_dir, rules)
     stored = Output(spark, out_dir).table("open_items", ["as_of"], ["as_of"])
-    after = resume_after(stored, after)
-    items = check.with_supplier(ledger).select(*carry_forward.ITEM_COLUMNS)
-    redone = None
+    items = ledger.select(*carry_forward.ITEM_COLUMNS)
+    work = resume(stored, items, after)
+    items, after, through, redone = check.with_supplier(items), work.after, work.through, None
     if after:
         carried = stored.read().where((F.col("as_of") == after) & (F.col("status") == "open"))
         items = items.where(F.col("tax_period") > after).union(carried.select(*items.columns))
         redone = stored.read().where(F.col("as_of") > after)
 
-    [through] = ledger.agg(F.greatest(F.max("tax_period"), F.lit(after))).first()
     cleared = carry_forward.clear_oldest_first(items)
     statements = carry_forward.monthly_statements(cleared, after, through)
-    stored.replace(statements, keys=redone, through=through and through.isoformat())
+    stored.replace(statements, keys=redone, months=work.months)
     is_final = (F.col("status") != "open") | (F.col("as_of") == through)
     return stored.read().where(is_final).drop("bucket", "as_of")
 

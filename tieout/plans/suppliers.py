@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.joins import restrict_to
-from tieout.plans.inputs import read_portal_purchases, read_purchases, resume_after
+from tieout.plans.inputs import read_portal_purchases, read_purchases
+from tieout.plans.months import resume
+from tieout.purchases.ledger import ROW_ID
 from tieout.rules import PurchaseRules
 from tieout.scratch import materialize
 from tieout.sinks.output import Output
@@ -35,22 +37,22 @@ def supplier_name_history(
 ) -> DataFrame:
     """Keep each supplier's successive portal names in ``name_history``, and return all of it.
 
-    A run merges the months after the last one stored, closing the names that changed. After late
-    rows, name the last month that is still right as ``after``.
+    A run merges the months from the first with new, late or changed rows on, and in any case those
+    later than ``after``, closing the names that changed.
     """
     stored = Output(spark, out_dir).table("name_history", ["gstin"])
-    after = resume_after(stored, after)
     portal = read_portal_purchases(spark, data_dir)
+    work = resume(stored, portal.select(*ROW_ID, "tax_period", "gstin", "trade_name"), after)
+    after = work.after
     unmerged = portal.where(F.col("tax_period") > after) if after else portal
     monthly = materialize(names.monthly_names(unmerged))
-    [through] = monthly.agg(F.greatest(F.max("valid_from"), F.lit(after)).cast("string")).first()
     touched = None
     if after:
         history, is_settled = stored.read(), F.col("valid_from") <= after
         touched = monthly.select("gstin").union(history.where(~is_settled).select("gstin"))
         earlier = restrict_to(history.where(is_settled), touched)
         monthly = monthly.union(earlier.select(*monthly.columns))
-    stored.replace(names.name_history(monthly), keys=touched, through=through)
+    stored.replace(names.name_history(monthly), keys=touched, months=work.months)
     return stored.read()
 
 

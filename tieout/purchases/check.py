@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tieout.functions.money import label_verdict, total, total_where, within_tolerance
 from tieout.functions.text import or_empty
 from tieout.operators.groups import Groups, split_by_size
-from tieout.operators.joins import lookup
+from tieout.operators.joins import has_few_rows, lookup
 from tieout.purchases.ledger import AMOUNTS, last_portal_name, local_minus_gov
 from tieout.rules import PurchaseRules
 from tieout.sides import DIRECTIONS, SIDES, direction_counts, exception_side, side_counts
@@ -77,6 +77,7 @@ def with_verdict(ledger: DataFrame, rules: PurchaseRules) -> Groups:
     """The rows that have a gstin, each with its supplier-month's two gaps and ``fails``."""
     return (
         split_by_size(with_supplier(ledger), rules.supplier_key)
+        .with_hot_written()
         .with_totals(
             rules.supplier_key,
             taxable_gap=F.sum(local_minus_gov("taxable_value")),
@@ -135,13 +136,18 @@ def sort_exceptions(exceptions: DataFrame, rules: PurchaseRules = PurchaseRules(
 def count_by_supplier(
     exceptions: DataFrame, ledger: DataFrame, rules: PurchaseRules = PurchaseRules()
 ) -> DataFrame:
-    """Per supplier-month with exceptions: its name, and their number and value per direction."""
+    """Per supplier-month with exceptions: its name, and their number and value per direction.
+
+    ``exceptions`` is read more than once. If they are few, only their suppliers' names are sought.
+    """
     key = rules.supplier_key
     counts = exceptions.groupBy(*key).agg(
         *direction_counts(),
         *(total_where(f"side = '{to}'", "taxable_value").alias(f"{to}_value") for to in DIRECTIONS),
     )
     portal = with_supplier(ledger).where("not is_local")
+    if has_few_rows(exceptions):
+        portal = portal.join(F.broadcast(exceptions.select(*key)), key, "left_semi")
     names = portal.groupBy(*key).agg(last_portal_name().alias("name"))
     return lookup(counts, names, key, "left").select(
         *key, or_empty("name").alias("name"), *counts.columns[len(key) :]

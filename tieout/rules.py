@@ -1,6 +1,7 @@
 """The settings of the two checks."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 
 # Rows are only ever compared within one scope: one business and one month.
@@ -75,3 +76,11 @@ class SalesRules:
     def __post_init__(self) -> None:
         if not self.date_formats:
             raise ValueError("date_formats must name at least one pattern")
+
+
+def normal_form(rules: PurchaseRules | SalesRules) -> str:
+    """A text that is the same for equal rules, however their numbers were spelled."""
+    settings = asdict(rules)
+    if "tolerance" in settings:
+        settings["tolerance"] = f"{Decimal(settings['tolerance']).normalize():f}"
+    return json.dumps(settings)
