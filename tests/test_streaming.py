@@ -1,13 +1,14 @@
 """Streams end in the same state however their rows are batched and wherever they are stopped."""
 
 from datetime import timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, defined_rows, tuples_of
-from tests.support.tables import LOADED, read_rows, write_tables
+from tests.support.tables import JUNE, LOADED, read_rows, write_tables
 from tieout.jobs import JOBS
 from tieout.sinks.stored_table import StoredTable
 from tieout.sources.tables import PURCHASE_TABLES, SALES_TABLES
@@ -78,3 +79,27 @@ def test_an_alert_is_raised_updated_and_withdrawn(spark, tmp_path, out_dir):
     assert file_on_portal("other", day=31) == [("S1", None)]
     assert file_on_portal("S1", day=40) == [("S1", LOADED + timedelta(40))]
     assert file_on_portal("S1", day=29) == []
+
+
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("stream_purchase_exceptions", ["purchase_register"]),
+        ("stream_sales_overdue", SALES_TABLES),
+        ("stream_edit_history", ["register_edits"]),
+        ("apply_register_edits", ["purchase_register", "register_edits"]),
+    ],
+)
+def test_a_batch_opens_no_file_of_untouched_partitions(spark, tmp_path, out_dir, name, tables):
+    def run(*rows: dict) -> None:
+        tagged = {table: [row | {"invoice_no": table} for row in rows] for table in tables}
+        JOBS[name](spark, write_tables(tmp_path / "feed", **tagged), out_dir)
+
+    row = {"gstin": "A", "taxable_value": 50, "edited_at": LOADED}
+    run(row | {"line_id": 1, "business_id": 5_000}, row | {"line_id": 2, "tax_period": JUNE})
+    # The files stored so far are corrupted on purpose, so that opening one would fail the job.
+    stored = list(Path(out_dir).rglob("*_shard=*/*.parquet"))
+    assert stored
+    for file in stored:
+        file.write_bytes(b"made up" * 9)
+    run(row | {"line_id": 9_000_000, "loaded_at": LOADED + timedelta(1)})

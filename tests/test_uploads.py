@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -111,6 +112,36 @@ def test_files_without_a_receipt_in_their_name_go_by_modification_time(spark, in
     assert tuples_of(newest, "business_id", "file_name", "files_seen") == [(7, "a new.csv", 2)]
 
 
+def test_cells_of_two_sample_workbooks_as_read_by_hand(spark, small_dir):
+    """One has shared strings, the other inline strings and dates counted from 1904."""
+    rows = ingest.decode_workbooks(spark, small_dir)
+    rows = rows.where("file_id in (1000002, 1000005) and src_row in (0, 2)")
+    supplier = ["Payido Steels Private Limited", "29YEMQI6098I1ZA"]
+    booking = ["2022-05-05", "PV", "00B-2", *supplier, "19650", "0", "0", "3537"]
+    sale = ["27CTFQS8466B1Z9", "खावजु Stores", "1", "4-May-22", "36331.3", "5", "34601.24"]
+    assert [(*row[:4], row[4][:9]) for row in tuples_of(rows)] == [
+        (1000002, 0, "P&L input", 2, booking),
+        (1000002, 1, "Sheet2", 0, []),
+        (1000005, 0, "b2b", 2, [*sale, "Regular"]),
+    ]
+
+
+def test_no_file_is_passed_over_in_silence(spark, inbox, out_dir):
+    no_place = "its place is not <yyyy-MM>/<business_id>/<kind>/"
+    misplaced = {
+        "2022-04/7/sales_local/.hidden.csv": "its name starts with a dot",
+        "2022-04/7/sales_lcoal/a.csv": "'sales_lcoal' is not a kind",
+        "2022-04/seven/sales_local/a.csv": "'seven' is not a business id",
+        "2022-13/7/sales_local/a.csv": "'2022-13' is not a month",
+    } | dict.fromkeys(["a.csv", "2022-04/a.csv", "2022-04/7/sales_local/old/a.csv"], no_place)
+    for path in [*misplaced, "2022-04/7/sales_local/_april.csv"]:
+        (inbox / path).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / path).write_text(Path(path).stem)
+    decoded = ingest.decode_workbooks(spark, str(inbox), out_dir)
+    assert tuples_of(decoded, "cells") == [(["_april"],)]
+    assert stored(spark, out_dir, "misplaced_files") == sorted(misplaced.items())
+
+
 def test_a_long_file_gives_all_its_rows_or_none(spark, inbox):
     whole = files.csv_file([[number] for number in range(50)])
     upload(inbox, "sales_local", whole, 1, name="whole.csv")
@@ -143,7 +174,8 @@ def test_month_end_redoes_only_what_changed_and_withdraws_outdated_reports(spark
     assert purchase_report.read_text().startswith(golden.FIRST_PURCHASE_BLOCK)
     assert report_path(out_dir, "sales_report").read_text() == golden.SALES_REPORT
     first_reports = reports(out_dir)
-    assert run()[:2] == done and reports(out_dir) == first_reports
+    same_rules = PurchaseRules(tolerance=Decimal("10.00"))
+    assert run(purchase_rules=same_rules)[:2] == done and reports(out_dir) == first_reports
 
     bad_amount = files.register_workbook([{"gstin": "A"}, {"gstin": "A", "cgst": "1,250.00"}])
     upload(inbox, "purchase_local", bad_amount, 5, business_id=2, day=2)

@@ -6,6 +6,7 @@ go through Spark's own Hadoop client. Python tasks have no such client, and use
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import closing, contextmanager
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Storage schemes that Arrow knows under another name than Hadoop does.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_BOOKKEEPING = re.compile(r"\.draft-[0-9a-f]{32}|\..+\.crc|.+\._COPYING_|_SUCCESS")
 
 
 class SharedFolder:
@@ -69,9 +71,9 @@ class TaskFolder:
         self._tree = fs.SubTreeFileSystem(root, storage)
 
     def entries(self, path: str = "", recursive: bool = False) -> list[fs.FileInfo]:
-        """The files and folders under ``path``, without hidden ones."""
+        """The files and folders under ``path``, except checksums and files being written."""
         found = self._tree.get_file_info(fs.FileSelector(path, recursive=recursive))
-        return [entry for entry in found if not entry.base_name.startswith((".", "_"))]
+        return [entry for entry in found if not _BOOKKEEPING.fullmatch(entry.base_name)]
 
     def has_file(self, path: str) -> bool:
         """Whether there is a file at ``path``."""

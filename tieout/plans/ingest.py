@@ -30,7 +30,7 @@ __all__ = [
 def decode_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every upload into ``raw_rows``, listing the rest in ``undecodable_files``."""
     output, uploads_dir = Output(spark, out_dir), uploads_folder(spark, data_dir)
-    raw = _decode(list_uploads(spark, uploads_dir), uploads_dir, output)
+    raw = _decode(list_uploads(spark, uploads_dir, output), uploads_dir, output)
     stored = output.table("raw_rows", ["file_id"]).replace(raw)
     return stored.select("file_id", "sheet_index", "sheet_name", "src_row", "cells")
 
@@ -44,7 +44,8 @@ def validate_sheets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: SalesRules = SalesRules()
 ) -> DataFrame:
     """Tell whether each file is fit for its check; ``file_validation`` also says what it lacks."""
-    verdicts = validation.validate_files(read_table(spark, data_dir, "sheet_rows"), rules)
+    typed = validation.typed_rows(read_table(spark, data_dir, "sheet_rows"), rules)
+    verdicts = validation.file_verdicts(typed)
     stored = Output(spark, out_dir).table("file_validation", ["file_id"]).replace(verdicts)
     return stored.select("file_id", *SLOT, "status", "data_rows", "bad_cells")
 
@@ -119,7 +120,7 @@ def load_sales_csv(
     Spark's CSV source applies one header to all files; here each file's own header binds it.
     """
     output, uploads_dir = Output(spark, out_dir), uploads_folder(spark, data_dir)
-    registers = list_uploads(spark, uploads_dir).where(
+    registers = list_uploads(spark, uploads_dir, output).where(
         (F.col("kind") == SALES_REGISTER.kind) & F.col("file_name").endswith(".csv")
     )
     raw = _decode(registers, uploads_dir, output)

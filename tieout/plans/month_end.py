@@ -16,10 +16,11 @@ from tieout.plans.upload_checks import (
     plan_tasks,
     take_in,
 )
-from tieout.rules import SCOPE, PurchaseRules, SalesRules
+from tieout.rules import SCOPE, PurchaseRules, SalesRules, normal_form
 from tieout.scratch import materialize
 from tieout.sides import DIRECTIONS, direction_counts
 from tieout.sinks.output import Output
+from tieout.sources.layouts import PURCHASE_LAYOUTS, SALES_LAYOUTS
 from tieout.sources.uploads import add_upload, list_uploads, uploads_folder
 
 __all__ = ["month_end_run", "purchase_workbooks_to_report", "sales_workbooks_to_report"]
@@ -45,9 +46,9 @@ def purchase_workbooks_to_report(
 
     Writes ``purchase_exceptions``, ``refused_files`` and the reports under ``purchase_report``.
     """
-    uploads_dir = uploads_folder(spark, data_dir)
-    tasks = materialize(plan_tasks(list_uploads(spark, uploads_dir), "purchase"))
-    intake = take_in(tasks, uploads_dir, Output(spark, out_dir))
+    output, uploads_dir = Output(spark, out_dir), uploads_folder(spark, data_dir)
+    tasks = plan_tasks(list_uploads(spark, uploads_dir, output), "purchase")
+    intake = take_in(tasks, uploads_dir, output, layouts=PURCHASE_LAYOUTS)
     return check_purchases(intake, rules).report_lines
 
 
@@ -61,9 +62,9 @@ def sales_workbooks_to_report(
 
     Writes ``sales_exceptions``, ``refused_files`` and the reports under ``sales_report``.
     """
-    uploads_dir = uploads_folder(spark, data_dir)
-    tasks = materialize(plan_tasks(list_uploads(spark, uploads_dir), "sales"))
-    intake = take_in(tasks, uploads_dir, Output(spark, out_dir), rules)
+    output, uploads_dir = Output(spark, out_dir), uploads_folder(spark, data_dir)
+    tasks = plan_tasks(list_uploads(spark, uploads_dir, output), "sales")
+    intake = take_in(tasks, uploads_dir, output, rules, SALES_LAYOUTS)
     return check_sales(intake, rules).report_lines
 
 
@@ -83,8 +84,9 @@ def month_end_run(
     """
     output, uploads_dir = Output(spark, out_dir), uploads_folder(spark, data_dir)
     status = output.table("month_end_status", TASK)
-    rules = F.when(F.expr("job = 'sales'"), repr(sales_rules)).otherwise(repr(purchase_rules))
-    tasks = plan_tasks(list_uploads(spark, uploads_dir), "purchase", "sales")
+    is_sales = F.expr("job = 'sales'")
+    rules = F.when(is_sales, normal_form(sales_rules)).otherwise(normal_form(purchase_rules))
+    tasks = plan_tasks(list_uploads(spark, uploads_dir, output), "purchase", "sales")
     tasks = tasks.withColumn("rules", rules)
     if status.exists():
         tasks = lookup(tasks, status.read(), _SAME_WORK, "left_anti")

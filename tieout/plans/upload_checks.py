@@ -5,13 +5,14 @@ of each side. If one of them is missing, cannot be decoded or fails validation,
 an older file never stands in, and no other task is affected.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import broadcast_if_small, lookup, union_all
+from tieout.operators.joins import has_few_rows, lookup, union_all
 from tieout.purchases.check import purchase_exceptions
 from tieout.purchases.ledger import purchase_ledger
 from tieout.purchases.report import purchase_report_lines
@@ -23,9 +24,8 @@ from tieout.scratch import materialize
 from tieout.sinks.output import Output
 from tieout.sinks.report_files import write_reports
 from tieout.sources.decoding import decode_uploads, raw_rows, undecodable_files
-from tieout.sources.layouts import PURCHASE_LAYOUTS, SALES_LAYOUTS
-from tieout.sources.sheets import scan_by_label, scan_by_position
-from tieout.sources.validation import validate_files
+from tieout.sources.layouts import LAYOUTS, PURCHASE_LAYOUTS, SALES_LAYOUTS, SheetLayout
+from tieout.sources.validation import file_verdicts, sheet_lines, typed_rows
 
 TASK = (*SCOPE, "job")
 
@@ -39,10 +39,10 @@ class Findings(NamedTuple):
 
 @dataclass(frozen=True)
 class Intake:
-    """Tasks with their ``status``, the raw rows of their files, and where their results go."""
+    """Tasks with their ``status``, the typed rows of their files, and where results go."""
 
     tasks: DataFrame
-    raw: DataFrame
+    rows: DataFrame
     output: Output
 
 
@@ -65,12 +65,17 @@ def plan_tasks(uploads: DataFrame, *jobs: str) -> DataFrame:
 
 
 def take_in(
-    tasks: DataFrame, uploads_dir: str, output: Output, rules: SalesRules = SalesRules()
+    tasks: DataFrame,
+    uploads_dir: str,
+    output: Output,
+    rules: SalesRules = SalesRules(),
+    layouts: Sequence[SheetLayout] = LAYOUTS,
 ) -> Intake:
-    """Decode and validate the tasks' files, once, listing the unfit ones in ``refused_files``."""
+    """Decode, read and validate the tasks' files, once; unfit ones go to ``refused_files``."""
     files = tasks.selectExpr(*SCOPE, "inline(array_compact(array(portal, local)))")
     decoded = materialize(decode_uploads(files, uploads_dir))
-    invalid = validate_files(raw_rows(decoded), rules).where("status != 'ok'")
+    typed = materialize(typed_rows(raw_rows(decoded), rules, layouts).drop("cells"))
+    invalid = file_verdicts(typed).where("status != 'ok'")
     undecodable = undecodable_files(decoded).withColumn("status", F.lit("undecodable"))
     refused = union_all([invalid, undecodable.drop("received_at")])
     refused = refused.withColumn("job", F.substring_index("kind", "_", 1))
@@ -85,13 +90,13 @@ def take_in(
     )
     judged = lookup(tasks, refusals, TASK, "left").withColumn("status", status)
     judged = materialize(judged.drop("portal", "local", "undecodable"))
-    return Intake(judged, raw_rows(decoded), output)
+    return Intake(judged, typed, output)
 
 
 def check_purchases(intake: Intake, rules: PurchaseRules) -> Findings:
     """Run the purchase tasks, replacing their exceptions and reports."""
     tasks = intake.tasks.where("job = 'purchase'")
-    sheets = (_as_lines(scan_by_position(intake.raw, layout)) for layout in PURCHASE_LAYOUTS)
+    sheets = (sheet_lines(intake.rows, layout) for layout in PURCHASE_LAYOUTS)
     ledger = _without_refused(purchase_ledger(*sheets, rules), tasks)
     stored = intake.output.table("purchase_exceptions", SCOPE)
     exceptions = stored.replace(purchase_exceptions(ledger, rules), keys=tasks)
@@ -103,8 +108,8 @@ def check_purchases(intake: Intake, rules: PurchaseRules) -> Findings:
 def check_sales(intake: Intake, rules: SalesRules) -> Findings:
     """Run the sales tasks, replacing their exceptions and reports."""
     tasks = intake.tasks.where("job = 'sales'")
-    sheets = (_as_lines(scan_by_label(intake.raw, layout)) for layout in SALES_LAYOUTS)
-    ledger = _without_refused(sales_ledger(*sheets, rules).drop("unreadable_text"), tasks)
+    sheets = (sheet_lines(intake.rows, layout) for layout in SALES_LAYOUTS)
+    ledger = _without_refused(sales_ledger(*sheets, rules), tasks)
     stored = intake.output.table("sales_exceptions", SCOPE)
     exceptions = stored.replace(sales_exceptions(ledger, rules), keys=tasks)
     lines = materialize(sales_report_lines(exceptions, tasks.where("status = 'done'"), rules))
@@ -112,14 +117,11 @@ def check_sales(intake: Intake, rules: SalesRules) -> Findings:
     return Findings(exceptions, lines)
 
 
-def _as_lines(sheet_rows: DataFrame) -> DataFrame:
-    """A scope has one sheet per source, so there a row's number identifies and orders it."""
-    return sheet_rows.withColumnRenamed("src_row", "line_id")
-
-
 def _without_refused(ledger: DataFrame, tasks: DataFrame) -> DataFrame:
-    refused = broadcast_if_small(tasks.where("status != 'done'").select(*SCOPE))
-    return materialize(lookup(ledger, refused, SCOPE, "left_anti"))
+    refused = tasks.where("status != 'done'").select(*SCOPE)
+    if has_few_rows(refused):
+        refused = F.broadcast(refused)
+    return lookup(ledger, refused, SCOPE, "left_anti")
 
 
 def _with_notice(tasks: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.groups import split_by_size
-from tieout.operators.joins import restrict_to, union_all
+from tieout.operators.joins import union_all
 from tieout.rules import SCOPE
 from tieout.sinks.stored_table import StoredTable
 from tieout.sources.layouts import PURCHASE_REGISTER
@@ -28,14 +28,16 @@ def original_versions(register: DataFrame) -> DataFrame:
     )
 
 
-def winning_versions(edits: DataFrame) -> DataFrame:
-    """Each line's winning edit as a version of that line. Every task picks its own winner first."""
-    newest_first = Window.partitionBy("line_id").orderBy(F.desc("edited_at"), F.desc("edit_id"))
-    return (
-        edits.withColumn("recency", F.row_number().over(newest_first))
-        .where("recency = 1")
-        .selectExpr(*LINE_COLUMNS, "edit_id as last_edit_id", "edited_at", "deleted")
-    )
+def edited_versions(edits: DataFrame) -> DataFrame:
+    """Edits as versions of their lines."""
+    return edits.selectExpr(*LINE_COLUMNS, "edit_id as last_edit_id", "edited_at", "deleted")
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Each line's winning version. Every task picks its own winner first."""
+    recency = (F.desc("edited_at"), F.desc("last_edit_id"))
+    place = F.row_number().over(Window.partitionBy("line_id").orderBy(*recency))
+    return versions.withColumn("recency", place).where("recency = 1").drop("recency")
 
 
 def live_lines(versions: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def live_lines(versions: DataFrame) -> DataFrame:
 
 def corrected_register(register: DataFrame, edits: DataFrame) -> DataFrame:
     """The register with all edits applied, without storing anything."""
-    winners = winning_versions(edits)
+    winners = newest_versions(edited_versions(edits))
     untouched = original_versions(register).join(winners.select("line_id"), "line_id", "left_anti")
     return live_lines(untouched.unionByName(winners))
 
@@ -58,7 +60,7 @@ def merge_versions(stored: StoredTable, versions: DataFrame) -> None:
     """
     if stored.exists():
         age = F.struct("edited_at", "last_edit_id")
-        current = restrict_to(stored.read(), versions.select("line_id"))
+        current = stored.read_matching(versions.select("line_id"))
         current = current.select("line_id", age.alias("stored_age"))
         versions = (
             versions.join(current, "line_id", "left")

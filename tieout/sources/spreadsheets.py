@@ -90,8 +90,9 @@ class _Workbook:
             self.members[link.attrib["Id"]] = member
             self.members[posixpath.basename(link.attrib["Type"])] = member
 
-        self.strings = list(map(_joined_runs, self._optional("sharedStrings").findall("{*}si")))
-        self.date_styles = _date_styles(self._optional("styles"))
+        self.strings = list(self._shared_strings())
+        styles = self._optional("styles")
+        self.date_styles = _date_styles(self._part(styles) if styles else Element("styles"))
         outline = self._part("xl/workbook.xml")
         self.tabs = outline.findall("{*}sheets/{*}sheet")
         settings = outline.find("{*}workbookPr")
@@ -136,9 +137,17 @@ class _Workbook:
     def _part(self, member: str) -> Element:
         return ElementTree.fromstring(self.archive.read(member))
 
-    def _optional(self, role: str) -> Element:
+    def _optional(self, role: str) -> str | None:
         member = self.members.get(role, f"xl/{role}.xml")
-        return self._part(member) if member in self.archive.namelist() else Element(role)
+        return member if member in self.archive.namelist() else None
+
+    def _shared_strings(self) -> Iterator[str]:
+        """Read as a stream, since their tree would take many times the memory of their text."""
+        if member := self._optional("sharedStrings"):
+            for _, item in ElementTree.iterparse(self.archive.open(member)):
+                if item.tag.rpartition("}")[2] == "si":
+                    yield _joined_runs(item)
+                    item.clear()
 
 
 def _column_number(address: str) -> int:

@@ -6,7 +6,8 @@ An upload's place says whose it is::
 
 Its name may start with the time of receipt in UTC and a unique id, as in
 ``20220514T093000.000000Z_1207_gov.xlsx``. Otherwise the file's modification time counts, and the id
-is derived from its place, time and size. Files that stand anywhere else are not uploads.
+is derived from its place, time and size. A file that stands anywhere else, or whose name starts
+with a dot, is not an upload; the jobs list it with the reason in ``misplaced_files``.
 """
 
 import posixpath
@@ -17,13 +18,15 @@ from shutil import copyfileobj
 from zlib import crc32
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.files import SharedFolder, run_in_tasks
 from tieout.operators.joins import task_count
 from tieout.rules import SCOPE
-from tieout.scratch import scratch_folder
+from tieout.scratch import materialize, scratch_folder
+from tieout.sinks.output import Output
 from tieout.sources.layouts import UPLOAD_KINDS
 from tieout.sources.tables import has_table, read_table
 
@@ -33,9 +36,8 @@ FILE_COLUMNS = ("file_id", *SCOPE, "kind", "received_at")
 # A newer upload with the same values in these columns supersedes an older one.
 SLOT = (*SCOPE, "kind")
 
-_PLACE = rf"([0-9]{{4}}-[0-9]{{2}})/(-?[0-9]+)/({'|'.join(UPLOAD_KINDS)})/"
 _NAME = r"(?:([0-9]{8}T[0-9]{6}\.[0-9]{6}Z)_(-?[0-9]+)_)?([^/]*)"
-_UPLOAD_PATH = rf"(?<=^|/){_PLACE}{_NAME}\z"
+_UPLOAD_PATH = rf"^([^/]+)/([^/]+)/([^/]+)/{_NAME}\z"
 _RECEIPT_TIME = "yyyyMMdd'T'HHmmss.SSSSSS"
 
 # File systems limit names to 255 bytes. Only a name's ending matters here, so that end is kept.
@@ -58,57 +60,77 @@ def uploads_folder(spark: SparkSession, data_dir: str) -> str:
     return unpacked
 
 
-def list_uploads(spark: SparkSession, uploads_dir: str) -> DataFrame:
+def list_uploads(spark: SparkSession, uploads_dir: str, output: Output | None = None) -> DataFrame:
     """One row per upload: :data:`FILE_COLUMNS`, ``file_name``, ``path`` and ``size``.
 
-    The executors walk the folder, each taking a share of the businesses. Spark's ``binaryFile``
-    source would skip empty files, and an empty upload must still supersede the one before it.
+    The folder is walked once, now. All its other files go to ``misplaced_files`` in ``output``,
+    with their ``path`` and ``problem``.
+    """
+    files = materialize(_describe(_walk(spark, uploads_dir)))
+    if output is not None:
+        misplaced = files.where("problem is not null").select("path", "problem")
+        output.table("misplaced_files").overwrite(misplaced)
+    return files.where("problem is null").drop("problem")
+
+
+def _walk(spark: SparkSession, uploads_dir: str) -> DataFrame:
+    """The ``path``, ``size`` and ``modified_at`` of every file in the folder, at any depth.
+
+    The executors walk it, each taking a share of the businesses. Spark's ``binaryFile`` source
+    would skip empty files, and an empty upload must still supersede the one before it.
     """
     folder = SharedFolder(spark, uploads_dir).for_tasks()
     months = [entry.path for entry in folder.entries() if not entry.is_file]
     shares = min(task_count(spark), _MOST_TASKS_PER_MONTH)
+    walks = len(months) * shares
 
-    def files_of(task: int) -> Iterator[dict]:
+    def entries_of(task: int) -> Iterator[fs.FileInfo]:
+        if task == walks:
+            yield from folder.entries()
+            return
         month, share = months[task % len(months)], task // len(months)
-        for business in folder.entries(month):
-            if business.is_file or crc32(business.base_name.encode()) % shares != share:
-                continue
-            for entry in folder.entries(business.path, recursive=True):
-                if entry.is_file:
-                    yield {"path": entry.path, "size": entry.size, "nanos": entry.mtime_ns}
+        for entry in folder.entries(month):
+            if crc32(entry.base_name.encode()) % shares == share:
+                yield from [entry] if entry.is_file else folder.entries(entry.path, recursive=True)
 
     def walk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own_tasks = (task for batch in batches for task in batch["id"].to_pylist())
-        for found in batched(chain.from_iterable(map(files_of, own_tasks)), _FILES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(found))
+        entries = chain.from_iterable(map(entries_of, own_tasks))
+        files = ((entry.path, entry.size, entry.mtime_ns) for entry in entries if entry.is_file)
+        for found in batched(files, _FILES_PER_BATCH):
+            yield pa.record_batch(list(map(pa.array, zip(*found))), ["path", "size", "nanos"])
 
-    walks = len(months) * shares
-    tasks = spark.range(walks, numPartitions=max(min(walks, task_count(spark)), 1))
+    tasks = spark.range(walks + 1, numPartitions=min(walks + 1, task_count(spark)))
     files = tasks.mapInArrow(walk, "path string, size long, nanos long")
-    modified_at = F.timestamp_millis(F.expr("nanos div 1000000"))
-    return describe_uploads(files.withColumn("modified_at", modified_at))
+    return files.selectExpr("path", "size", "timestamp_millis(nanos div 1000000) as modified_at")
 
 
-def describe_uploads(files: DataFrame) -> DataFrame:
-    """Work out what each of ``files`` (``path``, ``size``, ``modified_at``) is an upload of."""
-    parts = ("path", "month", "business", "kind", "receipt", "given_id", "file_name")
-    named = files.select(
-        *(F.regexp_extract("path", _UPLOAD_PATH, i).alias(part) for i, part in enumerate(parts)),
-        "size",
-        "modified_at",
-    )
+def _describe(files: DataFrame) -> DataFrame:
+    """Work out what each file is an upload of, or the ``problem`` for which it is none."""
+    parts = enumerate(("month", "business", "kind", "receipt", "given_id", "file_name"), start=1)
+    named = files.withColumns({to: F.regexp_extract("path", _UPLOAD_PATH, n) for n, to in parts})
+    business_id = F.expr("try_cast(regexp_substr(business, '^-?[0-9]+$') as bigint)")
+    tax_period = F.expr("try_cast(regexp_substr(month, '^[0-9]{4}-[0-9]{2}$') || '-01' as date)")
     received_at = F.try_to_timestamp(F.nullif("receipt", F.lit("")), F.lit(_RECEIPT_TIME + "X"))
     derived_id = F.shiftrightunsigned(F.xxhash64("path", "modified_at", "size"), 1)
+    problem = (
+        F.when(F.expr("month = ''"), "its place is not <yyyy-MM>/<business_id>/<kind>/")
+        .when(F.isnull(tax_period), F.format_string("'%s' is not a month", "month"))
+        .when(F.isnull(business_id), F.format_string("'%s' is not a business id", "business"))
+        .when(~F.col("kind").isin(*UPLOAD_KINDS), F.format_string("'%s' is not a kind", "kind"))
+        .when(F.expr("startswith(file_name, '.') and receipt = ''"), "its name starts with a dot")
+    )
     return named.select(
         F.coalesce(F.expr("try_cast(given_id as bigint)"), derived_id).alias("file_id"),
-        F.expr("try_cast(business as bigint) as business_id"),
-        F.expr("try_cast(month || '-01' as date) as tax_period"),
+        business_id.alias("business_id"),
+        tax_period.alias("tax_period"),
         "kind",
         F.coalesce(received_at, "modified_at").alias("received_at"),
         "file_name",
         "path",
         "size",
-    ).dropna(subset=list(SCOPE))
+        problem.alias("problem"),
+    )
 
 
 def newest_uploads(uploads: DataFrame) -> DataFrame:
@@ -130,7 +152,7 @@ def add_upload(
 ) -> None:
     """Copy one file to its place in an uploads folder."""
     parent, name = posixpath.split(file)
-    place = f"{month:%Y-%m}/{business_id}/{kind}/{name.lstrip('._')}"
+    place = f"{month:%Y-%m}/{business_id}/{kind}/{name.lstrip('.')}"
     with (
         SharedFolder(spark, parent or ".").for_tasks().open(name) as source,
         SharedFolder(spark, uploads_dir).for_tasks().replacing(place) as target,

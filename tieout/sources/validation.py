@@ -4,18 +4,18 @@ Only values that decide a match are checked: the four purchase amounts, and the
 numbers of a sale. Blank cells are fine, and purchase dates are never checked.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.text import is_blank
+from tieout.functions.money import read_number
 from tieout.operators.groups import salted_lookup
 from tieout.operators.joins import lookup
-from tieout.purchases.ledger import AMOUNTS
+from tieout.purchases.ledger import AMOUNTS, TAX_HEADS
 from tieout.rules import SalesRules
 from tieout.sales.ledger import TYPED_FIELDS, read_field
-from tieout.sources.layouts import LAYOUTS, PURCHASE_LAYOUTS, SALES_LABELS, SALES_LAYOUTS
+from tieout.sources.layouts import LAYOUTS, SALES_LABELS, SALES_LAYOUTS, SheetLayout
 from tieout.sources.sheets import (
     HAS_ALL_LABELS,
     SHEET_KEY,
@@ -25,38 +25,94 @@ from tieout.sources.sheets import (
 )
 from tieout.sources.uploads import SLOT
 
+# The cells of a purchase sheet that the check takes as they are.
+_AS_TEXT = ("gstin", "invoice_no", "invoice_date", "v_code", "bill_no", "trade_name", "doc_type")
+
+
+def typed_rows(
+    raw: DataFrame, rules: SalesRules = SalesRules(), layouts: Sequence[SheetLayout] = LAYOUTS
+) -> DataFrame:
+    """Every raw row, bound to its sheet's ``layout`` and read, for validation and ledgers alike.
+
+    If a row ``is_data``, the fields that its check needs are filled, and ``bad`` lists the
+    ``column_name`` and ``raw_value`` of those that cannot be read. ``invoice_date`` stays text;
+    that of a sale is also read as ``sale_date``.
+    """
+    places = {layout.name: _field_positions(layout) for layout in layouts}
+    fields = list(dict.fromkeys(field for own in places.values() for field in own))
+
+    def cell(field: str) -> str:
+        cases = (f"when '{name}' then {own[field]}" for name, own in places.items() if field in own)
+        return f"if(is_data, try_element_at(cells, case layout {' '.join(cases)} end), null)"
+
+    readers = {field: read_field(field, f"text_{field}", rules) for field in TYPED_FIELDS}
+    readers |= {field: read_number(f"text_{field}") for field in TAX_HEADS}
+    values = {field: reader for field, reader in readers.items() if field in fields}
+    is_sale = "label_positions is not null" if "tax_rate" in fields else "false"
+    values = {"sale_date": F.when(F.expr(is_sale), values.pop("invoice_date"))} | values
+
+    def if_bad(value: str) -> str:
+        field, is_checked = ("invoice_date", is_sale) if value == "sale_date" else (value, "true")
+        is_bad = f"{is_checked} and {value} is null and trim(text_{field}) != ''"
+        named = f"struct('{field}' as column_name, text_{field} as raw_value)"
+        return f"if({is_bad}, array({named}), array())"
+
+    bound = salted_lookup(raw, picked_sheets(raw, layouts), SHEET_KEY, "src_row", "left")
+    bound = bound.withColumn("is_data", F.col("src_row") >= first_data_row())
+    texts = {f"text_{field}": field for field in fields}
+    return (
+        bound.selectExpr("*", *(f"{cell(field)} as {text}" for text, field in texts.items()))
+        .withColumns(values)
+        .selectExpr(
+            *bound.columns,
+            *(f"{text} as {field}" for text, field in texts.items() if field not in values),
+            *values,
+            f"concat({', '.join(map(if_bad, values))}) as bad",
+        )
+    )
+
+
+def sheet_lines(typed: DataFrame, layout: SheetLayout) -> DataFrame:
+    """The data among :func:`typed_rows` of one layout, as that ledger table.
+
+    A scope has one such sheet at a time, so a row's number there serves as its ``line_id``.
+    """
+    lines = typed.where(f"is_data and layout = '{layout.name}'")
+    if layout in SALES_LAYOUTS:
+        lines = lines.withColumn("invoice_date", F.col("sale_date"))
+    return lines.withColumnRenamed("src_row", "line_id")
+
 
 def bad_cells(raw: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
     """One row per unreadable cell: its raw row, with ``column_name`` and ``raw_value`` added."""
-    cells = _checked_cells(raw, rules, "inner").where("is_bad")
-    return cells.select(*raw.columns, "column_name", "raw_value")
+    cells = typed_rows(raw, rules).select(*raw.columns, F.inline_outer("bad"))
+    return cells.where("column_name is not null")
 
 
-def validate_files(raw: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
-    """One row per file, with ``status`` 'missing_sheet', 'missing_column', 'bad_cell' or 'ok'.
+def file_verdicts(typed: DataFrame) -> DataFrame:
+    """Per file of :func:`typed_rows`: 'missing_sheet', 'missing_column', 'bad_cell' or 'ok'.
 
     ``problem`` says in words what is missing, or describes the first bad cell, which ``sheet_name``
     and ``src_row`` locate. The two counts are null if a sheet or a column is missing.
     """
-    cells = _checked_cells(raw, rules, "left")
-    place = "struct(sheet_index, src_row, check, sheet_name, column_name, raw_value)"
-    # Sound cells collapse to a count per sheet, by hashing, before anything is sorted or collected.
-    sheets = cells.groupBy(
+    place = "struct(sheet_index, src_row, sheet_name, bad[0] as cell)"
+    # Sound rows collapse to a count per sheet, by hashing, before anything is sorted or collected.
+    sheets = typed.groupBy(
         "file_id",
         *SLOT,
         "sheet_name",
         "layout",
         "label_positions",
-        F.expr(f"if(is_bad, {place}, null)").alias("bad"),
-    ).agg(F.expr("count_if(check = 0) as data_rows"), F.count_if("is_bad").alias("bad_cells"))
+        F.expr(f"if(size(bad) > 0, {place}, null)").alias("first_bad"),
+    ).agg(F.count_if("is_data").alias("data_rows"), F.sum(F.size("bad")).alias("bad_cells"))
     files = sheets.groupBy("file_id", *SLOT).agg(
         *_structure(),
         F.sum("data_rows").alias("data_rows"),
         F.sum("bad_cells").alias("bad_cells"),
-        F.min("bad").alias("first_bad"),
+        F.min("first_bad").alias("first_bad"),
     )
     unreadable = F.format_string(
-        "%s '%s' cannot be read", "first_bad.column_name", "first_bad.raw_value"
+        "%s '%s' cannot be read", "first_bad.cell.column_name", "first_bad.cell.raw_value"
     )
     return _with_structure_verdict(files).select(
         "file_id",
@@ -81,39 +137,11 @@ def incomplete_files(raw: DataFrame) -> DataFrame:
     )
 
 
-def _checked_cells(raw: DataFrame, rules: SalesRules, how: str) -> DataFrame:
-    """One row per checked cell: ``check`` (from 0), ``column_name``, ``raw_value`` and ``is_bad``.
-
-    Any other raw row that the join to the picked sheets keeps appears once, without them.
-    """
-    purchase_columns = (
-        F.when(F.expr(f"layout = '{layout.name}'"), _columns(AMOUNTS, layout.position))
-        for layout in PURCHASE_LAYOUTS
-    )
-    sales_columns = F.when(F.expr(HAS_ALL_LABELS), _columns(TYPED_FIELDS, label_position))
-    sheets = picked_sheets(raw).withColumns(
-        {"checked": F.coalesce(*purchase_columns, sales_columns), "data_from": first_data_row()}
-    )
-    is_unread = (
-        F.when(F.expr("column_name = 'invoice_date'"), _unread("invoice_date", rules))
-        .when(F.expr("column_name = 'tax_rate'"), _unread("tax_rate", rules))
-        .otherwise(_unread("taxable_value", rules))
-    )
-    return (
-        salted_lookup(raw, sheets, SHEET_KEY, "src_row", how)
-        .selectExpr("*", "posexplode_outer(if(src_row >= data_from, checked, null)) (check, cell)")
-        .selectExpr("*", "cell.column_name", "try_element_at(cells, cell.position) as raw_value")
-        .withColumn("is_bad", ~is_blank("raw_value") & is_unread)
-    )
-
-
-def _columns(names: Iterable[str], position: Callable[[str], int | str]) -> Column:
-    columns = (f"struct('{name}' as column_name, {position(name)} as position)" for name in names)
-    return F.expr(f"array({', '.join(columns)})")
-
-
-def _unread(field: str, rules: SalesRules) -> Column:
-    return F.isnull(read_field(field, "raw_value", rules))
+def _field_positions(layout: SheetLayout) -> dict[str, int | str]:
+    """SQL for where each field that a check needs stands in a picked sheet."""
+    if layout in SALES_LAYOUTS:
+        return {to: f"if({HAS_ALL_LABELS}, {label_position(to)}, null)" for to in SALES_LABELS}
+    return {name: layout.position(name) for name in (*_AS_TEXT, *AMOUNTS) if name in layout.columns}
 
 
 def _structure() -> list[Column]:

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators.joins import restrict_to
 from tieout.purchases import edits
 from tieout.scratch import materialize
 from tieout.sinks.output import Output
-from tieout.sources.tables import read_table, stream_tables
+from tieout.sources.tables import stream_tables
 from tieout.streaming.runner import run_batches
 
 __all__ = ["apply_register_edits", "stream_edit_history"]
@@ -17,17 +16,17 @@ def apply_register_edits(
 ) -> DataFrame:
     """Merge the bookkeepers' corrections, batch by batch, into ``corrected_register``.
 
-    Register lines that the table does not have yet are stored first. Returns the corrected books.
+    The register's own files are part of the stream, so each is read once, and a batch reads only
+    the stored ranges of lines that it touches. Returns the corrected books.
     """
-    stored = Output(spark, out_dir).table("corrected_register", ["line_id"])
-    register = read_table(spark, data_dir, "purchase_register")
-    edits.merge_versions(stored, edits.original_versions(register))
+    stored = Output(spark, out_dir).table("corrected_register", ["line_id"], ["line_shard"])
 
     def merge(arrivals: DataFrame, _batch: int) -> None:
-        edits.merge_versions(stored, edits.winning_versions(arrivals))
+        edits.merge_versions(stored, edits.newest_versions(arrivals))
 
-    [feed] = stream_tables(spark, data_dir, "register_edits")
-    return edits.live_lines(run_batches(feed, stored, merge, interval))
+    register, feed = stream_tables(spark, data_dir, "purchase_register", "register_edits")
+    versions = edits.original_versions(register).union(edits.edited_versions(feed))
+    return edits.live_lines(run_batches(versions, stored, merge, interval))
 
 
 def stream_edit_history(
@@ -38,12 +37,12 @@ def stream_edit_history(
     The lines that a batch touches are numbered again, so a late edit takes its proper place and a
     repeated one counts once.
     """
-    history = Output(spark, out_dir).table("edit_history", ["line_id"])
+    history = Output(spark, out_dir).table("edit_history", ["line_id"], ["line_shard"])
 
     def renumber(arrivals: DataFrame, _batch: int) -> None:
         entries = edits.audit_entries(arrivals)
         if history.exists():
-            earlier = restrict_to(history.read(), entries.select("line_id"))
+            earlier = history.read_matching(entries.select("line_id"))
             entries = earlier.select(*entries.columns).union(entries)
         history.replace(edits.edit_history(materialize(entries)))
 

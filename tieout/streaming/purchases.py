@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import utc_clock_time
 from tieout.functions.money import label_verdict, total, total_where, within_tolerance
-from tieout.operators.joins import restrict_to
 from tieout.purchases.check import purchase_exceptions, with_supplier
 from tieout.purchases.ledger import purchase_ledger
 from tieout.rules import PurchaseRules
 from tieout.sides import SIDES
 from tieout.sinks.output import Output
+from tieout.sinks.stored_table import scope_layout
 from tieout.sources.tables import PURCHASE_TABLES, stream_tables
 from tieout.streaming.runner import keep_aggregate, run_batches
 
@@ -85,12 +85,12 @@ def stream_purchase_exceptions(
     state, where one large supplier would have to fit into a single task.
     """
     output = Output(spark, out_dir)
-    seen = output.table("live_purchase_rows", partition_by=["tax_period"])
+    seen = output.table("live_purchase_rows", partition_by=scope_layout(rules.scope))
     result = output.table("live_purchase_exceptions", rules.supplier_key)
 
     def recheck(arrivals: DataFrame, batch: int) -> None:
         touched = seen.append(arrivals, batch).select(*rules.supplier_key)
-        rows = restrict_to(seen.read(), touched) if result.exists() else seen.read()
+        rows = seen.read_matching(touched) if result.exists() else seen.read()
         result.replace(purchase_exceptions(rows, rules), keys=touched)
 
     stream = with_supplier(_ledger_stream(spark, data_dir, rules)).drop("trade_name", "loaded_at")

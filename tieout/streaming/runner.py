@@ -4,8 +4,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from tieout.operators.joins import task_count
+from tieout.scratch import scratch_folder
 from tieout.sinks.stored_table import StoredTable
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -23,19 +25,9 @@ def run_batches(
     The stream's position is kept in the result's folder. After a stop the unfinished batch comes
     again under the same number, so ``take_batch`` must be safe to repeat.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(take_batch)
-        .option("checkpointLocation", f"{result.path}/stream")
-        .trigger(**trigger)
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(take_batch)
     with _listing_by_core(stream.sparkSession):
-        query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        _run(writer, f"{result.path}/stream", interval)
     if not result.exists():
         # No file has arrived yet. An empty batch ahead of the first gives the tables their columns.
         take_batch(stream.sparkSession.createDataFrame([], stream.schema), -1)
@@ -51,6 +43,22 @@ def keep_aggregate(aggregate: DataFrame, result: StoredTable, interval: str | No
     return run_batches(aggregate, result, upsert, interval, output_mode="update")
 
 
+def run_on_clock(spark: SparkSession, action: Callable[[], None], interval: str | None) -> None:
+    """Call ``action`` once, or at every ``interval``. It must keep its own progress."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = ticks.writeStream.foreachBatch(lambda _tick, _batch: action())
+    _run(writer, scratch_folder(spark, "clock"), interval)
+
+
+def _run(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> None:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 @contextmanager
 def _listing_by_core(spark: SparkSession) -> Iterator[None]:
     """Have Spark look up a batch's files with one task per core, and not one task per file."""

@@ -4,17 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.operators.groups import salted_lookup
-from tieout.operators.joins import restrict_to
 from tieout.rules import SalesRules
 from tieout.sales.check import identity_key
 from tieout.sales.ledger import sales_ledger
 from tieout.scratch import materialize
 from tieout.sinks.output import Output
+from tieout.sinks.stored_table import scope_layout
 from tieout.sources.tables import SALES_TABLES, stream_tables
 from tieout.streaming.runner import run_batches
 
 __all__ = ["stream_sales_overdue"]
 
+_MICROS_PER_WEEK = 7 * 24 * 3_600_000_000
+
 
 def stream_sales_overdue(
     spark: SparkSession,
@@ -40,14 +42,17 @@ class _FilingWatch:
     """The tables that carry the work from batch to batch.
 
     ``filed`` has the portal rows seen. ``awaited`` has the booked sales not known to have been
-    filed in time. It is written last, so until then it shows the state before the batch.
+    filed in time. It is written last, so until then it shows the state before the batch. Both are
+    laid out by scope; ``calendar`` tells, by week, in which scopes sales fall due.
     """
 
     def __init__(self, output: Output, rules: SalesRules, grace_hours: int) -> None:
         self.scope, self.key = rules.scope, identity_key(rules)
         self.grace_micros = grace_hours * 3_600_000_000
-        self.filed = output.table("filed_sales")
-        self.awaited = output.table("awaited_sales", ["line_id"])
+        layout = scope_layout(self.scope)
+        self.filed = output.table("filed_sales", partition_by=layout)
+        self.awaited = output.table("awaited_sales", [*self.scope, "line_id"], layout)
+        self.calendar = output.table("sales_due", partition_by=["week"])
         self.alerts = output.table("overdue_sales", ["line_id"])
 
     def take_batch(self, arrivals: DataFrame, batch: int) -> None:
@@ -61,27 +66,40 @@ class _FilingWatch:
 
         due_at = F.timestamp_micros(F.unix_micros("loaded_at") + self.grace_micros)
         sales = arrivals.where("is_local").select("line_id", *self.key, due_at.alias("due_at"))
-        revisited, known_filings = None, self.filed.read()
         if self.awaited.exists():
             revisited = self._to_revisit(filings, before, now)
             sales = sales.union(revisited)
-            known_filings = restrict_to(known_filings, sales.select(*self.key))
+            known_filings = self.filed.read_matching(sales.select(*self.key))
+        else:
+            revisited, known_filings = None, self.filed.read()
 
         first_filings = known_filings.groupBy(*self.key).agg(F.min("loaded_at").alias("filed_at"))
         sales = salted_lookup(sales, first_filings, self.key, "line_id", "left")
         unfiled = materialize(sales.where("filed_at is null or filed_at > due_at"))
         shown = ("line_id", *self.scope, "invoice_no", "due_at", "filed_at")
         self.alerts.replace(unfiled.where(_is_overdue(now)).select(*shown), keys=revisited)
+        self.calendar.append(self._due_weeks(unfiled.where(~_is_overdue(now))), batch)
         self.awaited.replace(unfiled.drop("filed_at"), revisited, batch=batch, portal_micros=now)
 
     def _to_revisit(self, filings: DataFrame, before: int | None, now: int | None) -> DataFrame:
         """The awaited sales that have just fallen due, or that one of the new filings matches."""
-        awaited = self.awaited.read()
-        fell_due = awaited.where(_is_overdue(now) & ~_is_overdue(before))
-        answered = restrict_to(awaited, filings.select(*self.key))
-        return materialize(fell_due.union(answered).distinct())
-
-
-def _is_overdue(micros: int | None) -> Column:
+        revisited = self.awaited.read_matching(filings.select(*self.key))
+        if now != before:
+            weeks = self.calendar.read().where(F.col("week") <= now // _MICROS_PER_WEEK)
+            if before is not None:
+                weeks = weeks.where(F.col("week") >= before // _MICROS_PER_WEEK)
+            passed = weeks.where(_is_overdue(now, "first_due") & ~_is_overdue(before, "last_due"))
+            awaited = self.awaited.read_matching(passed.select(*self.scope, "gstin"))
+            revisited = revisited.union(awaited.where(_is_overdue(now) & ~_is_overdue(before)))
+        return materialize(revisited.distinct())
+
+    def _due_weeks(self, sales: DataFrame) -> DataFrame:
+        week = F.floor(F.unix_micros("due_at").cast("decimal(19)") / _MICROS_PER_WEEK).cast("long")
+        return sales.groupBy(*self.scope, "gstin", week.alias("week")).agg(
+            F.min("due_at").alias("first_due"), F.max("due_at").alias("last_due")
+        )
+
+
+def _is_overdue(micros: int | None, due_at: str = "due_at") -> Column:
     """Whether a sale is past due at that time. Before the first portal row, none is."""
-    return F.lit(False) if micros is None else F.unix_micros("due_at") < micros
+    return F.lit(False) if micros is None else F.unix_micros(due_at) < micros

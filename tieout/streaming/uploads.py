@@ -1,25 +1,24 @@
-"""Taking in uploaded files as they arrive."""
+"""Taking in uploaded files as they arrive.
+
+Spark's file source would list the whole folder on one machine, remember every path there, and skip
+empty files. So the stream here is only a clock: on each tick the executors walk the folder once,
+and the files seen so far are kept in a table.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import restrict_to, union_all
+from tieout.operators.joins import union_all
+from tieout.rules import SCOPE
 from tieout.scratch import materialize
 from tieout.sinks.output import Output
+from tieout.sinks.stored_table import StoredTable, scope_layout
 from tieout.sources.decoding import decode_uploads, raw_rows, undecodable_files
-from tieout.sources.uploads import (
-    SLOT,
-    describe_uploads,
-    list_uploads,
-    newest_uploads,
-    uploads_folder,
-)
-from tieout.streaming.runner import run_batches
+from tieout.sources.uploads import SLOT, list_uploads, newest_uploads, uploads_folder
+from tieout.streaming.runner import run_on_clock
 
 __all__ = ["stream_workbook_intake"]
 
-FILES_PER_BATCH = 100_000
-
 
 def stream_workbook_intake(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
@@ -31,20 +30,24 @@ def stream_workbook_intake(
     older file that arrives late is counted in ``files_seen`` but never opened.
     """
     output, uploads_dir = Output(spark, out_dir), uploads_folder(spark, data_dir)
-    current = output.table("current_uploads", SLOT)
+    current = output.table("current_uploads", SLOT, scope_layout(SCOPE))
+    seen = output.table("uploads_seen", [*SCOPE, "file_id"], scope_layout(SCOPE))
 
-    def take_in(arrivals: DataFrame, batch: int) -> None:
+    def take_in() -> None:
         # The current table is written last, so until then it shows the state before this batch.
-        if current.has_batch(batch):
+        batch = current.progress().get("batch", -1) + 1
+        arrivals = _unseen(list_uploads(spark, uploads_dir, output), seen, batch)
+        if batch and arrivals.isEmpty():
             return
-        newest = unread = materialize(_newest_after(arrivals, batch, uploads_dir, output))
+        slots = seen.replace(arrivals.withColumn("batch", F.lit(batch))).select(*SLOT)
+        newest = unread = materialize(newest_uploads(seen.read_matching(slots)))
         counts = []
-        if current.exists():
-            counts.append(current.read().select("file_id", "sheets", "raw_rows"))
+        if batch:
+            counts.append(current.read_matching(slots).select("file_id", "sheets", "raw_rows"))
             unread = newest.join(counts[0], "file_id", "left_anti")
 
         decoded = materialize(decode_uploads(unread, uploads_dir))
-        output.table("current_rows", SLOT).replace(raw_rows(decoded), keys=unread)
+        output.table("current_rows", SLOT, ["tax_period"]).replace(raw_rows(decoded), keys=unread)
         output.table("undecodable_uploads", SLOT).replace(undecodable_files(decoded), keys=unread)
         counts.append(
             decoded.groupBy("file_id").agg(
@@ -56,24 +59,13 @@ def stream_workbook_intake(
         columns = (*SLOT, "file_id", "files_seen", "sheets", "raw_rows")
         current.replace(described.select(*columns), batch=batch)
 
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .option("recursiveFileLookup", True)
-        .option("maxFileAge", "36500d")
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .load(uploads_dir)
-        .selectExpr("path", "length as size", "modificationTime as modified_at")
-    )
-    return run_batches(files, current, take_in, interval)
+    run_on_clock(spark, take_in, interval)
+    return current.read()
 
 
-def _newest_after(arrivals: DataFrame, batch: int, uploads_dir: str, output: Output) -> DataFrame:
-    """Note a batch's files in ``uploads_seen``; gives the newest upload wherever one arrived."""
-    seen = output.table("uploads_seen", ["file_id"])
-    # An empty file starts a batch but has no row in it, so those are looked up in the folder.
-    empty = list_uploads(output.spark, uploads_dir).where("size = 0")
-    if seen.exists():
-        empty = empty.join(seen.read().where(f"batch < {batch}"), "file_id", "left_anti")
-    new = seen.replace(empty.union(describe_uploads(arrivals)).withColumn("batch", F.lit(batch)))
-    return newest_uploads(restrict_to(seen.read(), new.select(*SLOT)))
+def _unseen(uploads: DataFrame, seen: StoredTable, batch: int) -> DataFrame:
+    """The uploads that no finished batch has taken in."""
+    if not batch:
+        return uploads
+    finished = seen.read().where(F.col("batch") < batch).select("file_id")
+    return materialize(uploads.join(finished, "file_id", "left_anti"))
