@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support.compare import tuples_of
 from tieout import PurchaseRules, SalesRules
 from tieout.operators import joins
 from tieout.operators.groups import HOT_GROUP_SETTING, salted_lookup, split_by_size
 from tieout.plans.inputs import read_purchases, read_sales
 from tieout.purchases.check import purchase_exceptions, supplier_gaps, supplier_totals
+from tieout.sales import screen
 from tieout.sales.check import sales_exceptions
+from tieout.scratch import materialize
 
 NO_HELP_FROM_SPARK = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -47,6 +50,29 @@ def test_each_check_is_one_shuffle_inside_the_jvm(spark, small_dir, check):
     assert not re.search("Python|Arrow|Join|Cartesian", plan)
 
 
+def test_hot_suppliers_add_no_scan_to_the_check_itself(spark, small_dir, hot_groups):
+    """The probe and the writing of the hot rows come before it, so there are three in all."""
+    plan = plan_of(purchase_exceptions(read_purchases(spark, small_dir, PurchaseRules())))
+    assert "Union" in plan and plan.count("purchase_register.parquet") == 1
+
+
+@pytest.mark.parametrize("most_blocks", [5, 0])
+def test_the_sales_screen_shuffles_hashes_at_most(
+    spark, small_dir, configure, monkeypatch, most_blocks
+):
+    configure(NO_HELP_FROM_SPARK)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_blocks)
+    rules = SalesRules()
+    ledger = read_sales(spark, small_dir, rules).where("tax_period < '2022-08-01'")
+    slices = screen.month_slices(ledger)
+    summary = materialize(screen.summarise(ledger.where("not is_local"), slices, rules))
+    absent = screen.absent_from(ledger.where("is_local"), summary, slices, rules).select("line_id")
+    shuffled = set(re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(absent)))
+    assert shuffled == (set() if most_blocks else {"block"}) and "Sort" not in plan_of(absent)
+    exact = sales_exceptions(ledger).where("side = 'local_only'")
+    assert tuples_of(absent) == tuples_of(exact, "line_id")
+
+
 def test_totals_read_only_their_columns_and_push_the_filter_down(spark, small_dir):
     plan = plan_of(supplier_gaps(read_purchases(spark, small_dir, PurchaseRules())))
     assert plan.count("PushedFilters: [IsNotNull(gstin)]") == 3

@@ -3,15 +3,19 @@
 A key belongs to one block, a row of eight 64-bit words, and sets one bit in each word. Building the
 filter is an aggregate and asking it is a join on the block number. It takes about two bytes per key
 and wrongly admits about one absent key in a thousand.
+
+No key is ever shuffled. A filter of few blocks is combined in each task and broadcast for asking.
+For a larger one the keys' hashes are shuffled, as they are much smaller than the blocks they would
+touch.
 """
 
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup
+from tieout.operators import joins
 
 _KEYS_PER_BLOCK = 32
 
@@ -27,10 +31,18 @@ def blocks_for(key_count: int) -> int:
     return max(1, ceil(key_count / _KEYS_PER_BLOCK))
 
 
+def is_small(blocks: int) -> bool:
+    """Whether a filter of that many blocks may be sent to every task."""
+    return blocks <= joins.MAX_BROADCAST_ROWS
+
+
 def build_filter(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
     """The filter of the ``keys`` of ``rows``: one row per block in use."""
     words = [F.expr(f"bit_or({bit}) as {word}") for word, bit in _WORD_BITS.items()]
-    return _with_block(rows, keys, blocks).groupBy("block").agg(*words)
+    hashes = rows.select(_hash(keys).alias("_hash"))
+    if not is_small(blocks):
+        hashes = hashes.repartition(_block(blocks))
+    return hashes.withColumn("block", _block(blocks)).groupBy("block").agg(*words)
 
 
 def certainly_absent(
@@ -38,14 +50,16 @@ def certainly_absent(
 ) -> DataFrame:
     """The ``rows`` whose ``keys`` cannot have been put into the filter."""
     admitted = " and ".join(f"({word} & {bit}) != 0" for word, bit in _WORD_BITS.items())
-    return (
-        lookup(_with_block(rows, keys, blocks), bloom_filter, ["block"], "left")
-        .where(f"({admitted}) is not true")
-        .select(*rows.columns)
-    )
+    hashed = rows.withColumn("_hash", _hash(keys)).withColumn("block", _block(blocks))
+    summary = bloom_filter.hint("broadcast" if is_small(blocks) else "shuffle_hash")
+    absent = hashed.join(summary, "block", "left").where(f"({admitted}) is not true")
+    return absent.select(*rows.columns)
 
 
-def _with_block(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
+def _hash(keys: Sequence[str]) -> Column:
     # The hash skips nulls, so without the flags (null, 'a') and ('a', null) would be one key.
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys, *map(F.isnull, keys)))
-    return hashed.withColumn("block", F.expr(f"pmod(xxhash64(_hash), {blocks})"))
+    return F.xxhash64(*keys, *map(F.isnull, keys))
+
+
+def _block(blocks: int) -> Column:
+    return F.expr(f"pmod(xxhash64(_hash), {blocks})")

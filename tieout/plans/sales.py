@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.operators import bloom
 from tieout.operators.joins import union_all
 from tieout.plans.inputs import read_purchases, read_sales
 from tieout.rules import PurchaseRules, SalesRules
-from tieout.sales import audit, check
+from tieout.sales import audit, check, screen
+from tieout.sales.date_forms import read_by_own_form
 from tieout.sales.date_order import date_order_evidence
 from tieout.sales.ledger import has_unreadable_value, unreadable_values
 from tieout.sales.mismatches import mismatch_reasons
+from tieout.sales.numbering import number_gaps
 from tieout.sales.report import sales_report_lines
 from tieout.scratch import materialize
 from tieout.sides import SIDES, exception_side
@@ -21,6 +22,7 @@ from tieout.tax_position import tax_position
 
 __all__ = [
     "approx_sales_screen",
+    "infer_sales_date_formats",
     "period_tax_position",
     "reconcile_sales",
     "sales_copy_count_gaps",
@@ -30,6 +32,7 @@ __all__ = [
     "sales_ledger",
     "sales_match_indicator",
     "sales_mismatch_reasons",
+    "sales_number_gaps",
     "sales_report",
     "sales_totals_by_rate",
 ]
@@ -54,9 +57,11 @@ def reconcile_sales(
     input is replaced in both tables.
     """
     ledger, output = read_sales(spark, data_dir, rules), Output(spark, out_dir)
-    unreadable = unreadable_values(ledger, rules)
+    counted = check.with_copy_counts(ledger, rules)
+    noteworthy = materialize(counted.where(check.is_unmatched() | has_unreadable_value()))
+    unreadable = unreadable_values(noteworthy, rules)
     output.table("unreadable_sales_values", rules.scope).replace(unreadable, keys=ledger)
-    exceptions = materialize(check.sales_exceptions(ledger, rules))
+    exceptions = check.exceptions_among(noteworthy, rules)
     stored = output.table("sales_exceptions", rules.scope)
     return stored.replace(check.sort_exceptions(exceptions, rules), keys=ledger)
 
@@ -134,6 +139,16 @@ def sales_date_order(
     return date_order_evidence(*read_tables(spark, data_dir, *SALES_TABLES), rules)
 
 
+def infer_sales_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out each monthly sales ledger's date form from its own values, and read its dates so."""
+    return read_by_own_form(*read_tables(spark, data_dir, *SALES_TABLES))
+
+
+def sales_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find skipped invoice numbers, which reveal unbooked sales even if the portal lacks them."""
+    return number_gaps(read_sales(spark, data_dir, SalesRules()))
+
+
 def approx_sales_screen(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: SalesRules = SalesRules()
 ) -> DataFrame:
@@ -143,14 +158,17 @@ def approx_sales_screen(
     About one exception in a thousand is missed; no matched row is ever reported.
     """
     ledger, output = read_sales(spark, data_dir, rules), Output(spark, out_dir)
-    key, found = check.identity_key(rules), []
-    for side, own_rows in SIDES.items():
-        own, other = ledger.where(own_rows), ledger.where(~F.expr(own_rows))
-        blocks = bloom.blocks_for(own.count())
-        stored = output.table(f"{side}_sales_filter")
-        summary = stored.overwrite(bloom.build_filter(own, key, blocks), blocks=blocks)
-        found.append(bloom.certainly_absent(other, key, summary, blocks))
-    unmatched = union_all(found).select(exception_side().alias("side"), "line_id", *rules.scope)
+    slices = screen.month_slices(ledger)
+    summaries = {
+        side: output.table(f"{side}_sales_filter").overwrite(
+            screen.summarise(ledger.where(own_rows), slices, rules)
+        )
+        for side, own_rows in SIDES.items()
+    }
+    unmatched = union_all(
+        screen.absent_from(ledger.where(~F.expr(own_rows)), summaries[side], slices, rules)
+        for side, own_rows in SIDES.items()
+    ).select(exception_side().alias("side"), "line_id", *rules.scope)
     return output.table("screened_sales").overwrite(unmatched)
 
 

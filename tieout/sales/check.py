@@ -45,11 +45,18 @@ def copy_counts(ledger: DataFrame, rules: SalesRules = SalesRules()) -> DataFram
 
 def sales_exceptions(ledger: DataFrame, rules: SalesRules = SalesRules()) -> DataFrame:
     """The rows without an identical row on the other side, each with its ``side``."""
-    return (
-        with_copy_counts(ledger, rules)
-        .where("local_rows = 0 or gov_rows = 0")
-        .select(exception_side().alias("side"), "line_id", *identity_key(rules))
-    )
+    return exceptions_among(with_copy_counts(ledger, rules), rules)
+
+
+def exceptions_among(counted: DataFrame, rules: SalesRules) -> DataFrame:
+    """The same from rows that already went through :func:`with_copy_counts`."""
+    unmatched = counted.where(is_unmatched())
+    return unmatched.select(exception_side().alias("side"), "line_id", *identity_key(rules))
+
+
+def is_unmatched() -> Column:
+    """True for a counted row of which one side has no copy."""
+    return F.expr("local_rows = 0 or gov_rows = 0")
 
 
 def listing_order() -> list[Column]:
