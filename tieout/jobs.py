@@ -4,7 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tieout.plans import ingest, learning, month_end, purchase_analysis, purchases, sales, suppliers
+from tieout.plans import (
+    consolidation,
+    ingest,
+    learning,
+    month_end,
+    purchase_analysis,
+    purchases,
+    sales,
+    suppliers,
+)
 from tieout.streaming import edits as live_edits
 from tieout.streaming import purchases as live_purchases
 from tieout.streaming import sales as live_sales
@@ -13,6 +22,7 @@ from tieout.streaming import uploads as live_uploads
 _MODULES = (
     month_end,
     ingest,
+    consolidation,
     purchases,
     purchase_analysis,
     sales,
