@@ -1,12 +1,13 @@
 """Near copies against a comparison of all pairs, and the work that a large family takes."""
 
+from itertools import combinations
 from random import Random
 
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_extra_columns_kept, defined_rows, documents, prose, table_of
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
-from tieout.llm import linking
+from tieout.llm import linking, near_copies
 from tieout.llm.near_copies import MinHash, drop_near_copies, near_copy_groups
 from tieout.llm.queries import near_copy_components
 
@@ -23,13 +24,16 @@ def test_components_equal_their_definition(spark, odd_corpus, odd_corpus_dir):
     assert_same_rows(near_copy_components(spark, odd_corpus_dir), expected)
 
 
-def test_chains_families_and_borderline_pairs(spark, shuffled_joins):
+def test_chains_families_and_borderline_pairs(spark, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(linking, "_CROWD", 3)
     random = Random(3)
     texts = [prose(random, 90)]
     for _ in range(25):
         texts.append(edited(random, texts[-1], 1))
     centre = prose(random, 130)
     texts += [edited(random, centre, random.randint(1, 3)) for _ in range(60)] + [texts[3]] * 20
+    # These are linked only with the outlying members of the family that they were made from.
+    texts += [f"{text} and a few more words" for text in texts[26:46]]
     # 85 shingles of 100 are a link, and 84 are not.
     for shared in (85, 84):
         words = prose(random, 104).split()
@@ -65,3 +69,19 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert near_copy_groups(documents(spark, [])).isEmpty()
+
+
+def test_the_sieve_loses_no_link_and_admits_few_other_pairs(spark):
+    random, sieve = Random(8), near_copies._prefix_filter(MinHash())
+    centre = prose(random, 150)
+    texts = [edited(random, centre, random.randint(1, 8)) for _ in range(80)]
+    rows = spark.createDataFrame(enumerate(map(str.encode, texts)), "node long, text binary")
+    entries = sieve.entries(rows)
+    met = entries.join(entries.toDF("other", "bucket", "other_bound"), "bucket")
+    admitted = met.where("node < other").where(sieve.admits(F.col("bound"), F.col("other_bound")))
+
+    sets = [set(zip(*(text.split()[n:] for n in range(5)))) for text in texts]
+    pairs = combinations(enumerate(sets), 2)
+    links = {(m, n) for (m, a), (n, b) in pairs if 5 * len(a & b) >= 4 * len(a | b)}
+    found = set(tuples_of(admitted, "node", "other"))
+    assert links and links <= found and len(found) < 80 * 79 / 2 / 4

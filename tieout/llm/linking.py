@@ -2,8 +2,8 @@
 
 First each bucket's members are compared with its most central one. That joins up a family of near
 copies of any size at one comparison each. Then, so that no link is lost, the members of a bucket
-that are still in different groups are compared, in tiles. The groups are therefore exactly those
-that comparing all pairs of every bucket would give.
+that are still in different groups are compared, in tiles, after a sieve has split the crowded
+buckets. So every link that comparing all pairs of every bucket would find lies within a group.
 """
 
 from collections.abc import Callable
@@ -19,6 +19,23 @@ from tieout.scratch import materialize
 
 # A bucket is cut into tiles of about this many members, which go to different tasks.
 _TILE_MEMBERS = 128
+# A bucket with more members than this goes through the sieve, if there is one.
+_CROWD = 32
+
+
+@dataclass(frozen=True)
+class Sieve:
+    """An exact way to split crowded buckets, too costly to use on all texts.
+
+    Attributes:
+        entries: turns ``node`` and ``text`` into rows of ``node``, a new ``bucket`` and a
+            ``bound``.
+        admits: a test on two bounds, which linked nodes pass in at least one bucket that they
+            share.
+    """
+
+    entries: Callable[[DataFrame], DataFrame]
+    admits: Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -34,6 +51,7 @@ class Likeness:
     plausible: Callable[[Column, Column], Column]
     confirmed: Callable[[Column, Column], Column]
     texts_of: Callable[[DataFrame], DataFrame]
+    sieve: Sieve | None = None
 
 
 def linked_groups(signatures: DataFrame, likeness: Likeness) -> DataFrame:
@@ -55,7 +73,7 @@ def linked_groups(signatures: DataFrame, likeness: Likeness) -> DataFrame:
 
     labelled = join_facts(followers.drop("leader", "reach"), groups, ["node"], "bucket", "left")
     labelled = labelled.withColumn("root", F.coalesce("root", "node"))
-    bridges = materialize(_pairs_across_groups(labelled, likeness))
+    bridges = materialize(_bridges(labelled, texts, likeness).distinct())
     if bridges.isEmpty():
         return groups
     between_roots = _confirm(bridges, texts, likeness).selectExpr("root_a as a", "root_b as b")
@@ -78,23 +96,47 @@ def _members_of_shared_buckets(signatures: DataFrame) -> DataFrame:
     return materialize(nodes).withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
-def _pairs_across_groups(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """The plausible pairs of a bucket whose nodes have different roots.
+def _bridges(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs that might still link two groups."""
+    members, sieve = _in_mixed_buckets(members), likeness.sieve
+    if sieve is None:
+        return _pairs_across_groups(members, likeness.plausible)
+    is_crowded = F.col("members") > _CROWD
+    pairs = _pairs_across_groups(members.where(~is_crowded), likeness.plausible)
+    crowd = materialize(members.where(is_crowded).select("node", "root", "sketch").distinct())
+    if crowd.isEmpty():
+        return pairs
 
-    The members of a bucket's largest group are only looked at, so they never meet each other.
-    """
+    def passes_both(a: Column, b: Column) -> Column:
+        return sieve.admits(a.bound, b.bound) & likeness.plausible(a.sketch, b.sketch)
+
+    sifted = sieve.entries(texts.join(crowd, "node", "left_semi")).join(crowd, "node")
+    sifted = materialize(sifted.withColumn("sketch", F.struct("sketch", "bound")))
+    return pairs.union(_pairs_across_groups(_in_mixed_buckets(sifted), passes_both))
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several groups, with their number and the ``largest``."""
     mixed = (
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
         .agg(
             F.max_by("root", "count").alias("largest"),
-            F.ceil(F.sum("count") / _TILE_MEMBERS).alias("tiles"),
+            F.sum("count").alias("members"),
             F.count("*").alias("groups"),
         )
         .where("groups > 1")
     )
-    members = join_facts(members, mixed, ["bucket"], "node")
+    return join_facts(members, mixed, ["bucket"], "node")
+
+
+def _pairs_across_groups(members: DataFrame, test: Callable[[Column, Column], Column]) -> DataFrame:
+    """The pairs of a bucket whose nodes have different roots and whose sketches pass the test.
+
+    The members of a bucket's largest group are only looked at, so they never meet each other.
+    """
+    members = members.withColumn("tiles", F.ceil(F.col("members") / _TILE_MEMBERS))
     seen = members.selectExpr(
         "bucket", "pmod(xxhash64(node), tiles) as tile", "struct(node, root, sketch) as other"
     )
@@ -104,9 +146,8 @@ def _pairs_across_groups(members: DataFrame, likeness: Likeness) -> DataFrame:
     return (
         looking.join(seen.hint("merge"), ["bucket", "tile"])
         .where("other.root = largest or other.root < root")
-        .where(likeness.plausible(F.col("sketch"), F.col("other.sketch")))
+        .where(test(F.col("sketch"), F.col("other.sketch")))
         .selectExpr("node as a", "other.node as b", "root as root_a", "other.root as root_b")
-        .distinct()
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.corpus import join_facts, text_or_empty, with_facts
-from tieout.llm.linking import Likeness, linked_groups
+from tieout.llm.linking import Likeness, Sieve, linked_groups
 from tieout.scratch import materialize
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -55,6 +55,11 @@ class MinHash:
         if not 0 < self.threshold <= 1 or self.hashes % _MINIMA_PER_NUMBER:
             raise ValueError("threshold must be in (0, 1], and hashes a multiple of 16")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a fraction, so that a pair right at it is not lost to rounding."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     @property
     def band_rows(self) -> int:
         """The longest bands, and so the fewest false candidates, that ``max_miss`` allows."""
@@ -89,6 +94,7 @@ def near_copy_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
         plausible=lambda a, b: _signatures_agree(a, b, method),
         confirmed=lambda a, b: _sets_agree(a, b, method),
         texts_of=lambda nodes: join_facts(texts.toDF("node", "text"), nodes, ["node"], "node"),
+        sieve=_prefix_filter(method),
     )
     groups = linked_groups(signed.where("n_shingles > 0 and node = doc_id"), likeness)
     component = F.coalesce("root", "node")
@@ -151,6 +157,42 @@ def _shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     return np.delete(shingles, np.flatnonzero(shingles[1:] == shingles[:-1]))
 
 
+def _prefix_filter(method: MinHash) -> Sieve:
+    """Splits a crowd of texts that are all alike but mostly fall short of the threshold.
+
+    With the shingles ranked from rare to common, two texts can have no more in common than what is
+    left of either from their first shared shingle on. See Xiao et al., "Efficient Similarity Joins
+    for Near Duplicate Detection" (2008).
+    """
+    needed, out_of = method.ratio
+
+    @F.arrow_udf("array<long>")
+    def shingle_hashes(texts: pa.Array) -> pa.Array:
+        words = (text.as_py().lower().split() for text in texts)
+        hashes = [_shingle_hashes(own, method.shingle_words).view(np.int64) for own in words]
+        return pa.array(hashes, pa.list_(pa.int64()))
+
+    def entries(texts: DataFrame) -> DataFrame:
+        sets = texts.select("node", shingle_hashes("text").alias("all"))
+        shingles = sets.selectExpr("node", "size(all) as size", "explode_outer(all) as bucket")
+        # A shingle of one text alone ranks first and leads nowhere, so it needs no row.
+        shared = shingles.groupBy("bucket").count().where("count > 1")
+        return (
+            join_facts(shingles, shared, ["bucket"], "node")
+            .groupBy("node", "size")
+            .agg(F.expr("sort_array(collect_list(struct(count, bucket)), false) as ranked"))
+            .select("node", "size", F.posexplode("ranked.bucket").alias("later", "bucket"))
+            .selectExpr("node", "bucket", "struct(bigint(size) size, later + 1L as left) as bound")
+            .where(f"{out_of} * bound.left >= {needed} * bound.size")
+        )
+
+    def admits(a: Column, b: Column) -> Column:
+        common = F.least(a.left, b.left)
+        return out_of * common >= needed * (a.size + b.size - common)
+
+    return Sieve(entries, admits)
+
+
 def _signatures_agree(a: Column, b: Column, method: MinHash) -> Column:
     """Whether two sketches differ in few enough minima for their sets to reach the threshold."""
 
@@ -168,7 +210,7 @@ def _signatures_agree(a: Column, b: Column, method: MinHash) -> Column:
 
 def _sets_agree(a: Column, b: Column, method: MinHash) -> Column:
     """Whether two texts reach the threshold, by their very words and in whole numbers."""
-    needed, out_of = Fraction(str(method.threshold)).as_integer_ratio()
+    needed, out_of = method.ratio
 
     @F.arrow_udf("boolean")
     def agree(lefts: pa.Array, rights: pa.Array) -> pa.Array:
