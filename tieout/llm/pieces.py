@@ -11,7 +11,7 @@ The sentencepiece library only opens the model file; it neither encodes nor deco
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.batches import WordwiseEncoder, per_worker, raw_bytes
@@ -168,19 +168,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Rows are encoded independently, repeated ones alike, and nothing is shuffled.
     """
-
-    def build_encoder() -> WordwiseEncoder:
-        table = PrefixTableEncoder(model)
-        return WordwiseEncoder(lambda words: map(table.encode, words))
-
-    get_encoder = per_worker(docs.sparkSession, build_encoder)
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.concat_arrays(list(get_encoder().encode(_normalised(texts, model.prefix))))
-
-    return docs.withColumn("ids", encode("text"))
+    encode_batches = _batch_encoder(docs.sparkSession, model)
+    return docs.withColumn("ids", F.arrow_udf(encode_batches, "array<int>")("text"))
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -193,14 +182,50 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         surfaces = pa.array(model.surfaces, pa.large_binary())
-        for rows in batches:
-            starts = range(0, len(rows), _ROWS_PER_DECODE)
-            parts = (_decoded(rows.slice(n, _ROWS_PER_DECODE), surfaces, model) for n in starts)
-            yield pa.concat_arrays([pa.array(part, pa.string()) for part in parts])
+        for rows in _in_small_batches(batches):
+            yield pa.array(_decoded(rows, surfaces, model), pa.string())
 
     return encoded.withColumn("decoded", decode("ids"))
 
 
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`encode_pieces` and then :func:`decode_pieces`, in one Python worker instead of two."""
+    encode_batches = _batch_encoder(docs.sparkSession, model)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        surfaces = pa.array(model.surfaces, pa.large_binary())
+        for rows in _in_small_batches(encode_batches(batches)):
+            decoded = pa.array(_decoded(rows, surfaces, model), pa.string())
+            yield pa.StructArray.from_arrays([rows, decoded], ["ids", "decoded"])
+
+    result = F.col("ids")
+    both = docs.withColumn("ids", both_ways("text"))
+    return both.withColumns({"ids": result.ids, "decoded": result.decoded})
+
+
+def _batch_encoder(
+    spark: SparkSession, model: PieceModel
+) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    def build_encoder() -> WordwiseEncoder:
+        table = PrefixTableEncoder(model)
+        return WordwiseEncoder(lambda words: map(table.encode, words))
+
+    get_encoder = per_worker(spark, build_encoder)
+
+    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from get_encoder().encode(_normalised(texts, model.prefix))
+
+    return encode_batches
+
+
+def _in_small_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for rows in batches:
+        for start in range(0, len(rows), _ROWS_PER_DECODE):
+            yield rows.slice(start, _ROWS_PER_DECODE)
+
+
 def _normalised(texts: pa.Array, prefix: str) -> pa.Array:
     texts = pc.replace_substring(texts, _SPACE_MARK, " ")
     return pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, prefix))

@@ -12,7 +12,7 @@ from tieout.llm.fuzzy_lines import drop_similar_lines
 from tieout.llm.language import fit_languages, identify_language
 from tieout.llm.near_copies import MinHash, near_copy_groups
 from tieout.llm.packing import pack_documents
-from tieout.llm.pieces import decode_pieces, encode_pieces, load_piece_model
+from tieout.llm.pieces import encode_and_decode, load_piece_model
 from tieout.llm.pseudonyms import pseudonymise
 from tieout.llm.quality import STATISTICS, drop_boilerplate, with_text_statistics
 from tieout.llm.toxicity import fit_toxicity, score_toxicity
@@ -88,7 +88,7 @@ def piece_round_trip(
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
     model = load_piece_model(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents")
-    return decode_pieces(encode_pieces(docs, model), model).select(
+    return encode_and_decode(docs, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
