@@ -4,11 +4,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tieout.operators import joins
 from tieout.operators.groups import salted_lookup
 from tieout.scratch import materialize
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, null reading as empty."""
@@ -23,29 +26,25 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def join_facts(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, of which any number may share a key, to narrow ``facts`` about the keys.
+    """Join ``rows``, of which any number may share a key, to ``facts`` about the keys.
 
-    The facts are computed now and counted. Few are broadcast, so that the rows stay where they are.
-    Otherwise both sides are shuffled, and the rows of hot keys are dealt out by ``row_id``.
+    The facts are computed now and measured. Few small ones are broadcast, so the rows stay in
+    place. Otherwise both sides are shuffled, and the rows of hot keys are dealt out by ``row_id``.
     """
     facts = materialize(facts)
-    if facts.count() <= joins.MAX_BROADCAST_ROWS:
+    count, size = facts.agg(F.count("*"), F.sum(_bytes_of(F.struct("*"), facts.schema))).first()
+    if count <= joins.MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES:
         return joins.lookup(rows, F.broadcast(facts), keys, how)
     return salted_lookup(rows, facts, keys, row_id, how)
 
 
 def with_facts(
-    table: DataFrame,
-    facts: DataFrame,
-    how: str = "left",
-    row_id: str = "doc_id",
-    narrow: bool = True,
-    **keys: Column,
+    table: DataFrame, facts: DataFrame, how: str = "left", row_id: str = "doc_id", **keys: Column
 ) -> DataFrame:
     """:func:`join_facts` for a caller's table, whose other columns may have any names.
 
     ``keys`` tells how each key column of ``facts`` follows from a row of the table. The remaining
-    columns of ``facts`` are added. Facts that are not ``narrow`` are never broadcast.
+    columns of ``facts`` are added.
     """
     added = [name for name in facts.columns if name not in keys]
     own = {f"_own_{place}": name for place, name in enumerate(table.drop(*added).columns)}
@@ -54,7 +53,7 @@ def with_facts(
         *(value.alias(key) for key, value in keys.items()),
         F.col(row_id).alias("_row_id"),
     )
-    joined = (join_facts if narrow else salted_lookup)(rows, facts, list(keys), "_row_id", how)
+    joined = join_facts(rows, facts, list(keys), "_row_id", how)
     return joined.select(*(F.col(alias).alias(name) for alias, name in own.items()), *added)
 
 
@@ -65,7 +64,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     choice follows a hash of the id, so it does not depend on partitioning, and the first examples
     in order of ``draw`` are again a balanced sample. Only the chosen texts are shuffled.
     """
-    labels = labels.select("doc_id", "label").dropna().distinct()
+    labels = labels.select("doc_id", "label").dropna()
     sized = join_facts(labels, labels.groupBy("label").count(), ["label"], "doc_id")
     # An estimate of the row's rank within its label, which takes no sort of the label's rows.
     rank = F.pmod(F.xxhash64("doc_id"), F.lit(2**53)) / 2**53 * F.col("count")
@@ -73,8 +72,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     chosen = (
         sized.select("doc_id", "label", draw.alias("draw"))
         .where(F.col("draw.rank") <= 2 * max_rows)
+        .distinct()
         .orderBy("draw")
         .limit(max_rows)
     )
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return materialize(examples.groupBy("draw", "label").agg(F.max("text").alias("text")))
+
+
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """About how much memory a value takes."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.ArrayType):
+        total = F.aggregate(value, slot, lambda size, one: size + _bytes_of(one, kind.elementType))
+        return F.coalesce(total, slot)
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot

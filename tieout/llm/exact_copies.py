@@ -89,5 +89,5 @@ def _mark_around_collisions(
     clashing = with_facts(docs, collisions, "left_semi", digest=digest)
     by_text = groups.join(collisions, "digest").drop("digest")
     return with_facts(plain, groups.drop("text"), digest=digest).union(
-        with_facts(clashing, by_text, narrow=False, text=text_or_empty())
+        with_facts(clashing, by_text, text=text_or_empty())
     )
