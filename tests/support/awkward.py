@@ -94,6 +94,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ids = random.sample(range(-50, 5_000), len(rows))
         return [row | {"line_id": own, "loaded_at": instant()} for row, own in zip(rows, ids)]
 
+    skipping = _HOT | {"line_id": 5_000, "invoice_no": "A/9"}
+
     def moved_tax(row: dict) -> dict:
         return row | {"cgst": row["igst"], "igst": row["cgst"]} if random.random() < 0.3 else row
 
@@ -124,7 +126,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "purchase_register": register,
         "portal_invoices": invoices,
         "portal_notes": lines([], [purchase() for _ in range(50)]),
-        "sales_register": lines(sales, [*mistyped, sale() | {"business_id": 4}]),
+        "sales_register": lines(sales, [*mistyped, sale() | {"business_id": 4}]) + [skipping],
         "portal_sales": lines(sales, [sale() for _ in range(260)]),
         "register_edits": edits + edits[::9],
         "match_reviews": reviews,
