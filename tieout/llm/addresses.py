@@ -35,21 +35,21 @@ def normal_address(url: Column) -> Column:
     return F.when(host != "", F.concat(F.lit("://"), host, path, _part(url, 3)))
 
 
-def resolve(base: Column, reference: Column) -> Column:
+def resolve(base: Column, link: Column) -> Column:
     """The URL that a link means on the page at ``base``."""
     origin = F.concat(F.lit("://"), _part(base, 1))
     folder = F.coalesce(F.regexp_substr(url_path(base), F.lit("(?s)^.*/")), F.lit("/"))
     return (
-        F.when(reference.rlike(r"^[A-Za-z][A-Za-z\d+.-]*:"), reference)
-        .when(reference.startswith("//"), F.concat(F.lit(":"), reference))
-        .when(reference.startswith("/"), F.concat(origin, reference))
-        .when(reference.startswith("?"), F.concat(origin, url_path(base), reference))
-        .when(reference.startswith("#") | (reference == ""), base)
-        .otherwise(F.concat(origin, folder, reference))
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z\d+.-]*:"), link)
+        .when(link.startswith("//"), F.concat(F.lit(":"), link))
+        .when(link.startswith("/"), F.concat(origin, link))
+        .when(link.startswith("?"), F.concat(origin, url_path(base), link))
+        .when(link.startswith("#") | (link == ""), base)
+        .otherwise(F.concat(origin, folder, link))
     )
 
 
-def alias_references(html: Column) -> Column:
+def alias_links(html: Column) -> Column:
     """The targets, as written, of a page's canonical links and meta refreshes."""
 
     def target(tag: Column) -> Column:

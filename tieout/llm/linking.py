@@ -98,7 +98,7 @@ def _members_of_shared_buckets(signatures: DataFrame) -> DataFrame:
 
 def _bridges(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """The pairs that might still link two groups."""
-    members, sieve = _in_mixed_buckets(members), likeness.sieve
+    members, sieve = materialize(_in_mixed_buckets(members)), likeness.sieve
     if sieve is None:
         return _pairs_across_groups(members, likeness.plausible)
     is_crowded = F.col("members") > _CROWD

@@ -4,10 +4,11 @@ texts AS (
     SELECT doc_id, source, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents),
+placed AS (SELECT doc_id, unnest(range(len(words))) AS start, unnest(words) AS word FROM texts),
 windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 1)) AS start,
-           unnest(list_transform(range(1, len(words) - 1), lambda n: words[n : n + 2])) AS three
-    FROM texts),
+    SELECT doc_id, start, list(word) OVER (
+        PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS three
+    FROM placed QUALIFY len(three) = 3),
 repeated AS (
     SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, three) > 1),
 repeats AS (

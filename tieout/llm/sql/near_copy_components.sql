@@ -5,11 +5,13 @@ worded AS (
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(range(len(words))) AS place, unnest(words) AS word
+    FROM worded),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 4, 1) + 1),
-        lambda n: array_to_string(words[n : n + 4], ' '))) AS shingle
-    FROM worded WHERE len(words) > 0),
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM placed QUALIFY shingle IS NOT NULL AND place <= greatest(n_words - 5, 0)),
 sizes AS (SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id),
 shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common

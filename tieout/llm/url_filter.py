@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.llm.addresses import (
-    alias_references,
+    alias_links,
     lower_ascii,
     normal_address,
     resolve,
@@ -50,7 +50,7 @@ def filter_urls(
         redirects: ``url`` and ``location`` of the redirects that the crawler met, if any.
     """
     url = F.col("url")
-    links = pages.select(url, F.explode_outer(alias_references(F.col("html"))).alias("location"))
+    links = pages.select(url, F.explode_outer(alias_links(F.col("html"))).alias("location"))
     if redirects is not None:
         links = links.union(redirects.select("url", "location"))
     target = let(resolve(url, F.col("location")), normal_address)
