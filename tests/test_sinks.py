@@ -78,6 +78,14 @@ def test_many_changes_leave_few_folders(spark, rows, out_dir, monkeypatch):
     assert tuples_of(table.read()) == sorted(expected.items()) and table.has_batch(9)
 
 
+def test_fifty_batches_are_read_from_nine_folders(spark, rows, out_dir):
+    table = StoredTable(spark, out_dir)
+    for batch in range(51):
+        table.append(rows(f"('a', {batch})"), batch=batch)
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 9
+    assert tuples_of(table.read()) == [("a", batch) for batch in range(51)]
+
+
 def test_a_long_report_is_one_file_that_is_swapped_in_whole(spark, out_dir):
     def write(line_count: int, line: str = "string(id)") -> None:
         lines = spark.range(1, line_count + 1, numPartitions=3).selectExpr(
