@@ -12,6 +12,7 @@ from tests.support.tables import JUNE, LOADED, read_rows, write_tables
 from tieout.jobs import JOBS
 from tieout.sinks.stored_table import StoredTable
 from tieout.sources.tables import PURCHASE_TABLES, SALES_TABLES
+from tieout.streaming.runner import run_on_clock
 
 # Each job's feeds, and the table after whose commit it is stopped.
 STREAMS = {
@@ -58,6 +59,18 @@ def test_batches_and_a_stop_do_not_change_the_result(spark, awkward_dir, tmp_pat
     assert_same_rows(JOBS[name](spark, feed, out_dir), defined_rows(name, awkward_dir))
 
 
+def test_a_clock_keeps_ticking_at_its_interval(spark):
+    ticks = []
+
+    def tick() -> None:
+        ticks.append(None)
+        if len(ticks) == 3:
+            raise InterruptedError("stopped by the test")
+
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        run_on_clock(spark, tick, "100 milliseconds")
+
+
 def test_edits_may_be_merged_in_any_order_and_twice(spark, awkward_dir, tmp_path, out_dir):
     register = read_rows(awkward_dir, "purchase_register")
     feed = write_tables(tmp_path / "feed", purchase_register=register)

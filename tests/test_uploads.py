@@ -11,10 +11,11 @@ from tests.support import golden
 from tests.support import workbooks as files
 from tests.support.brute_force import grouped
 from tests.support.compare import assert_same_rows, defined_rows, report_path, tuples_of
+from tests.support.tables import read_rows
 from tests.support.uploads import ROW_COLUMNS, SCOPE, ExpectedIntake
 from tests.support.workbooks import upload
 from tieout import PurchaseRules
-from tieout.plans import ingest, month_end, upload_checks
+from tieout.plans import consolidation, ingest, month_end, upload_checks
 from tieout.sides import DIRECTIONS
 from tieout.sinks.stored_table import StoredTable
 from tieout.sources.decoding import decode_uploads
@@ -89,6 +90,32 @@ def test_month_end_statuses_and_counts(spark, medium_dir, expected):
     assert_same_rows(month_end.month_end_run(spark, medium_dir), rows)
 
 
+def test_the_consolidated_ledger_has_the_rows_of_every_origin(spark, medium_dir, expected):
+    def accepted_rows(sheets_dir: str, files: list[dict]) -> list[dict]:
+        in_time = sorted(files, key=lambda file: (file["received_at"], file["file_id"]))
+        newest = {own[-1]["file_id"] for own in grouped(in_time, *SCOPE, "kind").values()}
+        verdicts = grouped(defined_rows("validate_sheets", sheets_dir), "status")
+        accepted = newest & {file["file_id"] for file in verdicts["ok",]}
+        loaded = ("purchase_register", "portal_purchases", "sales_register", "portal_sales")
+        rows = [row for name in loaded for row in defined_rows(f"load_{name}", sheets_dir)]
+        return [row | {"line_id": row["src_row"]} for row in rows if row["file_id"] in accepted]
+
+    tables = defined_rows("purchase_ledger", medium_dir) + defined_rows("sales_ledger", medium_dir)
+    origins = {
+        "table": tables,
+        "workbooks": accepted_rows(expected.sheets_dir, expected.files),
+        "sheet_rows": accepted_rows(medium_dir, read_rows(medium_dir, "sheet_rows")),
+    }
+    shown = ("file_id", "line_id", *SCOPE, "gstin", "invoice_no", "cgst", "sgst", "igst")
+    rows = [
+        {"origin": origin} | {name: row.get(name) for name in shown}
+        for origin, own in origins.items()
+        for row in own
+    ]
+    ledger = consolidation.consolidated_ledger(spark, medium_dir)
+    assert_same_rows(ledger.withColumnRenamed("row_id", "line_id").select("origin", *shown), rows)
+
+
 def test_workbook_intake(spark, medium_dir, expected):
     decoded, rows = grouped(expected.raw_rows, "file_id"), []
     for editions in grouped(expected.files, *SCOPE, "kind").values():
