@@ -129,8 +129,18 @@ def _edits_are_few(a: Column, b: Column, min_similarity: float) -> Column:
     def within(edits: Column) -> Column:
         return F.call_function("levenshtein", a, b, F.least(edits, allowed)) >= 0
 
-    # The cost is the length times the bound, and most candidates are only a few edits apart.
-    return within(F.lit(16)) | within(F.lit(256)) | within(allowed)
+    def word_edits(x: Column, y: Column) -> Column:
+        unpaired = F.length(F.coalesce(x, y)) + 1
+        return F.when(x == y, 0).otherwise(F.coalesce(F.levenshtein(x, y), unpaired))
+
+    # Editing word by word is one way to get there, and cheap to count. Finding the best way takes
+    # time in the square of the length, and more for a wide bound, so a narrow one is tried first.
+    by_word = F.zip_with(F.split(a, " "), F.split(b, " "), word_edits)
+    return (
+        F.when(F.abs(F.length(a) - F.length(b)) > allowed, False)
+        .when(F.aggregate(by_word, F.lit(0), lambda total, edits: total + edits) <= allowed, True)
+        .otherwise(within(F.lit(64)) | within(allowed))
+    )
 
 
 def _normalised_texts(docs: DataFrame, occurrences: DataFrame, nodes: DataFrame) -> DataFrame:
