@@ -2,8 +2,12 @@
 
 from collections import Counter
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from tests.support.compare import tuples_of
 from tieout.llm import corpus
+from tieout.llm.batches import use_small_batches
 
 
 def test_few_facts_are_not_broadcast_if_they_are_large(spark, configure, monkeypatch):
@@ -27,3 +31,13 @@ def test_a_sample_is_bounded_balanced_and_independent_of_partitioning(spark):
     sizes = Counter(label for _, label in first)
     assert first == second and len(first) == 205
     assert sizes["rare"] == 5 and 75 < sizes["usual"] < 125
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    use_small_batches(spark)
+    texts = spark.range(200, numPartitions=1).selectExpr("id || space(100000) as text")
+    assert texts.agg(F.max(batch_bytes("text"))).first()[0] < 5 * 2**20

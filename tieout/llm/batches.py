@@ -9,17 +9,27 @@ from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 * 2**20
 
-_ENCODED_SLICE_BYTES = 8 * 2**20
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 _LEARNED_SLICE_BYTES = 2**14
 _NO_VALUES = pa.array([], pa.large_binary())
 _SPACE = ord(" ")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it names a size.
+
+    At Spark's default the copies of one batch, in and outside the JVM, take hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts of about ``max_bytes`` each, with nulls made empty."""
     texts = pc.fill_null(texts, "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
+    total = ends.max(initial=0) + 1
+    cuts = np.flatnonzero(np.diff(ends * round(total / max_bytes) // total)) + 1
     for start, end in zip([0, *cuts], [*cuts, len(texts)]):
         yield texts[start:end]
 
@@ -60,24 +70,27 @@ class WordwiseEncoder:
 
     Args:
         encode_words: gives the ids of each of a list of words.
-        max_cache_bytes: how much memory the known words may take before they are forgotten.
+        max_cache_bytes: how much memory the known words may take. Beyond it the half that was met
+            last, which holds the rarer words, is forgotten.
     """
 
     def __init__(
         self,
         encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
-        max_cache_bytes: int = 48 * 2**20,
+        max_cache_bytes: int = 8 * 2**20,
     ) -> None:
         self._encode_words, self._max_cache_bytes = encode_words, max_cache_bytes
         self._words = self._ids = _NO_VALUES
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, in runs of texts. A null text has none."""
-        return map(self._encode_slice, slices(texts, _ENCODED_SLICE_BYTES))
+        yield from map(self._encode_slice, slices(texts))
+        pa.default_memory_pool().release_unused()
 
     def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > self._max_cache_bytes:
-            self._words = self._ids = _NO_VALUES
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         data, text_offsets = raw_bytes(texts)
         word_offsets, known = _word_offsets(data, text_offsets), len(self._words)
         # Codes are given in order of first appearance, so the known words keep theirs.

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.llm.batches import use_small_batches
 from tieout.llm.corpus import labelled_sample
 
 UNDETERMINED = "und"
@@ -84,6 +85,7 @@ def fit_languages(
     them is one bitmap per landmark and ``landmarks`` numbers per example, however long the texts
     are.
     """
+    use_small_batches(docs.sparkSession)
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     sample = labelled_sample(docs, labels, max_examples).where(F.col("text").rlike(r"\p{L}"))
     ngrams, marks = _landmarks(sample, landmarks)
@@ -114,6 +116,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and 0, as does any text if the model knows no
     language. A tie goes to the language that sorts first. Nothing is shuffled.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.llm.batches import use_small_batches
 from tieout.llm.corpus import join_facts, text_or_empty, with_facts
 from tieout.llm.linking import Likeness, Sieve, linked_groups
 from tieout.scratch import materialize
@@ -79,6 +80,7 @@ def near_copy_groups(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
     nor is a row with a null id, which is kept. Rows that repeat an id are one node, and each is
     returned. Documents with the same words are searched for once. No rows give no rows.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     signed = materialize(_signatures(texts, method))
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
@@ -173,7 +175,8 @@ def _prefix_filter(method: MinHash) -> Sieve:
         return pa.array(hashes, pa.list_(pa.int64()))
 
     def entries(texts: DataFrame) -> DataFrame:
-        sets = texts.select("node", shingle_hashes("text").alias("all"))
+        # Otherwise the filter on the size would get a second call, and Python worker, of its own.
+        sets = texts.select("node", shingle_hashes.asNondeterministic()("text").alias("all"))
         shingles = sets.selectExpr("node", "size(all) as size", "explode_outer(all) as bucket")
         # A shingle of one text alone ranks first and leads nowhere, so it needs no row.
         shared = shingles.groupBy("bucket").count().where("count > 1")

@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tieout.llm.batches import WordwiseEncoder, per_worker
+from tieout.llm.batches import WordwiseEncoder, per_worker, use_small_batches
 
 _NUMBER_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _SEQUENCES_PER_PARTITION = 2**32
 _SEQUENCES_PER_BATCH = 1_000
 # Byte-level vocabularies write the bytes that Latin-1 does not print as the characters from 256 on.
-_STAND_INS = {byte: 256 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_UNPRINTED = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = [256 + _UNPRINTED.index(byte) if byte in _UNPRINTED else byte for byte in range(256)]
 
 
 class Piece(NamedTuple):
@@ -140,6 +141,7 @@ def pack_documents(
         max_gap: the padding that a sequence may keep rather than take a fragment of a document. At
             ``sequence_length``, only documents longer than a sequence are ever cut.
     """
+    use_small_batches(docs.sparkSession)
     definition = _read_byte_level_tokenizer(tokenizer_path)
     get_encoder = per_worker(docs.sparkSession, lambda: _wordwise_encoder(definition))
 

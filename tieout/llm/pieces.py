@@ -24,7 +24,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import WordwiseEncoder, per_worker, raw_bytes
+from tieout.llm.batches import WordwiseEncoder, per_worker, raw_bytes, use_small_batches
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
@@ -178,6 +178,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Begin and end ids give nothing, an id that is null or not in the model reads as the unknown one,
     and each byte that is not part of a UTF-8 character becomes U+FFFD.
     """
+    use_small_batches(encoded.sparkSession)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -211,6 +212,7 @@ def _batch_encoder(
         table = PrefixTableEncoder(model)
         return WordwiseEncoder(lambda words: map(table.encode, words))
 
+    use_small_batches(spark)
     get_encoder = per_worker(spark, build_encoder)
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import slices
+from tieout.llm.batches import slices, use_small_batches
 from tieout.llm.corpus import labelled_sample
 
 SHORTEST_SUBWORD, LONGEST_SUBWORD = 3, 8
@@ -125,6 +125,7 @@ def fit_toxicity(
     once. If the examples are of one class, or there are none, every text gets the same score: that
     of the class, or of clean text.
     """
+    use_small_batches(docs.sparkSession)
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
     sample = labelled_sample(docs, marked.where("label in (0, 1)"), training.max_examples)
     subwords, trust = _telling_subwords(sample, training)
@@ -145,6 +146,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text averages to zero, and gets the score of a text without a telling subword.
     """
+    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
