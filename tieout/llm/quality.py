@@ -3,6 +3,7 @@
 Everything here is built-in Spark expressions.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -127,20 +128,39 @@ def drop_boilerplate(
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the windows, so that equal ones are neighbours, and count the words that those cover."""
-    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
+    """How many words lie in a window that equals another.
 
-    def window(start: Column) -> Column:
-        spelled = F.concat_ws(" ", *(words[start + n] for n in range(_WINDOW_WORDS)))
-        return F.struct(spelled.alias("words"), start.alias("start"))
+    Sorting makes neighbours of equal windows. It is done first on numbers that hold a short hash
+    and the start of each window, which is fast, and then on the very words of the few that remain.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + n] for n in range(_WINDOW_WORDS)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1)
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
+
+    def positions(repeat: Column) -> Column:
+        return F.sequence(repeat.start, repeat.start + _WINDOW_WORDS - 1)
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), hashed)
+    suspects = _sharing_a_key(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _sharing_a_key(F.transform(suspects, spelled), lambda suspect: suspect.words)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats, positions))))
+
+
+def _sharing_a_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, by which they must sort first, another item has too."""
 
-    def covered(ordered: Column) -> Column:
-        def positions(rank: Column) -> Column:
-            pair = (ordered[rank - 1].start, ordered[rank].start)
-            return F.array(*(start + n for start in pair for n in range(_WINDOW_WORDS)))
+    def keep(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
 
-        ranks = F.sequence(F.lit(1), F.size(ordered) - 1)
-        repeats = F.filter(ranks, lambda rank: ordered[rank].words == ordered[rank - 1].words)
-        return F.size(F.array_distinct(F.flatten(F.transform(repeats, positions))))
+        return F.filter(ordered, has_twin)
 
-    return let(F.sort_array(F.transform(starts, window)), covered)
+    return let(F.sort_array(items), keep)
