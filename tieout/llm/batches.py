@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 * 2**20
+CACHE_BYTES = 32 * 2**20
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 _LEARNED_SLICE_BYTES = 2**14
@@ -77,14 +78,16 @@ class WordwiseEncoder:
     def __init__(
         self,
         encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
-        max_cache_bytes: int = 8 * 2**20,
+        max_cache_bytes: int = CACHE_BYTES,
     ) -> None:
         self._encode_words, self._max_cache_bytes = encode_words, max_cache_bytes
         self._words = self._ids = _NO_VALUES
 
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of each text, in runs of texts. A null text has none."""
-        yield from map(self._encode_slice, slices(texts))
+        # Every slice looks all known words up again, so slices grow with the cache.
+        slice_bytes = max(SLICE_BYTES, self._max_cache_bytes // 4)
+        yield from map(self._encode_slice, slices(texts, slice_bytes))
         pa.default_memory_pool().release_unused()
 
     def _encode_slice(self, texts: pa.Array) -> pa.ListArray:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tieout.llm.batches import WordwiseEncoder, per_worker, use_small_batches
+from tieout.llm.batches import CACHE_BYTES, WordwiseEncoder, per_worker, use_small_batches
 
 _NUMBER_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _SEQUENCES_PER_PARTITION = 2**32
@@ -125,6 +125,7 @@ def pack_documents(
     sequence_length: int = 1024,
     end_id: int = 0,
     max_gap: int = 8,
+    cache_bytes: int = CACHE_BYTES,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence. No other column is kept.
 
@@ -140,10 +141,11 @@ def pack_documents(
         tokenizer_path: a byte-level BPE file of the tokenizers library; executors do not need it.
         max_gap: the padding that a sequence may keep rather than take a fragment of a document. At
             ``sequence_length``, only documents longer than a sequence are ever cut.
+        cache_bytes: each worker's store of tokenised words. Less saves memory and costs time.
     """
     use_small_batches(docs.sparkSession)
     definition = _read_byte_level_tokenizer(tokenizer_path)
-    get_encoder = per_worker(docs.sparkSession, lambda: _wordwise_encoder(definition))
+    get_encoder = per_worker(docs.sparkSession, lambda: _wordwise_encoder(definition, cache_bytes))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, first_id = get_encoder(), 0
@@ -180,7 +182,7 @@ def _read_byte_level_tokenizer(path: str) -> str:
     return definition
 
 
-def _wordwise_encoder(definition: str) -> WordwiseEncoder:
+def _wordwise_encoder(definition: str, cache_bytes: int) -> WordwiseEncoder:
     # A task has one core; the library would start a thread for every core of the machine.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
@@ -195,7 +197,7 @@ def _wordwise_encoder(definition: str) -> WordwiseEncoder:
         spelled = word.encode().decode("latin-1").translate(_STAND_INS)
         return [token.id for token in merge(spelled)]
 
-    return WordwiseEncoder(lambda words: map(encode, words))
+    return WordwiseEncoder(lambda words: map(encode, words), cache_bytes)
 
 
 def _piece_rows(numbered: Iterable[tuple[int, Window]], first_id: int) -> pa.RecordBatch:
