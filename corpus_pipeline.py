@@ -16,6 +16,8 @@ from tieout.scratch import materialize
 from tieout.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.5
+# By the last stage the executors' heaps have grown to full size, which leaves Python less room.
+PACKING_CACHE_BYTES = 8 * 2**20
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 1,024."""
-    return pack_documents(docs, tokenizer_file(BYTE_TOKENIZER))
+    return pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), cache_bytes=PACKING_CACHE_BYTES)
 
 
 STAGES = [
