@@ -14,7 +14,7 @@ from tieout.llm.lines import (
     DOCUMENT,
     document_keys,
     lines_of,
-    normalised_words,
+    normalised,
     numbered_lines,
     removed_lines,
     without_lines,
@@ -80,11 +80,10 @@ def simhash_lines(lines: DataFrame) -> DataFrame:
 
     Each distinct word votes on every bit with its own hash, and the weighted majority wins.
     """
-    worded = lines.select(*_PLACE, F.explode(F.array(normalised_words("line"))).alias("words"))
-    named = worded.select("*", F.explode(F.array(F.xxhash64("words"))).alias("node"))
-    votes = named.select(
-        *_PLACE, "node", F.posexplode(F.array_distinct("words")).alias("place", "word")
-    ).selectExpr(
+    plain = lines.select(*_PLACE, F.explode(F.array(normalised(F.col("line")))).alias("words"))
+    named = plain.where("words != ''").selectExpr("*", "explode(array(xxhash64(words))) as node")
+    voters = F.posexplode(F.array_distinct(F.split("words", " "))).alias("place", "word")
+    votes = named.select(*_PLACE, "node", voters).selectExpr(
         *_PLACE,
         "node",
         f"place div {_WORDS_PER_HASH} as stretch",
@@ -155,7 +154,7 @@ def _normalised_texts(docs: DataFrame, occurrences: DataFrame, nodes: DataFrame)
 
     def fetch(lines: Column) -> Column:
         def one(line: Column) -> Column:
-            text = F.array_join(normalised_words(lines[line.line_no]), " ")
+            text = normalised(lines[line.line_no])
             return F.struct(line.node.alias("node"), text.alias("text"))
 
         return F.transform("wanted", one)

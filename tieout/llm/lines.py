@@ -1,5 +1,7 @@
 """Taking documents apart into lines, and taking chosen lines out of them."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,10 @@ from tieout.llm.corpus import let, with_facts
 # What a line belongs to. The hash of the text keeps apart rows that share an id or have none.
 DOCUMENT = ("doc_id", "text_hash")
 
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
+# Characters that are listed one by one are looked up in a table, which is faster than by category.
+_PHRASE = f"{_WORD_CHARACTER}[[ {ascii_lowercase}]{_WORD_CHARACTER}]*(?<! )"
+
 
 def document_keys() -> dict[str, Column]:
     """How the columns of ``DOCUMENT`` follow from a document."""
@@ -27,9 +33,13 @@ def numbered_lines(docs: DataFrame, *columns: Column) -> DataFrame:
     return hashed.select("*", F.posexplode(lines_of("text")).alias("line_no", "line")).drop("text")
 
 
-def normalised_words(line: Column | str) -> Column:
-    """The lower-cased runs of letters, marks and digits; spacing and punctuation fall away."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+def normalised(line: Column) -> Column:
+    """A line's words, the lower-cased runs of letters, marks and digits, with one space between.
+
+    A match costs as much as dozens of characters, so whole phrases are matched and not words.
+    """
+    spaced = F.when(line.contains("  "), F.regexp_replace(line, " +", " ")).otherwise(line)
+    return F.array_join(F.regexp_extract_all(F.lower(spaced), F.lit(_PHRASE), 0), " ")
 
 
 def without_lines(docs: DataFrame, removals: DataFrame, **more_keys: Column) -> DataFrame:

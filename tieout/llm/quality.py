@@ -13,7 +13,7 @@ from tieout.llm.corpus import join_facts, let, text_or_empty
 from tieout.llm.lines import (
     DOCUMENT,
     lines_of,
-    normalised_words,
+    normalised,
     numbered_lines,
     removed_lines,
     without_lines,
@@ -82,7 +82,7 @@ def drop_boilerplate(
     in the tasks that read them first, so neither a huge host nor a ubiquitous line gathers
     anywhere.
     """
-    words = normalised_words(F.regexp_replace("line", "[0-9]+", "0"))
+    words = F.regexp_replace(normalised(F.col("line")), "[0-9]+", "0")
     lines = numbered_lines(docs, F.xxhash64(host).alias("host"))
     lines = materialize(
         lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
