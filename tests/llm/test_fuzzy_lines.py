@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import assert_extra_columns_kept, documents, prose
 from tests.support.brute_force import edit_distance
 from tests.support.compare import rows_of, tuples_of
-from tieout.llm.fuzzy_lines import drop_similar_lines
+from tieout.llm.fuzzy_lines import _edits_are_few, drop_similar_lines
 from tieout.llm.queries import documents_without_similar_lines
 
 
@@ -53,6 +53,23 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, shuffled_joins):
     assert tuples_of(drop_similar_lines(docs), "doc_id", "text") == expected
 
 
+def test_the_edit_check_equals_the_edit_distance(spark):
+    random = Random(7)
+    pairs = []
+    for _ in range(400):
+        words = prose(random, random.randint(1, 14)).split()
+        edited = list(words)
+        for _ in range(random.randrange(4)):
+            at = random.randint(0, len(edited))
+            edited[at : at + random.randrange(2)] = random.choices(words, k=random.randrange(3))
+        pairs.append((" ".join(words), " ".join(edited) or "x"))
+    table = spark.createDataFrame(pairs, "a string, b string")
+    judged = table.select("*", _edits_are_few(F.col("a"), F.col("b"), 0.85)).collect()
+    assert {few for _, _, few in judged} == {True, False}
+    for a, b, few in judged:
+        assert few == (100 * edit_distance(a, b) <= 15 * max(len(a), len(b)))
+
+
 def test_odd_rows(spark):
     long_line = prose(Random(6), 30_000)
     twice = (2, "Hello,  World!\n\n---\nown line\nown line\n---")

@@ -128,20 +128,48 @@ def _edits_are_few(a: Column, b: Column, min_similarity: float) -> Column:
     def within(edits: Column) -> Column:
         return F.call_function("levenshtein", a, b, F.least(edits, allowed)) >= 0
 
-    def word_edits(x: Column, y: Column) -> Column:
-        unpaired = F.length(F.coalesce(x, y)) + 1
-        return F.when(x == y, 0).otherwise(F.coalesce(F.levenshtein(x, y), unpaired))
-
     # Editing word by word is one way to get there, and cheap to count. Finding the best way takes
     # time in the square of the length, and more for a wide bound, so a narrow one is tried first.
-    by_word = F.zip_with(F.split(a, " "), F.split(b, " "), word_edits)
+    words = F.struct(F.split(a, " ").alias("old"), F.split(b, " ").alias("new"))
     return (
         F.when(F.abs(F.length(a) - F.length(b)) > allowed, False)
-        .when(F.aggregate(by_word, F.lit(0), lambda total, edits: total + edits) <= allowed, True)
+        .when(let(words, lambda both: _edits_by_word(both.old, both.new)) <= allowed, True)
         .otherwise(within(F.lit(64)) | within(allowed))
     )
 
 
+def _edits_by_word(old: Column, new: Column) -> Column:
+    """An upper bound of the edit distance, from one walk along two lists of words.
+
+    Where they differ, the next words tell whether one was changed, inserted or dropped.
+    """
+
+    def state(place: Column, edits: Column) -> Column:
+        return F.struct(place.alias("place"), edits.alias("edits"))
+
+    def step(walk: Column, at: Column) -> Column:
+        word, next_word = old[at], F.get(old, at + 1)
+        other, next_other = F.get(new, walk.place), F.get(new, walk.place + 1)
+        changed = state(walk.place + 1, walk.edits + F.levenshtein(word, other))
+        inserted = state(walk.place + 2, walk.edits + F.length(other) + 1)
+        dropped = state(walk.place, walk.edits + F.length(word) + 1)
+        return (
+            F.when(word == other, state(walk.place + 1, walk.edits))
+            .when(other.isNull(), dropped)
+            .when(next_word.eqNullSafe(next_other), changed)
+            .when(word == next_other, inserted)
+            .when(next_word == other, dropped)
+            .otherwise(changed)
+        )
+
+    def with_rest(walk: Column) -> Column:
+        rest = F.slice(new, walk.place + 1, F.size(new))
+        return F.aggregate(rest, walk.edits, lambda edits, word: edits + F.length(word) + 1)
+
+    places = F.sequence(F.lit(0), F.size(old) - 1)
+    return F.aggregate(places, state(F.lit(0), F.lit(0)), step, with_rest)
+
+
 def _normalised_texts(docs: DataFrame, occurrences: DataFrame, nodes: DataFrame) -> DataFrame:
     """The normalised ``text`` of each ``node``, fetched from one of the documents that have it."""
     wanted = (
