@@ -86,12 +86,13 @@ def _members_of_shared_buckets(signatures: DataFrame) -> DataFrame:
     """Each node's buckets that hold another. Its ``reach`` is the sum of their sizes."""
     entries = signatures.select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").count().where("count > 1")
-    nodes = (
+    sharing = (
         join_facts(entries, sizes, ["bucket"], "node")
         .groupBy("node")
         .agg(F.collect_set("bucket").alias("shared"), F.sum("count").alias("reach"))
-        .join(signatures, "node")
-        .select("node", "reach", "sketch", F.array_intersect("shared", "buckets").alias("buckets"))
+    )
+    nodes = join_facts(signatures, sharing, ["node"], "sketch").select(
+        "node", "reach", "sketch", F.array_intersect("shared", "buckets").alias("buckets")
     )
     return materialize(nodes).withColumn("bucket", F.explode("buckets")).drop("buckets")
 
