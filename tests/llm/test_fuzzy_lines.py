@@ -1,31 +1,19 @@
-"""Fuzzy line deduplication: the SimHash and the groups against brute force."""
+"""Fuzzy line deduplication: the groups against plain edit similarity."""
 
 from itertools import combinations
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import assert_extra_columns_kept, documents, prose
 from tests.support.brute_force import edit_distance
 from tests.support.compare import rows_of, tuples_of
+from tieout.llm import fuzzy_lines
 from tieout.llm.fuzzy_lines import _edits_are_few, drop_similar_lines
 from tieout.llm.queries import documents_without_similar_lines
 
 
-def simhash_blocks(spark, lines: list[str]) -> dict[str, list[tuple[bool, ...]]]:
-    """Each line's four blocks, by counting the votes bit by bit."""
-    words = spark.createDataFrame([(word,) for word in set(" ".join(lines).split())], "word string")
-    hashed = tuples_of(words.select("word", F.xxhash64("word"), F.xxhash64(F.lit(1), "word")))
-    bits = {word: high % 2**64 << 64 | low % 2**64 for word, high, low in hashed}
-
-    def blocks(line: str) -> list[tuple[bool, ...]]:
-        votes = [(bits[word], min(len(word), 8)) for word in set(line.split())]
-        won = [sum(w if h >> bit & 1 else -w for h, w in votes) > 0 for bit in range(128)]
-        return [tuple(won[start : start + 32]) for start in range(0, 128, 32)]
-
-    return {line: blocks(line) for line in lines}
-
-
 def test_groups_equal_a_comparison_of_all_pairs(spark, shuffled_joins):
     random = Random(5)
     lines = []
@@ -39,13 +27,12 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, shuffled_joins):
     lines += lines[:1] * 30
     random.shuffle(lines)
 
-    blocks, group = simhash_blocks(spark, lines), {line: {line} for line in lines}
+    group = {line: {line} for line in lines}
     for a, b in combinations(group, 2):
-        shares_block = any(x == y for x, y in zip(blocks[a], blocks[b]))
-        if shares_block and 100 * edit_distance(a, b) <= 15 * max(len(a), len(b)):
+        if 100 * edit_distance(a, b) <= 15 * max(len(a), len(b)):
             group |= dict.fromkeys(group[a] | group[b], group[a] | group[b])
     stays = [group[line].isdisjoint(lines[:place]) for place, line in enumerate(lines)]
-    assert 12 <= sum(stays) <= 15
+    assert sum(stays) == 12
 
     starts = range(0, len(lines), 3)
     docs = documents(spark, [(n, "\n".join(lines[n : n + 3])) for n in starts])
@@ -53,6 +40,44 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, shuffled_joins):
     assert tuples_of(drop_similar_lines(docs), "doc_id", "text") == expected
 
 
+def test_copies_with_typos_are_removed(spark):
+    # The lines are made up, and their copies misspelt on purpose in every twentieth word.
+    random = Random(8)
+    lines = [prose(random, words) for words in (8, 12, 20, 40, 100) for _ in range(20)]
+    lines += [prose(random, 15).replace(" ", "") for _ in range(20)]
+    copies = [
+        " ".join(word if at % 20 else f"x{word[1:]}" for at, word in enumerate(line.split()))
+        for line in lines
+    ]
+    cleaned = drop_similar_lines(documents(spark, enumerate(lines + copies)))
+    assert dict(tuples_of(cleaned, "doc_id", "text")) == dict(enumerate(lines + [""] * len(copies)))
+
+
+@pytest.mark.parametrize("max_distance", [3, 24, 50])
+def test_every_pair_within_the_distance_is_a_candidate(spark, monkeypatch, max_distance):
+    monkeypatch.setattr(fuzzy_lines, "_TILE_HASHES", 30)
+    random, hashes = Random(9), []
+    for _ in range(200):
+        bits = random.getrandbits(128)
+        flips = sum(1 << at for at in random.sample(range(128), max_distance + random.randrange(2)))
+        hashes += [(bits, random.randint(80, 100)), (bits ^ flips, random.randint(80, 100))]
+    expected = [
+        (a, b)
+        for (a, (x, m)), (b, (y, n)) in combinations(enumerate(hashes), 2)
+        if (x ^ y).bit_count() <= max_distance and 100 * abs(m - n) <= 15 * max(m, n)
+    ]
+    rows = [
+        (node, length, False, (bits >> 64) - 2**63, bits % 2**64 - 2**63)
+        for node, (bits, length) in enumerate(hashes)
+    ]
+    schema = "node long, length int, by_trigrams boolean, high long, low long"
+    no_groups = spark.range(0).selectExpr("id as node", "id as root")
+    table = spark.createDataFrame(rows, schema)
+    pairs = fuzzy_lines._close_pairs(table, no_groups, 0.85, max_distance)
+    assert expected
+    assert sorted(tuple(sorted(pair)) for pair in tuples_of(pairs, "a", "b")) == expected
+
+
 def test_the_edit_check_equals_the_edit_distance(spark):
     random = Random(7)
     pairs = []

@@ -1,9 +1,14 @@
 """Removing lines that repeat, word for word or nearly, anywhere in a corpus.
 
-Each normalised line gets a 128-bit SimHash (Charikar, 2002), cut into four blocks. By the
-pigeonhole principle two hashes at most three bits apart agree in a block, and many a little further
-apart do. Lines that share a block are linked if their edit similarity bears it out. Blocks of 32
-bits keep chance meetings rare. Everything here is built-in Spark expressions.
+Each normalised line gets a 128-bit SimHash (Charikar, 2002) of its words, and a line of few words
+another of its character trigrams. Lines whose hashes are close are linked if their edit similarity
+bears it out. The search has two steps. Lines that agree in one of four 32-bit blocks are grouped
+first, which joins up large families cheaply but is sure only up to three bits. Then the hashes of
+all lines of about the same length are compared, so no pair within the accepted distance is missed.
+
+The second step takes two bit counts a pair, and grows with the square of the distinct lines. Plain
+blocks would not spare it: to cover 24 bits they must be 5 bits wide, and most pairs share such a
+block. Everything here is built-in Spark expressions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +24,8 @@ from tieout.llm.lines import (
     removed_lines,
     without_lines,
 )
-from tieout.llm.linking import Likeness, linked_groups
+from tieout.llm.linking import Likeness, linked_groups, with_links
+from tieout.operators.joins import task_count
 from tieout.scratch import materialize
 
 # A word votes with its length in bytes up to this, so that short, common words count little.
@@ -30,6 +36,12 @@ _LANES = 0x0001_0001_0001_0001
 _GUARD_BIT = 14
 # So many words' votes stay below the guard bit. A longer line gets a hash for each such stretch.
 _WORDS_PER_HASH = 2**_GUARD_BIT // _HEAVIEST_VOTE - 1
+# Up to this many distinct words, one typo moves the hash of the words far, so trigrams vote too.
+_FEW_WORDS = 24
+
+# Hashes are compared in tiles of up to about so many, of lines whose lengths are within this ratio.
+_TILE_HASHES = 50_000
+_TILE_LENGTH_RATIO = 1.05
 
 _HALVES = ("high", "low")
 _PLACE = (*DOCUMENT, "line_no")
@@ -45,15 +57,17 @@ def drop_similar_lines(
     digit always stay, a null text stays null, and a text may end up empty. Rows with the same id
     and text are one document, and each gets its result. No rows give no rows.
 
-    Lines with the same normalised words, as told by a 64-bit hash, are always in one group. Others
-    are found the more surely, the smaller the share of their words that differs.
+    Lines with the same normalised words, as told by a 64-bit hash, are always in one group. So are
+    any two that meet both bounds below. Edits spread over many of a line's words, or a typo in a
+    very short line, can move its hashes by more than the default ``max_distance``.
 
     Args:
         min_similarity: one less the edit distance of two normalised lines over the greater length.
         max_distance: in how many of their 128 bits two lines may differ and still be compared.
     """
-    occurrences = materialize(simhash_lines(numbered_lines(docs)))
-    hashes = materialize(occurrences.select("node", "high", "low").distinct())
+    hashed = materialize(simhash_lines(numbered_lines(docs)))
+    hashes = materialize(hashed.drop(*_PLACE).distinct())
+    occurrences = hashed.where("not by_trigrams").select(*_PLACE, "node")
     likeness = Likeness(
         plausible=lambda a, b: _hamming_distance(a, b) <= max_distance,
         confirmed=lambda a, b: _edits_are_few(a, b, min_similarity),
@@ -61,6 +75,9 @@ def drop_similar_lines(
     )
     sketch = F.array("high", "low").alias("sketch")
     groups = linked_groups(hashes.select("node", _blocks().alias("buckets"), sketch), likeness)
+    groups = materialize(groups)
+    pairs = _close_pairs(hashes, groups, min_similarity, max_distance)
+    groups = with_links(groups, pairs, likeness)
 
     grouped = join_facts(occurrences, groups, ["node"], "doc_id", "left").select(
         F.coalesce("root", "node").alias("root"), *_PLACE
@@ -76,16 +93,24 @@ def drop_similar_lines(
 
 
 def simhash_lines(lines: DataFrame) -> DataFrame:
-    """For each line with a word: a ``node`` that names its words, and its SimHash in two halves.
+    """For each line with a word: a ``node`` that names its words, their ``length``, and SimHashes.
 
-    Each distinct word votes on every bit with its own hash, and the weighted majority wins.
+    Each distinct word votes on every bit with its own hash, and the weighted majority wins. In the
+    rows marked ``by_trigrams``, the distinct runs of three characters vote instead.
     """
     plain = lines.select(*_PLACE, F.explode(F.array(normalised(F.col("line")))).alias("words"))
-    named = plain.where("words != ''").selectExpr("*", "explode(array(xxhash64(words))) as node")
-    voters = F.posexplode(F.array_distinct(F.split("words", " "))).alias("place", "word")
-    votes = named.select(*_PLACE, "node", voters).selectExpr(
-        *_PLACE,
-        "node",
+    named = plain.where("words != ''").selectExpr(
+        "*",
+        "inline(array(struct(xxhash64(words), length(words), array_distinct(split(words, ' ')))))"
+        " as (node, length, vocabulary)",
+    )
+    kinds = f"if(size(vocabulary) <= {_FEW_WORDS}, array(false, true), array(false))"
+    trigrams = "array_distinct(regexp_extract_all(' ' || words || ' ', '(?=(...))', 1))"
+    voters = f"posexplode(if(by_trigrams, {trigrams}, vocabulary)) as (place, word)"
+    keys = (*_PLACE, "node", "length", "by_trigrams")
+    polls = named.selectExpr("*", f"explode({kinds}) as by_trigrams")
+    votes = polls.selectExpr(*keys, voters).selectExpr(
+        *keys,
         f"place div {_WORDS_PER_HASH} as stretch",
         f"least(octet_length(word), {_HEAVIEST_VOTE}) as weight",
         "xxhash64(word) as high",
@@ -96,8 +121,8 @@ def simhash_lines(lines: DataFrame) -> DataFrame:
         for half in _HALVES
         for shift in range(_LANE_BITS)
     ]
-    counted = votes.groupBy(*_PLACE, "node", "stretch").agg(F.sum("weight").alias("all"), *tallies)
-    return counted.selectExpr(*_PLACE, "node", *map(_majority, _HALVES))
+    counted = votes.groupBy(*keys, "stretch").agg(F.sum("weight").alias("all"), *tallies)
+    return counted.selectExpr(*keys, *map(_majority, _HALVES))
 
 
 def _majority(half: str) -> str:
@@ -121,9 +146,77 @@ def _hamming_distance(a: Column, b: Column) -> Column:
     return F.bit_count(a[0].bitwiseXOR(b[0])) + F.bit_count(a[1].bitwiseXOR(b[1]))
 
 
-def _edits_are_few(a: Column, b: Column, min_similarity: float) -> Column:
+def _close_pairs(
+    hashes: DataFrame, groups: DataFrame, min_similarity: float, max_distance: int
+) -> DataFrame:
+    """All pairs of nodes in different groups whose hashes are close and whose lengths allow a link.
+
+    Each hash is sent to the tiles that hold lines as long as its own or a little longer. A tile's
+    hashes lie in plain arrays, so that the comparisons compile to one tight loop.
+    """
+
+    def shortest_match(length: str) -> Column:
+        return F.col(length) - _allowed_edits(F.col(length), min_similarity)
+
+    # The halves are never null. Saying so takes the null checks out of the loop.
+    members = _tiled(hashes, groups).withColumns({h: F.coalesce(h, F.lit(0)) for h in _HALVES})
+    spans = materialize(
+        members.groupBy("by_trigrams", "tile")
+        .agg(F.min("length").alias("shortest"), F.max("length").alias("longest"))
+        .withColumn("reach", shortest_match("shortest"))
+    )
+    tasks = max(task_count(hashes.sparkSession), 4 * members.count() // _TILE_HASHES)
+    tiles = (
+        members.repartition(tasks, "tile")
+        .groupBy("tile")
+        .agg(F.collect_list(F.struct("node", "root", "length", *_HALVES)).alias("others"))
+        .selectExpr("*", "others.high as highs", "others.low as lows")
+    )
+    visitors = (
+        members.drop("tile")
+        .join(F.broadcast(spans), "by_trigrams")
+        .where("length between reach and longest")
+        .select(members.columns)
+        .repartition(tasks, "tile")
+    )
+    return (
+        visitors.join(tiles.hint("merge"), "tile")
+        .selectExpr("*", "posexplode(highs) as (at, other_high)")
+        .where(F.expr("bit_count(high ^ other_high)") <= max_distance)
+        .selectExpr("*", "bit_count(high ^ other_high) + bit_count(low ^ lows[at]) as distance")
+        .where(F.col("distance") <= max_distance)
+        # Behind a generator of its own, the rest of a member is read only for the few close ones.
+        .selectExpr("*", "explode(array(others[at])) as other")
+        .where("length < other.length or (length = other.length and node < other.node)")
+        .where(F.col("length") >= shortest_match("other.length"))
+        .selectExpr(
+            "node as a",
+            "other.node as b",
+            "coalesce(root, node) as root_a",
+            "coalesce(other.root, other.node) as root_b",
+            "distance",
+        )
+        .where("root_a != root_b")
+    )
+
+
+def _tiled(hashes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each hash with its ``root``, if any, and a ``tile``. A common length gets more tiles."""
+    banded = hashes.withColumn("band", F.floor(F.log(_TILE_LENGTH_RATIO, "length")))
+    band = ["by_trigrams", "band"]
+    share = F.pmod("node", F.ceil(F.col("count") / _TILE_HASHES))
+    rooted = join_facts(banded, groups, ["node"], "high", "left")
+    sized = join_facts(rooted, banded.groupBy(*band).count(), band, "node")
+    return materialize(sized.withColumn("tile", F.xxhash64(*band, share)).drop("band", "count"))
+
+
+def _allowed_edits(length: Column, min_similarity: float) -> Column:
     slack = 1 - F.lit(min_similarity).cast("decimal(7,6)")
-    allowed = F.floor(F.greatest(F.length(a), F.length(b)) * slack).cast("int")
+    return F.floor(length * slack).cast("int")
+
+
+def _edits_are_few(a: Column, b: Column, min_similarity: float) -> Column:
+    allowed = _allowed_edits(F.greatest(F.length(a), F.length(b)), min_similarity)
 
     def within(edits: Column) -> Column:
         return F.call_function("levenshtein", a, b, F.least(edits, allowed)) >= 0

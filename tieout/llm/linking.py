@@ -82,6 +82,38 @@ def linked_groups(signatures: DataFrame, likeness: Likeness) -> DataFrame:
     return moved.selectExpr("node", "coalesce(merged, root) as root").union(merges)
 
 
+def with_links(groups: DataFrame, pairs: DataFrame, likeness: Likeness) -> DataFrame:
+    """Merge ``groups`` wherever the texts confirm one of further ``pairs``.
+
+    A pair has the nodes ``a`` and ``b``, their ``root_a`` and ``root_b``, and a ``distance``. Each
+    group first tries one pair, to its least neighbour, which makes most pairs of a family needless.
+    All pairs that then still lie across groups are compared too.
+    """
+    pairs = materialize(pairs)
+    if pairs.isEmpty():
+        return groups
+    nodes = pairs.selectExpr("explode(array(a, b)) as node").distinct()
+    texts = materialize(likeness.texts_of(nodes))
+
+    def links(tried: DataFrame) -> DataFrame:
+        return _confirm(tried, texts, likeness).selectExpr("root_a as a", "root_b as b")
+
+    choice = "min_by(struct(a, b, root_a, root_b), struct(least(root_a, root_b), distance)) as pair"
+    first = pairs.groupBy(F.greatest("root_a", "root_b")).agg(F.expr(choice))
+    first = materialize(first.select("pair.*"))
+    merges = connected_components(links(first))
+
+    for end in ("a", "b"):
+        merged = merges.toDF(f"root_{end}", f"merged_{end}")
+        pairs = salted_lookup(pairs, merged, [f"root_{end}"], "a, b", "left")
+    rest = pairs.where("coalesce(merged_a, root_a) != coalesce(merged_b, root_b)")
+    rest = materialize(rest.select(first.columns).subtract(first))
+    if not rest.isEmpty():
+        merges = connected_components(merges.toDF("a", "b").union(links(rest)))
+    moved = salted_lookup(groups, merges.toDF("root", "merged"), ["root"], "node", "left")
+    return moved.selectExpr("node", "coalesce(merged, root) as root").union(merges)
+
+
 def _members_of_shared_buckets(signatures: DataFrame) -> DataFrame:
     """Each node's buckets that hold another. Its ``reach`` is the sum of their sizes."""
     entries = signatures.select("node", F.explode("buckets").alias("bucket"))
