@@ -138,6 +138,24 @@ def test_most_similar_finds_every_best_match(frame):
         assert brute_force.trigram_similarity(row["text"], row["match"]) == row["similarity"]
 
 
+def test_the_best_match_is_found_in_a_large_family_of_names(frame):
+    def family(units) -> dict[str, set[str]]:
+        # The firm is made up for the test.
+        firm = "SHREE VENKATESHWARA AGRO FOOD PROCESSING AND COLD STORAGE PRIVATE LIMITED"
+        names = (f"{firm} UNIT {unit}" for unit in units)
+        return {name: {name[at : at + 3] for at in range(len(name) - 2)} for name in names}
+
+    known, wanted = family(range(5_000)), family(Random(4).sample(range(10_000, 1_000_000), 80))
+    best = {
+        name: max(len(grams & other) / len(grams | other) for other in known.values())
+        for name, grams in wanted.items()
+    }
+    found = rows_of(most_similar(frame(zip(wanted), "text"), frame(zip(known), "text"), 0.6))
+    assert {row["text"]: row["similarity"] for row in found} == best
+    for row in found:
+        assert brute_force.trigram_similarity(row["text"], row["match"]) == row["similarity"]
+
+
 def test_a_bloom_filter_never_misses_a_key_and_seldom_invents_one(spark):
     keys, blocks = spark.range(40_000), bloom.blocks_for(20_000)
     summary = bloom.build_filter(keys.where("id < 20000"), ["id"], blocks)

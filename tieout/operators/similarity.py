@@ -1,6 +1,6 @@
-"""Finding each text's most similar other by shared trigrams, with work linear in the texts."""
+"""Finding each text's most similar other by shared trigrams, exactly and with equi-joins only."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.operators.groups import salted_lookup
@@ -10,6 +10,7 @@ from tieout.scratch import materialize
 _BANDS = 24
 # How many of a band's least hashes two texts must share, from the coarsest bucket to the finest.
 _DEPTHS = (2, 3, 5, 8)
+# So many texts of a bucket are tried for the first guess. This bears on the work, not the result.
 _TEXTS_PER_BUCKET = 8
 
 
@@ -17,23 +18,15 @@ def most_similar(wanted: DataFrame, known: DataFrame, threshold: float) -> DataF
     """For each distinct ``text`` in ``wanted``, the most similar one in ``known``, as ``match``.
 
     ``similarity`` is the exact Jaccard index of the two sets of three-character substrings. Texts
-    without a match of at least ``threshold`` are left out. The search is by MinHash, so a best
-    match can be missed; at a similarity of 0.6 that takes a crowd of nearly as good ones.
+    without a match of at least ``threshold`` are left out. MinHash buckets give a first guess, and
+    a prefix filter then finds whatever beats it, so no best match is missed.
     """
     texts = trigram_sets(wanted, known)
-    pairs = materialize(candidate_pairs(texts).where(F.col("ceiling") >= threshold).distinct())
-    own = texts.where("not is_known").select("id", "text", "grams")
-    others = texts.where("is_known").selectExpr("id as other_id", "struct(text, grams) as other")
-    best = F.max(F.struct("similarity", F.col("other.text").alias("match"), "text"))
-    return (
-        lookup(salted_lookup(pairs, others, ["other_id"], "id"), own, ["id"])
-        .withColumn("shared", F.expr("size(array_intersect(grams, other.grams))"))
-        .withColumn("similarity", F.expr("shared / (size(grams) + size(other.grams) - shared)"))
-        .groupBy("id")
-        .agg(best.alias("best"))
-        .select("best.text", "best.match", "best.similarity")
-        .where(F.col("similarity") >= threshold)
-    )
+    likely = candidate_pairs(texts).where(F.col("ceiling") >= threshold)
+    guesses = materialize(_best(_scored(likely, texts)))
+    rivals = _scored(_rival_pairs(texts, guesses, threshold), texts)
+    best = _best(guesses.union(rivals))
+    return best.where(F.col("similarity") >= threshold).select("text", "match", "similarity")
 
 
 def trigram_sets(wanted: DataFrame, known: DataFrame) -> DataFrame:
@@ -56,8 +49,8 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
 
     Each band orders the trigrams by a hash of its own, and a bucket holds the texts whose first few
     agree (Bawa et al., "LSH Forest", 2005). A crowded bucket, as of all names that end in "Private
-    Limited", is split by the following hashes into finer ones that hold all its texts. For itself
-    it offers the shortest, which are the best matches of a text that shares only the common part.
+    Limited", offers only its shortest texts, at every depth. So the work is linear in the texts,
+    and the pairs hold a good match, but not surely the best.
     """
     least = f"slice(sort_array(transform(grams, gram -> xxhash64(band, gram))), 1, {max(_DEPTHS)})"
     buckets = ", ".join(f"xxhash64(slice(least, 1, {depth}))" for depth in _DEPTHS)
@@ -73,10 +66,77 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
         .where(f"place <= {_TEXTS_PER_BUCKET}")
         .selectExpr("bucket", "own as other")
     )
+    return salted_lookup(entries.where("not is_known"), index, ["bucket"], "own.id").select(
+        "own.id", F.col("other.id").alias("other_id"), _signature_ceiling().alias("ceiling")
+    )
+
+
+def _rival_pairs(texts: DataFrame, guesses: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that include a best match of each text whose guess can be beaten.
+
+    With trigrams ranked from rare to common, two similar texts must share an early one (Xiao et
+    al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). The better the guess, the
+    fewer are probed. Known texts with the same trigrams from some rank on are represented there by
+    the shortest, which is at least as similar to any text that first meets them at that rank.
+    """
+    entries = materialize(_ranked(texts)).select("*", F.posexplode("grams").alias("rank", "gram"))
+    entries = entries.withColumn("remaining", F.expr("size(grams) - rank"))
+    entries = entries.where(F.expr("remaining / own.size") >= threshold)
+    index = (
+        entries.where("is_known")
+        .groupBy("gram", "remaining", F.expr("xxhash64(slice(grams, rank + 1, remaining))"))
+        .agg(F.min("own").alias("other"))
+        .selectExpr("gram", "remaining as other_remaining", "other")
+    )
+    probes = materialize(
+        entries.where("not is_known")
+        .selectExpr("own.id", "own", "gram", "remaining")
+        .join(guesses.selectExpr("id", "similarity as to_beat"), "id", "left")
+        .fillna({"to_beat": 0.0})
+        .where("remaining / own.size > to_beat")
+    )
+    shared = "least(remaining, other_remaining)"
+    by_rank = F.expr(f"{shared} / (own.size + other.size - {shared})")
+    ceiling = F.least(by_rank, _signature_ceiling())
+    return (
+        salted_lookup(probes, index, ["gram"], "id")
+        .where((ceiling >= threshold) & (ceiling > F.col("to_beat")))
+        .selectExpr("id", "other.id as other_id")
+    )
+
+
+def _ranked(texts: DataFrame) -> DataFrame:
+    """Each text as ``own``, with those of its ``grams`` that any known text has, rarest first."""
+    grams = texts.selectExpr(
+        "is_known", "struct(size(grams) as size, id, signature) as own", "explode(grams) as gram"
+    )
+    frequency = grams.where("is_known").groupBy("gram").agg(F.count("*").alias("uses"))
+    return (
+        salted_lookup(grams, frequency, ["gram"], "own.id")
+        .groupBy("is_known", "own")
+        .agg(F.expr("sort_array(collect_list(struct(uses, gram))).gram as grams"))
+    )
+
+
+def _signature_ceiling() -> Column:
+    """The most similarity that the sizes and signatures of ``own`` and ``other`` allow."""
     both = "own.size + other.size"
     differing = "greatest(bit_count(own.signature ^ other.signature), abs(own.size - other.size))"
-    return salted_lookup(entries.where("not is_known"), index, ["bucket"], "own.id").selectExpr(
-        "own.id",
-        "other.id as other_id",
-        f"({both} - {differing}) / ({both} + {differing}) as ceiling",
+    return F.expr(f"({both} - {differing}) / ({both} + {differing})")
+
+
+def _scored(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    pairs = materialize(pairs.select("id", "other_id").distinct())
+    own = texts.where("not is_known").select("id", "text", "grams")
+    others = texts.where("is_known").selectExpr("id as other_id", "struct(text, grams) as other")
+    return (
+        lookup(salted_lookup(pairs, others, ["other_id"], "id"), own, ["id"])
+        .withColumn("shared", F.expr("size(array_intersect(grams, other.grams))"))
+        .withColumn("similarity", F.expr("shared / (size(grams) + size(other.grams) - shared)"))
+        .select("id", "similarity", F.col("other.text").alias("match"), "text")
     )
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    best = F.max(F.struct("similarity", "match", "text")).alias("best")
+    return scored.groupBy("id").agg(best).select("id", "best.*")
