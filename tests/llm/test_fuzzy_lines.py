@@ -78,6 +78,19 @@ def test_every_pair_within_the_distance_is_a_candidate(spark, monkeypatch, max_d
     assert sorted(tuple(sorted(pair)) for pair in tuples_of(pairs, "a", "b")) == expected
 
 
+def test_a_large_family_meets_other_lines_but_not_itself(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_TILE_HASHES", 8)
+    monkeypatch.setattr(fuzzy_lines, "_LARGE_FAMILY", 10)
+    hashes = spark.range(43).selectExpr(
+        "id node", "int(100 + id % 9) length", "false by_trigrams", "id high", "0L low"
+    )
+    groups = spark.range(43).selectExpr("id as node", "id - id % 20 as root").where("node != root")
+    pairs = tuples_of(fuzzy_lines._close_pairs(hashes, groups, 0.85, 24), "a", "b")
+    expected = [(a, b) for a, b in combinations(range(43), 2) if a // 20 != b // 20]
+    assert sorted(tuple(sorted(pair)) for pair in pairs) == expected
+    assert fuzzy_lines._seats(fuzzy_lines._tiled(hashes.where("node < 20"), groups), 0.85).isEmpty()
+
+
 def test_the_edit_check_equals_the_edit_distance(spark):
     random = Random(7)
     pairs = []
