@@ -1,5 +1,6 @@
 """The search for close hashes: against a comparison of all pairs."""
 
+from itertools import combinations
 from math import comb
 from random import Random
 
@@ -7,7 +8,7 @@ import pytest
 
 from tests.support.compare import tuples_of
 from tieout.llm import hamming
-from tieout.llm.hamming import cheapest_blocks, close_hashes
+from tieout.llm.hamming import Block, cheapest_blocks, close_hashes, covering_masks
 
 
 @pytest.mark.parametrize("hashes", [1, 2**10, 2**13, 2**17, 2**20])
@@ -61,3 +62,37 @@ def test_pairs_that_only_one_block_can_find_are_found(spark, monkeypatch, hashes
     close = close_hashes(spark.createDataFrame(rows, schema), max_distance)
     found = tuples_of(close, "host", "guest", "distance")
     assert {(min(a, b), max(a, b), distance) for a, b, distance in found} == expected
+
+
+@pytest.mark.parametrize("radius", range(7))
+def test_any_bits_within_the_radius_lie_outside_some_mask(radius):
+    masks = covering_masks(Block(True, 48, 16, radius))
+    for bits in combinations(range(48, 64), radius):
+        assert not (masks & sum(1 << bit for bit in bits)).all()
+
+
+def test_under_one_per_cent_of_unrelated_hashes_are_compared():
+    masks = [mask for block in cheapest_blocks(200_000, 24) for mask in covering_masks(block)]
+    assert sum(0.5 ** mask.bit_count() for mask in masks) < 0.01
+
+
+@pytest.mark.parametrize("hosts", [200, 300])
+def test_a_crowd_gives_each_pair_across_families_once(spark, monkeypatch, hosts):
+    blocks = cheapest_blocks(2**18, 24)
+    monkeypatch.setattr(hamming, "cheapest_blocks", lambda *_: blocks)
+    monkeypatch.setattr(hamming, "_PAIRS_AT_ONCE", 500)
+    random = Random(4)
+    crowd = [sum(1 << at for at in random.sample(range(128), n % 25)) for n in range(300)]
+    expected = [
+        (a, b)
+        for a, b in combinations(range(300), 2)
+        if (crowd[a] ^ crowd[b]).bit_count() <= 24 and a % 7 != b % 7
+        if hosts == 300 or a < hosts <= b
+    ]
+    rows = [
+        (0, n < hosts, n, n % 7, (bits >> 64) - 2**63, bits % 2**64 - 2**63)
+        for n, bits in enumerate(crowd)
+    ]
+    schema = "meeting int, is_host boolean, item int, kin int, high long, low long"
+    close = close_hashes(spark.createDataFrame(rows, schema), 24, family="kin")
+    assert sorted(tuple(sorted(pair)) for pair in tuples_of(close, "host", "guest")) == expected
