@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import assert_extra_columns_kept, documents, prose
 from tests.support.brute_force import edit_distance
 from tests.support.compare import rows_of, tuples_of
-from tieout.llm import fuzzy_lines
+from tieout.llm import fuzzy_lines, linking
 from tieout.llm.fuzzy_lines import _edits_are_few, drop_similar_lines
 from tieout.llm.queries import documents_without_similar_lines
+from tieout.scratch import materialize
 
 
 def test_groups_equal_a_comparison_of_all_pairs(spark, shuffled_joins):
@@ -91,6 +92,28 @@ def test_a_large_family_meets_other_lines_but_not_itself(spark, monkeypatch):
     assert fuzzy_lines._seats(fuzzy_lines._tiled(hashes.where("node < 20"), groups), 0.85).isEmpty()
 
 
+def test_a_family_is_joined_up_in_the_jvm_without_listing_its_pairs(spark, monkeypatch):
+    plans, sizes = [], []
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        written = materialize(rows)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(linking, "materialize", recorded)
+    # The line is made up, and each copy misspelt on purpose in two words.
+    random = Random(11)
+    words, lines = prose(random, 60).split(), []
+    for n in range(600):
+        typos = random.sample(range(len(words)), 2)
+        lines.append(" ".join(f"{one}{n}" if at in typos else one for at, one in enumerate(words)))
+    cleaned = drop_similar_lines(documents(spark, enumerate(lines)))
+    assert tuples_of(cleaned.where("text != ''"), "doc_id", "text") == [(0, lines[0])]
+    assert max(sizes) <= 3 * len(lines)
+    assert not any(sign in plan for plan in plans for sign in ("InArrow", "InPandas", "Python"))
+
+
 def test_the_edit_check_equals_the_edit_distance(spark):
     random = Random(7)
     pairs = []
