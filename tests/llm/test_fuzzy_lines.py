@@ -1,6 +1,7 @@
 """Fuzzy line deduplication: the groups against plain edit similarity."""
 
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 from random import Random
 
 import pytest
@@ -114,6 +115,65 @@ def test_a_family_is_joined_up_in_the_jvm_without_listing_its_pairs(spark, monke
     assert not any(sign in plan for plan in plans for sign in ("InArrow", "InPandas", "Python"))
 
 
+def test_lines_outside_crowds_are_searched_only_once(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_close_pairs", lambda *_: pytest.fail("searched again"))
+    # The lines are made up, and their copies misspelt on purpose.
+    random = Random(12)
+    lines = [prose(random, 40) for _ in range(30)]
+    copies = [f"x{line}x" for line in lines]
+    cleaned = drop_similar_lines(documents(spark, enumerate(lines + copies)))
+    assert dict(tuples_of(cleaned, "doc_id", "text")) == dict(enumerate(lines + [""] * len(copies)))
+
+
+def test_links_behind_false_leads_are_found_in_and_around_a_crowd(spark):
+    def pairs(rows):
+        table = spark.createDataFrame(rows, "a long, b long, distance int")
+        return table.selectExpr("a", "b", "a as root_a", "b as root_b", "distance")
+
+    def pairs_across(nodes, groups):
+        assert tuples_of(nodes, "node") == [(3,), (4,)]
+        return pairs([(3, 4, 9)])
+
+    likeness = linking.Likeness(
+        plausible=lambda a, b: F.lit(True),
+        confirmed=lambda a, b: a == b,
+        texts_of=lambda nodes: nodes.withColumn("text", F.col("node") > 0),
+    )
+    # Node 0 is the nearest and the least neighbour of all the others, and like none of them.
+    false_leads = [(0, node, 1) for node in range(1, 5)]
+    leads = pairs([*false_leads, (1, 2, 9), (3, 2, 9), (3, 3, 0), (4, 4, 0)])
+    no_groups = spark.range(0).selectExpr("id as node", "id as root")
+    groups = linking.with_links(no_groups, leads, pairs_across, likeness)
+    assert tuples_of(groups, "node", "root") == [(2, 1), (3, 1), (4, 1)]
+
+
+def test_small_and_large_meetings_together_give_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_SMALL_MEETING", 35)
+    hashes = spark.range(60, 200).selectExpr(
+        "id node", "int(id) length", "false by_trigrams", "id high", "0L low"
+    )
+    no_groups = spark.range(0).selectExpr("id as node", "id as root")
+    seats = fuzzy_lines._seats(fuzzy_lines._tiled(hashes, no_groups), 0.85).collect()
+    assert {seat.seated > 35 for seat in seats} == {True, False}
+    assert max(Counter(seat.tile for seat in seats).values()) == 2
+    pairs = tuples_of(fuzzy_lines._close_pairs(hashes, no_groups, 0.85, 3), "a", "b")
+    assert sorted(tuple(sorted(pair)) for pair in pairs) == [
+        (a, b)
+        for a, b in combinations(range(60, 200), 2)
+        if (a ^ b).bit_count() <= 3 and 100 * (b - a) <= 15 * b
+    ]
+
+
+def test_the_differing_parts_are_as_far_apart_as_the_lines(spark):
+    lines = [" ".join(words) for n in (1, 2, 3) for words in product(["a", "ab", "жa"], repeat=n)]
+    pairs = [*product(lines, lines), ("one two three four", "one two and three four")]
+    table = spark.createDataFrame(pairs, "a string, b string")
+    parts = fuzzy_lines._differing_parts(F.split("a", " "), F.split("b", " "))
+    found = {(a, b): both for a, b, both in table.select("*", parts).collect()}
+    assert all(edit_distance(*found[pair]) == edit_distance(*pair) for pair in pairs)
+    assert found[pairs[-1]] == ["", "and "]
+
+
 def test_the_edit_check_equals_the_edit_distance(spark):
     random = Random(7)
     pairs = []

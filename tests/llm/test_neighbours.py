@@ -69,3 +69,42 @@ def test_every_hash_with_a_neighbour_is_found_around_a_crowd(spark, hosts):
 def test_the_pairs_of_a_crowd_grow_with_its_size(spark):
     few, many = (found_among(spark, [5] * size, size, 24).count() for size in (500, 5_000))
     assert 0 < many < 11 * few
+
+
+def test_the_fringe_of_a_crowd_is_not_paired_with_all_of_it(spark):
+    random = Random(5)
+    centre = random.getrandbits(128)
+    hashes = [centre ^ some_bits(random, 10 if n % 20 == 0 else 2) for n in range(8_000)]
+    few, many = (found_among(spark, hashes[:size], size, 24).count() for size in (2_000, 8_000))
+    assert 0 < many < 5 * few
+    assert many < 100 * len(hashes)
+
+
+@pytest.mark.parametrize("hosts", [10, 600, 1_190, 1_200])
+def test_only_pairs_of_two_crowded_hashes_are_left_out(spark, hosts):
+    random = Random(6)
+    centre = random.getrandbits(128)
+    # Two crowds that share the buckets of one half and lie far apart in the other.
+    centres = [centre, centre ^ random.getrandbits(64)]
+    flips = [1, 2, 3, 4, 12, 22, 30]
+    hashes = [random.choice(centres) ^ some_bits(random, random.choice(flips)) for _ in range(900)]
+    hashes += [bits ^ some_bits(random, 24) for bits in hashes[:300]]
+    close = {
+        (a, b)
+        for a, b in combinations(range(1_200), 2)
+        if (hashes[a] ^ hashes[b]).bit_count() <= 24 and a % 7 != b % 7
+    }
+    wanted = {(a, b) for a, b in close if hosts == 1_200 or a < hosts <= b}
+    found = found_among(spark, hashes, hosts, 24, families=7).distinct().collect()
+    crowded = {a for a, b, _ in found if a == b}
+    listed = {(min(a, b), max(a, b)) for a, b, _ in found if a != b}
+    assert listed < close
+    assert {end for pair in wanted - listed for end in pair} <= crowded
+    assert any(not crowded.issuperset(pair) for pair in wanted)
+
+
+def test_a_full_bucket_of_unrelated_hashes_is_no_crowd(spark):
+    random = Random(7)
+    hashes = [random.getrandbits(108) << 20 for _ in range(500)]
+    found = found_among(spark, [*hashes, hashes[0]], 501, 24)
+    assert {tuple(sorted(pair)) for pair in tuples_of(found, "host", "guest")} == {(0, 500)}
