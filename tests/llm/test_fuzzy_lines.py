@@ -12,6 +12,7 @@ from tests.support.brute_force import edit_distance
 from tests.support.compare import rows_of, tuples_of
 from tieout.llm import fuzzy_lines, linking
 from tieout.llm.fuzzy_lines import _edits_are_few, drop_similar_lines
+from tieout.llm.lines import numbered_lines
 from tieout.llm.queries import documents_without_similar_lines
 from tieout.scratch import materialize
 
@@ -191,6 +192,64 @@ def test_the_edit_check_equals_the_edit_distance(spark):
         assert few == (100 * edit_distance(a, b) <= 15 * max(len(a), len(b)))
 
 
+def test_the_ends_never_rule_out_texts_within_the_edits(spark):
+    random, pairs = Random(13), []
+    for _ in range(300):
+        text = edited = "".join(random.choices("abж😀 ", k=random.randrange(60)))
+        for _ in range(random.randrange(4)):
+            at = random.choice([0, random.randint(0, len(edited)), len(edited)])
+            edited = edited[:at] + "x" * random.randrange(6) + edited[at + random.randrange(6) :]
+        pairs.append((text, edited, edit_distance(text, edited)))
+    table = spark.createDataFrame(pairs, "a string, b string, edits int")
+    passes = fuzzy_lines._ends_are_within(F.col("a"), F.col("b"), F.col("edits"))
+    assert table.where(passes).count() == len(pairs)
+
+
+def test_shifted_excerpts_are_told_apart_without_comparing_them_whole(spark, monkeypatch):
+    call_function = F.call_function
+
+    def only_on_parts(name, one, *others):
+        whole = F.raise_error("compared whole")
+        return call_function(name, F.when(F.length(one) < 500, one).otherwise(whole), *others)
+
+    monkeypatch.setattr(F, "call_function", only_on_parts)
+    text = prose(Random(14), 400)
+    table = spark.createDataFrame([(text[:1_000], text[120:1_120])], "a string, b string")
+    assert table.select(_edits_are_few(F.col("a"), F.col("b"), 0.85)).first()[0] is False
+
+
+def test_a_simhash_is_the_weighted_majority_of_each_stretch(spark):
+    stretch = fuzzy_lines._WORDS_PER_HASH
+    sizes = (*range(1, 10), 24, 25, stretch, stretch + 1, 2 * stretch + 3)
+    lines = [" ".join(f"{'ж' * (n % 6)}{n}" for n in [*range(size), 0]) for size in sizes]
+    polls = [(n, False, list(dict.fromkeys(line.split()))) for n, line in enumerate(lines)]
+    polls += [
+        (n, True, list({f" {line} "[at : at + 3] for at in range(len(line))}))
+        for n, line in enumerate(lines)
+        if sizes[n] <= 24
+    ]
+    words = spark.createDataFrame([(one,) for _, _, voters in polls for one in voters], "w string")
+    hashes = dict(words.selectExpr("w", "array(xxhash64(w), xxhash64(1, w))").collect())
+
+    def majority(voters, half):
+        votes = [(hashes[word][half], min(len(word.encode()), 8)) for word in voters]
+        leads = (sum(n if bits >> at & 1 else -n for bits, n in votes) for at in range(64))
+        return (sum(1 << at for at, lead in enumerate(leads) if lead > 0) + 2**63) % 2**64 - 2**63
+
+    expected = [
+        (n, by_trigrams, *(majority(voters[at : at + stretch], half) for half in (0, 1)))
+        for n, by_trigrams, voters in polls
+        for at in range(0, len(voters), stretch)
+    ]
+    hashed = fuzzy_lines.simhash_lines(numbered_lines(documents(spark, enumerate(lines))))
+    assert sorted(tuples_of(hashed, "doc_id", "by_trigrams", "high", "low")) == sorted(expected)
+
+
+def test_votes_are_summed_from_fewer_rows_than_words(spark):
+    polls = spark.createDataFrame([(["abcdefghij"] * 101,)], "voters array<string>")
+    assert sorted(tuples_of(fuzzy_lines._ballots(polls), "weight")) == [(8,)] + [(32,)] * 25
+
+
 def test_odd_rows(spark):
     long_line = prose(Random(6), 30_000)
     twice = (2, "Hello,  World!\n\n---\nown line\nown line\n---")
