op8_url_filters: look for alias tags only where a tag starts

Symptom: Filtering URLs cost 108 CPU s per GB of pages, nearly all of it in the JVM.
Evidence: The stage that reads the HTML took 10 of 15 JVM CPU seconds. Its pattern tried three alternatives at every character, and each comment, script, link and meta tag was then copied out and parsed.
Fix: Match "<" once before the alternatives, and capture only link and meta tags that mention canonical or refresh. The whole page is still searched.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 189 -> 161 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 69 MB; at 6 GB of input CPU 567 -> 353 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.96 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 126 -> 126 MB; with hot keys, at 0.6 GB of input CPU 202 -> 142 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -6,8 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-# Comments and scripts are matched only so that tags inside them are passed over.
-_TAGS = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)|<(?:link|meta)\s[^<>]*+>"
+# Comments and scripts are matched only so that tags inside them are passed over. The "<" stands
+# before the alternatives, or each of them would be tried at every character of a page.
+_TAGS = (
+    r"(?is)<(?:!--.*?(?:-->|\z)"
+    r"|script\b.*?(?:</script|\z)"
+    r"|((?:link|meta)\s(?=[^<>]*?(?:canonical|refresh))[^<>]*+)>)"
+)
 
 
 def url_host(url: Column) -> Column:
@@ -49,17 +54,22 @@ def resolve(base: Column, link: Column) -> Column:
     )
 
 
+def alias_tags(html: Column) -> Column:
+    """What stands inside each link or meta tag that mentions ``canonical`` or ``refresh``."""
+    return F.array_remove(F.regexp_extract_all(html, F.lit(_TAGS), 1), "")
+
+
 def alias_links(html: Column) -> Column:
     """The targets, as written, of a page's canonical links and meta refreshes."""
 
     def target(tag: Column) -> Column:
-        is_canonical = tag.rlike("(?i)^<link") & _attribute(tag, "rel").rlike(r"(?i)\bcanonical\b")
-        is_refresh = tag.rlike("(?i)^<meta") & (F.lower(_attribute(tag, "http-equiv")) == "refresh")
+        is_canonical = tag.rlike("(?i)^link") & _attribute(tag, "rel").rlike(r"(?i)\bcanonical\b")
+        is_refresh = tag.rlike("(?i)^meta") & (F.lower(_attribute(tag, "http-equiv")) == "refresh")
         after_delay = r"""(?i)^[\d.]+\s*[;,]\s*(?:url\s*=\s*)?["']?([^"']*)"""
         refresh = F.regexp_extract(_attribute(tag, "content"), after_delay, 1)
         return F.when(is_canonical, _attribute(tag, "href")).when(is_refresh, refresh)
 
-    return F.array_compact(F.transform(F.regexp_extract_all(html, F.lit(_TAGS), 0), target))
+    return F.array_compact(F.transform(alias_tags(html), target))
 
 
 def _part(url: Column, number: int) -> Column:
