@@ -1,4 +1,6 @@
-"""The aliases that a page names. All pages and URLs are made up for the tests."""
+"""The spelling of URLs, and the aliases that a page names. All are made up for the tests."""
+
+from pyspark.sql import functions as F
 
 from tieout.llm import addresses
 
@@ -34,3 +36,29 @@ def test_aliases_of_null_empty_and_broken_pages(spark):
         "<meta content='5, url=/b' http-equiv=Refresh>": ["/b"],
     }
     assert results(spark, addresses.alias_links, cases) == list(cases.values())
+
+
+def test_plain_urls_are_not_taken_apart(spark, monkeypatch):
+    monkeypatch.setattr(addresses, "url_host", lambda url: F.raise_error(url).cast("string"))
+    urls = ["https://www.my-shop2.io/A/b.html?x=1#top", "http://a.io/"]
+    expected = ["://www.my-shop2.io/A/b.html?x=1", "://a.io/"]
+    assert results(spark, addresses.normal_address, urls) == expected
+
+
+def test_addresses_of_null_empty_and_odd_urls(spark):
+    cases = {
+        None: None,
+        "": None,
+        "a.io/x": None,
+        "http:///x": None,
+        "http://a.io": "://a.io/",
+        "http://a.io?to=http://b.io/": "://a.io/?to=http://b.io/",
+        "http://a.io./": "://a.io/",
+        "http://me@A.io:443/x": "://a.io/x",
+        "http://a.io:8080/": "://a.io:8080/",
+        "http://É.IO/É": "://É.io/É",
+        "http://a.io/x/../y/./.z?q=/../#/.": "://a.io/y/.z?q=/../",
+        "view:http://a.io/x": "://a.io/x",
+        "#?://a.io//x\n😀?#": "://a.io//x\n😀?",
+    }
+    assert results(spark, addresses.normal_address, cases) == list(cases.values())

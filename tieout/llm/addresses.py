op8_url_filters: take apart only the URLs that need it

Symptom: Every URL was taken apart and rebuilt twice to get its normal spelling, and so was the missing link of a page without aliases.
Evidence: Rebuilding runs up to eight patterns per URL. The last stage, which reads no HTML, took 3.3 CPU seconds for 64,102 pages by the event log.
Fix: A URL with a plain lower-case host, a path and no dot segments just loses its scheme and fragment; all others are rebuilt as before. A missing link is not resolved.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 189 -> 161 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 69 MB; at 6 GB of input CPU 567 -> 353 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.96 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 126 -> 126 MB; with hot keys, at 0.6 GB of input CPU 202 -> 142 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+# A URL whose host is in lower case, without user, port or final dot, and is followed by a path.
+_PLAIN_HOST = r"^[^:]*://[a-z0-9.-]*[a-z0-9]/"
 # Comments and scripts are matched only so that tags inside them are passed over. The "<" stands
 # before the alternatives, or each of them would be tried at every character of a page.
 _TAGS = (
@@ -34,10 +36,13 @@ def normal_address(url: Column) -> Column:
     """One spelling for the URLs that name the same resource; null without a host.
 
     The scheme, user, default port, final dot of the host, dot segments and fragment fall away.
+    Most URLs lose only their scheme and fragment, and are not taken apart for that.
     """
     host = F.regexp_replace(url_host(url), r"^.*@|\.?(?::(?:80|443))?$", "")
     path = F.when(url_path(url) == "", "/").otherwise(_without_dot_segments(url_path(url)))
-    return F.when(host != "", F.concat(F.lit("://"), host, path, _part(url, 3)))
+    rebuilt = F.when(host != "", F.concat(F.lit("://"), host, path, _part(url, 3)))
+    is_plain = url.rlike(_PLAIN_HOST) & ~url.contains("/.")
+    return F.when(is_plain, F.regexp_extract(url, "://[^#]*", 0)).otherwise(rebuilt)
 
 
 def resolve(base: Column, link: Column) -> Column:

@@ -49,11 +49,11 @@ def filter_urls(
             one. A rule with a null is ignored.
         redirects: ``url`` and ``location`` of the redirects that the crawler met, if any.
     """
-    url = F.col("url")
+    url, location = F.col("url"), F.col("location")
     links = pages.select(url, F.explode_outer(alias_links(F.col("html"))).alias("location"))
     if redirects is not None:
         links = links.union(redirects.select("url", "location"))
-    target = let(resolve(url, F.col("location")), normal_address)
+    target = F.when(location.isNotNull(), let(resolve(url, location), normal_address))
     links = materialize(links.select(url, normal_address(url).alias("a"), target.alias("b")))
     components = connected_components(links.select(_node("a").alias("a"), _node("b").alias("b")))
 
