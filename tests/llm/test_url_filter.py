@@ -1,10 +1,12 @@
 """URL rules, and blocks that travel along redirects and canonical links. All URLs are made up."""
 
+from unittest.mock import patch
 from urllib.parse import urlsplit
 
 from tests.llm.corpora import assert_extra_columns_kept, documents
 from tests.support.compare import rows_of, tuples_of
 from tests.support.tables import read_rows
+from tieout.llm import url_filter
 from tieout.llm.queries import URL_RULES, page_verdicts
 from tieout.llm.url_filter import filter_urls, rule_table
 
@@ -72,5 +74,28 @@ def test_sample_pages_get_their_longest_rule(spark, medium_dir):
     assert tuples_of(page_verdicts(spark, medium_dir).drop("alias_rule")) == expected
 
 
+def test_one_pass_over_the_rules_judges_urls_as_written_and_their_addresses(spark):
+    # A page's URL and HTML, then its rule, alias rule and verdict. All page ids are null.
+    cases = [
+        (None, None, None, None, "allow"),
+        ("", "", None, None, "allow"),
+        ("http://a.net/x", "", "net/", "net/", "block"),
+        ("http://a.net/x", "", "net/", "net/", "block"),
+        ("https://A.net/x#top", "", "net/", "net/", "block"),
+        ("http://a.net", "", None, "net/", "block"),
+        ("http://example.net/en/../x", "", "example.net/en/", "net/", "allow"),
+        ("http://example.com/de/../x", canonical("//b.io/"), "example.com/de/", None, "block"),
+        ("http://example.com/x", "", None, None, "allow"),
+        ("http://b.io/", "", None, None, "allow"),
+    ]
+    crawled = pages(spark, [case[:2] for case in cases])
+    with patch.object(url_filter, "_best_rules", wraps=url_filter._best_rules) as best_rules:
+        rows = rows_of(filter_urls(crawled, rule_table(spark, URL_RULES)))
+    shown = ("url", "html", "rule", "alias_rule", "verdict")
+    found = [tuple(row[name] for name in shown) for row in rows]
+    assert sorted(found, key=str) == sorted(cases, key=str)
+    assert best_rules.call_count == 1
+
+
 def test_no_pages_and_no_rules_give_no_rows(spark):
     assert filter_urls(pages(spark, []), rule_table(spark, [])).isEmpty()

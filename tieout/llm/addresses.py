op8_url_filters: match URLs and their addresses in one pass

Symptom: The rules were matched twice, to the URLs as written and to their normal addresses, though the two mostly differ only in scheme and fragment.
Evidence: Each pass had its own distinct shuffle, rule table, join and sort, over 64,080 and 63,863 rows. The pass over the URLs held the largest task.
Fix: Drop scheme and fragment from the written URL, put it in the same distinct set as the addresses, and use one table of best rules for both a page's own rule and its aliases.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 189 -> 161 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 69 MB; at 6 GB of input CPU 567 -> 353 s, shuffle 0.07 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.96 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 126 -> 126 MB; with hot keys, at 0.6 GB of input CPU 202 -> 142 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 2 s, peak JVM execution memory of a task 101 -> 69 MB.

@@ -32,6 +32,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def bare_url(url: Column) -> Column:
+    """The URL as written, from its first ``://`` up to its fragment; empty without ``://``."""
+    return F.regexp_extract(url, "://[^#]*", 0)
+
+
 def normal_address(url: Column) -> Column:
     """One spelling for the URLs that name the same resource; null without a host.
 
@@ -42,7 +47,7 @@ def normal_address(url: Column) -> Column:
     path = F.when(url_path(url) == "", "/").otherwise(_without_dot_segments(url_path(url)))
     rebuilt = F.when(host != "", F.concat(F.lit("://"), host, path, _part(url, 3)))
     is_plain = url.rlike(_PLAIN_HOST) & ~url.contains("/.")
-    return F.when(is_plain, F.regexp_extract(url, "://[^#]*", 0)).otherwise(rebuilt)
+    return F.when(is_plain, bare_url(url)).otherwise(rebuilt)
 
 
 def resolve(base: Column, link: Column) -> Column:
