@@ -270,3 +270,16 @@ def test_intake_follows_the_newest_file_across_restarts(spark, inbox, out_dir):
     assert stored(spark, out_dir, "undecodable_uploads", "file_id") == [(3,)]
     assert arrive(1, file_id=4, day=6) == [(4, 4, 1, 1)]
     assert stored(spark, out_dir, "undecodable_uploads") == []
+
+
+def test_intake_of_no_files_then_empty_misplaced_and_repeated_ones(spark, inbox, out_dir):
+    inbox.mkdir()
+    assert stream_workbook_intake(spark, str(inbox), out_dir).isEmpty()
+    upload(inbox, "sales_local", b"a", file_id=1, day=1, name="sales.csv")
+    upload(inbox, "sales_local", b"a\n,,\n,b,", file_id=1, day=2, name="sales.csv")
+    upload(inbox, "sales_portal", b"", file_id=2)
+    upload(inbox, "sales_local", b"a", file_id=3, business_id=None, name="sales.csv")
+    current = stream_workbook_intake(spark, str(inbox), out_dir)
+    found = tuples_of(current, "file_id", "files_seen", "sheets", "raw_rows")
+    assert found == [(1, 2, 1, 2), (2, 1, 0, 0)]
+    assert len(stored(spark, out_dir, "misplaced_files")) == 1
